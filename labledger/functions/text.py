@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -16,6 +17,11 @@ WHITE_SPACE = (
 # Labels and headers also lose the four ASCII separator characters.
 PADDING = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 
+_ACCENTED = "".join(
+    letter
+    for letter in map(chr, range(0xE0, 0x250))
+    if letter.islower() and unicodedata.normalize("NFD", letter) != letter
+)
 _ALREADY_CLEAN = r"^[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+\z"
 
 
@@ -40,6 +46,14 @@ def loose_form(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(name), f"[{WHITE_SPACE}]+", " "))
 
 
+def bare_form(name: Column) -> Column:
+    """A name's loose form without Latin accents, apostrophes and other punctuation."""
+    plain = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+    unaccented = F.translate(F.lower(name), _ACCENTED, plain)
+    unmarked = F.regexp_replace(unaccented, r"[\p{InCombiningDiacriticalMarks}'’]", "")
+    return loose_form(F.regexp_replace(unmarked, r"\p{P}", " "))
+
+
 def contains_text(text: Column, part: str | Column, ignore_case: bool = False) -> Column:
     """Whether ``text`` contains ``part``; false, not null, for a null text."""
     if ignore_case:

@@ -21,6 +21,15 @@ PATIENT = ("patient_name",)
 AUDIT_LINE = ("patient_name", "test_ordered", "amount")
 PATIENT_AMOUNT = ("patient_name", "amount")
 AUDITED_COHORTS = (ACCESSIONED, ORDERED)
+AUDIT_NAMES = (
+    "matched_patient_lines",
+    "ordered_duplicates",
+    "accessioned_duplicates",
+    "cancelled_in_ordered",
+    "repeat_patients",
+    "repeat_in_accessioned",
+    "repeat_in_ordered",
+)
 
 
 def rows_in(cohort: str) -> Column:

@@ -7,8 +7,10 @@ them all to one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labledger.operators.sizing import fits_broadcast, shuffle_partitions
@@ -19,6 +21,41 @@ _SALT = "_salt"
 _SMALLEST_HOT_SHARE = 1e-4
 
 
+@dataclass(frozen=True)
+class SkewedRows:
+    """Rows to be joined on the columns ``on``, to one lookup or to many in turn.
+
+    No broadcast is forced: a side that fits the session's broadcast limit is left for Spark to
+    broadcast. Beyond that limit, one pass finds the keys that would overfill a task. Their rows
+    are then spread over all tasks, and their lookup rows are copied to each.
+
+    ``key_sample`` spares that pass from computing ``rows``: it is a cheaper table with some
+    of the ``on`` columns, distributed like them. It affects the balance only, never the result.
+    """
+
+    rows: DataFrame
+    on: Sequence[str]
+    key_sample: DataFrame | None = None
+
+    def join(self, lookup: DataFrame, how: str = "left") -> DataFrame:
+        """A ``left``, ``inner``, ``left_semi`` or ``left_anti`` join; null matches null."""
+        if fits_broadcast(lookup) or fits_broadcast(self.rows):
+            return join_null_safe(self.rows, lookup, self.on, how)
+        # The input partition as salt also spreads identical rows, and a retried task repeats it.
+        salted = self.rows.withColumn(_SALT, F.spark_partition_id() % self._n_salts)
+        copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._n_salts - 1)))
+        return join_null_safe(salted, copied, [*self.on, _SALT], how).drop(_SALT)
+
+    @cached_property
+    def _n_salts(self) -> Column:
+        keys = self.rows.select(*self.on) if self.key_sample is None else self.key_sample
+        ways = shuffle_partitions(self.rows.sparkSession)
+        key_hash = F.xxhash64(*keys.columns)
+        hashes = keys.select(key_hash.alias("hash"))
+        hot = hashes.freqItems(["hash"], max(0.5 / ways, _SMALLEST_HOT_SHARE)).first()[0]
+        return F.when(key_hash.isin(hot), ways).otherwise(1)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -26,41 +63,21 @@ def join_lookup(
     how: str = "left",
     key_sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup`` on equal columns, null matching null.
+    """Join ``rows`` to one ``lookup`` as ``SkewedRows`` describes, null matching null."""
+    return SkewedRows(rows, on, key_sample).join(lookup, how)
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. No broadcast is forced: a
-    side that fits the session's broadcast limit is left for Spark to broadcast. Beyond that
-    limit, one pass finds the keys that would overfill a task; their rows are spread over all
-    tasks and their lookup rows are copied to each.
 
-    ``key_sample`` spares that pass from computing ``rows``: it is a cheaper table with some
-    of the ``on`` columns, distributed like them. It affects the balance only, never the result.
-    """
-    if fits_broadcast(lookup) or fits_broadcast(rows):
-        return join_null_safe(rows, lookup, on, how)
-    keys = rows.select(*on) if key_sample is None else key_sample
-    ways = shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*keys.columns)
-    hashes = keys.select(key_hash.alias("hash"))
-    hot = hashes.freqItems(["hash"], max(0.5 / ways, _SMALLEST_HOT_SHARE)).first()[0]
-    n_salts = F.when(key_hash.isin(hot), ways).otherwise(1)
-    # The input partition as salt also spreads identical rows, and a retried task repeats it.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % n_salts)
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_null_safe(salted, copied, [*on, _SALT], how).drop(_SALT)
+def having_keys_of(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], key_sample: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose key also occurs in ``other``, null matching null."""
+    return join_lookup(rows, other.select(*on).distinct(), on, "left_semi", key_sample)
 
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """An equi-join in which null matches null; the columns of ``left`` keep their places."""
+    """A plain equi-join in which null matches null; the columns of ``left`` keep their places."""
     aliases = {name: f"_right_{name}" for name in on}
     equal = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
-
-
-def having_keys_of(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], key_sample: DataFrame | None = None
-) -> DataFrame:
-    """The rows whose key also occurs in ``other``, null matching null."""
-    return join_lookup(rows, other.select(*on).distinct(), on, "left_semi", key_sample)

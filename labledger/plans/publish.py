@@ -25,6 +25,8 @@ REPORT_DATASETS = (*COHORTS, "raw_dump", "enriched", "cancelled")
 # These are left out of a release when they have no rows.
 OPTIONAL_DATASETS = (PROBLEM_CASE, ON_HOLD, "cancelled")
 SUMMARY = "revenue_summary"
+REJECTED_EXPORTS = "rejected_exports"
+REJECTED_SHEETS = "rejected_sheets"
 
 # The small datasets are written beside the large ones, on cores that would otherwise idle.
 _PARALLEL_WRITES = 6
@@ -77,8 +79,8 @@ def reconcile_dump_files(
     dump = intake.rows.drop("file_id")
     run = Reconciliation(dump, creators, physicians, period, rules, cancelled)
     rejected = {
-        "rejected_exports": intake.quarantine,
-        "rejected_sheets": stack(map(lookups.rejected_sheets, sheets.values())),
+        REJECTED_EXPORTS: intake.quarantine,
+        REJECTED_SHEETS: stack(map(lookups.rejected_sheets, sheets.values())),
     }
     return publish(run, Store.at(spark, output), fmt, rejected)
 
@@ -86,7 +88,7 @@ def reconcile_dump_files(
 def release_tables(run: Reconciliation) -> dict[str, DataFrame]:
     """Everything that a release holds."""
     run = run.shared()
-    return {**run.reports, **run.audits, SUMMARY: run.summary}
+    return {**run.reports, **run.audit_lists, SUMMARY: run.summary}
 
 
 def publish(

@@ -107,21 +107,21 @@ def matched_patient_lines(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """The tests and amounts of the patients in both cohorts; deducted from open revenue."""
-    return audits.matched_patient_lines(_run(spark, data_dir, options).lines)
+    return _run(spark, data_dir, options).matched_patient_lines
 
 
 def ordered_duplicates(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """The tests and amounts of the patients with several open rows; deducted from open revenue."""
-    return audits.duplicate_lines(_run(spark, data_dir, options).lines, ORDERED)
+    return _run(spark, data_dir, options).ordered_duplicates
 
 
 def accessioned_duplicates(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """The tests and amounts of the patients with several accessioned rows; never deducted."""
-    return audits.duplicate_lines(_run(spark, data_dir, options).lines, ACCESSIONED)
+    return _run(spark, data_dir, options).accessioned_duplicates
 
 
 def cancelled_in_ordered(
@@ -140,19 +140,17 @@ def repeat_in_accessioned(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """This month's accessioned amounts of the patients who were billed before."""
-    run = _run(spark, data_dir, options)
-    return audits.repeats_in(run.lines, ACCESSIONED, run.repeat_patients)
+    return _run(spark, data_dir, options).repeat_in_accessioned
 
 
 def repeat_in_ordered(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """This month's open amounts of the patients who were billed before."""
-    run = _run(spark, data_dir, options)
-    return audits.repeats_in(run.lines, ORDERED, run.repeat_patients)
+    return _run(spark, data_dir, options).repeat_in_ordered
 
 
 def audit_findings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Run all seven patient audits and say which of them found anything."""
-    return audits.audit_findings(_run(spark, data_dir, options).shared().audits)
+    return audits.audit_findings(_run(spark, data_dir, options).shared().audit_lists)
 
 
 def amount_totals(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -162,9 +160,9 @@ def amount_totals(spark: SparkSession, data_dir: str, options: Options = DEFAULT
         {
             "accessioned": run.cohort(ACCESSIONED),
             "ordered": run.cohort(ORDERED),
-            "matched": audits.matched_patient_lines(run.lines),
+            "matched": run.matched_patient_lines,
             "cancelled": run.cancelled_in_ordered,
-            "duplicates": audits.duplicate_lines(run.lines, ORDERED),
+            "duplicates": run.ordered_duplicates,
         }
     )
 

@@ -89,6 +89,18 @@ class Reconciliation:
         """The month's audit lines. Most audits read them twice, so they are always kept."""
         return materialize(audits.audit_lines(self.cohorts), "audit-lines")
 
+    @cached_property
+    def matched_patient_lines(self) -> DataFrame:
+        return audits.matched_patient_lines(self.lines)
+
+    @cached_property
+    def ordered_duplicates(self) -> DataFrame:
+        return audits.duplicate_lines(self.lines, ORDERED)
+
+    @cached_property
+    def accessioned_duplicates(self) -> DataFrame:
+        return audits.duplicate_lines(self.lines, ACCESSIONED)
+
     @cached_property
     def cancelled_in_ordered(self) -> DataFrame:
         return audits.cancelled_in_ordered(self.lines, self.cancellations)
@@ -104,18 +116,17 @@ class Reconciliation:
         return self._share(repeats, "repeat-patients")
 
     @cached_property
-    def audits(self) -> dict[str, DataFrame]:
-        """The seven audit lists."""
-        lines, repeats = self.lines, self.repeat_patients
-        return {
-            "matched_patient_lines": audits.matched_patient_lines(lines),
-            "ordered_duplicates": audits.duplicate_lines(lines, ORDERED),
-            "accessioned_duplicates": audits.duplicate_lines(lines, ACCESSIONED),
-            "cancelled_in_ordered": self.cancelled_in_ordered,
-            "repeat_patients": repeats,
-            "repeat_in_accessioned": audits.repeats_in(lines, ACCESSIONED, repeats),
-            "repeat_in_ordered": audits.repeats_in(lines, ORDERED, repeats),
-        }
+    def repeat_in_accessioned(self) -> DataFrame:
+        return audits.repeats_in(self.lines, ACCESSIONED, self.repeat_patients)
+
+    @cached_property
+    def repeat_in_ordered(self) -> DataFrame:
+        return audits.repeats_in(self.lines, ORDERED, self.repeat_patients)
+
+    @cached_property
+    def audit_lists(self) -> dict[str, DataFrame]:
+        """The seven audits by name."""
+        return {name: getattr(self, name) for name in audits.AUDIT_NAMES}
 
     @cached_property
     def summary(self) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,17 +33,39 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's working folder."""
+    return _workspace(spark).path_of(f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once, now, and return it as a scan of a working table."""
+    return _write_and_scan(df, scratch_path(df.sparkSession, label), df.sparkSession)
+
+
+@contextmanager
+def working_table(
+    df: DataFrame, label: str, reader: SparkSession | None = None
+) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, for jobs that never end.
+
+    The scan belongs to the session ``reader``, by default that of ``df``.
+    """
+    reader = reader or df.sparkSession
+    folder = OwnFolder(_workspace(reader), label)
+    try:
+        yield _write_and_scan(df, folder.path_of("rows"), reader)
+    finally:
+        folder.remove()
+
+
+def _workspace(spark: SparkSession) -> OwnFolder:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _workspaces:
         _workspaces[key] = OwnFolder(Folder(spark, shared), "labledger")
         _workspaces[key].remove_at_exit()
-    return _workspaces[key].path_of(f"{label}-{uuid.uuid4().hex}")
+    return _workspaces[key]
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once, now, and return it as a scan of a working table."""
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
+def _write_and_scan(df: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return reader.read.schema(df.schema).parquet(path)

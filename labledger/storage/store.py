@@ -15,7 +15,7 @@ writer at a time is assumed: the slower of two fails at its commit.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -199,6 +199,11 @@ class Draft:
             rows = rows.unionByName(marks, allowMissingColumns=True)
         self._add_part(name, rows, list(keys))
 
+    def attach(self, name: str, save: Callable[[str], None]) -> None:
+        """Keep something that is no table, such as a model, that ``save`` writes to a path."""
+        save(self._folder.path_of(name))
+        self._next.tables[name] = _Table({}, fmt="files", parts=self._written(name))
+
     def drop(self, name: str) -> None:
         self._next.tables.pop(name, None)
 
@@ -214,6 +219,9 @@ class Draft:
     ) -> dict[str, int]:
         writer = rows.write.format(fmt).options(**write_options(fmt))
         writer.partitionBy(list(partition_by)).save(self._folder.path_of(name))
+        return self._written(name)
+
+    def _written(self, name: str) -> dict[str, int]:
         return {f"{self._folder.name}/{name}": self._folder.bytes_in(name)}
 
     def _add_part(self, name: str, rows: DataFrame, keys: list[str]) -> None:

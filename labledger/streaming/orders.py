@@ -13,8 +13,9 @@ from labledger.plans.reconciliation import Reconciliation
 from labledger.schema import DUMP_COLUMNS
 from labledger.sources import dump
 from labledger.sources.csv_files import CsvFiles
+from labledger.storage.scratch import working_table
 from labledger.storage.store import Draft, Store
-from labledger.streaming.sink import cached, start_stream
+from labledger.streaming.sink import start_stream
 
 BILLABLE_ORDERS = "billable_orders"
 PATIENT_FLAGS = "patient_flags"
@@ -44,7 +45,8 @@ def flag_patients(run: Reconciliation, store: Store, interval: str | None = None
     def update(batch: DataFrame, draft: Draft) -> None:
         cohorts = status_cohorts(_enriched(batch, run), run.period.as_of)
         audited = cohorts.where(in_cohort(*audits.AUDITED_COHORTS))
-        with cached(audited.groupBy(*audits.PATIENT).agg(*audits.count_cohort_rows())) as added:
+        counted = audited.groupBy(*audits.PATIENT).agg(*audits.count_cohort_rows())
+        with working_table(counted, "patient-counts") as added:
             counts = added.union(store.read_matching(PATIENT_FLAGS, added, audits.PATIENT))
             flags = {
                 "is_matched": audits.is_matched(),
@@ -74,7 +76,7 @@ def collect_exported_rows(
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         csv = CsvFiles.from_table(batch)
-        with cached(dump.parse_records(csv)) as parsed:
+        with working_table(dump.parse_records(csv), "parsed-exports") as parsed:
             arrived = (
                 parsed.where(F.isnull("overlong_record"))
                 .groupBy(*DUMP_COLUMNS)

@@ -14,7 +14,7 @@ from labledger.operators.enrich import status_clean
 from labledger.operators.joins import join_lookup
 from labledger.schema import ORDER_LINE
 from labledger.storage.store import Draft, Store
-from labledger.streaming.sink import cached, start_stream
+from labledger.streaming.sink import start_stream
 
 SAMPLE_EVENTS = "sample_events"
 SAMPLES = "samples"
@@ -43,15 +43,15 @@ def watch_samples(
         before = datetime.fromisoformat(store.note("clock", datetime.min.isoformat()))
         clock = max(before, batch.agg(F.max("changed_at")).first()[0] or before)
         news = batch.where(has_line() & F.col("status_clean").isin(COLLECTED, *REGISTERED))
-        with cached(news.union(store.read_matching(SAMPLE_EVENTS, news, ORDER_LINE))) as touched:
-            samples = sample_deadlines(touched, allowed)
-            if SAMPLES in store:
-                waiting = store.read(SAMPLES).where("accessioned_at IS NULL AND NOT is_overdue")
-                lapsed = waiting.where(due_at < moment(clock)).select(*samples.columns)
-                heard_of = news.select(*ORDER_LINE).distinct()
-                samples = samples.unionByName(lapsed.join(heard_of, list(ORDER_LINE), "left_anti"))
-            is_overdue = F.coalesce("accessioned_at", moment(clock)) > due_at
-            draft.upsert(SAMPLES, samples.withColumn("is_overdue", is_overdue), ORDER_LINE)
+        touched = news.union(store.read_matching(SAMPLE_EVENTS, news, ORDER_LINE))
+        samples = sample_deadlines(touched, allowed)
+        if SAMPLES in store:
+            waiting = store.read(SAMPLES).where("accessioned_at IS NULL AND NOT is_overdue")
+            lapsed = waiting.where(due_at < moment(clock)).select(*samples.columns)
+            heard_of = news.select(*ORDER_LINE).distinct()
+            samples = samples.unionByName(lapsed.join(heard_of, list(ORDER_LINE), "left_anti"))
+        is_overdue = F.coalesce("accessioned_at", moment(clock)) > due_at
+        draft.upsert(SAMPLES, samples.withColumn("is_overdue", is_overdue), ORDER_LINE)
         draft.append(SAMPLE_EVENTS, news.distinct())
         draft.note("clock", clock.isoformat())
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from labledger.session import temporary_settings
+from labledger.storage.scratch import working_table
 from labledger.storage.store import Draft, Store
 
 # These jobs drop nothing for being late, so their state must be able to outgrow the heap.
@@ -39,16 +39,13 @@ def start_stream(
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # This also advances the stream's state, which a committed batch still has to do.
-            batch.count()
-            if number <= store.note(_LAST_BATCH, -1):
-                return
-            # Spark turns adaptive planning off for stateful streams; batch work benefits from it.
-            adaptive = {"spark.sql.adaptive.enabled": "true"}
-            with temporary_settings(batch.sparkSession, adaptive), store.draft() as draft:
-                apply_batch(batch, draft)
-                draft.note(_LAST_BATCH, number)
+        # Computing the batch advances the stream's state, which even a committed one has to do.
+        # It is read back outside the stream's session, where Spark turns adaptive planning off.
+        with working_table(batch, "batch", store.spark) as rows:
+            if number > store.note(_LAST_BATCH, -1):
+                with store.draft() as draft:
+                    apply_batch(rows, draft)
+                    draft.note(_LAST_BATCH, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with temporary_settings(stream.sparkSession, _STATE_ON_DISK):
@@ -59,12 +56,3 @@ def start_stream(
             .trigger(**trigger)
             .start()
         )
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows for the length of a ``with`` block; lost blocks are recomputed."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
