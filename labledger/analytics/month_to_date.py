@@ -26,7 +26,7 @@ def month_to_date_summaries(run: Reconciliation) -> DataFrame:
     the days when they change, and adds up the changes. The windows hold one row per day at most.
     """
     year, month, n_days = run.period.year, run.period.month, run.period.days_in_month
-    cohorts = replace(run, period=Period(year, month, n_days, date(year, month, n_days))).cohorts
+    cohorts = replace(run, period=Period(year, month, n_days, date(year, month, n_days))).audited
     # An open order first counts on the day after it was placed.
     first_counted = F.day(F.col("order_ts").cast("date")) + in_cohort(ORDERED).cast("int")
     lines = audits.audit_lines(cohorts.withColumn("day", first_counted), ["day"])

@@ -27,7 +27,7 @@ def regional_revenue_summaries(
 ) -> DataFrame:
     """Each sales region's own revenue summary, with patients matched inside the region only."""
     run = _run(spark, data_dir, options)
-    lines = audits.audit_lines(run.cohorts, ["region"])
+    lines = audits.audit_lines(run.audited, ["region"])
     return revenue.revenue_summary(lines, run.cancellations, ["region"])
 
 
@@ -36,7 +36,7 @@ def deductions_by_patient(
 ) -> DataFrame:
     """The deductions traced to single patients, showing where they exceed the open amount."""
     run = _run(spark, data_dir, options)
-    return revenue.deductions_by_patient(audits.audit_lines(run.cohorts), run.cancellations)
+    return revenue.deductions_by_patient(audits.audit_lines(run.audited), run.cancellations)
 
 
 def dump_to_report_bridge(
@@ -62,8 +62,7 @@ def leading_physicians_by_region(
 
 def open_order_aging(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each manager's unfinished orders by age, including months that the reports leave out."""
-    billable = _run(spark, data_dir, options).billable_where()
-    return sales.open_order_aging(billable, options.period.as_of)
+    return sales.open_order_aging(_run(spark, data_dir, options))
 
 
 def business_mix_by_month(

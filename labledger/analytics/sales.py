@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labledger.functions.dates import moment
+from labledger.config import Span
 from labledger.functions.money import rows_and_total, total
 from labledger.operators.classify import first_match
-from labledger.operators.cohorts import ACCESSIONED, COHORT_STATUSES, COHORTS, in_cohort
+from labledger.operators.cohorts import ACCESSIONED, COHORTS, in_cohort, statuses_of
 from labledger.operators.columns import stack
+from labledger.plans.reconciliation import Reconciliation
 
 # The last day of each age band; anything older falls into an open-ended one.
 AGE_BAND_ENDS = (7, 30, 90)
 
-UNFINISHED_STATUSES = tuple(
-    status for cohort in COHORTS if cohort != ACCESSIONED for status in COHORT_STATUSES[cohort]
-)
+UNFINISHED_STATUSES = statuses_of(*(cohort for cohort in COHORTS if cohort != ACCESSIONED))
 
 
 def territory_revenue_rollup(cohorts: DataFrame) -> DataFrame:
@@ -56,14 +53,14 @@ def leading_physicians_by_region(accessioned: DataFrame, top: int = 10) -> DataF
     )
 
 
-def open_order_aging(billable: DataFrame, as_of: date) -> DataFrame:
+def open_order_aging(run: Reconciliation) -> DataFrame:
     """The value of unfinished orders of all months, by manager, status and age in days."""
+    as_of = run.period.as_of
     age = F.date_diff(F.lit(as_of), F.col("order_ts").cast("date"))
     starts = [1, *(end + 1 for end in AGE_BAND_ENDS)]
     bands = [(age <= end, f"{start}-{end}") for start, end in zip(starts, AGE_BAND_ENDS)]
     return (
-        billable.where(F.col("status_clean").isin(*UNFINISHED_STATUSES))
-        .where(F.col("order_ts") < moment(as_of))
+        run.billable_in(Span.before(as_of), UNFINISHED_STATUSES)
         .groupBy("asm", "status_clean", first_match(bands, f"{starts[-1]}+").alias("age_band"))
         .agg(*rows_and_total(), F.min("order_ts").alias("oldest_order_ts"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from labledger.config import DEFAULT_RULES, Rules
 from labledger.functions.dates import month_of
-from labledger.operators.enrich import order_time
+from labledger.operators.enrich import ordered_within
 from labledger.storage.scratch import materialize
 
 NAME_COLUMNS = ("patient_name", "physician_name", "facility_name", "created_by")
@@ -90,8 +90,8 @@ def frequent_names(
 
 
 def _named_visits(dump: DataFrame, rules: Rules) -> DataFrame:
-    dated = dump.withColumn("order_month", month_of(order_time(rules)))
-    return dated.dropna(subset=["patient_name", "order_month"])
+    dated = ordered_within(dump.where(F.isnotnull("patient_name")), rules=rules)
+    return dated.withColumn("order_month", month_of(F.col("order_ts")))
 
 
 def _patient_hash() -> Column:

@@ -12,17 +12,16 @@ from labledger.config import DEFAULT_RULES, Rules
 from labledger.functions.dates import month_of
 from labledger.functions.money import rows_and_total, total
 from labledger.operators.classify import classify_business, classify_payment_type
-from labledger.operators.enrich import order_time
+from labledger.operators.enrich import ordered_within
 
 
 def business_mix_by_month(dump: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Volume and value per month, business line and payment type, beside the month before."""
     month = F.col("order_month")
-    labelled = classify_payment_type(classify_business(dump.distinct(), rules))
+    dated = ordered_within(dump.distinct(), rules=rules)
     mix = (
-        labelled.withColumn("order_month", month_of(order_time(rules)))
-        .where(month.isNotNull())
-        .groupBy(month, "business", "payment_type")
+        classify_payment_type(classify_business(dated, rules))
+        .groupBy(month_of(F.col("order_ts")).alias("order_month"), "business", "payment_type")
         .agg(*rows_and_total())
     )
     month_number = F.year(month) * 12 + F.month(month)

@@ -6,6 +6,22 @@ import calendar
 import json
 from dataclasses import dataclass, fields
 from datetime import date, datetime, time, timedelta
+from typing import NamedTuple
+
+
+class Span(NamedTuple):
+    """A range of order times with both ends included; ``None`` leaves an end open."""
+
+    first: datetime | None = None
+    last: datetime | None = None
+
+    @classmethod
+    def before(cls, day: date) -> Span:
+        """All time before the start of ``day``."""
+        return cls(last=datetime.combine(day, time.min) - timedelta.resolution)
+
+
+ALL_TIME = Span()
 
 
 @dataclass(frozen=True)
@@ -48,9 +64,16 @@ class Period:
         return datetime(self.year, self.month, self.cutoff_day, 23, 59, 59)
 
     @property
-    def as_of_start(self) -> datetime:
-        """Open orders count only if they were placed before this moment."""
-        return datetime.combine(self.as_of, time.min)
+    def up_to_cutoff(self) -> Span:
+        return Span(last=self.cutoff)
+
+    @property
+    def month_to_cutoff(self) -> Span:
+        return Span(self.month_start, self.cutoff)
+
+    @property
+    def earlier_months(self) -> Span:
+        return Span.before(self.month_start)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from labledger.config import Period
+from labledger.config import Period, Span
 
 # Day, month and year with one kind of separator, then an optional time. Any other text falls
 # to the last alternative, which leaves the groups empty.
@@ -32,9 +32,15 @@ def parse_day_first(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     return F.coalesce(parsed, *others)
 
 
-def mentions_month(text: Column, period: Period) -> Column:
-    """A cheap test, pushed into the scan, that every day-first text of the month passes."""
-    month, year = period.month, f"{period.year:04d}"
+def may_lie_in(text: Column, span: Span) -> Column:
+    """A test that every day-first text in ``span`` passes, and that needs no parsing.
+
+    For a span within one month it looks for that month and year, which the scan can do itself.
+    """
+    first, last = span
+    if first is None or last is None or (first.year, first.month) != (last.year, last.month):
+        return text.isNotNull()
+    month, year = first.month, f"{first.year:04d}"
     return text.contains(f"{month}-{year}") | text.contains(f"{month}/{year}")
 
 

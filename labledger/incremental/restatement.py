@@ -17,8 +17,8 @@ from labledger.schema import ORDER_LINE
 
 def restate(run: Reconciliation, updates: DataFrame) -> Reconciliation:
     """The run's month after ``updates``. Earlier months are left out rather than merged."""
-    in_period = enrich.ordered_in_period(run.period, run.rules)
-    return run.on(apply_updates(enrich.billable_rows(run.dump, in_period, run.rules), updates))
+    month = enrich.ordered_within(run.dump, run.period.month_to_cutoff, run.rules)
+    return run.on(apply_updates(month.drop("order_ts"), updates))
 
 
 def compare_summaries(original: DataFrame, restated: DataFrame) -> DataFrame:

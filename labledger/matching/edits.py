@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labledger.operators.sizing import use_all_cores
+from labledger.operators.sizing import spread
 
 # A text has about length² / 2 remainders after two deletions. Longer texts than this are
 # matched by their thirds instead, of which two edits leave at least one intact.
@@ -27,7 +27,7 @@ def one_edit_links(texts: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     """
     # Position 0 stands for the whole text.
     position = F.col("position")
-    cuts = use_all_cores(texts).withColumn("position", _each(0, F.length("form")))
+    cuts = spread(texts, growth=20).withColumn("position", _each(0, F.length("form")))
     remainder = F.when(position == 0, F.col("form")).otherwise(_without("form", position))
     cuts = cuts.withColumn("remainder", remainder)
     # Two 64-bit hashes are short to shuffle, and together will not collide.
@@ -44,7 +44,7 @@ def one_edit_links(texts: DataFrame, block: Sequence[str] = ()) -> DataFrame:
 
 def pairs_within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs of a left and a right ``form`` at most two edits apart, with their ``distance``."""
-    left, right = (use_all_cores(side.select("form").distinct()) for side in (left, right))
+    left, right = (spread(side.select("form").distinct(), growth=200) for side in (left, right))
     length, limit = F.length("form"), _LONGEST_BY_DELETION
     probes = _remainder_keys(left.where(length <= limit + 2)).union(
         _third_keys(left.where(length > limit - 2), slack=2)

@@ -28,7 +28,7 @@ from labledger.operators.dedup import row_digest
 from labledger.operators.enrich import order_time
 from labledger.operators.joins import having_keys_of, join_lookup
 from labledger.operators.ordered import SortedSlices
-from labledger.operators.sizing import use_all_cores
+from labledger.operators.sizing import spread
 from labledger.storage.scratch import materialize
 
 VISIT = ("order_number", "patient_name", "physician_name", "facility_name", "order_date")
@@ -128,7 +128,7 @@ def _visits(dump: DataFrame, rules: Rules, placeholders: Sequence[str]) -> DataF
         "physician": short_key(F.nullif("physician_name", F.lit(PLACEHOLDER_PHYSICIAN))),
         "facility": short_key(F.col("facility_name")),
     }
-    visits = with_ids(use_all_cores(visits).withColumns(forms), "visits")
+    visits = with_ids(spread(visits).withColumns(forms), "visits")
     is_listed = F.col("form").isin("", *(bare_form(F.lit(name)) for name in placeholders))
     names = _expected_namesakes(visits.where(~is_listed))
     real = names.where(F.col("own") <= _MOST_FACILITIES_PER_PERSON * (1 + F.col("namesakes")))

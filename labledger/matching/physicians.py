@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labledger.config import DEFAULT_RULES, PLACEHOLDER_PATIENT, PLACEHOLDER_PHYSICIAN, Rules
 from labledger.matching.graph import nearest_labels, page_rank
-from labledger.operators.enrich import order_time
+from labledger.operators.enrich import ordered_within
 from labledger.operators.ordered import SortedSlices
 from labledger.storage.scratch import materialize
 
@@ -39,10 +39,9 @@ def spread_regions(dump: DataFrame, physicians: DataFrame) -> DataFrame:
 def referral_links(dump: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How often a patient's next order came from ``target`` after one from ``source``."""
     visits = (
-        _by_real_physicians(dump)
+        ordered_within(_by_real_physicians(dump), rules=rules)
         .where(F.col("patient_name") != PLACEHOLDER_PATIENT)
-        .select("patient_name", order_time(rules).alias("order_ts"), "physician_name")
-        .dropna()
+        .select("patient_name", "order_ts", "physician_name")
         .distinct()
     )
     source, target = F.col("previous.physician_name"), F.col("physician_name")

@@ -9,10 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labledger.config import DEFAULT_RULES, Rules
-from labledger.functions.dates import moment
+from labledger.config import DEFAULT_RULES, Rules, Span
 from labledger.functions.money import rows_and_total
-from labledger.operators.enrich import order_time
+from labledger.operators.enrich import ordered_within
 from labledger.storage.scratch import materialize
 
 _MEASURES = ("n_rows", "amount_total", "idle_days")
@@ -26,10 +25,9 @@ def physician_segments(
     The measures are long-tailed, so they are clustered as standardised logarithms.
     """
     orders = dump.dropna(subset="physician_name").where(F.col("amount") > 0).distinct()
-    orders = orders.withColumn("order_ts", order_time(rules))
     idle_days = F.date_diff(F.lit(as_of), F.max("order_ts").cast("date")).alias("idle_days")
     profiles = (
-        orders.where(F.col("order_ts") < moment(as_of))
+        ordered_within(orders, Span.before(as_of), rules)
         .groupBy("physician_name")
         .agg(*rows_and_total(), idle_days)
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from labledger.functions.dates import final_date, moment
 from labledger.operators.classify import first_match
+from labledger.operators.columns import compute_once
 
 ACCESSIONED = "accessioned"
 ORDERED = "ordered"
@@ -39,6 +40,10 @@ _CARRIED = (
 )
 
 
+def statuses_of(*cohorts: str) -> list[str]:
+    return [status for cohort in cohorts for status in COHORT_STATUSES[cohort]]
+
+
 def cohort_of(as_of: date) -> Column:
     """The cohort of an enriched order, or null if it has none.
 
@@ -61,7 +66,7 @@ def status_cohorts(billable: DataFrame, as_of: date) -> DataFrame:
     """
     registered = final_date(F.col("accession_ts"), F.col("order_ts"))
     return (
-        billable.withColumn("cohort", cohort_of(as_of))
+        compute_once(billable.drop("cohort"), cohort=cohort_of(as_of))
         .where(F.col("cohort").isNotNull())
         .select("cohort", *_CARRIED, F.when(in_cohort(ACCESSIONED), registered).alias("final_ts"))
     )

@@ -1,4 +1,4 @@
-"""Bringing hand-kept tables to a standard set of columns."""
+"""Adding, naming and lining up the columns of tables."""
 
 from __future__ import annotations
 
@@ -18,6 +18,16 @@ def column(name: str) -> Column:
     return F.col(f"`{escaped}`")
 
 
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that a filter is going to test.
+
+    After ``withColumns``, Spark would move the filter ahead and evaluate a column anew for each
+    mention of it. A filter cannot move past the one-row generator used here.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return df.select("*", F.inline(F.array(values)))
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, by column name; a column that a table lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

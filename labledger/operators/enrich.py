@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labledger.config import DEFAULT_RULES, Period, Rules
-from labledger.functions.dates import mentions_month, moment, parse_day_first, within_bounds
+from labledger.config import ALL_TIME, DEFAULT_RULES, Rules, Span
+from labledger.functions.dates import may_lie_in, parse_day_first, within_bounds
 from labledger.functions.text import clean_label
 from labledger.operators.classify import business_line, is_paying_service, payment_type
-from labledger.operators.columns import column
+from labledger.operators.columns import column, compute_once
+from labledger.operators.sizing import spread
 from labledger.operators.territory import assign_distinct_territories, assign_territory
 from labledger.schema import DERIVED_COLUMNS, TIME_SOURCES, check_dump
 
@@ -25,10 +28,25 @@ def status_clean() -> Column:
 
 
 def with_times(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add ``order_ts``, ``accession_ts`` and ``collection_ts``."""
-    formats = rules.extra_date_formats
-    times = {name: parse_day_first(F.col(raw), formats) for name, raw in TIME_SOURCES.items()}
-    return orders.withColumns(times)
+    """Add those of ``order_ts``, ``accession_ts`` and ``collection_ts`` that are not there yet."""
+    present = orders.columns
+    return orders.withColumns(
+        {
+            name: parse_day_first(F.col(raw), rules.extra_date_formats)
+            for name, raw in TIME_SOURCES.items()
+            if name not in present
+        }
+    )
+
+
+def ordered_within(
+    dump: DataFrame, span: Span = ALL_TIME, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The rows with a readable order time in ``span``, with that time as ``order_ts``."""
+    if not rules.extra_date_formats:
+        dump = dump.where(may_lie_in(F.col("order_created_raw"), span))
+    timed = compute_once(dump, order_ts=order_time(rules))
+    return timed.where(within_bounds(F.col("order_ts"), *span))
 
 
 def enrich_orders(
@@ -39,54 +57,40 @@ def enrich_orders(
     Nothing is filtered, and a row comes once for every lookup row of its physician.
     """
     check_dump(dump)
-    return _with_derived(assign_territory(dump, creators, physicians), dump.columns, rules)
-
-
-def ordered_up_to_cutoff(period: Period, rules: Rules = DEFAULT_RULES) -> Column:
-    """Whether a dump row was ordered at or before the cutoff, however long ago."""
-    return within_bounds(order_time(rules), hi=period.cutoff)
-
-
-def ordered_in_period(period: Period, rules: Rules = DEFAULT_RULES) -> Column:
-    """Whether a dump row was ordered in the reporting month, up to the cutoff."""
-    in_period = within_bounds(order_time(rules), period.month_start, period.cutoff)
-    if rules.extra_date_formats:
-        return in_period
-    return mentions_month(F.col("order_created_raw"), period) & in_period
-
-
-def ordered_before_month(period: Period, rules: Rules = DEFAULT_RULES) -> Column:
-    """Whether a dump row was ordered before the reporting month."""
-    return order_time(rules) < moment(period.month_start)
+    return _with_derived(assign_territory(spread(dump), creators, physicians), rules)
 
 
 def billable_rows(
-    dump: DataFrame, when: Column | None = None, rules: Rules = DEFAULT_RULES
+    dump: DataFrame,
+    span: Span = ALL_TIME,
+    rules: Rules = DEFAULT_RULES,
+    statuses: Iterable[str] | None = None,
 ) -> DataFrame:
-    """The dump rows that are paying service work, as they are, repeats included.
+    """The dump rows in ``span`` that are paying service work, with ``order_ts`` and all repeats.
 
-    ``when`` is a condition on the order time; without it, any readable time will do. Results
-    that are sets need no more than this, and so skip the lookups and the widest shuffle.
+    ``statuses`` narrows them to some cleaned statuses. Results that are sets need no more than
+    these rows, and so skip the lookups and the widest shuffle.
     """
     check_dump(dump)
-    when = within_bounds(order_time(rules)) if when is None else when
-    return dump.where(when & is_paying_service(rules))
+    rows = ordered_within(dump, span, rules).where(is_paying_service(rules))
+    return rows if statuses is None else rows.where(status_clean().isin(*statuses))
 
 
 def billable_orders(
     dump: DataFrame,
     creators: DataFrame,
     physicians: DataFrame,
-    when: Column | None = None,
+    span: Span = ALL_TIME,
     rules: Rules = DEFAULT_RULES,
+    statuses: Iterable[str] | None = None,
 ) -> DataFrame:
-    """The distinct enriched rows that are paying service work and meet ``when``.
+    """The distinct enriched rows among ``billable_rows``.
 
     Rows that differ in any column stay apart, be it a remark or a territory. The rows are
-    filtered and made distinct before anything is added to them, so the shuffle is as small as
-    it can be and the joins carry only the columns that the caller goes on to use.
+    filtered and made distinct before they are enriched, so the shuffle is as small as it can
+    be and the joins carry only the columns that the caller goes on to use.
     """
-    distinct = billable_rows(dump, when, rules).distinct()
+    distinct = billable_rows(dump, span, rules, statuses).distinct()
     return enrich_distinct(distinct, creators, physicians, rules, like=dump)
 
 
@@ -98,11 +102,11 @@ def enrich_distinct(
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Enrich dump rows that are already distinct, so that the result is distinct too."""
-    placed = assign_distinct_territories(distinct, creators, physicians, like)
-    return _with_derived(placed, distinct.columns, rules)
+    return _with_derived(assign_distinct_territories(distinct, creators, physicians, like), rules)
 
 
-def _with_derived(placed: DataFrame, dump_columns: list[str], rules: Rules) -> DataFrame:
+def _with_derived(placed: DataFrame, rules: Rules) -> DataFrame:
+    dump_columns = [column(name) for name in placed.columns if name not in DERIVED_COLUMNS]
     labels = {
         "business": business_line(rules),
         "payment_type": payment_type(),
@@ -111,6 +115,6 @@ def _with_derived(placed: DataFrame, dump_columns: list[str], rules: Rules) -> D
     return (
         with_times(placed, rules)
         .withColumns(labels)
-        .withColumn("business_clean", clean_label(F.col("business")))
-        .select(*map(column, dump_columns), *DERIVED_COLUMNS)
+        .withColumn("business_clean", F.initcap("business"))
+        .select(*dump_columns, *DERIVED_COLUMNS)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labledger.functions.dates import format_date
-from labledger.operators.cohorts import ACCESSIONED, in_cohort
+from labledger.operators.cohorts import ACCESSIONED
 from labledger.operators.columns import format_dates
 from labledger.schema import TIME_SOURCES
 
@@ -31,9 +31,9 @@ def report_date(cohort: str) -> Column:
     return format_date(F.col("order_ts")).alias("order_date")
 
 
-def cohort_report(cohorts: DataFrame, cohort: str) -> DataFrame:
+def cohort_report(rows: DataFrame, cohort: str) -> DataFrame:
     """One cohort's rows for readers. Rows that look alike in these columns all stay."""
-    return cohorts.where(in_cohort(cohort)).select(report_date(cohort), *REPORT_COLUMNS)
+    return rows.select(report_date(cohort), *REPORT_COLUMNS)
 
 
 def enriched_report(enriched: DataFrame) -> DataFrame:

@@ -1,14 +1,20 @@
-"""Sizes known before a job runs, for choosing between a plain and a skew-proof plan."""
+"""Sizes known before a job runs, for choosing a plan that fits them."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+# One task gets through this much input sooner than a shuffle would.
+_NEGLIGIBLE_BYTES = 256 * 1024
+
 
-def input_bytes(df: DataFrame) -> int:
-    """The size of everything ``df`` reads. Spark counts a source of unknown size as huge."""
+def input_bytes(df: DataFrame) -> float:
+    """The size of everything that ``df`` reads; infinite if Spark does not know it."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
+    size = sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
+    return math.inf if size >= _sql_settings(df.sparkSession).defaultSizeInBytes() else size
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -21,14 +27,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def split_bytes(spark: SparkSession) -> int:
-    """How much of a file one task reads: ``spark.sql.files.maxPartitionBytes``."""
+    """How much of a file one task reads at most: ``spark.sql.files.maxPartitionBytes``."""
     return _sql_settings(spark).filesMaxPartitionBytes()
 
 
-def use_all_cores(df: DataFrame) -> DataFrame:
-    """Spread rows before costly per-row work if their scan is too small to occupy every core."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if input_bytes(df) < cores * split_bytes(df.sparkSession) else df
+def spread(df: DataFrame, growth: int = 1) -> DataFrame:
+    """Deal rows out to more tasks before costly per-row work, if their scan has too few.
+
+    That is so when the scan would leave most cores idle, or when the work ahead makes ``growth``
+    times as much data of it. An ordinary large scan is left as it is.
+    """
+    spark, size = df.sparkSession, input_bytes(df)
+    cores, splits = spark.sparkContext.defaultParallelism, size / split_bytes(spark)
+    scanning = max(min(cores, size / _sql_settings(spark).filesOpenCostInBytes()), splits)
+    wanted = max(cores, splits * growth)
+    is_worth_it = size * growth > _NEGLIGIBLE_BYTES and wanted > 2 * scanning
+    return df.repartition(math.ceil(wanted)) if is_worth_it else df
 
 
 def _sql_settings(spark: SparkSession):

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labledger.config import Period
+from labledger.config import ALL_TIME, Period
 from labledger.functions.dates import month_of
 from labledger.operators import audits, enrich
 from labledger.operators.cohorts import cohort_of, in_cohort
@@ -29,11 +29,11 @@ def backfill(run: Reconciliation, store: Store, months_per_commit: int = 12) ->
     The dump is read once for all months. Their summaries are then committed a few at a time,
     so a run that was stopped goes on where it ended.
     """
-    order_month = month_of(enrich.order_time(run.rules))
-    done = _months_in(store.read(MONTHLY_SUMMARIES)) if MONTHLY_SUMMARIES in store else []
-    billable = run.billable_where(~order_month.isin(done) if done else None)
-    lines = _monthly_lines(billable, run.period.as_of).sortWithinPartitions(_MONTH)
-    lines = materialize(lines, "monthly-lines")
+    if MONTHLY_SUMMARIES in store:
+        done = _months_in(store.read(MONTHLY_SUMMARIES))
+        run = run.on(run.dump.where(~month_of(enrich.order_time(run.rules)).isin(done)))
+    lines = _monthly_lines(run.billable_in(ALL_TIME), run.period.as_of)
+    lines = materialize(lines.sortWithinPartitions(_MONTH), "monthly-lines")
 
     pending = _months_in(lines)
     groups = [pending[i : i + months_per_commit] for i in range(0, len(pending), months_per_commit)]

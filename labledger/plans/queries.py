@@ -70,24 +70,24 @@ def report_accessioned(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """The month's report of registered samples."""
-    return reports.cohort_report(status_cohorts(spark, data_dir, options), ACCESSIONED)
+    return _run(spark, data_dir, options).report(ACCESSIONED)
 
 
 def report_ordered(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The month's report of open orders, before any deduction."""
-    return reports.cohort_report(status_cohorts(spark, data_dir, options), ORDERED)
+    return _run(spark, data_dir, options).report(ORDERED)
 
 
 def report_problem_case(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """The month's report of problem cases."""
-    return reports.cohort_report(status_cohorts(spark, data_dir, options), PROBLEM_CASE)
+    return _run(spark, data_dir, options).report(PROBLEM_CASE)
 
 
 def report_on_hold(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The month's report of held orders."""
-    return reports.cohort_report(status_cohorts(spark, data_dir, options), ON_HOLD)
+    return _run(spark, data_dir, options).report(ON_HOLD)
 
 
 def report_enriched(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -100,7 +100,7 @@ def report_enriched(spark: SparkSession, data_dir: str, options: Options = DEFAU
 
 def common_patients(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The patients who have both an accessioned and an open order this month."""
-    return audits.common_patients(audits.audit_lines(status_cohorts(spark, data_dir, options)))
+    return audits.common_patients(audits.audit_lines(_run(spark, data_dir, options).audited))
 
 
 def matched_patient_lines(
@@ -179,8 +179,8 @@ def revenue_statement(spark: SparkSession, data_dir: str, options: Options = DEF
 
 def write_report(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Write the four cohort reports as CSV for spreadsheet users, and describe what is stored."""
-    cohorts = _run(spark, data_dir, options).shared().cohorts
-    tables = {name: reports.cohort_report(cohorts, name) for name in COHORTS}
+    run = _run(spark, data_dir, options).shared()
+    tables = {name: run.report(name) for name in COHORTS}
     store = Store.at(spark, options.output)
     with store.draft() as draft:
         publish.write_report(draft, tables, "csv", publish.OPTIONAL_DATASETS)

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from labledger.config import DEFAULT_RULES, DEFAULTS, Options, Period, Rules
+from labledger.config import DEFAULT_RULES, DEFAULTS, Options, Period, Rules, Span
 from labledger.operators import audits, enrich, reports, revenue
-from labledger.operators.cohorts import ACCESSIONED, COHORTS, ORDERED, in_cohort, status_cohorts
+from labledger.operators.cohorts import (
+    ACCESSIONED,
+    COHORTS,
+    ORDERED,
+    in_cohort,
+    status_cohorts,
+    statuses_of,
+)
 from labledger.schema import check_dump
 from labledger.sources.tables import Tables
 from labledger.storage.scratch import materialize
@@ -60,34 +68,49 @@ class Reconciliation:
     def enriched(self) -> DataFrame:
         return enrich.enrich_orders(self.dump, self.creators, self.physicians, self.rules)
 
-    def billable_where(self, when: Column | None = None) -> DataFrame:
-        """The billable orders whose dump row meets ``when``; by default, those of all time."""
-        return enrich.billable_orders(self.dump, self.creators, self.physicians, when, self.rules)
+    def billable_in(self, span: Span, statuses: Iterable[str] | None = None) -> DataFrame:
+        """The billable orders of any span of time, of all cleaned statuses or of some."""
+        lookups = self.creators, self.physicians
+        return enrich.billable_orders(self.dump, *lookups, span, self.rules, statuses)
 
     @cached_property
     def billable(self) -> DataFrame:
         """The billable orders of all months up to the cutoff."""
-        return self.billable_where(enrich.ordered_up_to_cutoff(self.period, self.rules))
+        return self.billable_in(self.period.up_to_cutoff)
 
     @cached_property
     def current_month(self) -> DataFrame:
-        return self.billable_where(enrich.ordered_in_period(self.period, self.rules))
+        return self.billable_in(self.period.month_to_cutoff)
 
     @cached_property
     def prior_months(self) -> DataFrame:
-        return self.billable_where(enrich.ordered_before_month(self.period, self.rules))
+        return self.billable_in(self.period.earlier_months)
 
     @cached_property
     def cohorts(self) -> DataFrame:
-        return self._share(status_cohorts(self.current_month, self.period.as_of), "cohorts")
+        return self._share(self._scan_cohorts(*COHORTS), "cohorts")
+
+    def in_cohorts(self, *names: str) -> DataFrame:
+        """The rows of some of the cohorts."""
+        if self.shares_work:
+            return self.cohorts.where(in_cohort(*names))
+        return self._scan_cohorts(*names)
 
     def cohort(self, name: str) -> DataFrame:
-        return self.cohorts.where(in_cohort(name)).drop("cohort")
+        return self.in_cohorts(name).drop("cohort")
+
+    def report(self, cohort: str) -> DataFrame:
+        return reports.cohort_report(self.cohort(cohort), cohort)
+
+    @cached_property
+    def audited(self) -> DataFrame:
+        """The accessioned and the open rows, on which all audits and totals rest."""
+        return self.in_cohorts(*audits.AUDITED_COHORTS)
 
     @cached_property
     def lines(self) -> DataFrame:
         """The month's audit lines. Most audits read them twice, so they are always kept."""
-        return materialize(audits.audit_lines(self.cohorts), "audit-lines")
+        return materialize(audits.audit_lines(self.audited), "audit-lines")
 
     @cached_property
     def matched_patient_lines(self) -> DataFrame:
@@ -109,8 +132,8 @@ class Reconciliation:
     def repeat_patients(self) -> DataFrame:
         """The one result that needs all history; it reads neither the lookups nor the remarks."""
         current, prior = (
-            enrich.billable_rows(self.dump, when(self.period, self.rules), self.rules)
-            for when in (enrich.ordered_in_period, enrich.ordered_before_month)
+            enrich.billable_rows(self.dump, span, self.rules)
+            for span in (self.period.month_to_cutoff, self.period.earlier_months)
         )
         repeats = audits.repeat_patients(current, prior, self.dump.select(*audits.PATIENT))
         return self._share(repeats, "repeat-patients")
@@ -131,18 +154,22 @@ class Reconciliation:
     @cached_property
     def summary(self) -> DataFrame:
         """One row with the seven revenue measures."""
-        lines = self.lines if self.shares_work else audits.audit_lines(self.cohorts)
+        lines = self.lines if self.shares_work else audits.audit_lines(self.audited)
         return revenue.revenue_summary(lines, self.cancellations)
 
     @cached_property
     def reports(self) -> dict[str, DataFrame]:
         """The seven report datasets, in the order in which they are presented."""
         return {
-            **{name: reports.cohort_report(self.cohorts, name) for name in COHORTS},
+            **{name: self.report(name) for name in COHORTS},
             "raw_dump": self.dump,
             "enriched": reports.enriched_report(self.enriched),
             "cancelled": self.cancelled_in_ordered,
         }
 
+    def _scan_cohorts(self, *names: str) -> DataFrame:
+        month = self.billable_in(self.period.month_to_cutoff, statuses_of(*names))
+        return status_cohorts(month, self.period.as_of)
+
     def _share(self, df: DataFrame, label: str) -> DataFrame:
         return materialize(df, label) if self.shares_work else df

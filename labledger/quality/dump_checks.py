@@ -15,9 +15,10 @@ from labledger.operators.classify import (
     payment_type,
 )
 from labledger.operators.cohorts import COHORT_STATUSES
-from labledger.operators.columns import column, stack
+from labledger.operators.columns import column, compute_once, stack
 from labledger.operators.enrich import order_time, status_clean, with_times
-from labledger.schema import check_dump
+from labledger.operators.sizing import spread
+from labledger.schema import TIME_SOURCES, check_dump
 from labledger.storage.store import Store
 
 KNOWN_STATUSES = (
@@ -74,7 +75,8 @@ def with_faults(dump: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "unknown_status": ~in_list(status_clean(), KNOWN_STATUSES),
     }
     reasons = F.concat_ws("|", *(F.when(found, name) for name, found in faults.items()))
-    return with_times(dump, rules).select(*map(column, dump.columns), reasons.alias("reasons"))
+    checked = compute_once(with_times(spread(dump), rules), reasons=reasons)
+    return checked.drop(*TIME_SOURCES)
 
 
 def quarantine_suspect_orders(dump: DataFrame, store: Store, rules: Rules = DEFAULT_RULES) -> None:

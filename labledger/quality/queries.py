@@ -63,8 +63,7 @@ def missed_cancellations(
 
 def audit_sample(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """A repeatable sample of billed orders, with chances in proportion to the amount."""
-    billed = _billed_rows(Tables(spark, data_dir), options)
-    return billing_checks.audit_sample(enrich.with_times(billed, options.rules))
+    return billing_checks.audit_sample(_billed_rows(Tables(spark, data_dir), options))
 
 
 def first_lookup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +94,4 @@ def territory_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _billed_rows(tables: Tables, options: Options) -> DataFrame:
-    up_to_cutoff = enrich.ordered_up_to_cutoff(options.period, options.rules)
-    return enrich.billable_rows(tables.dump, up_to_cutoff, options.rules)
+    return enrich.billable_rows(tables.dump, options.period.up_to_cutoff, options.rules)

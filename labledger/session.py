@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The JVM never compiles a larger method; Spark then does better without fusing the stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labledger.functions.csv import field_values, first_record, split_fields, split_records
+from labledger.operators.columns import stack
 from labledger.operators.joins import join_lookup
 from labledger.operators.ordered import SLICE, SortedSlices
-from labledger.operators.sizing import use_all_cores
+from labledger.operators.sizing import spread
 from labledger.schema import require_columns
+from labledger.sources.workbooks import first_sheet_text
 from labledger.storage.scratch import materialize
 
 # A file up to this size is read by one task; a larger one is split among many.
@@ -43,32 +45,46 @@ class CsvFiles:
         spark: SparkSession,
         paths: str | Sequence[str],
         whole_file_bytes: int = WHOLE_FILE_BYTES,
+        workbooks: bool = False,
     ) -> CsvFiles:
         """From files, folders or globs, numbered in the order of their paths.
 
-        Paths that end in ``.parquet`` are taken as tables of file texts instead.
+        Paths that end in ``.parquet`` are taken as tables of file texts instead. With
+        ``workbooks``, an ``.xlsx`` file stands for the CSV form of its first worksheet.
         """
         paths = [paths] if isinstance(paths, str) else list(paths)
         if all(path.rstrip("/").endswith(".parquet") for path in paths):
             return cls.from_table(spark.read.parquet(*paths))
 
-        listing = _list_files(spark, paths)
+        def way_to_read(name: str, size: str) -> Column:
+            is_workbook = F.lit(workbooks) & F.lower(name).endswith(".xlsx")
+            is_large = F.col(size) > whole_file_bytes
+            return F.when(is_workbook, "workbook").when(is_large, "split").otherwise("whole")
+
+        listing = _list_files(spark, paths).withColumn("way", way_to_read("file_name", "size"))
+        ways = {row.way for row in listing.select("way").distinct().collect()}
+        way = way_to_read("_metadata.file_path", "_metadata.file_size")
+
+        whole = spark.read.text(paths, wholetext=True).where(way == "whole")
+        texts = [
+            whole.select(_scanned_file(), F.col("value").alias("content")),
+            listing.where(F.col("size") == 0).select("file_name", F.lit("").alias("content")),
+        ]
+        if "workbook" in ways:
+            packed = spark.read.format("binaryFile").load(paths).where(way == "workbook")
+            sheets = packed.select(_scanned_file(), first_sheet_text(F.col("content")))
+            texts.append(materialize(sheets.toDF("file_name", "content"), "worksheets"))
         ids = listing.select("file_id", "file_name")
-        is_small = F.col("_metadata.file_size") <= whole_file_bytes
-        texts = spark.read.text(paths, wholetext=True).where(is_small)
-        texts = texts.select(_scanned_file(), F.col("value").alias("content"))
-        small = cls.from_table(ids.join(texts, "file_name")).files
-        others = listing.where((F.col("size") == 0) | (F.col("size") > whole_file_bytes))
-        if others.where(F.col("size") > 0).isEmpty():
-            return cls(small.unionByName(others.drop("size"), allowMissingColumns=True))
-
-        lines = spark.read.text(paths, wholetext=False, lineSep="\n").where(~is_small)
-        records = _assemble_records(lines)
+        files = cls.from_table(ids.join(stack(texts), "file_name")).files
+        if "split" not in ways:
+            return cls(files)
+
+        records = _assemble_records(spark.read.text(paths, lineSep="\n").where(way == "split"))
         headers = records.where(F.col("record_no") == 0)
         headers = headers.select("file_name", split_fields(F.col("record")).alias("header"))
-        others = others.drop("size").join(materialize(headers, "headers"), "file_name", "left")
-        files = small.unionByName(others, allowMissingColumns=True)
-        return cls(files, records.where(F.col("record_no") > 0))
+        large = listing.where(F.col("way") == "split").select(*ids.columns)
+        large = materialize(large.join(headers, "file_name", "left"), "headers")
+        return cls(stack([files, large]), records.where(F.col("record_no") > 0))
 
     def records_of(self, files: DataFrame) -> DataFrame:
         """The data records of some of ``self.files``, each with the columns of its file.
@@ -79,7 +95,7 @@ class CsvFiles:
         files = files.withColumn("_width", F.size("header")).drop("header")
         numbered = F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
         records = files.select("*", numbered).drop("content").where(F.col("record_no") > 0)
-        records = use_all_cores(records.withColumn("record_no", F.col("record_no").cast("long")))
+        records = spread(records.withColumn("record_no", F.col("record_no").cast("long")))
         if self.large_records is not None:
             large = materialize(files.where(F.col("content").isNull()).drop("content"), "files")
             records = records.unionByName(

@@ -1,4 +1,4 @@
-"""Hand-kept territory sheets, whose headers are padded, aliased or absent."""
+"""Hand-kept lists: cancellations, and territory sheets with padded, aliased or absent headers."""
 
 from __future__ import annotations
 
@@ -42,8 +42,8 @@ REQUIRED_SHEET_COLUMNS = {"creator": SHEET_COLUMNS, "physician": ("lookup_key",)
 
 
 def read_sheets(spark: SparkSession, paths: str | Sequence[str], kind: str) -> CsvFiles:
-    """The sheets of one kind: CSV files, or those rows of a table of sheets that say so."""
-    csv = CsvFiles.from_paths(spark, paths)
+    """The sheets of one kind: CSV or XLSX files, or that kind's rows of a table of sheets."""
+    csv = CsvFiles.from_paths(spark, paths, workbooks=True)
     if "kind" in csv.files.columns:
         return replace(csv, files=csv.files.where(F.col("kind") == kind))
     return replace(csv, files=csv.files.withColumn("kind", F.lit(kind)))
@@ -115,6 +115,13 @@ def standard_lookup(table: DataFrame, kind: str) -> DataFrame:
     return ensure_columns(table, TERRITORY).select("source_row", *values)
 
 
+def read_cancellations(spark: SparkSession, path: str) -> DataFrame:
+    """A cancellation list: a text file with one patient name per line, or a Parquet table."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return spark.read.text(path).toDF("patient_name").where(F.col("patient_name") != "")
+
+
 def _check_sheets(csv: CsvFiles) -> DataFrame:
     """The sheets with the place of each column and, if they cannot be used, the ``reason``."""
     kind = F.col("kind")

@@ -1,0 +1,62 @@
+"""Territory sheets kept as XLSX workbooks. Each workbook is unpacked in a task of its own."""
+
+from __future__ import annotations
+
+import csv
+import io
+import posixpath
+import zipfile
+from xml.etree import ElementTree
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def first_sheet_text(workbook: Column) -> Column:
+    """The first worksheet of a workbook's bytes as CSV text; empty if it cannot be read."""
+    return F.udf(_first_sheet_text, "string")(workbook)
+
+
+def _first_sheet_text(workbook: bytes) -> str:
+    try:
+        rows = [row for row in _first_sheet(zipfile.ZipFile(io.BytesIO(workbook))) if row]
+    except (zipfile.BadZipFile, ElementTree.ParseError, LookupError, ValueError):
+        return ""
+    width = 1 + max((max(row) for row in rows), default=0)
+    text = io.StringIO()
+    csv.writer(text).writerows([row.get(i, "") for i in range(width)] for row in rows)
+    return text.getvalue()
+
+
+def _first_sheet(archive: zipfile.ZipFile) -> list[dict[int, str]]:
+    """Per row, the texts of its filled cells by column index."""
+
+    def parsed(name: str) -> ElementTree.Element:
+        return ElementTree.fromstring(archive.read(posixpath.join("xl", name).lstrip("/")))
+
+    sheet = parsed("workbook.xml").findall("{*}sheets/{*}sheet")[0]
+    (link,) = (value for name, value in sheet.items() if name.endswith("}id"))
+    targets = {item.get("Id"): item.get("Target") for item in parsed("_rels/workbook.xml.rels")}
+    has_shared = "xl/sharedStrings.xml" in archive.namelist()
+    shared = [_rich_text(item) for item in parsed("sharedStrings.xml")] if has_shared else []
+
+    rows = []
+    for row in parsed(targets[link]).iterfind("{*}sheetData/{*}row"):
+        cells, index = {}, -1
+        for cell in row.iterfind("{*}c"):
+            index = _column_index(cell.get("r")) if cell.get("r") else index + 1
+            value = cell.findtext("{*}v") or "".join(map(_rich_text, cell.iterfind("{*}is")))
+            cells[index] = shared[int(value)] if cell.get("t") == "s" else value
+        rows.append({index: text for index, text in cells.items() if text})
+    return rows
+
+
+def _rich_text(item: ElementTree.Element) -> str:
+    parts = item.findall("{*}t") + item.findall("{*}r/{*}t")
+    return "".join(part.text or "" for part in parts)
+
+
+def _column_index(cell_name: str) -> int:
+    """0 for ``A7``, 26 for ``AA7``."""
+    letters = reversed(cell_name.rstrip("0123456789"))
+    return sum((ord(letter) - ord("A") + 1) * 26**i for i, letter in enumerate(letters)) - 1

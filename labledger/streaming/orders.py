@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labledger.operators import audits, enrich
-from labledger.operators.cohorts import ACCESSIONED, ORDERED, in_cohort, status_cohorts
+from labledger.operators.cohorts import ACCESSIONED, ORDERED, status_cohorts, statuses_of
 from labledger.operators.dedup import row_digest
 from labledger.plans.reconciliation import Reconciliation
 from labledger.schema import DUMP_COLUMNS
@@ -27,8 +27,7 @@ def collect_billable_orders(
     run: Reconciliation, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append each billable order to a table once. The run's dump is a stream."""
-    up_to_cutoff = enrich.ordered_up_to_cutoff(run.period, run.rules)
-    arrivals = _first_arrivals(enrich.billable_rows(run.dump, up_to_cutoff, run.rules))
+    arrivals = _first_arrivals(enrich.billable_rows(run.dump, run.period.up_to_cutoff, run.rules))
 
     def append(batch: DataFrame, draft: Draft) -> None:
         draft.append(BILLABLE_ORDERS, _enriched(batch, run))
@@ -38,14 +37,13 @@ def collect_billable_orders(
 
 def flag_patients(run: Reconciliation, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep the row counts and audit flags of the month's patients. The run's dump is a stream."""
-    in_period = enrich.ordered_in_period(run.period, run.rules)
     named = run.dump.where(F.isnotnull("patient_name"))
-    arrivals = _first_arrivals(enrich.billable_rows(named, in_period, run.rules))
+    month, statuses = run.period.month_to_cutoff, statuses_of(*audits.AUDITED_COHORTS)
+    arrivals = _first_arrivals(enrich.billable_rows(named, month, run.rules, statuses))
 
     def update(batch: DataFrame, draft: Draft) -> None:
         cohorts = status_cohorts(_enriched(batch, run), run.period.as_of)
-        audited = cohorts.where(in_cohort(*audits.AUDITED_COHORTS))
-        counted = audited.groupBy(*audits.PATIENT).agg(*audits.count_cohort_rows())
+        counted = cohorts.groupBy(*audits.PATIENT).agg(*audits.count_cohort_rows())
         with working_table(counted, "patient-counts") as added:
             counts = added.union(store.read_matching(PATIENT_FLAGS, added, audits.PATIENT))
             flags = {

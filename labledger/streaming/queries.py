@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labledger.config import DEFAULTS, Options
-from labledger.functions.dates import moment
-from labledger.operators.enrich import order_time
+from labledger.config import DEFAULTS, Options, Span
 from labledger.plans.reconciliation import Reconciliation
 from labledger.sources.tables import Tables
 from labledger.storage.store import Store
@@ -91,7 +89,7 @@ def stream_returning_patients(
     """Recognise patients billed up to the end of the reporting month as their new orders arrive."""
     store = Store.at(spark, options.output)
     run = Reconciliation.from_folder(spark, data_dir, options)
-    history = run.billable_where(order_time(run.rules) < moment(run.period.next_month_start))
+    history = run.billable_in(Span.before(run.period.next_month_start))
     replay(
         Tables(spark, data_dir).updates,
         store,

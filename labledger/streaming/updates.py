@@ -12,7 +12,6 @@ from labledger.functions.dates import hour_of
 from labledger.functions.money import total
 from labledger.incremental.updates import has_line, latest_updates
 from labledger.operators import audits
-from labledger.operators.cohorts import in_cohort
 from labledger.operators.enrich import status_clean
 from labledger.operators.joins import having_keys_of, join_lookup
 from labledger.operators.revenue import revenue_summary
@@ -132,8 +131,7 @@ def track_revenue(
     """
 
     def publish(draft: Draft, orders: DataFrame, touched: DataFrame | None = None) -> None:
-        rows = run.on(orders).cohorts.where(in_cohort(*audits.AUDITED_COHORTS))
-        rows = rows.select("cohort", "order_number", *audits.AUDIT_LINE)
+        rows = run.on(orders).audited.select("cohort", "order_number", *audits.AUDIT_LINE)
         draft.upsert(COHORT_ROWS, rows, ORDER_LINE, retract=touched)
         lines = audits.audit_lines(draft.read(COHORT_ROWS))
         draft.replace(REVENUE_SUMMARY, revenue_summary(lines, run.cancellations))
