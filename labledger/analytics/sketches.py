@@ -75,13 +75,12 @@ def frequent_names(
         F.count("*").alias("all_rows"),
         *(F.call_function("approx_top_k_accumulate", F.col(c), counters).alias(c) for c in columns),
     )
-    merged = lanes.agg(
-        F.sum("all_rows").alias("all_rows"),
-        *(F.call_function("approx_top_k_combine", F.col(c), counters).alias(c) for c in columns),
-    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     items = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most))
     return (
-        merged.unpivot("all_rows", list(columns), "column_name", "sketch")
+        lanes.unpivot("all_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("all_rows").alias("all_rows"), merged.alias("sketch"))
         .select("all_rows", "column_name", items.alias("name_value", "n_rows"))
         .where(F.col("name_value").isNotNull())
         .where(F.col("n_rows") > 0.9 * share * F.col("all_rows"))

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labledger.config import ALL_TIME, Period
-from labledger.functions.dates import month_of
+from labledger.functions.dates import moment, month_of
 from labledger.operators import audits, enrich
 from labledger.operators.cohorts import cohort_of, in_cohort
 from labledger.operators.revenue import revenue_summary
@@ -31,14 +31,15 @@ def backfill(run: Reconciliation, store: Store, months_per_commit: int = 12) ->
     """
     if MONTHLY_SUMMARIES in store:
         done = _months_in(store.read(MONTHLY_SUMMARIES))
-        run = run.on(run.dump.where(~month_of(enrich.order_time(run.rules)).isin(done)))
+        is_done = month_of(enrich.order_time(run.rules)).isin(_literals(done))
+        run = run.on(run.dump.where(~is_done))
     lines = _monthly_lines(run.billable_in(ALL_TIME), run.period.as_of)
     lines = materialize(lines.sortWithinPartitions(_MONTH), "monthly-lines")
 
     pending = _months_in(lines)
     groups = [pending[i : i + months_per_commit] for i in range(0, len(pending), months_per_commit)]
     for months in groups or [[]]:
-        _store_months(lines.where(F.col(_MONTH).isin(months)), run.cancellations, months, store)
+        _store_months(lines.where(F.col(_MONTH).isin(_literals(months))), run, months, store)
     return pending
 
 
@@ -46,7 +47,7 @@ def rerun_month(run: Reconciliation, store: Store) -> None:
     """Summarise the whole of the run's month afresh, and leave the other months as they are."""
     period = Period.whole_month(run.period.year, run.period.month, run.period.as_of)
     lines = _monthly_lines(replace(run, period=period).current_month, period.as_of)
-    _store_months(lines, run.cancellations, [period.month_start.date()], store)
+    _store_months(lines, run, [period.month_start.date()], store)
 
 
 def _monthly_lines(billable: DataFrame, as_of: date) -> DataFrame:
@@ -62,10 +63,14 @@ def _months_in(df: DataFrame) -> list[date]:
     return sorted(row[_MONTH] for row in df.select(_MONTH).distinct().collect())
 
 
+def _literals(months: Sequence[date]) -> list[Column]:
+    return [moment(month).cast("date") for month in months]
+
+
 def _store_months(
-    lines: DataFrame, cancelled: DataFrame, months: Sequence[date], store: Store
+    lines: DataFrame, run: Reconciliation, months: Sequence[date], store: Store
 ) -> None:
-    listed = F.explode(F.lit(list(months)).cast("array<date>")).alias(_MONTH)
-    summaries = revenue_summary(lines, cancelled, [_MONTH])
+    listed = F.explode(F.array(*_literals(months)).cast("array<date>")).alias(_MONTH)
+    summaries = revenue_summary(lines, run.cancellations, [_MONTH])
     with store.draft() as draft:
         draft.upsert(MONTHLY_SUMMARIES, summaries, [_MONTH], store.spark.range(1).select(listed))

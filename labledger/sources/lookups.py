@@ -100,16 +100,16 @@ def scan_lookup(
 
 
 def standard_lookup(table: DataFrame, kind: str) -> DataFrame:
-    """Bring a scanned lookup to ``source_row``, its key, ``asm`` and ``region``."""
+    """Bring a lookup with sheet headers or standard names to the four standard columns."""
     key = LOOKUP_KEYS[kind]
     names = {"lookup_key": key, "asm": "asm", "region": "region"}
     table = normalize_headers(table)
-    aliases = {}
-    for name, headers in SHEET_HEADERS[kind].items():
-        leftmost = next((header for header in table.columns if header in headers), names[name])
-        aliases[leftmost] = names[name]
-    chosen = [column(header) for header in aliases if header in table.columns]
-    table = rename_columns(table.select("source_row", *chosen), aliases)
+    if key not in table.columns:
+        aliases = {}
+        for name, headers in SHEET_HEADERS[kind].items():
+            leftmost = [header for header in table.columns if header in headers][:1]
+            aliases |= dict.fromkeys(leftmost, names[name])
+        table = rename_columns(table.select("source_row", *map(column, aliases)), aliases)
     require_columns(table, map(names.get, REQUIRED_SHEET_COLUMNS[kind]), f"the {kind} lookup")
     values = [null_if_missing(F.col(name).cast("string")).alias(name) for name in names.values()]
     return ensure_columns(table, TERRITORY).select("source_row", *values)

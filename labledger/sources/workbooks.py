@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def first_sheet_text(workbook: Column) -> Column:
     """The first worksheet of a workbook's bytes as CSV text; empty if it cannot be read."""
-    return F.udf(_first_sheet_text, "string")(workbook)
+    return F.udf(_first_sheet_text, "string", useArrow=True)(workbook)
 
 
 def _first_sheet_text(workbook: bytes) -> str:

@@ -5,7 +5,14 @@ from pathlib import Path
 
 import pytest
 
+import labledger
+from labledger import Reconciliation, Store
 from labledger.session import build_session, temporary_settings
+from labledger.sources.dump import scan_order_dump
+from labledger.sources.lookups import read_cancellations, scan_lookup, standard_lookup
+from labledger.storage.scratch import materialize
+from tests import worked_example
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.helpers import AT_SCALE
 
 
@@ -14,6 +21,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        "spark.executorEnv.PYTHONPATH": str(Path(labledger.__file__).parents[1]),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("labledger-tests", "local[*]", settings)
@@ -26,6 +34,43 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_tables(folder, awkward_tables(seed=1))
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder, {})
+    return folder
+
+
+@pytest.fixture(scope="session")
+def example_files(tmp_path_factory):
+    return worked_example.write_files(tmp_path_factory.mktemp("example"))
+
+
+@pytest.fixture(scope="session")
+def example(spark, example_files):
+    """The reconciliation of the worked example, read from its CSV files."""
+    dump = scan_order_dump(spark, example_files["dump"])
+    lookups = [
+        materialize(standard_lookup(scan_lookup(spark, example_files[f"{kind}s"]), kind), kind)
+        for kind in ("creator", "physician")
+    ]
+    cancelled = read_cancellations(spark, example_files["cancelled"])
+    inputs = materialize(dump, "dump"), *lookups
+    return Reconciliation(*inputs, worked_example.PERIOD, cancelled=cancelled)
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture
 def at_scale(spark):
     """Make small tables take the plans that very large ones would."""

@@ -1,12 +1,16 @@
 """Building small tables, and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -83,6 +87,22 @@ def values_of(df, name):
     return sorted(row[name] for row in df.collect())
 
 
+@contextmanager
+def stop_at_call(owner, method, number, after=False):
+    """Expect the block to be stopped just before, or just after, the n-th call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        is_due = next(calls) == number
+        if after or not is_due:
+            original(*args, **kwargs)
+        if is_due:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped by the"):
+        yield
+
+
 def run_sql(sql, data_dir):
     """Run DuckDB SQL on the tables of a data folder."""
     with duckdb.connect() as connection:
