@@ -32,7 +32,9 @@ def dump_to_report_bridge(run: Reconciliation) -> DataFrame:
 
     earlier = F.when(F.col("order_ts") < moment(run.period.month_start), "earlier_month")
     reached = F.coalesce(earlier, cohort_of(run.period.as_of), F.lit("no_cohort"))
-    distinct = run.billable.groupBy(reached.alias("outcome")).agg(*rows_and_total())
+    columns = ["order_ts", "status_clean", "amount"]
+    billable = run.billable_in(run.period.up_to_cutoff, columns=columns)
+    distinct = billable.groupBy(reached.alias("outcome")).agg(*rows_and_total())
     moves = F.array(entry(F.col("outcome"), 1), entry(F.lit(_REPEAT), -1))
     return (
         stack([_filter_outcomes(run), distinct.select(F.inline(moves))])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labledger.analytics import bridge, month_to_date, sales, sketches, trends, turnaround
+from labledger.analytics import bridge, month_to_date, netting, sales, sketches, trends, turnaround
 from labledger.config import DEFAULTS, Options
 from labledger.operators import audits, revenue
 from labledger.operators.cohorts import ACCESSIONED
@@ -39,6 +39,14 @@ def deductions_by_patient(
     return revenue.deductions_by_patient(audits.audit_lines(run.audited), run.cancellations)
 
 
+def netted_open_revenue(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """The open revenue split so that each order is doubted for one reason at most."""
+    run = _run(spark, data_dir, options)
+    return netting.netted_open_revenue(audits.audit_lines(run.audited), run.cancellations)
+
+
 def dump_to_report_bridge(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
@@ -74,7 +82,8 @@ def business_mix_by_month(
 
 def patient_retention(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """How many patients of each starting month come back, and what they are billed."""
-    return trends.patient_retention(_run(spark, data_dir, options).billable)
+    history = _run(spark, data_dir, options).patient_history(options.period.up_to_cutoff)
+    return trends.patient_retention(history)
 
 
 def turnaround_by_test(

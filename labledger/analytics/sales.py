@@ -59,8 +59,9 @@ def open_order_aging(run: Reconciliation) -> DataFrame:
     age = F.date_diff(F.lit(as_of), F.col("order_ts").cast("date"))
     starts = [1, *(end + 1 for end in AGE_BAND_ENDS)]
     bands = [(age <= end, f"{start}-{end}") for start, end in zip(starts, AGE_BAND_ENDS)]
+    columns = ["asm", "status_clean", "order_ts", "amount"]
     return (
-        run.billable_in(Span.before(as_of), UNFINISHED_STATUSES)
+        run.billable_in(Span.before(as_of), UNFINISHED_STATUSES, columns)
         .groupBy("asm", "status_clean", first_match(bands, f"{starts[-1]}+").alias("age_band"))
         .agg(*rows_and_total(), F.min("order_ts").alias("oldest_order_ts"))
     )

@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 from labledger.config import DEFAULT_RULES, Rules
 from labledger.functions.dates import month_of
 from labledger.functions.money import rows_and_total, total
-from labledger.operators.classify import classify_business, classify_payment_type
+from labledger.operators.classify import business_line, payment_type
+from labledger.operators.dedup import select_per_distinct_row
 from labledger.operators.enrich import ordered_within
 
 
 def business_mix_by_month(dump: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Volume and value per month, business line and payment type, beside the month before."""
     month = F.col("order_month")
-    dated = ordered_within(dump.distinct(), rules=rules)
-    mix = (
-        classify_payment_type(classify_business(dated, rules))
-        .groupBy(month_of(F.col("order_ts")).alias("order_month"), "business", "payment_type")
-        .agg(*rows_and_total())
+    labelled = select_per_distinct_row(
+        ordered_within(dump, rules=rules),
+        month_of(F.col("order_ts")).alias("order_month"),
+        business_line(rules).alias("business"),
+        payment_type().alias("payment_type"),
+        "amount",
     )
+    mix = labelled.groupBy(month, "business", "payment_type").agg(*rows_and_total())
     month_number = F.year(month) * 12 + F.month(month)
     before = Window.partitionBy("business", "payment_type").orderBy(month_number)
     return mix.withColumns(

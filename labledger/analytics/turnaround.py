@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labledger.config import DEFAULT_RULES, Rules
 from labledger.functions.dates import seconds_between
+from labledger.operators.dedup import select_per_distinct_row
 from labledger.operators.enrich import with_times
 from labledger.operators.joins import join_null_safe
 from labledger.operators.ordered import exact_percentiles
@@ -26,8 +27,9 @@ def turnaround_by_test(dump: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     Negative durations are entry errors: they are counted but take no further part.
     """
     group, seconds = ["test_ordered", "stage"], F.col("seconds")
-    durations = {name: seconds_between(*map(F.col, ends)) for name, ends in STAGES.items()}
-    timed = with_times(dump.distinct(), rules).withColumns(durations)
+    durations = [seconds_between(*map(F.col, ends)).alias(name) for name, ends in STAGES.items()]
+    timed = with_times(dump, rules)
+    timed = select_per_distinct_row(timed, "test_ordered", *durations, identity=dump.columns)
     timed = timed.unpivot("test_ordered", list(STAGES), "stage", "seconds")
     counts = materialize(timed.dropna(subset="seconds").groupBy(*group, seconds).count(), "waits")
 

@@ -68,8 +68,8 @@ def upsert_patient_ledger(
     run = Reconciliation.from_folder(spark, data_dir, options)
     store = Store.at(spark, options.output)
     if patient_ledger.LEDGER not in store:
-        patient_ledger.merge_months(run.prior_months, store)
-    patient_ledger.merge_months(run.current_month, store)
+        patient_ledger.merge_months(run.patient_history(run.period.earlier_months), store)
+    patient_ledger.merge_months(run.patient_history(run.period.month_to_cutoff), store)
     return patient_ledger.read_ledger(store, options.period)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labledger.functions.money import rows_and_total, total
-from labledger.operators.dedup import last_row_per_key
+from labledger.operators.dedup import last_row_per_key, select_per_distinct_row
 from labledger.operators.joins import join_null_safe
 from labledger.schema import TERRITORY
 
@@ -26,7 +26,8 @@ def revise_territories(territories: DataFrame, sheet_records: DataFrame) -> Data
 
 def business_moved(dump: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows and amount that pass from one sales manager to another between two lookups."""
-    accounts = dump.distinct().groupBy(*_ACCOUNT).agg(*rows_and_total())
+    rows = select_per_distinct_row(dump, *_ACCOUNT, "amount")
+    accounts = rows.groupBy(*_ACCOUNT).agg(*rows_and_total())
     for name, territories in {"old_asm": old, "new_asm": new}.items():
         managers = territories.select(*_ACCOUNT, F.col("asm").alias(name))
         accounts = join_null_safe(accounts, managers, _ACCOUNT)

@@ -11,7 +11,6 @@ from labledger.operators.dedup import last_row_per_key
 from labledger.operators.enrich import status_clean
 from labledger.operators.ordered import SortedSlices
 from labledger.schema import ORDER_LINE, UPDATE_ORDER
-from labledger.storage.scratch import materialize
 from labledger.storage.store import Store
 
 STATUS_LOG = "status_log"
@@ -24,7 +23,7 @@ def status_events(updates: DataFrame) -> DataFrame:
     return updates.where(has_line()).select(*ORDER_LINE, *UPDATE_ORDER, status)
 
 
-def status_spells(events: DataFrame) -> DataFrame:
+def status_spells(events: SortedSlices) -> DataFrame:
     """One row per stretch of a line's distinct ``events`` that have the same status.
 
     The event that opens a spell also closes the one before, so it is counted towards both.
@@ -33,8 +32,7 @@ def status_spells(events: DataFrame) -> DataFrame:
     same_status = F.col("previous.status_clean").eqNullSafe(F.col("status_clean"))
     is_opening = F.isnull("previous") | ~same_status
     numbered = (
-        SortedSlices.of(events, ORDER_LINE, UPDATE_ORDER)
-        .with_previous("previous", ["status_clean"])
+        events.with_previous("previous", ["status_clean"])
         .with_running_total("spell_no", is_opening.cast("int"))
         .rows.withColumn("opens", is_opening)
     )
@@ -65,9 +63,9 @@ def merge_into_history(updates: DataFrame, store: Store) -> None:
     """
     batch = status_events(updates)
     logged = store.read_matching(STATUS_LOG, batch, ORDER_LINE)
-    events = materialize(logged.unionByName(batch).distinct(), "status-events")
+    events = SortedSlices.of(logged.unionByName(batch).distinct(), ORDER_LINE, UPDATE_ORDER)
     with store.draft() as draft:
-        draft.upsert(STATUS_LOG, events, ORDER_LINE)
+        draft.upsert(STATUS_LOG, events.rows, ORDER_LINE)
         draft.upsert(STATUS_HISTORY, status_spells(events), ORDER_LINE)
 
 

@@ -112,7 +112,7 @@ def _relabelled(df: DataFrame, name: str, labels: DataFrame) -> DataFrame:
 def _flow_once(steps: DataFrame, routes: SkewedRows, damping: float) -> DataFrame:
     """Add the next of the successive values ``x0``, ``x1``, … of each node."""
     values = steps.columns[1:]
-    kept = [F.max(F.when(F.isnull("share"), F.col(name))).alias(name) for name in values]
+    kept = [F.expr(f"max({name}) FILTER (WHERE share IS NULL) AS {name}") for name in values]
     inflow = F.zeroifnull(F.sum(F.col("share") * F.col(values[-1])))
     flows = routes.join(steps, "inner").groupBy(F.col("target").alias("node"))
     return flows.agg(*kept, (1 + damping * inflow).alias(f"x{len(values)}"))

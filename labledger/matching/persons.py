@@ -22,6 +22,7 @@ from labledger.config import DEFAULT_RULES, PLACEHOLDER_PATIENT, PLACEHOLDER_PHY
 from labledger.functions.text import bare_form
 from labledger.matching.edits import one_edit_links
 from labledger.matching.spellings import with_components, with_ids
+from labledger.operators.audits import cancelled_names
 from labledger.operators.classify import first_match
 from labledger.operators.columns import stack
 from labledger.operators.dedup import row_digest
@@ -116,6 +117,19 @@ def link_patient_records(
     return described.select(*VISIT, "person_id", "person_name", "n_visits", "is_placeholder")
 
 
+def with_person_as_patient(orders: DataFrame, linked: DataFrame) -> DataFrame:
+    """Put each order's ``person_id`` in the place of its patient name, for the audits to use."""
+    dated = orders.withColumn("order_date", F.col("order_ts").cast("date"))
+    known = join_lookup(dated, linked.select(*VISIT, "person_id"), VISIT)
+    return known.withColumn("patient_name", F.col("person_id")).drop("order_date", "person_id")
+
+
+def cancelled_persons(cancelled: DataFrame, linked: DataFrame) -> DataFrame:
+    """A cancellation list of ``person_id`` values: all who have used one of the listed names."""
+    listed = having_keys_of(linked, cancelled_names(cancelled), ["patient_name"])
+    return listed.select(F.col("person_id").alias("patient_name"))
+
+
 def _visits(dump: DataFrame, rules: Rules, placeholders: Sequence[str]) -> DataFrame:
     """The visits with an ``id``, comparable forms, and what is known about their names."""
 

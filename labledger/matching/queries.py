@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labledger.config import DEFAULTS, Options
 from labledger.matching import persons, physicians, spellings
+from labledger.operators.audits import audit_lines
+from labledger.operators.revenue import revenue_summary
+from labledger.plans.reconciliation import Reconciliation
 from labledger.sources.tables import Tables
+from labledger.storage.scratch import materialize
 
 
 def patient_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +42,13 @@ def link_patient_records(
 ) -> DataFrame:
     """The person behind each visit, with spellings joined and namesakes and placeholders apart."""
     return persons.link_patient_records(Tables(spark, data_dir).dump, options.rules)
+
+
+def person_revenue_summary(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """The revenue summary when the audits compare linked persons rather than exact names."""
+    run = Reconciliation.from_folder(spark, data_dir, options).shared()
+    linked = materialize(persons.link_patient_records(run.dump, run.rules), "persons")
+    lines = audit_lines(persons.with_person_as_patient(run.audited, linked))
+    return revenue_summary(lines, persons.cancelled_persons(run.cancellations, linked))

@@ -52,7 +52,7 @@ class EffectsModel:
             inputCols=list(self.features), outputCol="features", numFeatures=2**bits
         )
         regression = (LogisticRegression if self.predicts_chance else LinearRegression)(
-            weightCol="weight", regParam=self.shrinkage / weight, standardization=False
+            weightCol="weight", regParam=self.shrinkage / weight, standardization=False, maxIter=40
         )
         model = Pipeline(stages=[hasher, regression]).fit(cells)
         with store.draft() as draft:

@@ -16,8 +16,10 @@ from labledger.config import DEFAULT_RULES, Rules
 from labledger.functions.dates import moment, seconds_between
 from labledger.functions.text import in_list, loose_form
 from labledger.models.effects import EffectsModel
-from labledger.operators.cohorts import COHORT_STATUSES, PROBLEM_CASE
+from labledger.operators.cohorts import PROBLEM_CASE, statuses_of
+from labledger.operators.dedup import select_per_distinct_row
 from labledger.operators.enrich import status_clean, with_times
+from labledger.storage.scratch import materialize
 from labledger.storage.store import Store
 
 # A longer wait than 90 days is a mistyped date, not a delay.
@@ -28,14 +30,14 @@ def problem_case_risk(
     dump: DataFrame, store: Store, learn_before: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The chance that each order placed from ``learn_before`` on becomes a problem case."""
-    is_problem = in_list(status_clean(), COHORT_STATUSES[PROBLEM_CASE]).alias("is_problem")
+    is_problem = in_list(status_clean(), statuses_of(PROBLEM_CASE)).alias("is_problem")
     is_earlier = F.col("order_ts") < moment(learn_before)
-    orders = with_times(dump.distinct(), rules)
+    orders = _distinct_orders(dump, rules, is_problem)
 
     model = EffectsModel("problem_case_model", _handling(), shrinkage=3.0, predicts_chance=True)
-    model.train(orders.where(is_earlier), is_problem, store)
+    model.train(orders.where(is_earlier), F.col("is_problem"), store)
     return model.score(orders.where(~is_earlier), store).select(
-        "order_number", "test_ordered", "order_ts", is_problem, F.col("score").alias("risk")
+        "order_number", "test_ordered", "order_ts", "is_problem", F.col("score").alias("risk")
     )
 
 
@@ -55,7 +57,7 @@ def estimate_missing_amounts(
         "facility_terms": F.concat("facility_name", F.lit("|"), terms),
     }
     is_earlier = F.col("order_ts") < moment(learn_before)
-    orders = with_times(dump.distinct(), rules)
+    orders = _distinct_orders(dump, rules, "order_type", "amount")
 
     model = EffectsModel("price_model", features, shrinkage=0.5)
     model.train(orders.where((amount > 0) & is_earlier), F.log(amount), store)
@@ -76,7 +78,7 @@ def predict_accession_delay(
     hours = seconds_between(F.col("order_ts"), F.col("accession_ts")) / 3600
     actual = F.when(hours.between(0, LONGEST_DELAY_HOURS), hours)
     split = moment(learn_before)
-    orders = with_times(dump.distinct(), rules).withColumn("actual_hours", actual)
+    orders = _distinct_orders(dump, rules, "accession_ts", actual.alias("actual_hours"))
     finished = orders.where(F.isnotnull("actual_hours") & (F.col("accession_ts") < split))
 
     model = EffectsModel("delay_model", _handling(), shrinkage=2.0)
@@ -87,6 +89,13 @@ def predict_accession_delay(
     )
 
 
+def _distinct_orders(dump: DataFrame, rules: Rules, *more: str | Column) -> DataFrame:
+    """The few columns of each distinct row that training and scoring share, computed once."""
+    common = ["order_number", "test_ordered", "facility_name", "order_ts"]
+    orders = select_per_distinct_row(with_times(dump, rules), *common, *more, identity=dump.columns)
+    return materialize(orders, "distinct-orders")
+
+
 def _handling() -> dict[str, Column]:
     """What decides how a sample travels: the test, where it is taken, and on which weekday."""
     return {

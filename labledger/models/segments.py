@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from labledger.config import DEFAULT_RULES, Rules, Span
 from labledger.functions.money import rows_and_total
+from labledger.operators.dedup import select_per_distinct_row
 from labledger.operators.enrich import ordered_within
 from labledger.storage.scratch import materialize
 
@@ -24,10 +25,11 @@ def physician_segments(
 
     The measures are long-tailed, so they are clustered as standardised logarithms.
     """
-    orders = dump.dropna(subset="physician_name").where(F.col("amount") > 0).distinct()
+    priced = dump.where(F.isnotnull("physician_name") & (F.col("amount") > 0))
+    orders = ordered_within(priced, Span.before(as_of), rules)
     idle_days = F.date_diff(F.lit(as_of), F.max("order_ts").cast("date")).alias("idle_days")
     profiles = (
-        ordered_within(orders, Span.before(as_of), rules)
+        select_per_distinct_row(orders, "physician_name", "order_ts", "amount")
         .groupBy("physician_name")
         .agg(*rows_and_total(), idle_days)
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labledger.config import DEFAULT_RULES, Rules
+from labledger.operators.dedup import select_per_distinct_row
 from labledger.operators.enrich import order_time
 from labledger.storage.scratch import materialize
 
@@ -27,9 +28,8 @@ def forecast_test_volume(
 ) -> DataFrame:
     """Forecast and actual rows per test for ``n_days`` from ``first_day``, using earlier days."""
     day, count = F.col("day"), F.col("count")
-    dated = dump.distinct().select(
-        "test_ordered", F.date_diff(order_time(rules).cast("date"), F.lit(first_day)).alias("day")
-    )
+    offset = F.date_diff(order_time(rules).cast("date"), F.lit(first_day))
+    dated = select_per_distinct_row(dump, "test_ordered", offset.alias("day"))
     counts = materialize(dated.groupBy("test_ordered", day).count(), "daily-volume").dropna()
     past = counts.where(day < 0)
 

@@ -15,6 +15,21 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return (df if columns is None else df.select(*map(column, columns))).distinct()
 
 
+def select_per_distinct_row(
+    df: DataFrame, *values: str | Column, identity: Sequence[str] | None = None
+) -> DataFrame:
+    """``df.distinct().select(*values)``, shuffling only the values and not the whole row.
+
+    Rows are told apart by a 128-bit fingerprint of their ``identity`` columns, by default all.
+    Among a trillion rows, the chance that any two different ones share it is about 1e-15.
+    """
+    # Hashing skips nulls, so each column's being null is hashed as well.
+    columns = [column(name) for name in identity or df.columns]
+    parts = [part for value in columns for part in (value.isNull(), value)]
+    fingerprint = [F.xxhash64(F.lit(n), *parts).alias(f"_fingerprint{n}") for n in (1, 2)]
+    return df.select(*fingerprint, *values).distinct().drop("_fingerprint1", "_fingerprint2")
+
+
 def count_copies(df: DataFrame) -> DataFrame:
     """Each different row once, with the number of times it occurs as ``n_copies``."""
     return df.groupBy(*map(column, df.columns)).agg(F.count("*").alias("n_copies"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from labledger.functions.dates import may_lie_in, parse_day_first, within_bounds
 from labledger.functions.text import clean_label
 from labledger.operators.classify import business_line, is_paying_service, payment_type
 from labledger.operators.columns import column, compute_once
+from labledger.operators.dedup import select_per_distinct_row
 from labledger.operators.sizing import spread
-from labledger.operators.territory import assign_distinct_territories, assign_territory
-from labledger.schema import DERIVED_COLUMNS, TIME_SOURCES, check_dump
+from labledger.operators.territory import LOOKUP_KEYS, assign_distinct_territories, assign_territory
+from labledger.schema import DERIVED_COLUMNS, TERRITORY, TIME_SOURCES, check_dump
 
 
 def order_time(rules: Rules = DEFAULT_RULES) -> Column:
@@ -83,15 +84,21 @@ def billable_orders(
     span: Span = ALL_TIME,
     rules: Rules = DEFAULT_RULES,
     statuses: Iterable[str] | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The distinct enriched rows among ``billable_rows``.
 
     Rows that differ in any column stay apart, be it a remark or a territory. The rows are
-    filtered and made distinct before they are enriched, so the shuffle is as small as it can
-    be and the joins carry only the columns that the caller goes on to use.
+    filtered and made distinct before they are enriched, so the joins carry only the columns
+    that the caller goes on to use. Naming those in ``columns`` keeps the others out of the
+    shuffle too, which pays when the span is the whole history.
     """
-    distinct = billable_rows(dump, span, rules, statuses).distinct()
-    return enrich_distinct(distinct, creators, physicians, rules, like=dump)
+    rows = billable_rows(dump, span, rules, statuses)
+    if columns is None:
+        return enrich_distinct(rows.distinct(), creators, physicians, rules, like=dump)
+    needed = sorted({*columns, *LOOKUP_KEYS.values()} - {*TERRITORY})
+    distinct = select_per_distinct_row(_with_labels(rows, rules), *needed, identity=dump.columns)
+    return assign_distinct_territories(distinct, creators, physicians, like=dump).select(*columns)
 
 
 def enrich_distinct(
@@ -107,14 +114,14 @@ def enrich_distinct(
 
 def _with_derived(placed: DataFrame, rules: Rules) -> DataFrame:
     dump_columns = [column(name) for name in placed.columns if name not in DERIVED_COLUMNS]
+    return _with_labels(placed, rules).select(*dump_columns, *DERIVED_COLUMNS)
+
+
+def _with_labels(orders: DataFrame, rules: Rules) -> DataFrame:
     labels = {
         "business": business_line(rules),
         "payment_type": payment_type(),
         "status_clean": status_clean(),
     }
-    return (
-        with_times(placed, rules)
-        .withColumns(labels)
-        .withColumn("business_clean", clean_label(F.col("business")))
-        .select(*dump_columns, *DERIVED_COLUMNS)
-    )
+    labelled = with_times(orders, rules).withColumns(labels)
+    return labelled.withColumn("business_clean", clean_label(F.col("business")))

@@ -33,7 +33,8 @@ def backfill(run: Reconciliation, store: Store, months_per_commit: int = 12) ->
         done = _months_in(store.read(MONTHLY_SUMMARIES))
         is_done = month_of(enrich.order_time(run.rules)).isin(_literals(done))
         run = run.on(run.dump.where(~is_done))
-    lines = _monthly_lines(run.billable_in(ALL_TIME), run.period.as_of)
+    history = run.billable_in(ALL_TIME, columns=[*audits.AUDIT_LINE, "status_clean", "order_ts"])
+    lines = _monthly_lines(history, run.period.as_of)
     lines = materialize(lines.sortWithinPartitions(_MONTH), "monthly-lines")
 
     pending = _months_in(lines)

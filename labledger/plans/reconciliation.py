@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -68,10 +68,19 @@ class Reconciliation:
     def enriched(self) -> DataFrame:
         return enrich.enrich_orders(self.dump, self.creators, self.physicians, self.rules)
 
-    def billable_in(self, span: Span, statuses: Iterable[str] | None = None) -> DataFrame:
-        """The billable orders of any span of time, of all cleaned statuses or of some."""
+    def billable_in(
+        self,
+        span: Span,
+        statuses: Iterable[str] | None = None,
+        columns: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """The billable orders of any span of time; optionally only some statuses and columns."""
         lookups = self.creators, self.physicians
-        return enrich.billable_orders(self.dump, *lookups, span, self.rules, statuses)
+        return enrich.billable_orders(self.dump, *lookups, span, self.rules, statuses, columns)
+
+    def patient_history(self, span: Span) -> DataFrame:
+        """The patient, time and amount of every billable order in a span of time."""
+        return self.billable_in(span, columns=[*audits.PATIENT_AMOUNT, "order_ts"])
 
     @cached_property
     def billable(self) -> DataFrame:

@@ -14,6 +14,7 @@ from labledger.functions.money import rows_and_total
 from labledger.functions.text import loose_form
 from labledger.operators.audits import cancelled_names
 from labledger.operators.classify import classify_payment_type
+from labledger.operators.dedup import select_per_distinct_row
 from labledger.operators.enrich import order_time
 from labledger.operators.joins import join_lookup
 from labledger.operators.ordered import SortedSlices, exact_percentiles
@@ -24,8 +25,8 @@ from labledger.storage.scratch import materialize
 def price_outliers(dump: DataFrame, factor: int = 3) -> DataFrame:
     """Rows priced over ``factor`` times above or below the median of their test and payment."""
     group, amount, usual = ["test_ordered", "payment_type"], F.col("amount"), F.col("usual_amount")
-    priced = dump.where(F.col("test_ordered").isNotNull() & (amount > 0)).distinct()
-    priced = classify_payment_type(priced).select("order_number", *group, amount)
+    priced = dump.where(F.col("test_ordered").isNotNull() & (amount > 0))
+    priced = select_per_distinct_row(classify_payment_type(priced), "order_number", *group, amount)
     priced = materialize(priced, "prices")
     counts = priced.groupBy(*group, amount).count()
     medians = exact_percentiles(counts, group, "amount", {"usual_amount": 50})

@@ -14,18 +14,15 @@ from labledger.operators.classify import (
     business_line,
     payment_type,
 )
-from labledger.operators.cohorts import COHORT_STATUSES
+from labledger.operators.cohorts import COHORTS, statuses_of
 from labledger.operators.columns import column, compute_once, stack
+from labledger.operators.dedup import select_per_distinct_row
 from labledger.operators.enrich import order_time, status_clean, with_times
 from labledger.operators.sizing import spread
 from labledger.schema import TIME_SOURCES, check_dump
 from labledger.storage.store import Store
 
-KNOWN_STATUSES = (
-    *(status for statuses in COHORT_STATUSES.values() for status in statuses),
-    "Reported",
-    "Cancelled",
-)
+KNOWN_STATUSES = (*statuses_of(*COHORTS), "Reported", "Cancelled")
 SUSPECT_ORDERS = "suspect_orders"
 SOUND_ORDERS = "sound_orders"
 
@@ -115,4 +112,5 @@ def rule_change_impact(dump: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
             payment_type(match).alias(f"{version}_payment_type"),
         )
     ]
-    return dump.distinct().groupBy(*labels).agg(*rows_and_total())
+    labelled = select_per_distinct_row(dump, *labels, "amount")
+    return labelled.groupBy(*labelled.drop("amount").columns).agg(*rows_and_total())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from labledger.functions.money import rows_and_total, total
 from labledger.functions.text import loose_form
 from labledger.operators.columns import stack
-from labledger.operators.dedup import first_row_per_key
+from labledger.operators.dedup import first_row_per_key, select_per_distinct_row
 from labledger.operators.joins import join_lookup, join_null_safe
 from labledger.operators.territory import LOOKUP_KEYS, assign_distinct_territories
 from labledger.schema import TERRITORY
@@ -39,7 +39,7 @@ def fanout_overcount(billed: DataFrame, creators: DataFrame, physicians: DataFra
     ``billed`` holds dump rows. How often one is counted depends only on its creator and its
     physician, so the rows are added up by those two before they meet the lookups.
     """
-    pairs = billed.distinct().groupBy(*LOOKUP_KEYS.values()).agg(*rows_and_total())
+    pairs = _business_by_keys(billed)
     placed = assign_distinct_territories(pairs, creators, physicians, like=billed)
     extra = F.col("count") - 1
     return (
@@ -87,7 +87,7 @@ def territory_disagreements(
     dump: DataFrame, creators: DataFrame, physicians: DataFrame
 ) -> DataFrame:
     """The business for which the two lookups name different regions, by pair of regions."""
-    pairs = dump.distinct().groupBy(*LOOKUP_KEYS.values()).agg(*rows_and_total())
+    pairs = _business_by_keys(dump)
     for (name, key), lookup in zip(LOOKUP_KEYS.items(), (creators, physicians)):
         regions = lookup.select("source_row", key, F.col("region").alias(f"{name}_region"))
         regions = first_row_per_key(regions, [key], "source_row").drop("source_row")
@@ -103,6 +103,12 @@ def territory_disagreements(
     )
 
 
+def _business_by_keys(rows: DataFrame) -> DataFrame:
+    """The number and amount of the distinct rows of each creator and physician."""
+    keys = LOOKUP_KEYS.values()
+    return select_per_distinct_row(rows, *keys, "amount").groupBy(*keys).agg(*rows_and_total())
+
+
 def _both_lookups(creators: DataFrame, physicians: DataFrame) -> DataFrame:
     return stack(
         lookup.select(

@@ -19,6 +19,8 @@ from labledger.storage.scratch import materialize
 
 # A file up to this size is read by one task; a larger one is split among many.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# In a split file, a record of more lines than this is reported as broken quoting.
+MAX_RECORD_LINES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -162,10 +164,15 @@ def _assemble_records(lines: DataFrame) -> DataFrame:
     numbered = numbered.with_running_total("record_no", opens.cast("long")).sliced
     numbered = materialize(numbered.withColumn("record_no", F.col("record_no") - 1), "records")
 
-    pieces = F.sort_array(F.collect_list(F.struct(SLICE, "line", "record")))
-    rejoined = (
-        numbered.where(~(opens & closes))
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(pieces["record"], "\n").alias("record"))
-    )
+    rejoined = _rejoin(numbered.where(~(opens & closes)))
     return numbered.where(opens & closes).select(*rejoined.columns).unionByName(rejoined)
+
+
+def _rejoin(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record together, unless a stray quote has made one endless."""
+    records = lines.groupBy("file_name", "record_no")
+    endless = records.count().where(F.col("count") > MAX_RECORD_LINES).first()
+    if endless:
+        raise ValueError(f"record {endless.record_no} of {endless.file_name} has an unclosed quote")
+    pieces = F.sort_array(F.collect_list(F.struct(SLICE, "line", "record")))
+    return records.agg(F.array_join(pieces["record"], "\n").alias("record"))

@@ -199,6 +199,10 @@ class Draft:
             rows = rows.unionByName(marks, allowMissingColumns=True)
         self._add_part(name, rows, list(keys))
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one part, so that reading it needs no merging."""
+        self._next.tables[name] = self._fold(name, self._next.tables[name], spared=0)
+
     def attach(self, name: str, save: Callable[[str], None]) -> None:
         """Keep something that is no table, such as a model, that ``save`` writes to a path."""
         save(self._folder.path_of(name))
@@ -232,14 +236,13 @@ class Draft:
         if stored != dict(rows.dtypes):
             raise ValueError(f"table {name!r} has the columns {stored}, not {dict(rows.dtypes)}")
         table = replace(table, parts=table.parts | self._write(name, rows, table.fmt))
-        self._next.tables[name] = self._fold(name, table) if len(table.parts) > MAX_PARTS else table
+        if len(table.parts) > MAX_PARTS:
+            table = self._fold(name, table, _worth_sparing(list(table.parts.values())))
+        self._next.tables[name] = table
 
-    def _fold(self, name: str, table: _Table) -> _Table:
-        """Rewrite the newest parts as one, sparing older parts that outweigh all later ones."""
+    def _fold(self, name: str, table: _Table, spared: int) -> _Table:
+        """Rewrite all parts but the ``spared`` oldest as one."""
         parts, sizes = list(table.parts), list(table.parts.values())
-        spared = 0
-        while spared < len(parts) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
-            spared += 1
         rows = self.store._scan(table, parts[spared:])
         if table.keys and not spared:
             rows = rows.where(F.col(_RETRACTED).isNull())
@@ -247,6 +250,14 @@ class Draft:
         return replace(table, parts=dict(zip(parts[:spared], sizes)) | folded)
 
 
+def _worth_sparing(sizes: list[int]) -> int:
+    """How many of the oldest parts each outweigh all later ones, leaving two or more to fold."""
+    spared = 0
+    while spared < len(sizes) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+        spared += 1
+    return spared
+
+
 def _commit_file(number: int) -> str:
     return f"{number:08d}.json"
 

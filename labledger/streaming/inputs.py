@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +26,7 @@ _REPLAY_FOLDER = "_replay"
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """The input of one batch: a split per core. It bounds what any one task can be sent."""
+    """The input of one batch: a split per core."""
     return spark.sparkContext.defaultParallelism * split_bytes(spark)
 
 
@@ -49,6 +51,21 @@ def watch_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of a stream for each value of ``key``, where equal keys mean equal rows.
+
+    Unlike a batch job, a stream drops repeats only after the shuffle, so a flood of copies would
+    all go to one task. They are thinned out first where they are read, an Arrow batch at a time.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(keys.unique(), keys))
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+
+
 def replay(
     table: DataFrame, store: Store, start_job: Callable[[DataFrame], StreamingQuery]
 ) -> None:

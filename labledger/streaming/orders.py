@@ -15,6 +15,7 @@ from labledger.sources import dump
 from labledger.sources.csv_files import CsvFiles
 from labledger.storage.scratch import working_table
 from labledger.storage.store import Draft, Store
+from labledger.streaming.inputs import first_deliveries
 from labledger.streaming.sink import start_stream
 
 BILLABLE_ORDERS = "billable_orders"
@@ -106,7 +107,7 @@ def exported_rows(store: Store) -> DataFrame:
 def _first_arrivals(rows: DataFrame) -> DataFrame:
     """Each different row of a stream once. The state holds a digest per row, not the row."""
     digests = rows.withColumn("_digest", row_digest(rows.columns))
-    return digests.dropDuplicates(["_digest"]).drop("_digest")
+    return first_deliveries(digests, "_digest").drop("_digest")
 
 
 def _enriched(batch: DataFrame, run: Reconciliation) -> DataFrame:

@@ -89,7 +89,7 @@ def stream_returning_patients(
     """Recognise patients billed up to the end of the reporting month as their new orders arrive."""
     store = Store.at(spark, options.output)
     run = Reconciliation.from_folder(spark, data_dir, options)
-    history = run.billable_in(Span.before(run.period.next_month_start))
+    history = run.patient_history(Span.before(run.period.next_month_start))
     replay(
         Tables(spark, data_dir).updates,
         store,

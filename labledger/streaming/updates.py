@@ -19,6 +19,7 @@ from labledger.plans.reconciliation import Reconciliation
 from labledger.schema import ORDER_LINE, UPDATE_ORDER
 from labledger.storage.scratch import materialize
 from labledger.storage.store import Draft, Store
+from labledger.streaming.inputs import first_deliveries
 from labledger.streaming.sink import start_stream
 
 LATEST_STATUS = "latest_status"
@@ -36,10 +37,9 @@ def track_latest_status(
     shown = F.struct(
         "update_id", "changed_at", status_clean().alias("status_clean"), "patient_name", "amount"
     )
+    changes = updates.where(has_line()).select(*ORDER_LINE, *UPDATE_ORDER, shown.alias("shown"))
     lines = (
-        updates.where(has_line())
-        .select(*ORDER_LINE, *UPDATE_ORDER, shown.alias("shown"))
-        .dropDuplicates(["update_id"])
+        first_deliveries(changes, "update_id")
         .groupBy(*ORDER_LINE)
         .agg(
             F.max_by("shown", F.struct(*UPDATE_ORDER)).alias("latest"),
@@ -86,7 +86,7 @@ def count_hourly_activity(
         draft.upsert(HOURLY_ACTIVITY, hours, group)
         draft.append(LATE_UPDATES, batch.where(is_late))
 
-    return start_stream(updates.dropDuplicates(["update_id"]), store, update, interval=interval)
+    return start_stream(first_deliveries(updates, "update_id"), store, update, interval=interval)
 
 
 def match_returning_patients(

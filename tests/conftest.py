@@ -21,6 +21,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # On tiny tables the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.executorEnv.PYTHONPATH": str(Path(labledger.__file__).parents[1]),
         "spark.ui.showConsoleProgress": "false",
     }

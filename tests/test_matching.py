@@ -9,6 +9,7 @@ import pytest
 
 from labledger.definitions import expand_sql
 from labledger.matching import graph, persons, physicians, queries, spellings
+from tests.awkward_tables import write_tables
 from tests.helpers import PHYSICIAN_SCHEMA, dump_of, order, rows_of, run_sql, table
 
 
@@ -176,3 +177,19 @@ def test_listed_and_learned_placeholders_join_nobody(linked):
     for row in linked:
         assert row.is_placeholder == row.order_number.startswith("x")
         assert row.n_visits == 1 or not row.is_placeholder
+
+
+def test_audits_by_person_join_spellings_and_spare_placeholders(spark, tmp_path):
+    others = [
+        order(patient_name=f"F{n}{n} L{n}{n}", physician_name=f"D{n}", facility_name=f"H{n}")
+        for n in range(10, 60)
+    ]
+    visits = [
+        order(patient_name="Mira Sen", accession_status="Accessioned", amount=1),
+        order(patient_name="MIRA  SÉN", order_number="002", amount=2),
+        *(order(patient_name="Anonymous Patient", order_number=n, amount=10) for n in "345"),
+    ]
+    tables = {"order_dump": others + visits + visits, "cancelled_patients": [("Mira Sen",)]}
+    write_tables(tmp_path, tables)
+    summary = queries.person_revenue_summary(spark, str(tmp_path)).first()
+    assert tuple(summary) == (1, 5032, 3, 2, 0, 5, 5027)

@@ -69,6 +69,7 @@ def test_null_equals_null_but_not_the_empty_text(spark):
     assert set(rows_of(dedup.count_copies(rows))) == {(None, "a", 2), ("", "a", 1), ("a", None, 1)}
     assert dedup.distinct_rows(rows).count() == 3
     assert dedup.distinct_rows(rows, ["z"]).count() == 2
+    assert dedup.select_per_distinct_row(rows, F.lit(1)).count() == 3
     assert rows.select(dedup.row_digest(rows.columns)).distinct().count() == 3
 
 

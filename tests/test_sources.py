@@ -50,6 +50,13 @@ def test_a_quoted_field_may_span_several_splits(spark, tmp_path):
     assert values_of(dump.ingest_dump_files(files).rows, "remarks") == [remark, "next"]
 
 
+def test_an_unclosed_quote_in_a_split_file_is_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("labledger.sources.csv_files.MAX_RECORD_LINES", 5)
+    (tmp_path / "dump.csv").write_text(f'{HEADER}\n001\n"002' + "\n003" * 10)
+    with pytest.raises(ValueError, match="record 2 of .*dump.csv has an unclosed quote"):
+        CsvFiles.from_paths(spark, str(tmp_path), whole_file_bytes=0)
+
+
 def test_compressed_exports(spark, tmp_path):
     (tmp_path / "dump.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{FIFTEEN_FIELDS}".encode()))
     rows = dump.ingest_dump_files(CsvFiles.from_paths(spark, f"{tmp_path}/*.gz")).rows

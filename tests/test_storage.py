@@ -73,6 +73,11 @@ def test_upserts_and_appends_survive_folding(store, pairs, monkeypatch):
         assert len(store.paths("current")) <= 3
     assert rows_of(store.read("log")) == Counter(log)
 
+    with store.draft() as draft:
+        draft.compact("current")
+    assert rows_of(store.read("current")) == Counter(current)
+    assert len(store.paths("current")) == 1
+
 
 def test_a_part_must_fit_its_table(store, pairs):
     with store.draft() as draft:
