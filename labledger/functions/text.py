@@ -22,6 +22,7 @@ _ACCENTED = "".join(
     for letter in map(chr, range(0xE0, 0x250))
     if letter.islower() and unicodedata.normalize("NFD", letter) != letter
 )
+_PLAIN_WORDS = r"^[A-Za-z]++(?: [A-Za-z]++)*+\z"
 _ALREADY_CLEAN = r"^[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+\z"
 
 
@@ -51,7 +52,8 @@ def bare_form(name: Column) -> Column:
     plain = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
     unaccented = F.translate(F.lower(name), _ACCENTED, plain)
     unmarked = F.regexp_replace(unaccented, r"[\p{InCombiningDiacriticalMarks}'’]", "")
-    return loose_form(F.regexp_replace(unmarked, r"\p{P}", " "))
+    bare = loose_form(F.regexp_replace(unmarked, r"\p{P}", " "))
+    return F.when(name.rlike(_PLAIN_WORDS), F.lower(name)).otherwise(bare)
 
 
 def contains_text(text: Column, part: str | Column, ignore_case: bool = False) -> Column:

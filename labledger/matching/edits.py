@@ -52,7 +52,9 @@ def pairs_within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
     index = _remainder_keys(right.where(length <= limit)).union(
         _third_keys(right.where(length > limit), slack=0)
     )
-    candidates = probes.toDF("left_form", "key").join(index.toDF("right_form", "key"), "key")
+    # Spark would judge the keys by the size of the texts they come from, and broadcast them.
+    index = index.toDF("right_form", "key").hint("merge")
+    candidates = probes.toDF("left_form", "key").join(index, "key")
     distance = F.levenshtein("left_form", "right_form", 2).alias("distance")
     return candidates.select("left_form", "right_form", distance).where("distance >= 0").distinct()
 

@@ -1,15 +1,11 @@
 """Graph algorithms as loops of joins and aggregations.
 
 Each step ends in a working table, so plans stay short and a lost executor costs one step at
-most. A node's neighbours are never gathered in one place, however many it has. The inputs
-of ``nearest_labels`` and ``page_rank`` are read many times and should be stored tables.
+most. A node's neighbours are never gathered in one place, however many it has.
 """
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +13,16 @@ from labledger.operators.columns import stack
 from labledger.operators.joins import SkewedRows, join_lookup
 from labledger.storage.scratch import materialize
 
-# PageRank takes this many steps in one job before it looks at the result.
-_STEPS_PER_JOB = 12
+
+def with_ids(df: DataFrame, label: str) -> DataFrame:
+    """Give each row a unique ``id``. The table is written so that the ids stay put."""
+    return materialize(df.withColumn("id", F.monotonically_increasing_id()), label)
+
+
+def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``component`` of each ``id``; a node without links is one of its own."""
+    joined = nodes.join(connected_components(links).toDF("id", "component"), "id", "left")
+    return joined.withColumn("component", F.coalesce("component", "id"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -46,6 +50,7 @@ def nearest_labels(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
 
     Returns each reachable ``member`` with its ``hops`` from the nearest seeds and the smallest
     label among those. Labels pass through the groups, so members are never paired.
+    ``memberships`` is read at every hop and should be a stored table.
     """
     by_member, by_group = (SkewedRows(memberships, [key]) for key in ("member", "group"))
     smallest = F.min("label").alias("label")
@@ -58,37 +63,6 @@ def nearest_labels(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     return stack(layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """The ``score`` of every ``node`` in links with ``source``, ``target`` and ``weight``.
-
-    Nodes without outgoing links spread their score evenly. That only rescales the solution of
-    ``x = 1 + damping * P'x``, so this system is solved and its result scaled to sum to 1, with
-    no total to collect between steps. The errors of all scores add up to about ``tolerance``
-    at most.
-    """
-    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = join_lookup(links, outgoing, ["source"], "inner").select(
-        F.col("source").alias("node"),
-        "target",
-        (F.col("weight") / F.col("outgoing")).alias("share"),
-    )
-    # A link to itself without a share keeps each node present and carries its earlier values.
-    routes = materialize(stack([shares, nodes.withColumn("target", F.col("node"))]), "routes")
-    scores = routes.where(F.isnull("share")).select("node", F.lit(1.0).alias("score"))
-    if routes.isEmpty():
-        return scores
-
-    by_node = SkewedRows(routes, ["node"])
-    while True:
-        steps = scores.withColumnRenamed("score", "x0")
-        for _ in range(_STEPS_PER_JOB):
-            steps = _flow_once(steps, by_node, damping)
-        scores, change, total = _extrapolate(materialize(steps, "scores"))
-        if change * damping / (1 - damping) <= tolerance * total:
-            return scores.withColumn("score", F.col("score") / total)
-
-
 def _simplified(links: DataFrame) -> DataFrame:
     ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
     return materialize(links.where("left != right").select(*ends).distinct(), "links")
@@ -107,40 +81,3 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def _relabelled(df: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     joined = join_lookup(df, labels.toDF(name, "_label"), [name])
     return joined.withColumn(name, F.coalesce("_label", name)).drop("_label")
-
-
-def _flow_once(steps: DataFrame, routes: SkewedRows, damping: float) -> DataFrame:
-    """Add the next of the successive values ``x0``, ``x1``, … of each node."""
-    values = steps.columns[1:]
-    kept = [F.expr(f"max({name}) FILTER (WHERE share IS NULL) AS {name}") for name in values]
-    inflow = F.zeroifnull(F.sum(F.col("share") * F.col(values[-1])))
-    flows = routes.join(steps, "inner").groupBy(F.col("target").alias("node"))
-    return flows.agg(*kept, (1 + damping * inflow).alias(f"x{len(values)}"))
-
-
-def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float, float]:
-    """The best scores that a run of steps suggests, their last change and their total.
-
-    The mix of steps whose changes cancel best (reduced rank extrapolation) converges about
-    three times as fast as the last step alone, which is the fallback when it does not.
-    """
-    values = [F.col(name) for name in steps.columns[1:]]
-    changes = [after - before for before, after in zip(values, values[1:])]
-    pairs = list(combinations_with_replacement(range(len(changes)), 2))
-    products = steps.agg(*(F.sum(changes[i] * changes[j]) for i, j in pairs)).first()
-    gram = np.zeros((len(changes), len(changes)))
-    for (i, j), product in zip(pairs, products):
-        gram[i, j] = gram[j, i] = product
-    ridge = (1e-14 * gram.trace() or 1.0) * np.eye(len(changes))
-    weights = np.linalg.solve(gram + ridge, np.ones(len(changes)))
-
-    def mix(columns: list[Column]) -> Column:
-        return sum(float(w) * column for w, column in zip(weights / weights.sum(), columns))
-
-    mixed = mix(values[1:])
-    mixed_change, mixed_total, last_change, last_total = steps.agg(
-        F.sum(F.abs(mix(changes))), F.sum(mixed), F.sum(F.abs(changes[-1])), F.sum(values[-1])
-    ).first()
-    if mixed_change < last_change:
-        return steps.select("node", mixed.alias("score")), mixed_change, mixed_total
-    return steps.select("node", values[-1].alias("score")), last_change, last_total

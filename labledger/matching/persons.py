@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labledger.config import DEFAULT_RULES, PLACEHOLDER_PATIENT, PLACEHOLDER_PHYSICIAN, Rules
-from labledger.functions.text import bare_form
+from labledger.functions.text import bare_form, loose_form
 from labledger.matching.edits import one_edit_links
-from labledger.matching.spellings import with_components, with_ids
+from labledger.matching.graph import with_components, with_ids
 from labledger.operators.audits import cancelled_names
 from labledger.operators.classify import first_match
 from labledger.operators.columns import stack
@@ -39,6 +39,8 @@ KNOWN_PLACEHOLDERS = (PLACEHOLDER_PATIENT, "Unknown", "Test")
 _MOST_FACILITIES_PER_PERSON = 20
 # A name with fewer expected namesakes than this is taken to be one person's when learning.
 _RARE = 0.05
+# With fewer than this, the name alone outweighs any difference in place or time.
+_UNIQUE = 0.001
 # How many other people are assumed to have a part of a name that no other name has.
 _UNSEEN_BEARERS = 0.1
 # About this many different slips are likely in a name: a letter dropped, doubled or mistaken.
@@ -70,7 +72,8 @@ class Evidence:
         origins = Counter()
         for kind in kinds:
             origins[kind.origin] += kind["count"]
-        return cls(ratios, (origins["slip"] + 1) / (origins["slip"] + origins["place"] + 2))
+        slips = origins["slip"] / len(_SHARED_PLACES)
+        return cls(ratios, (slips + 1) / (slips + origins["name"] + 2))
 
     def odds(self) -> Column:
         """The odds that the two visits of a comparison belong to one person."""
@@ -134,12 +137,13 @@ def _visits(dump: DataFrame, rules: Rules, placeholders: Sequence[str]) -> DataF
     """The visits with an ``id``, comparable forms, and what is known about their names."""
 
     def short_key(name: Column) -> Column:
-        return F.when(name.isNotNull(), F.xxhash64(bare_form(name)))
+        return F.when(name.isNotNull(), F.xxhash64(name))
 
     visits = dump.withColumn("order_date", order_time(rules).cast("date")).select(*VISIT).distinct()
+    physician = F.nullif("physician_name", F.lit(PLACEHOLDER_PHYSICIAN))
     forms = {
         "form": bare_form(F.col("patient_name")),
-        "physician": short_key(F.nullif("physician_name", F.lit(PLACEHOLDER_PHYSICIAN))),
+        "physician": short_key(loose_form(physician)),
         "facility": short_key(F.col("facility_name")),
     }
     visits = with_ids(spread(visits).withColumns(forms), "visits")
@@ -167,10 +171,13 @@ def _expected_namesakes(visits: DataFrame) -> DataFrame:
 
 
 def _neighbours_in_blocks(visits: DataFrame) -> DataFrame:
-    """Each visit with the one before it under its name, at each of its places, and at random."""
+    """Each visit with the one before it under its name, and with one at random.
 
-    def block(origin: str, columns: Sequence[str], position: Column) -> DataFrame:
-        return visits.dropna(subset=["id", *columns]).select(
+    Where namesakes may come between a person's visits, also with the one before at each place.
+    """
+
+    def block(rows: DataFrame, origin: str, columns: Sequence[str], position: Column) -> DataFrame:
+        return rows.dropna(subset=["id", *columns]).select(
             F.lit(origin).alias("origin"),
             F.xxhash64(F.lit(",".join(columns)), *columns).alias("block"),
             position.cast("long").alias("position"),
@@ -178,10 +185,11 @@ def _neighbours_in_blocks(visits: DataFrame) -> DataFrame:
         )
 
     day = F.unix_date("order_date")
+    shared_names = visits.where(F.col("namesakes") > _UNIQUE)
     blocks = [
-        block("name", ["form"], day),
-        *(block("place", ["form", *place], day) for place in _SHARED_PLACES),
-        block("chance", [], F.xxhash64("form", "physician", "facility", "order_date")),
+        block(visits, "name", ["form"], day),
+        *(block(shared_names, "place", ["form", *place], day) for place in _SHARED_PLACES),
+        block(visits, "chance", [], F.xxhash64("form", "physician", "facility", "order_date")),
     ]
     order = ["position", "form", "physician", "facility", "id"]
     pairs = SortedSlices.of(stack(blocks), ["block"], order).with_previous("a", _COMPARED).rows

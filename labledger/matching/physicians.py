@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labledger.config import DEFAULT_RULES, PLACEHOLDER_PATIENT, PLACEHOLDER_PHYSICIAN, Rules
-from labledger.matching.graph import nearest_labels, page_rank
+from labledger.matching.graph import nearest_labels
+from labledger.matching.page_rank import page_rank
 from labledger.operators.enrich import ordered_within
 from labledger.operators.ordered import SortedSlices
 from labledger.storage.scratch import materialize

@@ -7,22 +7,11 @@ from pyspark.sql import functions as F
 
 from labledger.functions.text import loose_form
 from labledger.matching.edits import one_edit_links, pairs_within_two_edits
-from labledger.matching.graph import connected_components
+from labledger.matching.graph import with_components, with_ids
 from labledger.operators.joins import join_lookup
 from labledger.storage.scratch import materialize
 
 
-def with_ids(df: DataFrame, label: str) -> DataFrame:
-    """Give each row a unique ``id``. The table is written so that the ids stay put."""
-    return materialize(df.withColumn("id", F.monotonically_increasing_id()), label)
-
-
-def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the ``component`` of each ``id``; a node without links is one of its own."""
-    joined = nodes.join(connected_components(links).toDF("id", "component"), "id", "left")
-    return joined.withColumn("component", F.coalesce("component", "id"))
-
-
 def patient_name_clusters(dump: DataFrame) -> DataFrame:
     """Each facility's patient names that differ only by case, spacing or chains of single slips."""
     names = dump.select("facility_name", "patient_name").dropna().distinct()

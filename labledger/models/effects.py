@@ -23,8 +23,8 @@ from labledger.storage.scratch import materialize
 from labledger.storage.store import Store
 
 # The hash space has this many slots per distinct value, within these powers of two.
-_SLOTS_PER_VALUE = 16
-_FEWEST_BITS, _MOST_BITS = 16, 22
+_SLOTS_PER_VALUE = 8
+_FEWEST_BITS, _MOST_BITS = 16, 20
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,8 @@ them all to one task.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,12 +15,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labledger.operators.sizing import fits_broadcast, shuffle_partitions
+from labledger.operators.sizing import fits_broadcast, input_bytes, shuffle_partitions
 
 _SALT = "_salt"
 
-# Spark's search for frequent items takes no smaller share; it bounds the hot keys at 10,000.
-_SMALLEST_HOT_SHARE = 1e-4
+# No key may fill more than one part of a task.
+_PARTS_PER_TASK = 4
+# A key that fills one part shows up in about this much of the sampled input.
+_SAMPLE_BYTES_PER_PART = 32 * 1024
 
 
 @dataclass(frozen=True)
@@ -26,10 +30,10 @@ class SkewedRows:
     """Rows to be joined on the columns ``on``, to one lookup or to many in turn.
 
     No broadcast is forced: a side that fits the session's broadcast limit is left for Spark to
-    broadcast. Beyond that limit, one pass finds the keys that would overfill a task. Their rows
-    are then spread over all tasks, and their lookup rows are copied to each.
+    broadcast. Beyond that limit, a sample shows which keys would overfill a task. Their rows are
+    salted over as many tasks as they need, and their lookup rows are copied to each of those.
 
-    ``key_sample`` spares that pass from computing ``rows``: it is a cheaper table with some
+    ``key_sample`` saves computing ``rows`` for the sample: it is a cheaper table with some
     of the ``on`` columns, distributed like them. It affects the balance only, never the result.
     """
 
@@ -39,7 +43,7 @@ class SkewedRows:
 
     def join(self, lookup: DataFrame, how: str = "left") -> DataFrame:
         """A ``left``, ``inner``, ``left_semi`` or ``left_anti`` join; null matches null."""
-        if fits_broadcast(lookup) or fits_broadcast(self.rows):
+        if fits_broadcast(lookup) or fits_broadcast(self.rows) or self._n_salts is None:
             return join_null_safe(self.rows, lookup, self.on, how)
         # The input partition as salt also spreads identical rows, and a retried task repeats it.
         salted = self.rows.withColumn(_SALT, F.spark_partition_id() % self._n_salts)
@@ -47,13 +51,16 @@ class SkewedRows:
         return join_null_safe(salted, copied, [*self.on, _SALT], how).drop(_SALT)
 
     @cached_property
-    def _n_salts(self) -> Column:
+    def _n_salts(self) -> Column | None:
+        """Into how many parts each key's rows are cut; ``None`` if no key needs cutting."""
         keys = self.rows.select(*self.on) if self.key_sample is None else self.key_sample
-        ways = shuffle_partitions(self.rows.sparkSession)
         key_hash = F.xxhash64(*keys.columns)
-        hashes = keys.select(key_hash.alias("hash"))
-        hot = hashes.freqItems(["hash"], max(0.5 / ways, _SMALLEST_HOT_SHARE)).first()[0]
-        return F.when(key_hash.isin(hot), ways).otherwise(1)
+        n_parts = _PARTS_PER_TASK * shuffle_partitions(self.rows.sparkSession)
+        hashes_by_salts = defaultdict(list)
+        for value, share in _shares_above(keys.select(key_hash.alias("value")), n_parts).items():
+            hashes_by_salts[2 ** math.ceil(math.log2(share * n_parts))].append(value)
+        choices = [F.when(key_hash.isin(hashes), n) for n, hashes in hashes_by_salts.items()]
+        return F.coalesce(*choices, F.lit(1)) if choices else None
 
 
 def join_lookup(
@@ -81,3 +88,13 @@ def join_null_safe(
     aliases = {name: f"_right_{name}" for name in on}
     equal = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+
+
+def _shares_above(values: DataFrame, n_parts: int) -> dict[int, float]:
+    """The values that hold over ``1 / n_parts`` of the rows, judging by a sample."""
+    wanted, size = n_parts * _SAMPLE_BYTES_PER_PART, input_bytes(values)
+    sample = values.sample(wanted / size, seed=0) if wanted < size < math.inf else values
+    counts = sample.rollup("value").count()
+    top = dict(counts.orderBy(F.desc("count")).take(n_parts + 1))
+    total = top.pop(None, 0)
+    return {value: count / total for value, count in top.items() if count * n_parts > total}

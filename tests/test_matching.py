@@ -9,6 +9,7 @@ import pytest
 
 from labledger.definitions import expand_sql
 from labledger.matching import graph, persons, physicians, queries, spellings
+from labledger.matching.page_rank import page_rank
 from tests.awkward_tables import write_tables
 from tests.helpers import PHYSICIAN_SCHEMA, dump_of, order, rows_of, run_sql, table
 
@@ -110,7 +111,7 @@ def exact_page_rank(weights):
 def test_page_rank_with_a_cycle_and_a_dead_end(spark, at_scale):
     weights = {("a", "b"): 3, ("b", "a"): 1, ("c", "a"): 1, ("c", "d"): 2}
     links = [(*link, weight) for link, weight in weights.items()]
-    scores = graph.page_rank(table(spark, links, "source string, target string, weight long"))
+    scores = page_rank(table(spark, links, "source string, target string, weight long"))
     assert dict(scores.collect()) == pytest.approx(exact_page_rank(weights), abs=1e-9)
 
 
