@@ -59,6 +59,16 @@ class SortedSlices:
 
     def with_running_total(self, name: str, value: Column) -> SortedSlices:
         """Add the sum of ``value`` over the group's rows up to and including each row."""
+        started = self.sliced.withColumn(name, self.total_within_slice(value))
+        return replace(self, sliced=started).plus_earlier_slices(name, value)
+
+    def total_within_slice(self, value: Column) -> Column:
+        """The running total of ``value`` from the start of the row's slice."""
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.zeroifnull(F.sum(value).over(so_far))
+
+    def plus_earlier_slices(self, name: str, value: Column) -> SortedSlices:
+        """Raise the column ``name`` by the group's sum of ``value`` in all earlier slices."""
         earlier = Window.partitionBy(*self.keys).orderBy(SLICE)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         seams = (
@@ -67,9 +77,7 @@ class SortedSlices:
             .select(*self.keys, SLICE, F.sum("subtotal").over(earlier).alias("_carried"))
             .where(F.col("_carried").isNotNull())
         )
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = F.zeroifnull(F.sum(value).over(so_far)) + F.zeroifnull("_carried")
-        return self._mended(seams, name, running)
+        return self._mended(seams, name, F.col(name) + F.zeroifnull("_carried"))
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)

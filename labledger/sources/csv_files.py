@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +13,14 @@ from pyspark.sql import functions as F
 from labledger.functions.csv import field_values, first_record, split_fields, split_records
 from labledger.operators.columns import stack
 from labledger.operators.joins import join_lookup
-from labledger.operators.ordered import SLICE, SortedSlices
-from labledger.operators.sizing import spread
+from labledger.operators.sizing import shuffle_partitions, spread
 from labledger.schema import require_columns
+from labledger.sources.split_files import assemble_records
 from labledger.sources.workbooks import first_sheet_text
 from labledger.storage.scratch import materialize
 
-# A file up to this size is read by one task; a larger one is split among many.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-# In a split file, a record of more lines than this is reported as broken quoting.
-MAX_RECORD_LINES = 1_000_000
+# A file up to this size is parsed by one task; a larger one is shared among many.
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -28,26 +28,23 @@ class CsvFiles:
     """CSV files, ready to be checked by their headers and then split into records.
 
     ``files`` has a row per file with ``file_id``, ``file_name``, ``header`` (its names, or null
-    if the file is empty) and ``content``. Large files have no content there; their records are
-    in ``large_records``.
+    if the file is empty) and ``content``. Large files on disk have no content there; their
+    records are in ``large_records``.
     """
 
     files: DataFrame
     large_records: DataFrame | None = None
+    content_may_be_large: bool = False
 
     @classmethod
     def from_table(cls, table: DataFrame) -> CsvFiles:
         """From a table that holds each file's text in ``content``."""
         require_columns(table, ["file_id", "file_name", "content"], "the table of files")
-        return cls(table.withColumn("header", split_fields(first_record(F.col("content")))))
+        return cls(_with_header(table), content_may_be_large=True)
 
     @classmethod
     def from_paths(
-        cls,
-        spark: SparkSession,
-        paths: str | Sequence[str],
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-        workbooks: bool = False,
+        cls, spark: SparkSession, paths: str | Sequence[str], workbooks: bool = False
     ) -> CsvFiles:
         """From files, folders or globs, numbered in the order of their paths.
 
@@ -57,69 +54,98 @@ class CsvFiles:
         paths = [paths] if isinstance(paths, str) else list(paths)
         if all(path.rstrip("/").endswith(".parquet") for path in paths):
             return cls.from_table(spark.read.parquet(*paths))
+        return cls._read(paths, _list_files(spark, paths), workbooks)
 
+    @classmethod
+    def from_listing(cls, listing: DataFrame) -> CsvFiles:
+        """From one batch of a watched folder: ``file_id``, ``file_name`` (a URI) and ``size``."""
+        paths = (unquote(row.file_name) for row in listing.select("file_name").collect())
+        return cls._read([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths], listing)
+
+    @classmethod
+    def _read(cls, paths: list[str], listing: DataFrame, workbooks: bool = False) -> CsvFiles:
         def way_to_read(name: str, size: str) -> Column:
             is_workbook = F.lit(workbooks) & F.lower(name).endswith(".xlsx")
-            is_large = F.col(size) > whole_file_bytes
+            is_large = F.col(size) > WHOLE_FILE_BYTES
             return F.when(is_workbook, "workbook").when(is_large, "split").otherwise("whole")
 
-        listing = _list_files(spark, paths).withColumn("way", way_to_read("file_name", "size"))
+        spark, ids = listing.sparkSession, listing.select("file_id", "file_name")
+        listing = listing.withColumn("way", way_to_read("file_name", "size"))
         ways = {row.way for row in listing.select("way").distinct().collect()}
         way = way_to_read("_metadata.file_path", "_metadata.file_size")
 
         whole = spark.read.text(paths, wholetext=True).where(way == "whole")
         texts = [
-            whole.select(_scanned_file(), F.col("value").alias("content")),
+            whole.select(scanned_file(), F.col("value").alias("content")),
             listing.where(F.col("size") == 0).select("file_name", F.lit("").alias("content")),
         ]
         if "workbook" in ways:
             packed = spark.read.format("binaryFile").load(paths).where(way == "workbook")
-            sheets = packed.select(_scanned_file(), first_sheet_text(F.col("content")))
+            sheets = packed.select(scanned_file(), first_sheet_text(F.col("content")))
             texts.append(materialize(sheets.toDF("file_name", "content"), "worksheets"))
-        ids = listing.select("file_id", "file_name")
-        files = cls.from_table(ids.join(stack(texts), "file_name")).files
+        files = _with_header(ids.join(stack(texts), "file_name"))
         if "split" not in ways:
             return cls(files)
 
-        records = _assemble_records(spark.read.text(paths, lineSep="\n").where(way == "split"))
-        headers = records.where(F.col("record_no") == 0)
+        lines = spark.read.text(paths, lineSep="\n").where(way == "split")
+        records = assemble_records(lines, scanned_file())
+        headers = records.where(~is_data_record())
         headers = headers.select("file_name", split_fields(F.col("record")).alias("header"))
         large = listing.where(F.col("way") == "split").select(*ids.columns)
         large = materialize(large.join(headers, "file_name", "left"), "headers")
-        return cls(stack([files, large]), records.where(F.col("record_no") > 0))
+        return cls(stack([files, large]), records.where(is_data_record()))
 
-    def records_of(self, files: DataFrame) -> DataFrame:
-        """The data records of some of ``self.files``, each with the columns of its file.
+    def records_of(self, files: DataFrame, usable: Column) -> DataFrame:
+        """The records of ``self.files``, to which the caller has added columns.
 
-        Adds ``record_no`` (from 1), the ``record`` as written, its ``fields`` and
-        ``is_overlong``, which says that it has more fields than the header.
+        Every file gives a row with ``record_no`` 0, and a ``usable`` one also a row for each
+        data record. Beside its file's columns, a row has the ``record`` as written, its
+        ``fields``, and ``is_overlong`` if there are more of those than the header has.
         """
-        files = files.withColumn("_width", F.size("header")).drop("header")
-        numbered = F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
-        records = files.select("*", numbered).drop("content").where(F.col("record_no") > 0)
-        records = spread(records.withColumn("record_no", F.col("record_no").cast("long")))
+        files = files.withColumns({"_width": F.size("header"), "_usable": usable}).drop("header")
+        if self.content_may_be_large:
+            is_large = F.octet_length("content") > WHOLE_FILE_BYTES
+            shared = _cut(files.where(is_large)).repartition(shuffle_partitions(files.sparkSession))
+            parts = [spread(_cut(files.where(~is_large))), shared]
+        else:
+            parts = [spread(_cut(files))]
         if self.large_records is not None:
-            large = materialize(files.where(F.col("content").isNull()).drop("content"), "files")
-            records = records.unionByName(
-                join_lookup(self.large_records, large, ["file_name"], "inner")
-            )
+            large = materialize(files.where("content IS NULL AND _usable").drop("content"), "files")
+            parts.append(join_lookup(self.large_records, large, ["file_name"], "inner"))
         return (
-            records.withColumn("fields", field_values(F.col("record")))
-            .withColumn("is_overlong", F.size("fields") > F.col("_width"))
-            .drop("_width")
+            stack(parts)
+            .withColumn("fields", field_values(F.col("record")))
+            .withColumn("is_overlong", is_data_record() & (F.size("fields") > F.col("_width")))
+            .drop("_width", "_usable")
         )
 
 
+def is_data_record() -> Column:
+    """Whether a row is a record after the header, rather than the one that stands for its file."""
+    return F.col("record_no") > 0
+
+
 def position_of(header: Column, names: Sequence[str]) -> Column:
     """The index, from 0, of the leftmost of ``names`` in a header; null if it has none."""
     found = [F.nullif(F.array_position(header, name), F.lit(0)) for name in names]
     return (F.array_min(F.array(*found)) - 1).cast("int")
 
 
-def _scanned_file() -> Column:
+def scanned_file() -> Column:
+    """The ``file_name`` of the file that a row is being read from."""
     return _plain_uri(F.col("_metadata.file_path")).alias("file_name")
 
 
+def _with_header(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("header", split_fields(first_record(F.col("content"))))
+
+
+def _cut(files: DataFrame) -> DataFrame:
+    records = F.when(F.col("_usable"), split_records(F.col("content")))
+    numbered = files.select("*", F.posexplode_outer(records).alias("record_no", "record"))
+    return numbered.withColumn("record_no", F.zeroifnull("record_no").cast("long")).drop("content")
+
+
 def _plain_uri(uri: Column) -> Column:
     """Listings and scans spell the empty host of ``file:///`` differently."""
     return F.regexp_replace(uri, r"^(\w+):///", "$1:/")
@@ -131,48 +157,6 @@ def _list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     numbered = list(enumerate(sorted(found.inputFiles()), start=1))
     names = spark.createDataFrame(numbered, "file_id long, uri string")
     names = names.select("file_id", _plain_uri(F.col("uri")).alias("file_name"))
-    sized = names.join(found.select(_scanned_file(), "length"), "file_name", "left")
+    sized = names.join(found.select(scanned_file(), "length"), "file_name", "left")
     listing = sized.select("file_id", "file_name", F.zeroifnull("length").alias("size"))
     return materialize(listing, "listing")
-
-
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """Turn the lines of split files into numbered records; a file's header is number 0.
-
-    A task that starts in the middle of a file cannot see whether a line break lies inside
-    quotes. It does exactly if an odd number of quotes comes before it, and a running total
-    across the splits gives that number.
-    """
-    text, quotes, seen = F.col("record"), F.col("quotes"), F.col("quotes_seen")
-    placed = lines.select(
-        _scanned_file(),
-        F.col("_metadata.file_block_start").alias(SLICE),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("record"),
-    ).withColumn("quotes", F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'))))
-    in_order = SortedSlices(placed, ["file_name"], ["line"])
-    counted = in_order.with_running_total("quotes_seen", quotes)
-
-    opens, closes = F.col("opens"), F.col("closes")
-    marked = (
-        counted.sliced.withColumns({"opens": (seen - quotes) % 2 == 0, "closes": seen % 2 == 0})
-        .withColumn("record", F.when(closes, F.regexp_replace(text, r"\r\z", "")).otherwise(text))
-        .where(~opens | (text != ""))
-        .drop("quotes", "quotes_seen")
-    )
-    numbered = SortedSlices(materialize(marked, "lines"), ["file_name"], ["line"])
-    numbered = numbered.with_running_total("record_no", opens.cast("long")).sliced
-    numbered = materialize(numbered.withColumn("record_no", F.col("record_no") - 1), "records")
-
-    rejoined = _rejoin(numbered.where(~(opens & closes)))
-    return numbered.where(opens & closes).select(*rejoined.columns).unionByName(rejoined)
-
-
-def _rejoin(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record together, unless a stray quote has made one endless."""
-    records = lines.groupBy("file_name", "record_no")
-    endless = records.count().where(F.col("count") > MAX_RECORD_LINES).first()
-    if endless:
-        raise ValueError(f"record {endless.record_no} of {endless.file_name} has an unclosed quote")
-    pieces = F.sort_array(F.collect_list(F.struct(SLICE, "line", "record")))
-    return records.agg(F.array_join(pieces["record"], "\n").alias("record"))

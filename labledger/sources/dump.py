@@ -20,7 +20,7 @@ from labledger.schema import (
     check_dump,
     require_columns,
 )
-from labledger.sources.csv_files import CsvFiles
+from labledger.sources.csv_files import CsvFiles, is_data_record
 from labledger.storage.formats import read_options
 from labledger.storage.scratch import materialize
 
@@ -81,34 +81,31 @@ def check_headers(csv: CsvFiles) -> DataFrame:
 
 def validate_dump_files(csv: CsvFiles) -> DataFrame:
     """One row per file: its verdict and, if it is accepted, how many records it has."""
-    checked = check_headers(csv)
     is_accepted = F.col("verdict") == _ACCEPTED
-    counts = (
-        csv.records_of(checked.where(is_accepted))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("n_records"), F.count_if("is_overlong").alias("n_overlong"))
-    )
-    return checked.join(counts, "file_id", "left").select(
-        "file_id",
-        "verdict",
-        "missing_columns",
-        *(F.when(is_accepted, F.zeroifnull(n)).alias(n) for n in ("n_records", "n_overlong")),
+    return (
+        csv.records_of(check_headers(csv), is_accepted)
+        .groupBy("file_id", "verdict", "missing_columns")
+        .agg(
+            F.when(is_accepted, F.count_if(is_data_record())).alias("n_records"),
+            F.when(is_accepted, F.count_if("is_overlong")).alias("n_overlong"),
+        )
     )
 
 
 def parse_records(csv: CsvFiles) -> DataFrame:
-    """The records of the accepted files as dump columns, each read by its own file's header.
+    """All that one pass over the files yields: a row per file, and one per accepted record.
 
-    Values under other headers are in ``extra``, sorted by header. An overlong record keeps its
-    text in ``overlong_record``; its other values mean nothing.
+    Records have the dump columns, each read by its own file's header, and the values under
+    other headers in ``extra``. Rejected files and overlong records have a ``reason``.
     """
     header, known = F.col("header"), _texts(list(SOURCE_HEADERS.values()))
 
     def places(names: Column) -> Column:
         return F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
 
-    accepted = _accepted(csv).withColumn("extra_headers", _extra_headers())
-    accepted = accepted.withColumns(
+    files = check_headers(csv)
+    files = files.withColumn("extra_headers", F.sort_array(F.array_except(header, known)))
+    files = files.withColumns(
         {"places": places(known), "extra_places": places(F.col("extra_headers"))}
     )
     extra = F.zip_with(
@@ -117,11 +114,16 @@ def parse_records(csv: CsvFiles) -> DataFrame:
         lambda name, place: F.struct(name.alias("key"), F.get("fields", place).alias("value")),
     )
     values = [F.get("fields", F.col("places")[i]).alias(n) for i, n in enumerate(DUMP_COLUMNS)]
-    parsed = csv.records_of(accepted).select(
+    is_accepted, is_overlong = F.col("verdict") == _ACCEPTED, F.col("is_overlong")
+    reason = first_match([(~is_accepted, F.col("verdict")), (is_overlong, "overlong_record")])
+    parsed = csv.records_of(files, is_accepted).select(
         "file_id",
         "file_name",
         "record_no",
-        F.when(F.col("is_overlong"), F.col("record")).alias("overlong_record"),
+        reason.alias("reason"),
+        "missing_columns",
+        F.when(~is_data_record(), F.col("extra_headers")).alias("extra_headers"),
+        F.when(is_overlong, F.col("record")).alias("record"),
         *values,
         F.filter(extra, lambda entry: entry["value"].isNotNull()).alias("extra"),
     )
@@ -130,23 +132,13 @@ def parse_records(csv: CsvFiles) -> DataFrame:
 
 def sound_records(parsed: DataFrame) -> DataFrame:
     """The parsed records that fit their header."""
-    return parsed.where(F.col("overlong_record").isNull()).select("file_id", *DUMP_COLUMNS, "extra")
+    return parsed.where(is_data_record() & F.isnull("reason"))
 
 
-def set_aside(csv: CsvFiles, parsed: DataFrame) -> DataFrame:
-    """The rejected files and the overlong records, each with its ``reason``."""
-    files = check_headers(csv).where(F.col("verdict") != _ACCEPTED)
-    files = files.select(
-        "file_id", "file_name", F.col("verdict").alias("reason"), "missing_columns"
-    )
-    records = parsed.where(F.col("overlong_record").isNotNull()).select(
-        "file_id",
-        "file_name",
-        F.lit("overlong_record").alias("reason"),
-        "record_no",
-        F.col("overlong_record").alias("record"),
-    )
-    return files.unionByName(records, allowMissingColumns=True)
+def set_aside(parsed: DataFrame) -> DataFrame:
+    """The rejected files, as record 0, and the overlong records, each with its ``reason``."""
+    described = ["file_id", "file_name", "record_no", "reason", "missing_columns", "record"]
+    return parsed.where(F.isnotnull("reason")).select(*described)
 
 
 def ingest_dump_files(csv: CsvFiles, max_extra_columns: int = MAX_EXTRA_COLUMNS) -> Intake:
@@ -155,8 +147,8 @@ def ingest_dump_files(csv: CsvFiles, max_extra_columns: int = MAX_EXTRA_COLUMNS)
     Extra headers become columns, null for the files that lack them.
     """
     parsed = materialize(parse_records(csv), "parsed-exports")
-    found = _accepted(csv).select(F.explode(_extra_headers()).alias("name")).distinct()
-    headers = [row["name"] for row in found.orderBy("name").take(max_extra_columns + 1)]
+    found = parsed.where(F.isnull("reason")).select(F.explode("extra_headers").alias("name"))
+    headers = [row["name"] for row in found.distinct().orderBy("name").take(max_extra_columns + 1)]
     widened = headers[:max_extra_columns]
 
     extra = F.map_from_entries("extra")
@@ -164,16 +156,8 @@ def ingest_dump_files(csv: CsvFiles, max_extra_columns: int = MAX_EXTRA_COLUMNS)
     if len(headers) > len(widened):
         rest = F.map_filter(extra, lambda header, _: ~header.isin(widened))
         columns["other_columns"] = F.nullif(F.to_json(rest), F.lit("{}"))
-    rows = sound_records(parsed).withColumns(columns).drop("extra")
-    return Intake(rows, set_aside(csv, parsed))
-
-
-def _accepted(csv: CsvFiles) -> DataFrame:
-    return check_headers(csv).where(F.col("verdict") == _ACCEPTED).select(*csv.files.columns)
-
-
-def _extra_headers() -> Column:
-    return F.sort_array(F.array_except("header", _texts(list(SOURCE_HEADERS.values()))))
+    rows = sound_records(parsed).select("file_id", *DUMP_COLUMNS, "extra")
+    return Intake(rows.withColumns(columns).drop("extra"), set_aside(parsed))
 
 
 def _name_extra_columns(headers: Sequence[str]) -> dict[str, str]:

@@ -11,17 +11,11 @@ from pyspark.sql import functions as F
 from labledger.functions.csv import null_if_missing
 from labledger.functions.text import strip
 from labledger.operators.classify import first_match
-from labledger.operators.columns import (
-    column,
-    ensure_columns,
-    normalize_headers,
-    rename_columns,
-    stack,
-)
+from labledger.operators.columns import column, ensure_columns, normalize_headers, rename_columns
 from labledger.operators.ordered import SLICE, SortedSlices
 from labledger.operators.territory import LOOKUP_KEYS
 from labledger.schema import TERRITORY, require_columns
-from labledger.sources.csv_files import CsvFiles, position_of
+from labledger.sources.csv_files import CsvFiles, is_data_record, position_of
 from labledger.storage.formats import read_options
 
 # Per kind of sheet, the headers under which each column may appear.
@@ -51,9 +45,8 @@ def read_sheets(spark: SparkSession, paths: str | Sequence[str], kind: str) -> C
 
 def sheet_records(csv: CsvFiles) -> DataFrame:
     """The records of all usable sheets in one layout; overlong records are left out."""
-    records = csv.records_of(_check_sheets(csv).where(F.col("reason").isNull()))
-    values = [F.get("fields", F.col(f"{name}_place")).alias(name) for name in SHEET_COLUMNS]
-    return records.where(~F.col("is_overlong")).select("file_id", "record_no", "kind", *values)
+    records = _judged_records(csv).where(is_data_record() & F.isnull("reason"))
+    return records.select("file_id", "record_no", "kind", *SHEET_COLUMNS)
 
 
 def load_lookup_sheets(csv: CsvFiles) -> DataFrame:
@@ -65,12 +58,7 @@ def load_lookup_sheets(csv: CsvFiles) -> DataFrame:
 
 def rejected_sheets(csv: CsvFiles) -> DataFrame:
     """The unusable sheets with the columns they lack, and the overlong records of the others."""
-    checked = _check_sheets(csv)
-    sheet = ["file_id", "file_name", "kind"]
-    files = checked.where(F.col("reason").isNotNull()).select(*sheet, "reason", "missing_columns")
-    records = csv.records_of(checked.where(F.col("reason").isNull())).where("is_overlong")
-    records = records.select(*sheet, "record_no", "record")
-    return stack([files, records.withColumn("reason", F.lit("overlong_record"))])
+    return _judged_records(csv).where(F.isnotnull("reason")).drop(*SHEET_COLUMNS)
 
 
 def as_lookup(records: DataFrame, kind: str) -> DataFrame:
@@ -122,6 +110,20 @@ def read_cancellations(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("patient_name").where(F.col("patient_name") != "")
 
 
+def _judged_records(csv: CsvFiles) -> DataFrame:
+    reason = F.when(F.col("is_overlong"), "overlong_record").otherwise(F.col("reason"))
+    return csv.records_of(_check_sheets(csv), F.isnull("reason")).select(
+        "file_id",
+        "file_name",
+        "kind",
+        "record_no",
+        reason.alias("reason"),
+        "missing_columns",
+        "record",
+        *(F.get("fields", F.col(f"{name}_place")).alias(name) for name in SHEET_COLUMNS),
+    )
+
+
 def _check_sheets(csv: CsvFiles) -> DataFrame:
     """The sheets with the place of each column and, if they cannot be used, the ``reason``."""
     kind = F.col("kind")

@@ -11,12 +11,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from labledger.storage.folders import Folder, OwnFolder
 
 _workspaces: dict[tuple[str, str], OwnFolder] = {}
+_innermost: ContextVar[OwnFolder | None] = ContextVar("working_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,40 +34,39 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's working folder."""
-    return _workspace(spark).path_of(f"{label}-{uuid.uuid4().hex}")
+    """An unused path in the current working folder."""
+    return _working_folder(spark).path_of(f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once, now, and return it as a scan of a working table."""
-    return _write_and_scan(df, scratch_path(df.sparkSession, label), df.sparkSession)
-
-
-@contextmanager
-def working_table(
-    df: DataFrame, label: str, reader: SparkSession | None = None
-) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a ``with`` block, for jobs that never end.
+def materialize(df: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once, now, and return it as a scan of a working table.
 
     The scan belongs to the session ``reader``, by default that of ``df``.
     """
     reader = reader or df.sparkSession
-    folder = OwnFolder(_workspace(reader), label)
+    path = scratch_path(reader, label)
+    df.write.parquet(path)
+    return reader.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables of a ``with`` block at its end, as endless jobs have to."""
+    folder = OwnFolder(_working_folder(spark), "short-lived")
+    outer = _innermost.set(folder)
     try:
-        yield _write_and_scan(df, folder.path_of("rows"), reader)
+        yield
     finally:
+        _innermost.reset(outer)
         folder.remove()
 
 
-def _workspace(spark: SparkSession) -> OwnFolder:
+def _working_folder(spark: SparkSession) -> OwnFolder:
+    if _innermost.get():
+        return _innermost.get()
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _workspaces:
         _workspaces[key] = OwnFolder(Folder(spark, shared), "labledger")
         _workspaces[key].remove_at_exit()
     return _workspaces[key]
-
-
-def _write_and_scan(df: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    df.write.parquet(path)
-    return reader.read.schema(df.schema).parquet(path)

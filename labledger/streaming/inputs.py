@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from labledger.incremental.updates import export_batches
 from labledger.operators.sizing import input_bytes, split_bytes
 from labledger.session import temporary_settings
+from labledger.sources.csv_files import scanned_file
 from labledger.storage.folders import OwnFolder
 from labledger.storage.store import Store
 
@@ -24,6 +25,8 @@ _BYTES_PER_STATE_PARTITION = 4 * 1024 * 1024
 # The file that names a store's folder of replayed rows, once they are all written.
 _REPLAY_FOLDER = "_replay"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def batch_bytes(spark: SparkSession) -> int:
     """The input of one batch: a split per core."""
@@ -36,18 +39,18 @@ def watch_table(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return reader.parquet(folder)
 
 
-def watch_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files that arrive in ``folder``, as ``file_id``, ``file_name`` and ``content``.
+def watch_csv_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The files that arrive in ``folder``, unread: ``file_id``, ``file_name`` and ``size``.
 
-    A file's id is the last number in its name or, if it has none, a hash of its path.
+    A file's id is the last number in its name or, if it has none, a hash of its path. Spark
+    passes over files of zero bytes.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
-    path, name = F.col("_metadata.file_path"), F.url_decode("_metadata.file_name")
-    number = F.regexp_extract(name, r"(\d+)\D*\z", 1).try_cast("long")
-    return reader.text(folder, wholetext=True).select(
-        F.coalesce(number, F.xxhash64(path)).alias("file_id"),
-        path.alias("file_name"),
-        F.col("value").alias("content"),
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    number = F.regexp_extract(F.url_decode("_metadata.file_name"), r"(\d+)\D*\z", 1)
+    return reader.load(folder, maxFilesPerTrigger=files_per_batch).select(
+        F.coalesce(number.try_cast("long"), F.xxhash64("_metadata.file_path")).alias("file_id"),
+        scanned_file(),
+        F.col("length").alias("size"),
     )
 
 

@@ -13,7 +13,7 @@ from labledger.plans.reconciliation import Reconciliation
 from labledger.schema import DUMP_COLUMNS
 from labledger.sources import dump
 from labledger.sources.csv_files import CsvFiles
-from labledger.storage.scratch import working_table
+from labledger.storage.scratch import materialize
 from labledger.storage.store import Draft, Store
 from labledger.streaming.inputs import first_deliveries
 from labledger.streaming.sink import start_stream
@@ -44,16 +44,16 @@ def flag_patients(run: Reconciliation, store: Store, interval: str | None = None
 
     def update(batch: DataFrame, draft: Draft) -> None:
         cohorts = status_cohorts(_enriched(batch, run), run.period.as_of)
-        counted = cohorts.groupBy(*audits.PATIENT).agg(*audits.count_cohort_rows())
-        with working_table(counted, "patient-counts") as added:
-            counts = added.union(store.read_matching(PATIENT_FLAGS, added, audits.PATIENT))
-            flags = {
-                "is_matched": audits.is_matched(),
-                "is_duplicate": audits.is_duplicate(ACCESSIONED) | audits.is_duplicate(ORDERED),
-            }
-            patients = counts.groupBy(*audits.PATIENT).agg(*audits.add_up_counts())
-            patients = audits.with_cancellations(patients.withColumns(flags), run.cancellations)
-            draft.upsert(PATIENT_FLAGS, patients, audits.PATIENT)
+        added = cohorts.groupBy(*audits.PATIENT).agg(*audits.count_cohort_rows())
+        added = materialize(added, "patient-counts")
+        counts = added.union(store.read_matching(PATIENT_FLAGS, added, audits.PATIENT))
+        flags = {
+            "is_matched": audits.is_matched(),
+            "is_duplicate": audits.is_duplicate(ACCESSIONED) | audits.is_duplicate(ORDERED),
+        }
+        patients = counts.groupBy(*audits.PATIENT).agg(*audits.add_up_counts())
+        patients = audits.with_cancellations(patients.withColumns(flags), run.cancellations)
+        draft.upsert(PATIENT_FLAGS, patients, audits.PATIENT)
 
     return start_stream(arrivals, store, update, interval=interval)
 
@@ -68,33 +68,34 @@ def collect_exported_rows(
 ) -> StreamingQuery:
     """Keep the distinct order rows of a stream of CSV exports, and set bad input aside.
 
-    Each row says which file had it first and how many files have it, so a file that is sent
-    again adds no row. Stored rows are looked up by a digest, without reading their values.
+    ``files`` comes from ``watch_csv_files``, or is a table of file texts. Each stored row says
+    which file had it first and how many files have it, so a file that is sent again adds no
+    row. Stored rows are looked up by a digest, without reading their values.
     """
-    provenance = ["digest", "first_file_id", "n_files"]
+    open_files = CsvFiles.from_table if "content" in files.columns else CsvFiles.from_listing
 
     def merge(batch: DataFrame, draft: Draft) -> None:
-        csv = CsvFiles.from_table(batch)
-        with working_table(dump.parse_records(csv), "parsed-exports") as parsed:
-            arrived = (
-                parsed.where(F.isnull("overlong_record"))
-                .groupBy(*DUMP_COLUMNS)
-                .agg(
-                    F.min("file_id").alias("first_file_id"),
-                    F.count_distinct("file_id", "file_name").alias("n_files"),
-                )
-                .withColumn("digest", row_digest(DUMP_COLUMNS))
+        parsed = materialize(dump.parse_records(open_files(batch)), "parsed-exports")
+        digest = row_digest(DUMP_COLUMNS).alias("digest")
+        arrived = (
+            dump.sound_records(parsed)
+            .groupBy(*DUMP_COLUMNS)
+            .agg(
+                F.min("file_id").alias("first_file_id"),
+                F.count_distinct("file_id", "file_name").alias("n_files"),
             )
-            known = store.read_matching(EXPORTED_ROWS, arrived.select(*provenance), ["digest"])
-            known = known.toDF("digest", "known_first", "known_files")
-            rows = arrived.join(known, "digest", "left").select(
-                "digest",
-                *DUMP_COLUMNS,
-                F.least("first_file_id", "known_first").alias("first_file_id"),
-                (F.col("n_files") + F.zeroifnull("known_files")).alias("n_files"),
-            )
-            draft.upsert(EXPORTED_ROWS, rows, ["digest"])
-            draft.append(QUARANTINE, dump.set_aside(csv, parsed))
+        )
+        arrived = materialize(arrived.select(digest, "*"), "arrived-rows")
+        known = store.read_matching(EXPORTED_ROWS, arrived.drop(*DUMP_COLUMNS), ["digest"])
+        known = known.toDF("digest", "known_first", "known_files")
+        rows = arrived.join(known, "digest", "left").select(
+            "digest",
+            *DUMP_COLUMNS,
+            F.least("first_file_id", "known_first").alias("first_file_id"),
+            (F.col("n_files") + F.zeroifnull("known_files")).alias("n_files"),
+        )
+        draft.upsert(EXPORTED_ROWS, rows, ["digest"])
+        draft.append(QUARANTINE, dump.set_aside(parsed))
 
     return start_stream(files, store, merge, interval=interval)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from labledger.session import temporary_settings
-from labledger.storage.scratch import working_table
+from labledger.storage.scratch import materialize, short_lived_tables
 from labledger.storage.store import Draft, Store
 
 # These jobs drop nothing for being late, so their state must be able to outgrow the heap.
@@ -39,9 +39,10 @@ def start_stream(
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        # Computing the batch advances the stream's state, which even a committed one has to do.
-        # It is read back outside the stream's session, where Spark turns adaptive planning off.
-        with working_table(batch, "batch", store.spark) as rows:
+        with short_lived_tables(store.spark):
+            # Computing the batch advances the stream's state, so even a committed one is computed.
+            # It is read back outside the stream's session, which has adaptive planning turned off.
+            rows = materialize(batch, "batch", store.spark)
             if number > store.note(_LAST_BATCH, -1):
                 with store.draft() as draft:
                     apply_batch(rows, draft)

@@ -22,39 +22,48 @@ def exports(spark, *contents):
     return CsvFiles.from_table(table(spark, files, FILE_SCHEMA))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 2500, 0])
-def test_files_read_the_same_whole_or_split_among_tasks(spark, tmp_path, whole_file_bytes):
+@pytest.fixture
+def split_above(monkeypatch):
+    return lambda size: monkeypatch.setattr("labledger.sources.csv_files.WHOLE_FILE_BYTES", size)
+
+
+@pytest.mark.parametrize("size", [WHOLE_FILE_BYTES, 2500, 0])
+def test_files_read_the_same_whole_or_split_among_tasks(spark, tmp_path, split_above, size):
     contents = [content for *_, content in awkward_tables(seed=2)["dump_files"]]
     for n, content in enumerate(contents):
         (tmp_path / f"branch é+ {n:02d}.csv").write_bytes(content.encode())
     in_table = exports(spark, *contents)
     expected = dump.ingest_dump_files(in_table)
 
+    split_above(size)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
-        on_disk = CsvFiles.from_paths(spark, str(tmp_path), whole_file_bytes)
+        on_disk = CsvFiles.from_paths(spark, str(tmp_path))
     loaded = dump.ingest_dump_files(on_disk)
 
     assert rows_of(dump.validate_dump_files(on_disk)) == rows_of(dump.validate_dump_files(in_table))
     assert rows_of(loaded.rows) == rows_of(expected.rows)
+    assert rows_of(dump.ingest_dump_files(in_table).rows) == rows_of(expected.rows)
     set_aside = [intake.quarantine.drop("file_name") for intake in (loaded, expected)]
     assert rows_of(set_aside[0]) == rows_of(set_aside[1])
 
 
-def test_a_quoted_field_may_span_several_splits(spark, tmp_path):
+def test_a_quoted_field_may_span_several_splits(spark, tmp_path, split_above):
+    split_above(0)
     remark = 'line, "quoted"\r\n\n' * 300
     quoted = remark.replace('"', '""')
     content = f'{HEADER},Remarks\n{FIFTEEN_FIELDS},"{quoted}"\n{FIFTEEN_FIELDS},next'
     (tmp_path / "dump.csv").write_bytes(content.encode())
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        files = CsvFiles.from_paths(spark, str(tmp_path), whole_file_bytes=0)
+        files = CsvFiles.from_paths(spark, str(tmp_path))
     assert values_of(dump.ingest_dump_files(files).rows, "remarks") == [remark, "next"]
 
 
-def test_an_unclosed_quote_in_a_split_file_is_reported(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("labledger.sources.csv_files.MAX_RECORD_LINES", 5)
+def test_an_unclosed_quote_in_a_split_file_is_reported(spark, tmp_path, split_above, monkeypatch):
+    split_above(0)
+    monkeypatch.setattr("labledger.sources.split_files.MAX_RECORD_LINES", 5)
     (tmp_path / "dump.csv").write_text(f'{HEADER}\n001\n"002' + "\n003" * 10)
     with pytest.raises(ValueError, match="record 2 of .*dump.csv has an unclosed quote"):
-        CsvFiles.from_paths(spark, str(tmp_path), whole_file_bytes=0)
+        CsvFiles.from_paths(spark, str(tmp_path))
 
 
 def test_compressed_exports(spark, tmp_path):
@@ -72,7 +81,7 @@ def test_bad_files_and_records_are_set_aside_with_their_reason(spark):
         (1, "empty", "|".join(dump.REQUIRED_HEADERS), None),
         (2, "missing_columns", "Country", None),
         (3, "reserved_column", "", None),
-        (4, "overlong_record", None, f"{FIFTEEN_FIELDS},surplus"),
+        (4, "overlong_record", "", f"{FIFTEEN_FIELDS},surplus"),
     }
 
 
@@ -135,7 +144,7 @@ def test_unusable_sheets_are_reported_with_what_they_lack(spark):
     assert set(rows_of(lookups.rejected_sheets(files), "file_id", "reason", "missing_columns")) == {
         (1, "missing_columns", "Email - Id|Region"),
         (2, "unknown_kind", ""),
-        (3, "overlong_record", None),
+        (3, "overlong_record", ""),
     }
 
 

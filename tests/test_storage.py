@@ -90,7 +90,8 @@ def test_a_part_must_fit_its_table(store, pairs):
 
 def test_working_tables_lie_in_the_shared_folder(spark, pairs):
     shared = scratch.shared_folder(spark).removeprefix("file:")
-    with scratch.working_table(pairs(("a", 1)), "test") as rows:
+    with scratch.short_lived_tables(spark):
+        rows = scratch.materialize(pairs(("a", 1)), "test")
         (file,) = (Path(uri.removeprefix("file://")) for uri in rows.inputFiles())
         assert file.is_relative_to(shared) and file.exists()
     assert not file.exists()

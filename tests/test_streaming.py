@@ -87,7 +87,8 @@ def test_watching_a_folder_of_csv_files(spark, store, tmp_path):
     header = ",".join(REQUIRED_HEADERS)
     deliveries = [
         {"export 12.csv": f"{header}\n001\n001\n002", "broken export.csv": "Order Number\n003"},
-        {"export 3 (resent).csv": f"{header}\r\n001\r\n"},
+        {"export 3 [résent+].csv": f"{header}\r\n001\r\n"},
+        {"export 4.csv": ""},
     ]
     for files in deliveries:
         for name, content in files.items():
