@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import inspect
+import pkgutil
 from collections.abc import Callable
 from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+import labledger
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query by name. All take a session and a data folder, and most take ``options``."""
-    packages = sorted(path.parent.name for path in Path(__file__).parent.glob("*/queries.py"))
-    modules = [import_module(f"labledger.{package}.queries") for package in packages]
+    found = pkgutil.walk_packages(labledger.__path__, "labledger.")
+    modules = [import_module(module.name) for module in found if module.name.endswith(".queries")]
     return {
         name: function
         for module in modules

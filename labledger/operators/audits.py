@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from labledger.operators.cohorts import ACCESSIONED, ORDERED, in_cohort
 from labledger.operators.columns import stack
 from labledger.operators.joins import having_keys_of
-from labledger.schema import require_columns
 
 PATIENT = ("patient_name",)
 AUDIT_LINE = ("patient_name", "test_ordered", "amount")
@@ -84,7 +83,6 @@ def duplicate_lines(lines: DataFrame, cohort: str) -> DataFrame:
 
 def cancelled_names(cancelled: DataFrame) -> DataFrame:
     """The different names on a cancellation list. A null names nobody."""
-    require_columns(cancelled, PATIENT, "the cancellation list")
     return cancelled.select(*PATIENT).where(_is_named()).distinct()
 
 

@@ -48,8 +48,9 @@ def rename_columns(df: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
 
 def ensure_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add those of ``names`` that ``df`` lacks as text columns full of nulls."""
-    absent = [name for name in names if name not in df.columns]
-    return df.withColumns({name: F.lit(None).cast("string") for name in absent})
+    present = {name.lower() for name in df.columns}
+    absent = {name: F.lit(None).cast("string") for name in names if name.lower() not in present}
+    return df.withColumns(absent) if absent else df
 
 
 def format_dates(df: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labledger.operators.classify import first_match
+from labledger.operators.columns import ensure_columns
 from labledger.operators.dedup import first_row_per_key
 from labledger.operators.joins import join_lookup
-from labledger.schema import TERRITORY, require_columns
+from labledger.schema import CREATOR_COLUMNS, TERRITORY
 
 # The column by which each lookup is keyed.
 LOOKUP_KEYS = {"creator": "created_by", "physician": "physician_name"}
@@ -25,18 +26,13 @@ _LACKS = {name: f"_lacks_{name}" for name in TERRITORY}
 
 def creator_territories(creators: DataFrame) -> DataFrame:
     """One territory per account: that of its earliest row, even where that row has gaps."""
-    columns = ["source_row", "created_by", *TERRITORY]
-    require_columns(creators, columns, "the creator lookup")
-    first = first_row_per_key(creators.select(*columns), ["created_by"], "source_row")
+    first = first_row_per_key(creators.select(*CREATOR_COLUMNS), ["created_by"], "source_row")
     return first.drop("source_row")
 
 
 def physician_territories(physicians: DataFrame) -> DataFrame:
     """All rows of the physician lookup, in which ``asm`` and ``region`` are optional."""
-    require_columns(physicians, ["physician_name"], "the physician lookup")
-    absent = F.lit(None).cast("string")
-    values = [name if name in physicians.columns else absent.alias(name) for name in TERRITORY]
-    return physicians.select("physician_name", *values)
+    return ensure_columns(physicians, TERRITORY).select("physician_name", *TERRITORY)
 
 
 def join_creator_territory(

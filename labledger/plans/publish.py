@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from labledger.config import DEFAULT_RULES, Period, Rules
 from labledger.functions.money import rows_and_total
-from labledger.operators.cohorts import COHORTS, ON_HOLD, PROBLEM_CASE
+from labledger.operators.cohorts import ON_HOLD, PROBLEM_CASE
 from labledger.operators.columns import stack
-from labledger.plans.reconciliation import Reconciliation
+from labledger.plans.reconciliation import REPORT_DATASETS, Reconciliation
 from labledger.schema import AMOUNT_TYPE
 from labledger.sources import lookups
 from labledger.sources.csv_files import CsvFiles
@@ -21,8 +22,7 @@ from labledger.sources.dump import ingest_dump_files
 from labledger.storage.scratch import materialize
 from labledger.storage.store import Draft, Store
 
-REPORT_DATASETS = (*COHORTS, "raw_dump", "enriched", "cancelled")
-# These are left out of a release when they have no rows.
+# These reports are left out of a release when they have no rows.
 OPTIONAL_DATASETS = (PROBLEM_CASE, ON_HOLD, "cancelled")
 SUMMARY = "revenue_summary"
 REJECTED_EXPORTS = "rejected_exports"
@@ -31,6 +31,8 @@ REJECTED_SHEETS = "rejected_sheets"
 # The small datasets are written beside the large ones, on cores that would otherwise idle.
 _PARALLEL_WRITES = 6
 
+NamedTable = tuple[str, DataFrame]
+
 
 def reconcile_month(
     dump: DataFrame,
@@ -82,53 +84,44 @@ def reconcile_dump_files(
         REJECTED_EXPORTS: intake.quarantine,
         REJECTED_SHEETS: stack(map(lookups.rejected_sheets, sheets.values())),
     }
-    return publish(run, Store.at(spark, output), fmt, rejected)
-
-
-def release_tables(run: Reconciliation) -> dict[str, DataFrame]:
-    """Everything that a release holds."""
-    run = run.shared()
-    return {**run.reports, **run.audit_lists, SUMMARY: run.summary}
+    return publish(run, Store.at(spark, output), fmt, rejected.items())
 
 
 def publish(
     run: Reconciliation,
     store: Store,
     fmt: str = "parquet",
-    more_tables: Mapping[str, DataFrame] | None = None,
+    more_tables: Iterable[NamedTable] = (),
 ) -> Store:
     """Make the results of ``run`` the whole content of ``store``."""
-    tables = {**release_tables(run), **(more_tables or {})}
     with store.draft() as draft:
-        write_report(draft, tables, fmt, OPTIONAL_DATASETS)
+        write_report(draft, chain(more_tables, _release(run.shared())), fmt, OPTIONAL_DATASETS)
         draft.note("cutoff", run.period.cutoff.isoformat())
         draft.note("as_of", run.period.as_of.isoformat())
     return store
 
 
 def write_report(
-    draft: Draft,
-    tables: Mapping[str, DataFrame],
-    fmt: str = "parquet",
-    optional: Collection[str] = (),
+    draft: Draft, tables: Iterable[NamedTable], fmt: str = "parquet", optional: Collection[str] = ()
 ) -> list[str]:
     """Put ``tables`` in the place of all earlier ones, and return the names written.
 
-    Tables named in ``optional`` are skipped if they are empty.
+    Tables named in ``optional`` are skipped if they are empty. Each write starts as soon as its
+    table is at hand.
     """
 
-    def write(name: str) -> bool:
-        if name in optional and tables[name].isEmpty():
+    def write(name: str, rows: DataFrame) -> bool:
+        if name in optional and rows.isEmpty():
             return False
-        draft.replace(name, tables[name], fmt)
+        draft.replace(name, rows, fmt)
         return True
 
     for name in draft.store.tables():
         draft.drop(name)
     with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
         writes = {
-            name: pool.submit(inheritable_thread_target(draft.store.spark)(write), name)
-            for name in tables
+            name: pool.submit(inheritable_thread_target(draft.store.spark)(write), name, rows)
+            for name, rows in tables
         }
     return [name for name, was_written in writes.items() if was_written.result()]
 
@@ -145,3 +138,11 @@ def describe_reports(store: Store, datasets: Sequence[str] = REPORT_DATASETS) ->
         )
         for number, name in enumerate(datasets, start=1)
     )
+
+
+def _release(run: Reconciliation) -> Iterator[NamedTable]:
+    """All tables of a release. The two large ones come first, as they wait for no shared work."""
+    for name in sorted(REPORT_DATASETS, key=lambda name: name not in ("raw_dump", "enriched")):
+        yield name, run.report(name)
+    yield SUMMARY, run.summary
+    yield from run.audit_lists.items()

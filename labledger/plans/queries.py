@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from labledger.config import DEFAULTS, Options
-from labledger.operators import audits, reports, revenue
+from labledger.operators import audits, revenue
 from labledger.operators.cohorts import ACCESSIONED, COHORTS, ON_HOLD, ORDERED, PROBLEM_CASE
 from labledger.plans import backfill, publish, regional
 from labledger.plans.reconciliation import Reconciliation
@@ -94,7 +94,7 @@ def report_enriched(spark: SparkSession, data_dir: str, options: Options = DEFAU
     """Store the full processed export, unfiltered and with readable dates, and return it."""
     store = Store.at(spark, options.output)
     with store.draft() as draft:
-        draft.replace("enriched", reports.enriched_report(_run(spark, data_dir, options).enriched))
+        draft.replace("enriched", _run(spark, data_dir, options).report("enriched"))
     return store.read("enriched")
 
 
@@ -180,7 +180,7 @@ def revenue_statement(spark: SparkSession, data_dir: str, options: Options = DEF
 def write_report(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Write the four cohort reports as CSV for spreadsheet users, and describe what is stored."""
     run = _run(spark, data_dir, options).shared()
-    tables = {name: run.report(name) for name in COHORTS}
+    tables = [(name, run.report(name)) for name in COHORTS]
     store = Store.at(spark, options.output)
     with store.draft() as draft:
         publish.write_report(draft, tables, "csv", publish.OPTIONAL_DATASETS)
@@ -227,7 +227,7 @@ def republish_reports(
     period = replace(run.period, cutoff_day=rerun_day, as_of=as_of)
     rerun = replace(run, period=period, cancelled=None).shared()
     never_committed = store.draft()
-    publish.write_report(never_committed, {name: rerun.reports[name] for name in COHORTS[:2]})
+    publish.write_report(never_committed, [(name, rerun.report(name)) for name in COHORTS[:2]])
 
     return publish.describe_reports(publish.publish(rerun, store))
 

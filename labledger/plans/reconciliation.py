@@ -18,10 +18,12 @@ from labledger.operators.cohorts import (
     status_cohorts,
     statuses_of,
 )
-from labledger.schema import check_dump
+from labledger.schema import CREATOR_COLUMNS, check_dump, require_columns
 from labledger.sources.tables import Tables
 from labledger.storage.scratch import materialize
 
+REPORT_DATASETS = (*COHORTS, "raw_dump", "enriched", "cancelled")
+
 
 @dataclass(frozen=True)
 class Reconciliation:
@@ -41,6 +43,9 @@ class Reconciliation:
 
     def __post_init__(self) -> None:
         check_dump(self.dump)
+        require_columns(self.creators, CREATOR_COLUMNS, "the creator lookup")
+        require_columns(self.physicians, ["physician_name"], "the physician lookup")
+        require_columns(self.cancellations, audits.PATIENT, "the cancellation list")
 
     @classmethod
     def from_folder(
@@ -61,8 +66,9 @@ class Reconciliation:
 
     @cached_property
     def cancellations(self) -> DataFrame:
-        nobody = self.dump.select(*audits.PATIENT).limit(0)
-        return nobody if self.cancelled is None else self.cancelled
+        if self.cancelled is not None:
+            return self.cancelled
+        return self.dump.sparkSession.range(0).selectExpr("string(NULL) AS patient_name")
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -108,9 +114,6 @@ class Reconciliation:
     def cohort(self, name: str) -> DataFrame:
         return self.in_cohorts(name).drop("cohort")
 
-    def report(self, cohort: str) -> DataFrame:
-        return reports.cohort_report(self.cohort(cohort), cohort)
-
     @cached_property
     def audited(self) -> DataFrame:
         """The accessioned and the open rows, on which all audits and totals rest."""
@@ -166,15 +169,15 @@ class Reconciliation:
         lines = self.lines if self.shares_work else audits.audit_lines(self.audited)
         return revenue.revenue_summary(lines, self.cancellations)
 
-    @cached_property
-    def reports(self) -> dict[str, DataFrame]:
-        """The seven report datasets, in the order in which they are presented."""
-        return {
-            **{name: self.report(name) for name in COHORTS},
-            "raw_dump": self.dump,
-            "enriched": reports.enriched_report(self.enriched),
-            "cancelled": self.cancelled_in_ordered,
-        }
+    def report(self, name: str) -> DataFrame:
+        """One of the ``REPORT_DATASETS``."""
+        if name == "raw_dump":
+            return self.dump
+        if name == "enriched":
+            return reports.enriched_report(self.enriched)
+        if name == "cancelled":
+            return self.cancelled_in_ordered
+        return reports.cohort_report(self.cohort(name), name)
 
     def _scan_cohorts(self, *names: str) -> DataFrame:
         month = self.billable_in(self.period.month_to_cutoff, statuses_of(*names))

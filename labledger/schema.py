@@ -39,6 +39,7 @@ TIME_SOURCES = {
     "collection_ts": "collection_raw",
 }
 TERRITORY = ("asm", "region")
+CREATOR_COLUMNS = ("source_row", "created_by", *TERRITORY)
 DERIVED_COLUMNS = (
     "business",
     "payment_type",

@@ -15,6 +15,7 @@ writer at a time is assumed: the slower of two fails at its commit.
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -52,13 +53,20 @@ class _Commit:
 
 
 class Store:
-    """The committed tables under ``root``. Change them through ``draft()``."""
+    """The committed tables under ``root``. Change them through ``draft()``.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Files that this very object wrote are removed once none of its last ``keep_commits`` commits
+    uses them. Keep several where others read while a stream commits.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep_commits: int = 1) -> None:
+        if keep_commits < 1:
+            raise ValueError("at least the newest commit must be kept")
         self.spark = spark
         self.root = Folder(spark, root)
         self._commits = Folder(spark, self.root.path_of("_commits"))
         self._own_folders: list[OwnFolder] = []
+        self._recently_used: deque[set[str]] = deque(maxlen=keep_commits)
         numbers = [int(name[:-5]) for name in self._commits.names() if name.endswith(".json")]
         self._seen = self._load(max(numbers)) if numbers else _Commit()
 
@@ -133,7 +141,8 @@ class Store:
     def _save(self, commit: _Commit) -> None:
         self._commits.add_text(_commit_file(commit.number), json.dumps(asdict(commit)))
         self._seen = commit
-        used = _folders_of(commit)
+        self._recently_used.append(_folders_of(commit))
+        used = set().union(*self._recently_used)
         for folder in [folder for folder in self._own_folders if folder.name not in used]:
             folder.remove()
             self._own_folders.remove(folder)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from labledger import Reconciliation
+from labledger.plans.reconciliation import REPORT_DATASETS, Reconciliation
 from labledger.session import temporary_settings
 
 
@@ -23,7 +23,7 @@ def plan_of(capsys):
 
 
 def test_the_monthly_run_has_no_python_window_or_pairwise_step(run, plan_of):
-    for result in [run.summary, *run.reports.values(), *run.audit_lists.values()]:
+    for result in [run.summary, *map(run.report, REPORT_DATASETS), *run.audit_lists.values()]:
         assert not re.search("Python|Window|Cartesian|NestedLoop", plan_of(result))
 
 
@@ -44,6 +44,6 @@ def test_the_history_scan_reads_only_what_it_needs(run, plan_of):
 
 def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, run, plan_of):
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        for result in [run.summary, run.billable, run.cohorts, run.reports["enriched"]]:
+        for result in [run.summary, run.billable, run.cohorts, run.report("enriched")]:
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
             assert max(map(int, sizes)) < 8000

@@ -103,7 +103,7 @@ def test_repeated_and_reshuffled_input_changes_nothing(example, at_scale):
 def test_extra_columns_are_carried_and_tell_rows_apart(spark, example):
     dump = dump_of(spark, order()).withColumn("Ref. No", F.explode(F.lit(["1", "2", "2"])))
     run = example.on(dump)
-    assert values_of(run.reports["enriched"], "Ref. No") == ["1", "2", "2"]
+    assert values_of(run.report("enriched"), "Ref. No") == ["1", "2", "2"]
     assert summary(run) == (0, 200, 0, 0, 100, 100, 100)
 
 

@@ -57,6 +57,16 @@ def test_a_store_removes_only_what_it_wrote_itself(spark, store, pairs):
     assert store.superseded() == [str(of_earlier_run)]
 
 
+def test_a_reader_can_finish_while_the_next_commit_lands(spark, tmp_path, pairs):
+    store, reads = Store(spark, str(tmp_path), keep_commits=2), []
+    for value in range(3):
+        with store.draft() as draft:
+            draft.replace("a", pairs(("x", value)))
+        reads.append(store.read("a"))
+    assert rows_of(reads[1]) == {("x", 1): 1}
+    assert len(list(tmp_path.glob("0*"))) == 2
+
+
 def test_upserts_and_appends_survive_folding(store, pairs, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     rng, keys = random.Random(1), [None, "", *"abcdef"]
