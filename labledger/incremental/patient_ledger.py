@@ -9,13 +9,14 @@ from labledger.config import Period
 from labledger.functions.dates import moment, month_of
 from labledger.functions.money import rows_and_total, total
 from labledger.operators.audits import PATIENT
-from labledger.operators.joins import having_keys_of
 from labledger.storage.scratch import materialize
 from labledger.storage.store import Store
 
 LEDGER = "patient_ledger"
 PATIENT_MONTHS = "patient_months"
 
+_PATIENT_MONTH = [*PATIENT, "order_month"]
+
 
 def merge_months(billable: DataFrame, store: Store) -> None:
     """Merge the billable orders of one or more whole months into the ledger.
@@ -34,16 +35,21 @@ def merge_months(billable: DataFrame, store: Store) -> None:
     )
     months = materialize(months, "patient-months")
     replaced = store.read_matching(PATIENT_MONTHS, months, ["order_month"])
-    with store.draft() as draft:
-        draft.upsert(PATIENT_MONTHS, months, ["order_month"])
-        touched = having_keys_of(draft.read(PATIENT_MONTHS), months.union(replaced), PATIENT)
-        entries = touched.groupBy(*PATIENT).agg(
+    stored = store.read_matching(PATIENT_MONTHS, months.union(replaced), PATIENT)
+    other_months = stored.join(replaced, _PATIENT_MONTH, "left_anti")
+    entries = (
+        other_months.unionByName(months)
+        .groupBy(*PATIENT)
+        .agg(
             F.min("first_order_ts").alias("first_order_ts"),
             F.max("last_order_ts").alias("last_order_ts"),
             F.count("*").alias("n_months"),
             F.sum("n_rows").alias("n_rows"),
             total("amount_total").alias("amount_total"),
         )
+    )
+    with store.draft() as draft:
+        draft.upsert(PATIENT_MONTHS, months, _PATIENT_MONTH, retract=replaced)
         draft.upsert(LEDGER, entries, PATIENT, retract=replaced)
 
 

@@ -41,5 +41,6 @@ def physician_segments(
     spreads = profiles.agg(*(F.struct(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
     point = [(x - mean) / sd if sd > 1e-12 else F.lit(0.0) for x, (mean, sd) in zip(logs, spreads)]
     points = profiles.withColumn("features", array_to_vector(F.array(*point)))
-    k_means = KMeans(k=n_segments, seed=1, maxIter=100, tol=1e-3, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    # Unlike the default solver, this one copes with fewer distinct points than segments.
+    model = KMeans(k=n_segments, seed=1, maxIter=100, tol=1e-3, solver="row").fit(points)
+    return model.transform(points).drop("features").withColumnRenamed("prediction", "segment")

@@ -12,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._spark = spark
+        self.spark = spark
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -59,7 +59,7 @@ class OwnFolder(Folder):
 
     def __init__(self, parent: Folder, label: str) -> None:
         self.name = f"{label}-{uuid.uuid4().hex}"
-        super().__init__(parent._spark, parent.path_of(self.name))
+        super().__init__(parent.spark, parent.path_of(self.name))
         self._fs.mkdirs(self._location)
 
     def remove(self) -> None:

@@ -7,9 +7,8 @@ the files of every table::
     root/_commits/00000002.json
     root/00000002-<unique>/<table>/part-*.parquet
 
-Readers follow the newest commit, so they never see a half-written or mixed state. An upsert
-writes only the changed rows; reading lets them hide the older rows of the same keys. One
-writer at a time is assumed: the slower of two fails at its commit.
+Readers follow the newest commit, so they never see a half-written or mixed state. One writer at
+a time is assumed: the slower of two fails at its commit.
 """
 
 from __future__ import annotations
@@ -23,32 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labledger.operators.columns import stack
-from labledger.operators.joins import having_keys_of, join_lookup
 from labledger.storage.folders import Folder, OwnFolder
-from labledger.storage.formats import read_options, write_options
+from labledger.storage.formats import write_options
+from labledger.storage.parts import RETRACTED, PartedTable
 from labledger.storage.scratch import scratch_path
 
 # A table that has grown to more parts than this gets its newest parts folded into one.
 MAX_PARTS = 12
 
-_RETRACTED = "_retracted"
-
-
-@dataclass(frozen=True)
-class _Table:
-    """A table's layout, and the size in bytes of each of its parts, oldest first."""
-
-    schema: dict
-    fmt: str = "parquet"
-    keys: Sequence[str] = ()
-    parts: dict[str, int] = field(default_factory=dict)
-
 
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
-    tables: dict[str, _Table] = field(default_factory=dict)
+    tables: dict[str, PartedTable] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
@@ -89,13 +75,13 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        return self._rows_of(self._table(name))
+        return self._table(name).rows(self.root)
 
     def read_matching(self, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that share a key with ``batch``, in its columns; none before any are."""
         if name not in self:
             return batch.limit(0)
-        return having_keys_of(self.read(name).select(*batch.columns), batch, keys)
+        return self._table(name).rows_matching(self.root, batch, keys)
 
     def paths(self, name: str) -> list[str]:
         """The folders of a table. One that was written whole has one, for any tool to read."""
@@ -122,7 +108,7 @@ class Store:
         self._own_folders.append(folder)
         return Draft(self, base, folder)
 
-    def _table(self, name: str) -> _Table:
+    def _table(self, name: str) -> PartedTable:
         tables = self._newest().tables
         if name not in tables:
             raise KeyError(f"{self.root.path} has no table {name!r}")
@@ -135,7 +121,7 @@ class Store:
 
     def _load(self, number: int) -> _Commit:
         saved = json.loads(self._commits.read_text(_commit_file(number)))
-        tables = {name: _Table(**table) for name, table in saved["tables"].items()}
+        tables = {name: PartedTable(**table) for name, table in saved["tables"].items()}
         return _Commit(number, tables, saved["notes"])
 
     def _save(self, commit: _Commit) -> None:
@@ -147,23 +133,6 @@ class Store:
             folder.remove()
             self._own_folders.remove(folder)
 
-    def _rows_of(self, table: _Table) -> DataFrame:
-        rows = self._scan(table, list(table.parts))
-        return rows.where(F.col(_RETRACTED).isNull()).drop(_RETRACTED) if table.keys else rows
-
-    def _scan(self, table: _Table, parts: list[str]) -> DataFrame:
-        """The rows of some parts, less those whose key occurs in a later one of them."""
-        reader = self.spark.read.format(table.fmt).options(**read_options(table.fmt))
-        reader = reader.schema(StructType.fromJson(table.schema))
-        paths = [self.root.path_of(part) for part in parts]
-        if len(paths) == 1 or not table.keys:
-            return reader.load(paths)
-        oldest, *later = [reader.load(p).withColumn("_part", F.lit(n)) for n, p in enumerate(paths)]
-        changes = stack(later)
-        newest = changes.groupBy(*table.keys).agg(F.max("_part").alias("_newest"))
-        rows = join_lookup(oldest.unionByName(changes), newest, table.keys)
-        return rows.where(F.col("_part") == F.coalesce("_newest", "_part")).drop("_part", "_newest")
-
 
 class Draft:
     """Changes to a store, at most one per table, that no reader sees before ``commit()``."""
@@ -180,16 +149,12 @@ class Draft:
         if error_type is None:
             self.commit()
 
-    def read(self, name: str) -> DataFrame:
-        """The rows that a table will have once this draft is committed."""
-        return self.store._rows_of(self._next.tables[name])
-
     def replace(
         self, name: str, rows: DataFrame, fmt: str = "parquet", partition_by: Sequence[str] = ()
     ) -> None:
         """Make ``rows`` the whole content of a table."""
         parts = self._write(name, rows, fmt, partition_by)
-        self._next.tables[name] = _Table(rows.schema.jsonValue(), fmt, parts=parts)
+        self._next.tables[name] = PartedTable(rows.schema.jsonValue(), fmt, parts=parts)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table, creating it if need be."""
@@ -202,9 +167,9 @@ class Draft:
 
         The keys in ``retract`` lose their stored rows too, whether or not new ones follow.
         """
-        rows = rows.withColumn(_RETRACTED, F.lit(None).cast("boolean"))
+        rows = rows.withColumn(RETRACTED, F.lit(None).cast("boolean"))
         if retract is not None:
-            marks = retract.select(*keys, F.lit(True).alias(_RETRACTED))
+            marks = retract.select(*keys, F.lit(True).alias(RETRACTED))
             rows = rows.unionByName(marks, allowMissingColumns=True)
         self._add_part(name, rows, list(keys))
 
@@ -215,7 +180,7 @@ class Draft:
     def attach(self, name: str, save: Callable[[str], None]) -> None:
         """Keep something that is no table, such as a model, that ``save`` writes to a path."""
         save(self._folder.path_of(name))
-        self._next.tables[name] = _Table({}, fmt="files", parts=self._written(name))
+        self._next.tables[name] = PartedTable({}, fmt="files", parts=self._written(name))
 
     def drop(self, name: str) -> None:
         self._next.tables.pop(name, None)
@@ -238,7 +203,7 @@ class Draft:
         return {f"{self._folder.name}/{name}": self._folder.bytes_in(name)}
 
     def _add_part(self, name: str, rows: DataFrame, keys: list[str]) -> None:
-        table = self._next.tables.get(name) or _Table(rows.schema.jsonValue(), keys=keys)
+        table = self._next.tables.get(name) or PartedTable(rows.schema.jsonValue(), keys=keys)
         if list(table.keys) != keys:
             raise ValueError(f"table {name!r} has the keys {table.keys}, not {keys}")
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
@@ -249,14 +214,14 @@ class Draft:
             table = self._fold(name, table, _worth_sparing(list(table.parts.values())))
         self._next.tables[name] = table
 
-    def _fold(self, name: str, table: _Table, spared: int) -> _Table:
+    def _fold(self, name: str, table: PartedTable, spared: int) -> PartedTable:
         """Rewrite all parts but the ``spared`` oldest as one."""
-        parts, sizes = list(table.parts), list(table.parts.values())
-        rows = self.store._scan(table, parts[spared:])
+        parts = list(table.parts.items())
+        rows = replace(table, parts=dict(parts[spared:])).latest_versions(self.store.root)
         if table.keys and not spared:
-            rows = rows.where(F.col(_RETRACTED).isNull())
+            rows = rows.where(F.isnull(RETRACTED))
         folded = self._write(f"{name}-folded", rows, table.fmt)
-        return replace(table, parts=dict(zip(parts[:spared], sizes)) | folded)
+        return replace(table, parts=dict(parts[:spared]) | folded)
 
 
 def _worth_sparing(sizes: list[int]) -> int:

@@ -13,11 +13,13 @@ from labledger.incremental.updates import has_line
 from labledger.operators.enrich import status_clean
 from labledger.operators.joins import join_lookup
 from labledger.schema import ORDER_LINE
+from labledger.storage.scratch import materialize
 from labledger.storage.store import Draft, Store
 from labledger.streaming.sink import start_stream
 
 SAMPLE_EVENTS = "sample_events"
-SAMPLES = "samples"
+WAITING_SAMPLES = "waiting_samples"
+OVERDUE_SAMPLES = "overdue_samples"
 
 COLLECTED = "Collected"
 # A reported sample has been registered too, even if that update never came.
@@ -30,14 +32,12 @@ def watch_samples(
     allowed: timedelta = timedelta(hours=72),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep each collected sample's deadline, and whether it was missed.
+    """Keep a table of the collected samples that missed their deadline.
 
-    The clock is the latest change time seen, never the machine's. A batch rewrites the samples
-    that it has news of, which may withdraw an alert, and those whose deadline the clock has
-    just passed in silence.
+    The clock is the latest change time seen, never the machine's. A batch judges the samples
+    that it has news of, which may withdraw an alert, and those that were still waiting.
     """
     events = updates.select(*ORDER_LINE, "changed_at", status_clean().alias("status_clean"))
-    due_at = F.col("due_at")
 
     def update(batch: DataFrame, draft: Draft) -> None:
         before = datetime.fromisoformat(store.note("clock", datetime.min.isoformat()))
@@ -45,24 +45,22 @@ def watch_samples(
         news = batch.where(has_line() & F.col("status_clean").isin(COLLECTED, *REGISTERED))
         touched = news.union(store.read_matching(SAMPLE_EVENTS, news, ORDER_LINE))
         samples = sample_deadlines(touched, allowed)
-        if SAMPLES in store:
-            waiting = store.read(SAMPLES).where("accessioned_at IS NULL AND NOT is_overdue")
-            lapsed = waiting.where(due_at < moment(clock)).select(*samples.columns)
+        if WAITING_SAMPLES in store:
             heard_of = news.select(*ORDER_LINE).distinct()
-            samples = samples.unionByName(lapsed.join(heard_of, list(ORDER_LINE), "left_anti"))
-        is_overdue = F.coalesce("accessioned_at", moment(clock)) > due_at
-        draft.upsert(SAMPLES, samples.withColumn("is_overdue", is_overdue), ORDER_LINE)
+            silent = store.read(WAITING_SAMPLES).join(heard_of, list(ORDER_LINE), "left_anti")
+            samples = samples.unionByName(silent)
+        samples = materialize(samples, "samples")
+
+        is_overdue = F.coalesce("accessioned_at", moment(clock)) > F.col("due_at")
+        in_time = samples.where(~is_overdue)
+        draft.upsert(OVERDUE_SAMPLES, samples.where(is_overdue), ORDER_LINE, retract=in_time)
+        draft.replace(WAITING_SAMPLES, in_time.where(F.isnull("accessioned_at")))
         draft.append(SAMPLE_EVENTS, news.distinct())
         draft.note("clock", clock.isoformat())
 
     return start_stream(events, store, update, interval=interval)
 
 
-def overdue_samples(store: Store) -> DataFrame:
-    """The current alerts of ``watch_samples``."""
-    return store.read(SAMPLES).where("is_overdue").drop("is_overdue")
-
-
 def sample_deadlines(events: DataFrame, allowed: timedelta) -> DataFrame:
     """Per collected line: its first collection, the deadline, and the first registration since."""
     status, changed_at = F.col("status_clean"), F.col("changed_at")

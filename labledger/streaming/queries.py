@@ -8,7 +8,7 @@ from labledger.config import DEFAULTS, Options, Span
 from labledger.plans.reconciliation import Reconciliation
 from labledger.sources.tables import Tables
 from labledger.storage.store import Store
-from labledger.streaming import orders, overdue, updates
+from labledger.streaming import orders, overdue, revenue, updates
 from labledger.streaming.inputs import replay
 
 
@@ -49,8 +49,8 @@ def stream_revenue_summary(
     store = Store.at(spark, options.output)
     run = Reconciliation.from_folder(spark, data_dir, options)
     changes = Tables(spark, data_dir).updates
-    replay(changes, store, lambda stream: updates.track_revenue(run, stream, store))
-    return store.read(updates.REVENUE_SUMMARY)
+    replay(changes, store, lambda stream: revenue.track_revenue(run, stream, store))
+    return store.read(revenue.REVENUE_SUMMARY)
 
 
 def stream_latest_status(
@@ -80,7 +80,7 @@ def stream_overdue_samples(
     store = Store.at(spark, options.output)
     changes = Tables(spark, data_dir).updates
     replay(changes, store, lambda stream: overdue.watch_samples(stream, store))
-    return overdue.overdue_samples(store)
+    return store.read(overdue.OVERDUE_SAMPLES)
 
 
 def stream_returning_patients(

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from labledger.definitions import expand_sql
 from labledger.functions.dates import moment
 from labledger.models import orders, queries, volume
+from labledger.models.segments import physician_segments
 from labledger.operators.enrich import order_time
 from labledger.sources.tables import Tables
-from tests.helpers import run_sql
+from tests.helpers import dump_of, order, run_sql, values_of
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +123,11 @@ def test_delays_and_segments_cope_with_awkward_rows(spark, awkward_dir):
     assert {row.segment for row in segments} <= set(range(5))
 
 
+def test_equal_physicians_share_a_segment_even_if_there_are_no_others(spark):
+    dump = dump_of(spark, order(physician_name="D1"), order(physician_name="D2"))
+    assert values_of(physician_segments(dump, date(2026, 1, 1)), "segment") == [0, 0]
+
+
 def test_the_forecast_ignores_the_days_that_it_predicts(spark, awkward_dir):
     first_day = date(2025, 12, 5)
     dump = Tables(spark, str(awkward_dir)).dump

@@ -10,7 +10,7 @@ from labledger.definitions import sql_definition
 from labledger.schema import UPDATE_SCHEMA
 from labledger.sources.dump import REQUIRED_HEADERS
 from labledger.storage.store import Draft
-from labledger.streaming import inputs, orders, overdue, updates
+from labledger.streaming import inputs, orders, overdue, revenue, updates
 from tests.helpers import (
     assert_same_table,
     rows_of,
@@ -52,7 +52,7 @@ def test_stops_just_before_and_just_after_a_commit(spark, awkward_dir, tmp_path,
 def test_an_alert_is_raised_in_silence_and_withdrawn_by_a_late_update(deliver, store):
     def alerts_after(row):
         deliver(overdue.watch_samples, row)
-        return list(rows_of(overdue.overdue_samples(store), "due_at", "accessioned_at"))
+        return list(rows_of(store.read(overdue.OVERDUE_SAMPLES), "due_at", "accessioned_at"))
 
     assert alerts_after(update(1, "2026-02-01", accession_status="collected")) == []
     assert alerts_after(update(2, "2026-02-04", order_number=None)) == []
@@ -73,8 +73,8 @@ def test_late_updates_reach_the_side_table_once(deliver, store):
 
 def test_the_summary_is_current_after_each_batch(example, deliver, store):
     def adjusted_after(row):
-        deliver(lambda stream, target: updates.track_revenue(example, stream, target), row)
-        return store.read(updates.REVENUE_SUMMARY).first().adjusted_total
+        deliver(lambda stream, target: revenue.track_revenue(example, stream, target), row)
+        return store.read(revenue.REVENUE_SUMMARY).first().adjusted_total
 
     line = {"order_number": "O01", "patient_name": "P01"}
     assert adjusted_after(update(2, "2026-02-02", accession_status="Reported", **line)) == 510
