@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The JVM never compiles a larger method; Spark then does better without fusing the stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Loops and streams repeat more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,8 +1,9 @@
 """A month's revenue summary, kept current while its orders change.
 
-A changed order line takes back its earlier cohort rows and brings new ones. That alters the
-audit lines of a few patients. Every measure is a sum over patients, so the summary moves by
-what those patients come to now, less what they came to before.
+The month's accessioned and open rows are kept as a journal that is only added to. A changed
+order line is booked as the difference between its new rows and what the journal has for it.
+Every measure is a sum over patients, so the summary then moves by what the patients in those
+bookings come to now, less what they came to before.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labledger.functions.money import total
 from labledger.incremental.updates import latest_updates
-from labledger.operators.audits import AUDIT_LINE, PATIENT, audit_lines
+from labledger.operators import audits
 from labledger.operators.columns import stack
+from labledger.operators.joins import having_keys_of
 from labledger.operators.revenue import MEASURES, revenue_summary
 from labledger.plans.reconciliation import Reconciliation
 from labledger.schema import ORDER_LINE, UPDATE_ORDER
@@ -22,8 +24,7 @@ from labledger.storage.scratch import materialize
 from labledger.storage.store import Draft, Store
 from labledger.streaming.sink import start_stream
 
-COHORT_ROWS = "cohort_rows"
-AUDIT_LINES = "audit_lines"
+JOURNAL = "cohort_journal"
 REVENUE_SUMMARY = "revenue_summary"
 
 _COUNTS = ("n_accessioned", "n_ordered")
@@ -34,38 +35,38 @@ def track_revenue(
 ) -> StreamingQuery:
     """Publish the summary of the run's dump, and then a new one after each batch of updates."""
 
-    def update(batch: DataFrame, draft: Draft) -> None:
-        _book(run.on(batch.drop(*UPDATE_ORDER)), draft)
+    def entries_for(orders: DataFrame) -> DataFrame:
+        return audits.audit_lines(run.on(orders).audited, ["order_number"])
 
-    if REVENUE_SUMMARY not in store:
+    def update(batch: DataFrame, draft: Draft) -> None:
+        booked = having_keys_of(store.read(JOURNAL), batch, ORDER_LINE)
+        reversals = booked.withColumns({name: -F.col(name) for name in _COUNTS})
+        bookings = _net(entries_for(batch.drop(*UPDATE_ORDER)), reversals, "order_number")
+        bookings = materialize(bookings, "bookings")
+        change = _summary_change(store.read(JOURNAL), bookings, run.cancellations)
+        summary = stack([store.read(REVENUE_SUMMARY), change])
+        draft.append(JOURNAL, bookings)
+        draft.replace(REVENUE_SUMMARY, summary.agg(*(total(name).alias(name) for name in MEASURES)))
+
+    if JOURNAL not in store:
+        opening = materialize(entries_for(run.dump), "opening-entries")
+        lines = opening.groupBy(*audits.AUDIT_LINE).agg(*audits.add_up_counts())
         with store.draft() as first:
-            _book(run, first)
+            first.append(JOURNAL, opening)
+            first.replace(REVENUE_SUMMARY, revenue_summary(lines, run.cancellations))
     return start_stream(latest_updates(updates), store, update, "update", interval)
 
 
-def _book(changed: Reconciliation, draft: Draft) -> None:
-    """Let the order lines in the dump of ``changed`` take the place of their stored versions."""
-    store, sign = draft.store, F.col("sign")
-    rows = materialize(changed.audited.select("cohort", "order_number", *AUDIT_LINE), "cohort-rows")
-    order_lines = stack([rows.limit(0), changed.dump.select(*ORDER_LINE)])
-    taken_back = store.read_matching(COHORT_ROWS, order_lines, ORDER_LINE)
-
-    moves = audit_lines(_signed(rows, taken_back), ["sign"])
-    before = store.read_matching(AUDIT_LINES, moves.drop("sign"), PATIENT)
-    after = stack([moves, _signed(before)]).groupBy(*AUDIT_LINE)
-    after = after.agg(*(F.sum(F.col(name) * sign).alias(name) for name in _COUNTS))
-    after = materialize(after.where(F.greatest(*_COUNTS) > 0), "audit-lines")
-
-    parts = [revenue_summary(_signed(after, before), changed.cancellations, ["sign"])]
-    if REVENUE_SUMMARY in store:
-        parts.append(_signed(store.read(REVENUE_SUMMARY)))
-    summary = stack(parts).agg(*(total(F.col(name) * sign).alias(name) for name in MEASURES))
-
-    draft.upsert(COHORT_ROWS, rows, ORDER_LINE, retract=taken_back)
-    draft.upsert(AUDIT_LINES, after, PATIENT, retract=before)
-    draft.replace(REVENUE_SUMMARY, summary)
+def _summary_change(journal: DataFrame, bookings: DataFrame, cancelled: DataFrame) -> DataFrame:
+    """The booked patients' summary after the bookings and, negated, before them."""
+    earlier = having_keys_of(journal, bookings, audits.PATIENT)
+    in_both = earlier.withColumn("sign", F.explode(F.lit([1, -1])))
+    lines = _net(in_both, bookings.withColumn("sign", F.lit(1)), "sign")
+    summaries = revenue_summary(lines, cancelled, ["sign"])
+    return summaries.select(*((F.col(name) * F.col("sign")).alias(name) for name in MEASURES))
 
 
-def _signed(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-    plus = added.withColumn("sign", F.lit(1))
-    return plus if removed is None else plus.unionByName(removed.withColumn("sign", F.lit(-1)))
+def _net(entries: DataFrame, more: DataFrame, scope: str) -> DataFrame:
+    """Entries added up per ``scope`` and audit line, without those that cancel out."""
+    lines = entries.unionByName(more).groupBy(scope, *audits.AUDIT_LINE)
+    return lines.agg(*audits.add_up_counts()).where("n_accessioned != 0 OR n_ordered != 0")

@@ -23,6 +23,9 @@ def spark():
         "spark.driver.memory": "6g",
         # On tiny tables the optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Sessions then share their compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.executorEnv.PYTHONPATH": str(Path(labledger.__file__).parents[1]),
         "spark.ui.showConsoleProgress": "false",
     }
