@@ -15,6 +15,7 @@ from labledger.operators.audits import AUDIT_NAMES, audit_findings
 from labledger.operators.revenue import revenue_statement
 from labledger.plans.publish import REJECTED_EXPORTS, REJECTED_SHEETS, SUMMARY, reconcile_dump_files
 from labledger.session import build_session
+from labledger.sources.csv_files import is_data_record
 from labledger.sources.lookups import read_cancellations
 from labledger.storage.store import Store
 
@@ -69,6 +70,9 @@ def _reconcile(args: argparse.Namespace) -> None:
     for finding in audit_findings({name: store.read(name) for name in lists}).collect():
         print(f"{finding.audit_name:<24}{finding.n_rows:>19,} rows")
     print(f"published in {store.paths(SUMMARY)[0].rpartition('/')[0]}")
+    for name in (REJECTED_EXPORTS, REJECTED_SHEETS):
+        if not store.read(name).where(~is_data_record()).isEmpty():
+            raise SystemExit(f"whole files were left out of these figures; see {name}")
 
 
 def _query(args: argparse.Namespace) -> None:

@@ -112,17 +112,22 @@ class Rules:
     billable_payment_types: tuple[str, ...] = ("B2B", "B2C", "Other")
     extra_date_formats: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            values = getattr(self, field.name)
+            if not isinstance(values, list | tuple) or not all(isinstance(v, str) for v in values):
+                raise ValueError(f"rule list {field.name!r} must be a list of texts")
+            object.__setattr__(self, field.name, tuple(values))
+
     @classmethod
     def from_json(cls, text: str) -> Rules:
         """Read rules from a JSON object of lists; lists left out keep their defaults."""
         lists = json.loads(text)
-        known = {field.name for field in fields(cls)}
-        for name, values in lists.items():
+        known = [field.name for field in fields(cls)]
+        for name in lists:
             if name not in known:
-                raise ValueError(f"unknown rule list {name!r}; expected one of {sorted(known)}")
-            if not isinstance(values, list) or not all(isinstance(v, str) for v in values):
-                raise ValueError(f"rule list {name!r} must be a list of texts")
-        return cls(**{name: tuple(values) for name, values in lists.items()})
+                raise ValueError(f"unknown rule list {name!r}; expected one of {known}")
+        return cls(**lists)
 
 
 DEFAULT_RULES = Rules()

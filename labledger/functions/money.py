@@ -22,7 +22,7 @@ def parse_amount(text: Column) -> Column:
 
 def or_zero(amount: Column) -> Column:
     """An amount as a total, 0 where it is null."""
-    return F.coalesce(amount, F.lit(0)).cast(TOTAL_TYPE)
+    return F.zeroifnull(amount).cast(TOTAL_TYPE)
 
 
 def total(amount: Column | str = "amount", where: Column | None = None) -> Column:

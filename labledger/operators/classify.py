@@ -1,9 +1,13 @@
-"""The ordered rules that give an order its business line and its payment type."""
+"""The ordered rules that give an order its business line and its payment type.
+
+The expressions take many calls into the JVM to build, so each is built once per set of rules.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +42,7 @@ def first_match(rules: Sequence[tuple[Column, str | Column]], default: str | Non
     return choice.otherwise(default)
 
 
+@cache
 def business_line(rules: Rules = DEFAULT_RULES, match: Matching = EXACT) -> Column:
     """``International``, ``Non-Service``, ``Service FOC`` (free of charge) or ``Service``.
 
@@ -60,6 +65,7 @@ def business_line(rules: Rules = DEFAULT_RULES, match: Matching = EXACT) -> Colu
     )
 
 
+@cache
 def payment_type(match: Matching = EXACT) -> Column:
     """``Other`` (research, even when free), ``FOC``, ``B2C``, ``B2B`` or the empty text."""
     is_free = match.one_of("payment_status", ["FOC"]) | match.one_of("order_type", ["FOC"])
@@ -74,6 +80,7 @@ def payment_type(match: Matching = EXACT) -> Column:
     )
 
 
+@cache
 def is_paying_service(rules: Rules = DEFAULT_RULES) -> Column:
     """Whether a dump row is service work with a payment type that is billed."""
     is_billed = in_list(payment_type(), rules.billable_payment_types)

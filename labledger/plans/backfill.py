@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labledger.config import ALL_TIME, Period
 from labledger.functions.dates import moment, month_of
 from labledger.operators import audits, enrich
 from labledger.operators.cohorts import cohort_of, in_cohort
+from labledger.operators.joins import join_lookup
 from labledger.operators.revenue import revenue_summary
 from labledger.plans.reconciliation import Reconciliation
 from labledger.storage.scratch import materialize
@@ -22,25 +24,27 @@ MONTHLY_SUMMARIES = "monthly_summaries"
 _MONTH = "order_month"
 
 
-def backfill(run: Reconciliation, store: Store, months_per_commit: int = 12) -> list[date]:
+def backfill(run: Reconciliation, store: Store, n_commits: int = 2) -> list[date]:
     """Summarise the months that ``store`` lacks, and return them.
 
     Each month is reconciled up to its last day; of the run's period only the as-of date counts.
-    The dump is read once for all months. Their summaries are then committed a few at a time,
+    The dump is read once for all months. Their summaries are then committed in a few portions,
     so a run that was stopped goes on where it ended.
     """
     if MONTHLY_SUMMARIES in store:
-        done = _months_in(store.read(MONTHLY_SUMMARIES))
-        is_done = month_of(enrich.order_time(run.rules)).isin(_literals(done))
-        run = run.on(run.dump.where(~is_done))
+        dated = run.dump.withColumn("_month", month_of(enrich.order_time(run.rules)))
+        done = store.read(MONTHLY_SUMMARIES).select(F.col(_MONTH).alias("_month"))
+        run = run.on(join_lookup(dated, done, ["_month"], "left_anti").drop("_month"))
     history = run.billable_in(ALL_TIME, columns=[*audits.AUDIT_LINE, "status_clean", "order_ts"])
     lines = _monthly_lines(history, run.period.as_of)
     lines = materialize(lines.sortWithinPartitions(_MONTH), "monthly-lines")
 
-    pending = _months_in(lines)
-    groups = [pending[i : i + months_per_commit] for i in range(0, len(pending), months_per_commit)]
-    for months in groups or [[]]:
-        _store_months(lines.where(F.col(_MONTH).isin(_literals(months))), run, months, store)
+    # The calendar bounds the number of months.
+    pending = sorted(month for (month,) in lines.select(_MONTH).distinct().collect())
+    starts = pending[:: math.ceil(len(pending) / n_commits)] if pending else [date.min]
+    for start, end in pairwise([*starts, date.max]):
+        portion = lines.where((F.col(_MONTH) >= str(start)) & (F.col(_MONTH) < str(end)))
+        _store_months(portion, run, store)
     return pending
 
 
@@ -48,7 +52,8 @@ def rerun_month(run: Reconciliation, store: Store) -> None:
     """Summarise the whole of the run's month afresh, and leave the other months as they are."""
     period = Period.whole_month(run.period.year, run.period.month, run.period.as_of)
     lines = _monthly_lines(replace(run, period=period).current_month, period.as_of)
-    _store_months(lines, run, [period.month_start.date()], store)
+    month = store.spark.range(1).select(month_of(moment(period.month_start)).alias(_MONTH))
+    _store_months(lines, run, store, retract=month)
 
 
 def _monthly_lines(billable: DataFrame, as_of: date) -> DataFrame:
@@ -59,19 +64,9 @@ def _monthly_lines(billable: DataFrame, as_of: date) -> DataFrame:
     return rows.groupBy(_MONTH, *line).agg(*audits.count_cohort_rows())
 
 
-def _months_in(df: DataFrame) -> list[date]:
-    """The months of a table; the calendar bounds their number."""
-    return sorted(row[_MONTH] for row in df.select(_MONTH).distinct().collect())
-
-
-def _literals(months: Sequence[date]) -> list[Column]:
-    return [moment(month).cast("date") for month in months]
-
-
 def _store_months(
-    lines: DataFrame, run: Reconciliation, months: Sequence[date], store: Store
+    lines: DataFrame, run: Reconciliation, store: Store, retract: DataFrame | None = None
 ) -> None:
-    listed = F.explode(F.array(*_literals(months)).cast("array<date>")).alias(_MONTH)
     summaries = revenue_summary(lines, run.cancellations, [_MONTH])
     with store.draft() as draft:
-        draft.upsert(MONTHLY_SUMMARIES, summaries, [_MONTH], store.spark.range(1).select(listed))
+        draft.upsert(MONTHLY_SUMMARIES, summaries, [_MONTH], retract)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 AMOUNT_TYPE = T.DecimalType(18, 2)
-TOTAL_TYPE = T.DecimalType(28, 2)
+TOTAL_TYPE = "decimal(28, 2)"
 
 # Each dump column with the header it has in the laboratory system's CSV export.
 SOURCE_HEADERS = {

@@ -14,6 +14,7 @@ a time is assumed: the slower of two fails at its commit.
 from __future__ import annotations
 
 import json
+import re
 from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -30,6 +31,8 @@ from labledger.storage.scratch import scratch_path
 # A table that has grown to more parts than this gets its newest parts folded into one.
 MAX_PARTS = 12
 
+_DRAFT_FOLDER = re.compile(r"\d{8}-[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -61,7 +64,7 @@ class Store:
         """The store itself, the one at a path, or for ``None`` a temporary one."""
         if isinstance(place, Store):
             return place
-        return cls(spark, place or scratch_path(spark, "output"))
+        return cls(spark, scratch_path(spark, "output") if place is None else place)
 
     def __contains__(self, name: str) -> bool:
         return name in self._newest().tables
@@ -98,7 +101,7 @@ class Store:
         return [
             self.root.path_of(name)
             for name in self.root.names()
-            if name[:8].isdigit() and int(name[:8]) <= newest.number and name not in used
+            if _DRAFT_FOLDER.fullmatch(name) and int(name[:8]) <= newest.number and name not in used
         ]
 
     def draft(self) -> Draft:

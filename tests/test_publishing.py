@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from labledger import SchemaError, Store, reconcile_dump_files, reconcile_month
+from labledger import SchemaError, Store, reconcile_month
 from labledger.cli import main
 from labledger.operators.audits import AUDIT_NAMES
 from labledger.plans import backfill, publish, regional
@@ -63,9 +63,11 @@ def test_bad_input_fails_before_anything_is_written(example, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_run_without_an_acceptable_export_gives_zeros(spark, example, example_files, store):
+def test_a_run_without_an_acceptable_export_gives_zeros_and_says_so(example_files, store):
     creators, physicians = example_files["creators"], example_files["physicians"]
-    reconcile_dump_files(spark, creators, creators, physicians, store, example.period)
+    files = ["--dump", creators, "--creators", creators, "--physicians", physicians]
+    with pytest.raises(SystemExit, match=publish.REJECTED_EXPORTS):
+        main(["reconcile", *files, "--month", "2025-12", "--output", store.root.path])
     assert tuple(store.read(publish.SUMMARY).first()) == (0,) * 7
     assert values_of(store.read(publish.REJECTED_EXPORTS), "reason") == ["missing_columns"]
 
@@ -91,8 +93,8 @@ def test_a_backfill_goes_on_after_a_stop_and_reruns_single_months(example, store
 
     months = [date(2024, 12, 1), date(2025, 10, 1), date(2025, 11, 1), date(2025, 12, 1)]
     with stop_at_call(Draft, "commit", 2):
-        backfill.backfill(example, store, months_per_commit=2)
-    assert backfill.backfill(example, store, months_per_commit=2) == months[2:]
+        backfill.backfill(example, store, n_commits=2)
+    assert backfill.backfill(example, store, n_commits=2) == months[2:]
     assert totals() == list(zip(months, [0, 0, 0, -390]))
 
     backfill.rerun_month(replace(example, cancelled=None), store)

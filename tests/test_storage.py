@@ -49,7 +49,7 @@ def test_a_store_removes_only_what_it_wrote_itself(spark, store, pairs):
         return Path(target.paths("a")[0]).parent
 
     of_earlier_run = write(Store(spark, store.root.path))
-    notes = Path(store.root.path_of("notes.txt"))
+    notes = Path(store.root.path_of("00000001-notes.txt"))
     notes.write_text("kept by a user")
     own, current = write(store), write(store)
     assert of_earlier_run.exists() and notes.exists() and current.exists()
