@@ -35,6 +35,19 @@ def count_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*map(column, df.columns)).agg(F.count("*").alias("n_copies"))
 
 
+def pack_copies(df: DataFrame, at_most: int = 100_000) -> DataFrame:
+    """``count_copies`` in rows of ``at_most`` copies each, so that any one is cheap to unpack."""
+    remaining = F.explode(F.sequence("n_copies", F.lit(1), F.lit(-at_most)))
+    portions = count_copies(df).withColumn("n_copies", remaining)
+    return portions.withColumn("n_copies", F.least("n_copies", F.lit(at_most)).cast("int"))
+
+
+def unpack_copies(df: DataFrame) -> DataFrame:
+    """Each row ``n_copies`` times, or once where that is null."""
+    copies = F.explode_outer(F.array_repeat(F.lit(0), "n_copies"))
+    return df.withColumn("n_copies", copies).drop("n_copies")
+
+
 def first_row_per_key(df: DataFrame, keys: Sequence[str], *order: str | Column) -> DataFrame:
     """Each key's whole row that sorts first by ``order``, nulls in it included."""
     return _one_row_per_key(df, keys, F.min_by, order)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from labledger.operators.classify import first_match
 from labledger.operators.columns import ensure_columns
-from labledger.operators.dedup import first_row_per_key
+from labledger.operators.dedup import first_row_per_key, pack_copies, unpack_copies
 from labledger.operators.joins import join_lookup
 from labledger.schema import CREATOR_COLUMNS, TERRITORY
 
@@ -45,9 +45,12 @@ def join_creator_territory(
 def join_physician_territory(
     orders: DataFrame, physicians: DataFrame, key_sample: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``asm_fallback`` and ``region_fallback``, once for every lookup row of the physician."""
-    fallback = physician_territories(physicians).withColumnsRenamed(_FALLBACK)
-    return join_lookup(orders, fallback, ["physician_name"], "left", key_sample)
+    """Add ``asm_fallback`` and ``region_fallback``, once for every lookup row of the physician.
+
+    Equal lookup rows travel as one, in case a name fills much of the lookup too.
+    """
+    fallback = pack_copies(physician_territories(physicians).withColumnsRenamed(_FALLBACK))
+    return unpack_copies(join_lookup(orders, fallback, ["physician_name"], "left", key_sample))
 
 
 def resolve_territory(joined: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labledger.config import DEFAULTS, Options
+from labledger.operators.sizing import spread
 from labledger.schema import DUMP_COLUMNS, check_dump
 from labledger.sources import dump, lookups
 from labledger.sources.csv_files import CsvFiles
@@ -42,8 +43,9 @@ def load_lookup_sheets(
 def export_raw_dump(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Archive the dump as CSV under its source headers, and return what the archive holds."""
     store = Store.at(spark, options.output)
+    export = dump.with_source_headers(Tables(spark, data_dir).dump)
     with store.draft() as draft:
-        draft.replace("raw_dump", dump.with_source_headers(Tables(spark, data_dir).dump), "csv")
+        draft.replace("raw_dump", spread(export), "csv")
     return dump.scan_order_dump(spark, store.paths("raw_dump"))
 
 

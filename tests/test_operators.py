@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from labledger.operators import columns, dedup
 from labledger.operators.joins import join_lookup, join_null_safe
 from labledger.operators.ordered import SLICE, SortedSlices, exact_percentiles
-from tests.helpers import rows_of, table
+from tests.helpers import rows_of, table, values_of
 
 N_ROWS = 4000
 
@@ -73,6 +73,13 @@ def test_null_equals_null_but_not_the_empty_text(spark):
     assert rows.select(dedup.row_digest(rows.columns)).distinct().count() == 3
 
 
+def test_packed_copies_unpack_to_the_same_rows(skewed):
+    keys = skewed.select("key")
+    packed = dedup.pack_copies(keys, at_most=33)
+    assert max(values_of(packed, "n_copies")) == 33
+    assert rows_of(dedup.unpack_copies(packed)) == rows_of(keys)
+
+
 def test_header_operators(spark):
     sheet = spark.range(1).select(F.lit("D1").alias("\t Doctor Name\xa0"), F.lit("x").alias("zone"))
     aliases = {"Doctor Name": "physician_name", "Zone": "region", "Absent": "other"}
