@@ -50,7 +50,7 @@ def accessioned_orders(
 
 
 def open_orders(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """The month's orders that were placed or collected before the as-of date, but no more."""
+    """The month's orders from before the as-of date whose sample is not yet registered."""
     return _run(spark, data_dir, options).cohort(ORDERED).drop("final_ts")
 
 

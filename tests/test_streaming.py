@@ -61,6 +61,21 @@ def test_an_alert_is_raised_in_silence_and_withdrawn_by_a_late_update(deliver, s
     assert alerts_after(update(4, "2026-02-02", "2026-02-09", accession_status="Reported")) == []
 
 
+def test_a_live_stream_takes_files_as_they_come(spark, store, tmp_path):
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    stream = inputs.watch_table(spark, str(folder), UPDATE_SCHEMA)
+    query = updates.track_latest_status(stream, store, interval="100 milliseconds")
+    try:
+        for row in [update(2, "2026-02-02", accession_status="on-hold"), update(1, "2026-02-01")]:
+            updates_of(spark, row).write.mode("append").parquet(str(folder))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    current = rows_of(store.read(updates.LATEST_STATUS), "status_clean", "n_updates")
+    assert current == {("On-Hold", 2): 1}
+
+
 def test_late_updates_reach_the_side_table_once(deliver, store):
     just_in_time = update(1, "2026-02-01 10:59", "2026-02-02 10:59")
     late = update(2, "2026-02-01 10:00", "2026-02-02 10:00:01")
