@@ -1,21 +1,30 @@
-"""The named queries: the public functions of each package's ``queries`` module."""
+"""The named queries over orders: the public functions of each package's ``queries`` module."""
 
 from __future__ import annotations
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import labledger
+_PACKAGES = (
+    "analytics",
+    "functions",
+    "incremental",
+    "matching",
+    "models",
+    "operators",
+    "plans",
+    "quality",
+    "sources",
+    "streaming",
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query by name. All take a session and a data folder, and most take ``options``."""
-    found = pkgutil.walk_packages(labledger.__path__, "labledger.")
-    modules = [import_module(module.name) for module in found if module.name.endswith(".queries")]
+    modules = [import_module(f"labledger.{package}.queries") for package in _PACKAGES]
     return {
         name: function
         for module in modules

@@ -6,12 +6,17 @@ most. A node's neighbours are never gathered in one place, however many it has.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labledger.operators.columns import stack
 from labledger.operators.joins import SkewedRows, join_lookup
-from labledger.storage.scratch import materialize
+from labledger.storage.scratch import WorkingTable, materialize
+from labledger.storage.shipping import ship_library
 
 
 def with_ids(df: DataFrame, label: str) -> DataFrame:
@@ -25,24 +30,45 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "id"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """The ``component`` of every ``node`` in ``links``, whose ends are ``left`` and ``right``.
 
-    Every node merges into its lowest-ranked neighbour under a fresh pseudo-random ranking, and
+    Each task finds the components of its share of the links. Every node then merges into the
+    lowest-ranked node that any task connected it with, under a fresh pseudo-random ranking, and
     the smaller graph is treated in the same way (randomised contraction; Bögeholz, Brand and
-    Todor, 2020). The steps grow with the logarithm of the nodes, even for long chains.
+    Todor, 2020). The steps grow at most with the logarithm of the nodes, even for long chains.
     """
-    links = _simplified(links)
-    merges: list[DataFrame] = []
-    while not links.isEmpty():
-        merge = materialize(_lowest_neighbours(links, seed=len(merges)), "merges")
-        links = _simplified(_relabelled(_relabelled(links, "left", merge), "right", merge))
+    ship_library(links.sparkSession)
+    remaining = WorkingTable(_simplified(links), "links")
+    merges: list[WorkingTable] = []
+    while n_links := remaining.rows.count():
+        shares = remaining.rows.repartitionByRange(-(-n_links // links_per_task), "left", "right")
+        merge = WorkingTable(_lowest_connected(shares, seed=len(merges)), "merges")
+        relabelled = _relabelled(remaining.rows, "left", merge.rows)
+        relabelled = _relabelled(relabelled, "right", merge.rows, remaining.rows)
+        remaining = remaining.replaced_by(_simplified(relabelled), "links")
         merges.append(merge)
+    if not merges:
+        return remaining.rows.toDF("node", "component")
 
-    components = merges.pop() if merges else links.toDF("node", "component")
+    components = merges.pop()
     for earlier in reversed(merges):
-        components = materialize(_relabelled(earlier, "component", components), "components")
-    return components
+        relabelled = _relabelled(earlier.rows, "component", components.rows)
+        components = components.replaced_by(relabelled, "components")
+        earlier.release()
+    return components.rows
+
+
+def smallest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``n_nodes - 1`` of one task's links, the smallest node each can reach."""
+    roots = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        left, right = roots[left], roots[right]
+        left, right = left[left != right], right[left != right]
+    return roots
 
 
 def nearest_labels(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -65,19 +91,30 @@ def nearest_labels(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def _simplified(links: DataFrame) -> DataFrame:
     ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return materialize(links.where("left != right").select(*ends).distinct(), "links")
+    return links.where("left != right").select(*ends).distinct()
+
+
+def _lowest_connected(links: DataFrame, seed: int) -> DataFrame:
+    def rank(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name).alias(f"{name}_rank")
 
+    ranked = links.select("left", "right", rank("left"), rank("right"))
+    offers = ranked.mapInArrow(_lowest_in_task, "node long, lowest long")
+    return offers.groupBy("node").agg(F.min_by("lowest", rank("lowest")).alias("component"))
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def rank(node: Column) -> Column:
-        return F.xxhash64(F.lit(seed), node)
 
-    left, right = F.col("left"), F.col("right")
-    lower = F.when(rank(left) < rank(right), left).otherwise(right).alias("lower")
-    offers = links.select(F.explode(F.array(left, right)).alias("node"), lower)
-    return offers.groupBy("node").agg(F.min_by("lower", rank(F.col("lower"))).alias("component"))
+def _lowest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        left, right, *ranks = (ends.to_numpy() for ends in pa.Table.from_batches(batches).columns)
+        _, first, by_rank = np.unique(np.concatenate(ranks), return_index=True, return_inverse=True)
+        nodes = np.concatenate([left, right])[first]
+        lowest = smallest_connected(len(nodes), *by_rank.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "lowest": nodes[lowest]})
 
 
-def _relabelled(df: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    joined = join_lookup(df, labels.toDF(name, "_label"), [name])
+def _relabelled(
+    df: DataFrame, name: str, labels: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    key_sample = None if stored is None else stored.select(name)
+    joined = join_lookup(df, labels.toDF(name, "_label"), [name], key_sample=key_sample)
     return joined.withColumn(name, F.coalesce("_label", name)).drop("_label")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labledger.matching.graph import with_ids
 from labledger.operators.joins import SkewedRows, join_lookup
-from labledger.storage.scratch import materialize
+from labledger.storage.scratch import WorkingTable, materialize
 
 _STEPS_PER_JOB = 8
 # The next job starts from the best mix of the results of this many earlier ones.
@@ -34,16 +34,17 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     routes = SkewedRows(materialize(_routes(links, nodes), "routes"), ["id"])
     shrinkage = damping**_STEPS_PER_JOB
 
-    history, start = nodes.select("id"), F.lit(1.0)
+    stored, start = WorkingTable(nodes.select("id"), "scores"), F.lit(1.0)
     for job in count():
-        scores = history.select("id", start.alias("score"))
+        scores = stored.rows.select("id", start.alias("score"))
         for _ in range(_STEPS_PER_JOB):
             scores = _flow(scores, routes, damping)
         jobs = range(max(0, job + 1 - _JOBS_REMEMBERED), job + 1)
         outcome = {f"score{job}": F.col("score"), f"change{job}": F.col("score") - start}
         kept = [f"{name}{n}" for n in jobs for name in ("score", "change")]
-        history = history.join(scores, "id").withColumns(outcome).select("id", *kept)
-        history = materialize(history, "scores")
+        extended = stored.rows.join(scores, "id").withColumns(outcome).select("id", *kept)
+        stored = stored.replaced_by(extended, "scores")
+        history = stored.rows
 
         change, total = history.agg(F.sum(F.abs(f"change{job}")), F.sum(f"score{job}")).first()
         if change * shrinkage / (1 - shrinkage) <= tolerance * total:

@@ -24,8 +24,8 @@ class SortedSlices:
     """Rows in groups by ``keys``, with a ``_slice`` number that rises along ``order``.
 
     ``order`` must tell the rows of a group apart. A group is cut only where one task's input
-    ends and the next one's begins, so the seam tables have no more rows than the job has tasks,
-    which makes them safe to broadcast.
+    ends and the next one's begins, so the seam tables have no more rows than the job has tasks.
+    They are stored, so that Spark knows their size and broadcasts them only within its limit.
     """
 
     sliced: DataFrame
@@ -83,7 +83,7 @@ class SortedSlices:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
     def _mended(self, seams: DataFrame, name: str, value: Column) -> SortedSlices:
-        joined = join_null_safe(self.sliced, F.broadcast(seams), [*self.keys, SLICE])
+        joined = join_null_safe(self.sliced, materialize(seams, "seams"), [*self.keys, SLICE])
         return replace(self, sliced=joined.withColumn(name, value).drop("_carried"))
 
 

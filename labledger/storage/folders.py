@@ -39,11 +39,14 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode("utf-8"))
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. An existing one is an error."""
         pending = self._entry(f".{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(pending, self._entry(name)):

@@ -49,6 +49,24 @@ def materialize(df: DataFrame, label: str, reader: SparkSession | None = None) -
     return reader.read.schema(df.schema).parquet(path)
 
 
+class WorkingTable:
+    """The ``rows`` of ``df``, computed now, for a loop that frees their space as it moves on."""
+
+    def __init__(self, df: DataFrame, label: str) -> None:
+        self._folder = OwnFolder(_working_folder(df.sparkSession), label)
+        df.write.parquet(self._folder.path_of("rows"))
+        self.rows = df.sparkSession.read.schema(df.schema).parquet(self._folder.path_of("rows"))
+
+    def release(self) -> None:
+        self._folder.remove()
+
+    def replaced_by(self, df: DataFrame, label: str) -> WorkingTable:
+        """Compute ``df``, which may read this table, and then release this one."""
+        successor = WorkingTable(df, label)
+        self.release()
+        return successor
+
+
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the working tables of a ``with`` block at its end, as endless jobs have to."""
@@ -61,12 +79,15 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _working_folder(spark: SparkSession) -> OwnFolder:
-    if _innermost.get():
-        return _innermost.get()
+def application_folder(spark: SparkSession) -> OwnFolder:
+    """The application's own folder in the shared one."""
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _workspaces:
         _workspaces[key] = OwnFolder(Folder(spark, shared), "labledger")
         _workspaces[key].remove_at_exit()
     return _workspaces[key]
+
+
+def _working_folder(spark: SparkSession) -> OwnFolder:
+    return _innermost.get() or application_folder(spark)
