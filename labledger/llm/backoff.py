@@ -74,7 +74,7 @@ class NgramCounts:
 def count_ngrams(docs: DataFrame, order: int = 3, layout: Layout = Layout()) -> NgramCounts:
     """Count all n-grams of up to ``order`` words in all rows of ``docs``.
 
-    Words are lower-cased and split at white space, and no n-gram reaches across documents.
+    Words are lower-cased and split at ASCII white space, and no n-gram reaches across documents.
     """
     with temporary_settings(docs.sparkSession, _FRUGAL):
         return _counted(_blocks(docs, layout), order, 1, layout)
@@ -160,7 +160,7 @@ def _scored(blocks: DataFrame, counts: NgramCounts, backoff: float, without_own:
 
 def _split_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in text_portions(batches, block_bytes):
-        split = pc.utf8_split_whitespace(pc.utf8_lower(docs["text"]))
+        split = pc.ascii_split_whitespace(pc.utf8_lower(docs["text"]))
         is_word = pc.not_equal(split.flatten(), "")
         words = split.flatten().filter(is_word).cast(pa.binary()).dictionary_encode()
         owners = split.value_parent_indices().filter(is_word).to_numpy()
