@@ -87,6 +87,16 @@ def values_of(df, name):
     return sorted(row[name] for row in df.collect())
 
 
+def edits(a, b):
+    """The Levenshtein distance."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, start=1):
+        above, row = row, [i]
+        for j, y in enumerate(b):
+            row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
 @contextmanager
 def stop_at_call(owner, method, number, after=False):
     """Expect the block to be stopped just before, or just after, the n-th call of a method."""
