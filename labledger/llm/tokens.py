@@ -28,7 +28,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How a byte-level pre-tokenizer splits a text.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Short words of characters that all Unicode versions class alike: Latin, Greek and Cyrillic.
-_ORDINARY_WORD = re.compile("[\t\n\r -~\xa0-ӿ]{1,256}")
+_ORDINARY_WORD = re.compile("[\t\n\r -~\xa0-\u04ff]{1,256}")
 _WORDS_REMEMBERED = 400_000
 
 
