@@ -2,6 +2,9 @@
 
 Spark's CSV reader applies one header to all files and cannot tell how many fields a record
 had. Exports whose layout differs from file to file are split with these expressions instead.
+
+A quote opens a field only at the field's start; anywhere else it is text. The quoted part runs to
+the next quote that is not doubled or, failing that, to the end of the file.
 """
 
 from __future__ import annotations
@@ -33,8 +36,12 @@ MISSING_VALUE_TOKENS = (
 )
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\A\ufeff|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"(?!\A\ufeff|\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+_SOUND_FIELD = rf'(?:{_OPENED}"(?![^,])|(?:"(?:[^"\n]++|"")*+"|(?!"))[^,]*+)'
+_SOUND_RECORD = rf"\A(?:{_SOUND_FIELD},)*+{_SOUND_FIELD}\z"
 
 
 def first_record(content: Column) -> Column:
@@ -47,6 +54,19 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return line.rlike(_ENDS_IN_QUOTES)
+
+
+def has_broken_quoting(record: Column) -> Column:
+    """Whether a field was never closed, and so may have swallowed the records after it.
+
+    Such a field runs to the end of the file, or over a line break to a quote that does not end it.
+    """
+    return record.contains('"') & ~record.rlike(_SOUND_RECORD)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record, with their quoting undone."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -25,11 +25,10 @@ def parse_day_first(text: Column, extra_formats: Sequence[str] = ()) -> Column:
 
     The parts are put in year-first order and cast, which also rejects impossible dates and
     is several times faster than a datetime pattern. ``extra_formats`` are such patterns,
-    tried in turn on the rest; Spark reads those in the session's time zone.
+    tried in turn on the rest.
     """
     parsed = F.regexp_replace(text, _DAY_FIRST, "$4-$3-$1$5").try_cast("timestamp_ntz")
-    others = [F.try_to_timestamp(text, F.lit(f)).cast("timestamp_ntz") for f in extra_formats]
-    return F.coalesce(parsed, *others)
+    return F.coalesce(parsed, *(_parse_pattern(text, pattern) for pattern in extra_formats))
 
 
 def may_lie_in(text: Column, span: Span) -> Column:
@@ -86,3 +85,9 @@ def hour_of(ts: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``; negative if ``end`` is earlier."""
     return (end - start).cast("long")
+
+
+def _parse_pattern(text: Column, pattern: str) -> Column:
+    """``try_to_timestamp`` would go through the session's zone; the JSON reader does not."""
+    options = {"timestampNTZFormat": pattern}
+    return F.from_json(F.to_json(F.struct(text.alias("time"))), "time timestamp_ntz", options).time

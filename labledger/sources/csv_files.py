@@ -10,17 +10,29 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labledger.functions.csv import field_values, first_record, split_fields, split_records
+from labledger.functions.csv import (
+    field_values,
+    first_record,
+    has_broken_quoting,
+    split_fields,
+    split_records,
+)
+from labledger.operators.classify import first_match
 from labledger.operators.columns import stack
 from labledger.operators.joins import join_lookup
+from labledger.operators.ordered import SortedSlices
 from labledger.operators.sizing import shuffle_partitions, spread
 from labledger.schema import require_columns
 from labledger.sources.split_files import assemble_records
-from labledger.sources.workbooks import first_sheet_text
 from labledger.storage.scratch import materialize
 
-# A file up to this size is parsed by one task; a larger one is shared among many.
+# A file up to this size is parsed by one task; a larger one is shared among many, to equal effect.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
+# A record that has not ended after this many bytes is set aside as having an unclosed quote.
+MAX_RECORD_BYTES = 16 * 1024 * 1024
+
+BROKEN_QUOTING = "broken_quoting"
+OVERLONG_RECORD = "overlong_record"
 
 
 @dataclass(frozen=True)
@@ -43,18 +55,17 @@ class CsvFiles:
         return cls(_with_header(table), content_may_be_large=True)
 
     @classmethod
-    def from_paths(
-        cls, spark: SparkSession, paths: str | Sequence[str], workbooks: bool = False
-    ) -> CsvFiles:
+    def from_paths(cls, spark: SparkSession, paths: str | Sequence[str]) -> CsvFiles:
         """From files, folders or globs, numbered in the order of their paths.
 
-        Paths that end in ``.parquet`` are taken as tables of file texts instead. With
-        ``workbooks``, an ``.xlsx`` file stands for the CSV form of its first worksheet.
+        Paths that end in ``.parquet`` are taken as tables of file texts instead.
         """
         paths = [paths] if isinstance(paths, str) else list(paths)
         if all(path.rstrip("/").endswith(".parquet") for path in paths):
             return cls.from_table(spark.read.parquet(*paths))
-        return cls._read(paths, _list_files(spark, paths), workbooks)
+        by_name = SortedSlices.of(list_files(spark, paths), [], ["file_name"])
+        listing = by_name.with_running_total("file_id", F.lit(1)).rows
+        return cls._read(paths, materialize(listing, "listing"))
 
     @classmethod
     def from_listing(cls, listing: DataFrame) -> CsvFiles:
@@ -63,35 +74,23 @@ class CsvFiles:
         return cls._read([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths], listing)
 
     @classmethod
-    def _read(cls, paths: list[str], listing: DataFrame, workbooks: bool = False) -> CsvFiles:
-        def way_to_read(name: str, size: str) -> Column:
-            is_workbook = F.lit(workbooks) & F.lower(name).endswith(".xlsx")
-            is_large = F.col(size) > WHOLE_FILE_BYTES
-            return F.when(is_workbook, "workbook").when(is_large, "split").otherwise("whole")
-
+    def _read(cls, paths: list[str], listing: DataFrame) -> CsvFiles:
         spark, ids = listing.sparkSession, listing.select("file_id", "file_name")
-        listing = listing.withColumn("way", way_to_read("file_name", "size"))
-        ways = {row.way for row in listing.select("way").distinct().collect()}
-        way = way_to_read("_metadata.file_path", "_metadata.file_size")
-
-        whole = spark.read.text(paths, wholetext=True).where(way == "whole")
+        is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+        whole = spark.read.text(paths, wholetext=True).where(~is_large)
         texts = [
             whole.select(scanned_file(), F.col("value").alias("content")),
             listing.where(F.col("size") == 0).select("file_name", F.lit("").alias("content")),
         ]
-        if "workbook" in ways:
-            packed = spark.read.format("binaryFile").load(paths).where(way == "workbook")
-            sheets = packed.select(scanned_file(), first_sheet_text(F.col("content")))
-            texts.append(materialize(sheets.toDF("file_name", "content"), "worksheets"))
         files = _with_header(ids.join(stack(texts), "file_name"))
-        if "split" not in ways:
+        large = listing.where(F.col("size") > WHOLE_FILE_BYTES).select(*ids.columns)
+        if large.isEmpty():
             return cls(files)
 
-        lines = spark.read.text(paths, lineSep="\n").where(way == "split")
-        records = assemble_records(lines, scanned_file())
+        lines = spark.read.text(paths, lineSep="\n").where(is_large)
+        records = assemble_records(lines, scanned_file(), MAX_RECORD_BYTES)
         headers = records.where(~is_data_record())
         headers = headers.select("file_name", split_fields(F.col("record")).alias("header"))
-        large = listing.where(F.col("way") == "split").select(*ids.columns)
         large = materialize(large.join(headers, "file_name", "left"), "headers")
         return cls(stack([files, large]), records.where(is_data_record()))
 
@@ -100,7 +99,7 @@ class CsvFiles:
 
         Every file gives a row with ``record_no`` 0, and a ``usable`` one also a row for each
         data record. Beside its file's columns, a row has the ``record`` as written, its
-        ``fields``, and ``is_overlong`` if there are more of those than the header has.
+        ``fields``, and a ``fault`` if its quoting is broken or it has more fields than the header.
         """
         files = files.withColumns({"_width": F.size("header"), "_usable": usable}).drop("header")
         if self.content_may_be_large:
@@ -112,10 +111,14 @@ class CsvFiles:
         if self.large_records is not None:
             large = materialize(files.where("content IS NULL AND _usable").drop("content"), "files")
             parts.append(join_lookup(self.large_records, large, ["file_name"], "inner"))
+        record, faults = F.col("record"), [(~is_data_record(), F.lit(None))]
+        faults.append((has_broken_quoting(record), BROKEN_QUOTING))
+        faults.append((F.size("fields") > F.col("_width"), OVERLONG_RECORD))
         return (
             stack(parts)
-            .withColumn("fields", field_values(F.col("record")))
-            .withColumn("is_overlong", is_data_record() & (F.size("fields") > F.col("_width")))
+            .withColumn("fields", field_values(record))
+            .withColumn("fault", first_match(faults))
+            .withColumn("record", F.rtrim(record, F.lit("\r\n")))
             .drop("_width", "_usable")
         )
 
@@ -136,6 +139,26 @@ def scanned_file() -> Column:
     return _plain_uri(F.col("_metadata.file_path")).alias("file_name")
 
 
+def file_number() -> Column:
+    """A ``file_id`` for an arriving file: the last number in its name, or a hash of its path."""
+    name = F.url_decode(F.substring_index("file_name", "/", -1))
+    number = F.regexp_extract(name, r"(\d+)\D*\z", 1).try_cast("long")
+    return F.coalesce(number, F.xxhash64("file_name")).alias("file_id")
+
+
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every file's ``file_name`` and ``size``.
+
+    Scans skip empty files, so the names come from Spark's file index, without leaving the JVM.
+    """
+    found, jvm = spark.read.format("binaryFile").load(paths), spark._jvm
+    uris = jvm.scala.Predef.genericWrapArray(found._jdf.inputFiles()).toList()
+    indexed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    names = DataFrame(indexed.toDF(), spark).select(_plain_uri(F.col("value")).alias("file_name"))
+    sized = names.join(found.select(scanned_file(), "length"), "file_name", "left")
+    return sized.select("file_name", F.zeroifnull("length").alias("size"))
+
+
 def _with_header(texts: DataFrame) -> DataFrame:
     return texts.withColumn("header", split_fields(first_record(F.col("content"))))
 
@@ -143,20 +166,12 @@ def _with_header(texts: DataFrame) -> DataFrame:
 def _cut(files: DataFrame) -> DataFrame:
     records = F.when(F.col("_usable"), split_records(F.col("content")))
     numbered = files.select("*", F.posexplode_outer(records).alias("record_no", "record"))
-    return numbered.withColumn("record_no", F.zeroifnull("record_no").cast("long")).drop("content")
+    is_endless = F.octet_length("record") > MAX_RECORD_BYTES
+    record = F.when(is_endless, F.substring_index("record", "\n", 1)).otherwise(F.col("record"))
+    record_no = F.zeroifnull("record_no").cast("long")
+    return numbered.withColumns({"record_no": record_no, "record": record}).drop("content")
 
 
 def _plain_uri(uri: Column) -> Column:
     """Listings and scans spell the empty host of ``file:///`` differently."""
     return F.regexp_replace(uri, r"^(\w+):///", "$1:/")
-
-
-def _list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every file's number, name and size. Scans skip empty files; the listing has them."""
-    found = spark.read.format("binaryFile").load(paths)
-    numbered = list(enumerate(sorted(found.inputFiles()), start=1))
-    names = spark.createDataFrame(numbered, "file_id long, uri string")
-    names = names.select("file_id", _plain_uri(F.col("uri")).alias("file_name"))
-    sized = names.join(found.select(scanned_file(), "length"), "file_name", "left")
-    listing = sized.select("file_id", "file_name", F.zeroifnull("length").alias("size"))
-    return materialize(listing, "listing")

@@ -20,7 +20,7 @@ from labledger.schema import (
     check_dump,
     require_columns,
 )
-from labledger.sources.csv_files import CsvFiles, is_data_record
+from labledger.sources.csv_files import OVERLONG_RECORD, CsvFiles, is_data_record
 from labledger.storage.formats import read_options
 from labledger.storage.scratch import materialize
 
@@ -28,18 +28,16 @@ REQUIRED_HEADERS = tuple(SOURCE_HEADERS[name] for name in REQUIRED_COLUMNS)
 # An export that brings its own territories would clash with the assigned ones.
 RESERVED_HEADERS = ("ASM", "Region")
 
-# Extra headers beyond this many share the one JSON column ``other_columns``.
-MAX_EXTRA_COLUMNS = 100
-
 _ACCEPTED = "accepted"
 
 
 @dataclass(frozen=True)
 class Intake:
-    """What loading gives: typed ``rows`` with their ``file_id``, and what was set aside."""
+    """Typed ``rows`` with their ``file_id``, what was set aside, and the accepted files' ids."""
 
     rows: DataFrame
     quarantine: DataFrame
+    accepted: DataFrame
 
 
 def scan_order_dump(
@@ -87,7 +85,7 @@ def validate_dump_files(csv: CsvFiles) -> DataFrame:
         .groupBy("file_id", "verdict", "missing_columns")
         .agg(
             F.when(is_accepted, F.count_if(is_data_record())).alias("n_records"),
-            F.when(is_accepted, F.count_if("is_overlong")).alias("n_overlong"),
+            F.when(is_accepted, F.count_if(F.col("fault") == OVERLONG_RECORD)).alias("n_overlong"),
         )
     )
 
@@ -96,7 +94,7 @@ def parse_records(csv: CsvFiles) -> DataFrame:
     """All that one pass over the files yields: a row per file, and one per accepted record.
 
     Records have the dump columns, each read by its own file's header, and the values under
-    other headers in ``extra``. Rejected files and overlong records have a ``reason``.
+    other headers in ``extra``. Rejected files and faulty records have a ``reason``.
     """
     header, known = F.col("header"), _texts(list(SOURCE_HEADERS.values()))
 
@@ -114,8 +112,8 @@ def parse_records(csv: CsvFiles) -> DataFrame:
         lambda name, place: F.struct(name.alias("key"), F.get("fields", place).alias("value")),
     )
     values = [F.get("fields", F.col("places")[i]).alias(n) for i, n in enumerate(DUMP_COLUMNS)]
-    is_accepted, is_overlong = F.col("verdict") == _ACCEPTED, F.col("is_overlong")
-    reason = first_match([(~is_accepted, F.col("verdict")), (is_overlong, "overlong_record")])
+    is_accepted = F.col("verdict") == _ACCEPTED
+    reason = F.when(is_accepted, F.col("fault")).otherwise(F.col("verdict"))
     parsed = csv.records_of(files, is_accepted).select(
         "file_id",
         "file_name",
@@ -123,7 +121,7 @@ def parse_records(csv: CsvFiles) -> DataFrame:
         reason.alias("reason"),
         "missing_columns",
         F.when(~is_data_record(), F.col("extra_headers")).alias("extra_headers"),
-        F.when(is_overlong, F.col("record")).alias("record"),
+        F.when(F.isnotnull("fault"), F.col("record")).alias("record"),
         *values,
         F.filter(extra, lambda entry: entry["value"].isNotNull()).alias("extra"),
     )
@@ -136,33 +134,28 @@ def sound_records(parsed: DataFrame) -> DataFrame:
 
 
 def set_aside(parsed: DataFrame) -> DataFrame:
-    """The rejected files, as record 0, and the overlong records, each with its ``reason``."""
+    """The rejected files, as record 0, and the faulty records, each with its ``reason``."""
     described = ["file_id", "file_name", "record_no", "reason", "missing_columns", "record"]
     return parsed.where(F.isnotnull("reason")).select(*described)
 
 
-def ingest_dump_files(csv: CsvFiles, max_extra_columns: int = MAX_EXTRA_COLUMNS) -> Intake:
+def ingest_dump_files(csv: CsvFiles) -> Intake:
     """Load exports of differing layouts into one typed table, parsing them once.
 
-    Extra headers become columns, null for the files that lack them.
+    Every extra header becomes a column, null for the files that lack it.
     """
     parsed = materialize(parse_records(csv), "parsed-exports")
-    found = parsed.where(F.isnull("reason")).select(F.explode("extra_headers").alias("name"))
-    headers = [row["name"] for row in found.distinct().orderBy("name").take(max_extra_columns + 1)]
-    widened = headers[:max_extra_columns]
-
-    extra = F.map_from_entries("extra")
-    columns = {name: extra[header] for name, header in _name_extra_columns(widened).items()}
-    if len(headers) > len(widened):
-        rest = F.map_filter(extra, lambda header, _: ~header.isin(widened))
-        columns["other_columns"] = F.nullif(F.to_json(rest), F.lit("{}"))
-    rows = sound_records(parsed).select("file_id", *DUMP_COLUMNS, "extra")
-    return Intake(rows.withColumns(columns).drop("extra"), set_aside(parsed))
+    accepted = parsed.where(~is_data_record() & F.isnull("reason"))
+    headers = accepted.select(F.explode("extra_headers")).distinct()
+    named = _name_extra_columns(sorted(header for (header,) in headers.collect())).items()
+    rows = sound_records(parsed).withColumn("extra", F.map_from_entries("extra"))
+    rows = rows.select("file_id", *DUMP_COLUMNS, *(F.col("extra")[h].alias(n) for n, h in named))
+    return Intake(rows, set_aside(parsed), accepted.select("file_id"))
 
 
 def _name_extra_columns(headers: Sequence[str]) -> dict[str, str]:
     """Column names for extra headers: the header itself, prefixed if that name is not free."""
-    taken = {"", "file_id", "extra", "other_columns", *DUMP_COLUMNS, *DERIVED_COLUMNS}
+    taken = {"", "file_id", *DUMP_COLUMNS, *DERIVED_COLUMNS}
     named = {}
     for header in headers:
         name = header

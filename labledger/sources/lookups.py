@@ -17,6 +17,7 @@ from labledger.operators.territory import LOOKUP_KEYS
 from labledger.schema import TERRITORY, require_columns
 from labledger.sources.csv_files import CsvFiles, is_data_record, position_of
 from labledger.storage.formats import read_options
+from labledger.storage.scratch import materialize
 
 # Per kind of sheet, the headers under which each column may appear.
 SHEET_HEADERS = {
@@ -36,29 +37,44 @@ REQUIRED_SHEET_COLUMNS = {"creator": SHEET_COLUMNS, "physician": ("lookup_key",)
 
 
 def read_sheets(spark: SparkSession, paths: str | Sequence[str], kind: str) -> CsvFiles:
-    """The sheets of one kind: CSV or XLSX files, or that kind's rows of a table of sheets."""
-    csv = CsvFiles.from_paths(spark, paths, workbooks=True)
+    """The sheets of one kind: CSV files, or that kind's rows of a table of sheets."""
+    csv = CsvFiles.from_paths(spark, paths)
     if "kind" in csv.files.columns:
         return replace(csv, files=csv.files.where(F.col("kind") == kind))
     return replace(csv, files=csv.files.withColumn("kind", F.lit(kind)))
 
 
-def sheet_records(csv: CsvFiles) -> DataFrame:
-    """The records of all usable sheets in one layout; overlong records are left out."""
-    records = _judged_records(csv).where(is_data_record() & F.isnull("reason"))
+def parse_sheets(csv: CsvFiles) -> DataFrame:
+    """A stored table with a row per sheet and per record; a faulty one has a ``reason``."""
+    parsed = csv.records_of(_check_sheets(csv), F.isnull("reason")).select(
+        "file_id",
+        "file_name",
+        "kind",
+        "record_no",
+        F.coalesce("fault", "reason").alias("reason"),
+        "missing_columns",
+        F.when(F.coalesce("fault", "reason").isNotNull(), F.col("record")).alias("record"),
+        *(F.get("fields", F.col(f"{name}_place")).alias(name) for name in SHEET_COLUMNS),
+    )
+    return materialize(parsed, "parsed-sheets")
+
+
+def sheet_records(parsed: DataFrame) -> DataFrame:
+    """The sound records of all usable sheets, in one layout."""
+    records = parsed.where(is_data_record() & F.isnull("reason"))
     return records.select("file_id", "record_no", "kind", *SHEET_COLUMNS)
 
 
-def load_lookup_sheets(csv: CsvFiles) -> DataFrame:
+def load_lookup_sheets(parsed: DataFrame) -> DataFrame:
     """The sheet records with ``source_row``, which numbers each file's records without gaps."""
-    in_order = SortedSlices.of(sheet_records(csv), ["file_id"], ["record_no"])
+    in_order = SortedSlices.of(sheet_records(parsed), ["file_id"], ["record_no"])
     numbered = in_order.with_running_total("source_row", F.lit(1)).rows
     return numbered.select("file_id", "source_row", "kind", *SHEET_COLUMNS)
 
 
-def rejected_sheets(csv: CsvFiles) -> DataFrame:
-    """The unusable sheets with the columns they lack, and the overlong records of the others."""
-    return _judged_records(csv).where(F.isnotnull("reason")).drop(*SHEET_COLUMNS)
+def rejected_sheets(parsed: DataFrame) -> DataFrame:
+    """The unusable sheets with the columns they lack, and the faulty records of the others."""
+    return parsed.where(F.isnotnull("reason")).drop(*SHEET_COLUMNS)
 
 
 def as_lookup(records: DataFrame, kind: str) -> DataFrame:
@@ -110,20 +126,6 @@ def read_cancellations(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("patient_name").where(F.col("patient_name") != "")
 
 
-def _judged_records(csv: CsvFiles) -> DataFrame:
-    reason = F.when(F.col("is_overlong"), "overlong_record").otherwise(F.col("reason"))
-    return csv.records_of(_check_sheets(csv), F.isnull("reason")).select(
-        "file_id",
-        "file_name",
-        "kind",
-        "record_no",
-        reason.alias("reason"),
-        "missing_columns",
-        "record",
-        *(F.get("fields", F.col(f"{name}_place")).alias(name) for name in SHEET_COLUMNS),
-    )
-
-
 def _check_sheets(csv: CsvFiles) -> DataFrame:
     """The sheets with the place of each column and, if they cannot be used, the ``reason``."""
     kind = F.col("kind")

@@ -32,7 +32,7 @@ def load_lookup_sheets(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Load the territory sheets into one layout, and store what each unusable one lacks."""
-    sheets = CsvFiles.from_table(Tables(spark, data_dir).lookup_files)
+    sheets = lookups.parse_sheets(CsvFiles.from_table(Tables(spark, data_dir).lookup_files))
     store = Store.at(spark, options.output)
     with store.draft() as draft:
         draft.replace("sheet_rows", lookups.load_lookup_sheets(sheets))
@@ -57,7 +57,6 @@ def raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the physician lookup from its files into the standard layout, in sheet order."""
+    """Read the physician lookup from its files into the standard layout, numbering its rows."""
     path = Tables(spark, data_dir).path("physician_lookup")
-    table = lookups.scan_lookup(spark, path, "parquet", order_col="source_row")
-    return lookups.standard_lookup(table, "physician")
+    return lookups.standard_lookup(lookups.scan_lookup(spark, path, "parquet"), "physician")

@@ -1,60 +1,106 @@
 """Reading one large CSV file with many tasks, although its fields may hold line breaks.
 
-A task that starts in the middle of a file cannot see whether a line break lies inside quotes.
-It does exactly if an odd number of quotes comes before it, and a running total across the
-file's splits gives that number.
+A task that starts in the middle of a file cannot see whether it is inside quotes, so it follows
+its lines under both assumptions. Each line takes the state 0 (outside) or 1 (inside) to a new
+one, and so does a whole split. Chaining the splits of a file then shows which assumption holds.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from labledger.operators.ordered import SLICE, SortedSlices
+from labledger.functions.csv import ends_in_quotes
+from labledger.operators.joins import join_lookup
 from labledger.storage.scratch import materialize
 
-# A record of more lines than this is reported as broken quoting.
-MAX_RECORD_LINES = 1_000_000
+_STATES = (0, 1)
+_SPLIT = ["file_name", "split"]
+_RECORD = ["file_name", "record_no"]
+
+
+def assemble_records(scan: DataFrame, file_name: Column, max_record_bytes: int) -> DataFrame:
+    """From a scan of lines to ``file_name``, ``record_no`` and ``record``; a header is number 0.
+
+    A record of more than ``max_record_bytes`` is cut to its first line.
+    """
+    lines = materialize(_followed_both_ways(scan, file_name), "lines")
+    placed = lines.join(materialize(_split_starts(lines), "splits"), _SPLIT)
+    text, before = F.col("record"), _given("before", F.col("start"))
+    opens, closes = before == 0, _given("after", before) == 0
+    without_return = F.when(closes & text.endswith("\r"), F.left(text, F.length(text) - 1))
+    numbered = placed.where(~opens | _is_filled(text)).select(
+        *_SPLIT,
+        "line",
+        (F.col("n_earlier") + _given("n_opened", F.col("start")) - 1).alias("record_no"),
+        without_return.otherwise(text).alias("record"),
+        opens.alias("opens"),
+        closes.alias("closes"),
+    )
+    rejoined = _rejoin(numbered.where("NOT (opens AND closes)"), max_record_bytes)
+    return numbered.where("opens AND closes").select(*rejoined.columns).union(rejoined)
 
 
-def assemble_records(scan: DataFrame, file_name: Column) -> DataFrame:
-    """From a scan of lines to ``file_name``, ``record_no`` and ``record``; a header is number 0."""
-    text, quotes, seen = F.col("record"), F.col("quotes"), F.col("quotes_seen")
-    placed = scan.select(
+def _followed_both_ways(scan: DataFrame, file_name: Column) -> DataFrame:
+    """Each line with its state and the records opened so far, for either start of its split."""
+    text = F.col("value")
+    outside = F.when(text.contains('"'), ends_in_quotes(text)).otherwise(False)
+    inside = F.when(text.contains('"'), ends_in_quotes(F.concat(F.lit('"'), text))).otherwise(True)
+    lines = scan.select(
         file_name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias(SLICE),
+        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("record"),
-    ).withColumn("quotes", F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'))))
-    lines = SortedSlices(placed, ["file_name"], ["line"])
-
-    opens, closes = F.col("opens"), F.col("closes")
-    marked = (
-        lines.with_running_total("quotes_seen", quotes)
-        .sliced.withColumns({"opens": (seen - quotes) % 2 == 0, "closes": seen % 2 == 0})
-        .withColumn("record", F.when(closes, _without_return(text)).otherwise(text))
-        .where(~opens | (text != ""))
-        .withColumn("record_no", lines.total_within_slice(opens.cast("long")) - 1)
-        .drop("quotes", "quotes_seen")
+        text.alias("record"),
+        outside.cast("int").alias("after0"),
+        inside.cast("int").alias("after1"),
+    )
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
+    opens = {s: (F.col(f"before{s}") == 0) & _is_filled(F.col("record")) for s in _STATES}
+    counts = {f"n_opened{s}": F.count_if(opens[s]).over(in_split) for s in _STATES}
+    return _chained(lines, in_split).withColumns(counts)
+
+
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Per split: the state at its ``start``, and how many records were opened before it."""
+    last = {f"after{s}": _given("after", F.col(f"before{s}")) for s in _STATES}
+    last |= {f"n_opened{s}": F.col(f"n_opened{s}") for s in _STATES}
+    splits = lines.groupBy(*_SPLIT).agg(*(F.max_by(v, "line").alias(n) for n, v in last.items()))
+    in_file = Window.partitionBy("file_name").orderBy("split")
+    start = F.col("before0")
+    n_earlier = F.sum(_given("n_opened", start)).over(in_file) - _given("n_opened", start)
+    starts = _chained(splits, in_file).select(*_SPLIT, start, n_earlier)
+    return starts.toDF(*_SPLIT, "start", "n_earlier")
+
+
+def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add the state before each step, ``before0`` and ``before1``, for either state at the start.
+
+    A step keeps the state, swaps it, or fixes it whatever it was. So the state is what the last
+    fixing step left, or else the start, swapped once for every swapping step since.
+    """
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    after0, after1, swaps = F.col("after0"), F.col("after1"), F.col("swaps")
+    fixed = F.last(F.when(after0 == after1, after0 - swaps), ignorenulls=True).over(earlier)
+    return (
+        steps.withColumn("swaps", F.count_if(after0 > after1).over(earlier))
+        .withColumns({f"before{s}": (F.coalesce(fixed, F.lit(s)) + swaps) % 2 for s in _STATES})
+        .drop("swaps")
     )
-    lines = replace(lines, sliced=materialize(marked, "lines"))
-    numbered = lines.plus_earlier_slices("record_no", opens.cast("long")).sliced
 
-    rejoined = _rejoin(numbered.where(~(opens & closes)))
-    return numbered.where(opens & closes).select(*rejoined.columns).unionByName(rejoined)
+
+def _given(name: str, state: Column) -> Column:
+    return F.when(state == 1, F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
 
 
-def _without_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _is_filled(line: Column) -> Column:
+    return ~line.isin("", "\r")
 
 
-def _rejoin(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record together, unless a stray quote has made one endless."""
-    records = lines.groupBy("file_name", "record_no")
-    endless = records.count().where(F.col("count") > MAX_RECORD_LINES).first()
-    if endless:
-        raise ValueError(f"record {endless.record_no} of {endless.file_name} has an unclosed quote")
-    pieces = F.sort_array(F.collect_list(F.struct(SLICE, "line", "record")))
+def _rejoin(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Put the lines of each record together, unless an unclosed quote has made it endless."""
+    is_endless = F.sum(F.octet_length("record") + 1) - 1 > max_record_bytes
+    endless = lines.groupBy(*_RECORD).agg(is_endless.alias("is_endless")).where("is_endless")
+    kept = join_lookup(lines, materialize(endless, "endless"), _RECORD)
+    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "record")))
+    records = kept.where("opens OR is_endless IS NULL").groupBy(*_RECORD)
     return records.agg(F.array_join(pieces["record"], "\n").alias("record"))

@@ -80,6 +80,16 @@ def test_no_time_zone_shifts_a_value(spark):
     assert tuple(result) == (noon.replace(minute=30), "30-Dec-2011", noon, 86400)
 
 
+def test_no_time_zone_shifts_a_value_in_an_extra_format(spark):
+    def parse(text):
+        return dates.parse_day_first(text, ["yyyy-MM-dd HH:mm", "dd-MMM-yyyy"])
+
+    # Clocks in this zone skipped the hour after two on that day.
+    times = {"2025-03-09 02:30": datetime(2025, 3, 9, 2, 30), "05-Dec-2025": datetime(2025, 12, 5)}
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        check(spark, parse, times | dict.fromkeys([None, "", '"', "2025-02-30 10:00", "2025"]))
+
+
 def test_bounds_are_whole_seconds_and_inclusive(spark):
     lo, hi = datetime(2025, 12, 1), datetime(2025, 12, 9, 23, 59, 59)
     inside = {lo: True, hi: True, hi.replace(microsecond=500_000): False, None: None}

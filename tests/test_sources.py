@@ -1,7 +1,7 @@
 """Reading real files. Their content is made up, and some of it is damaged on purpose."""
 
 import gzip
-import zipfile
+import random
 from decimal import Decimal
 
 import pytest
@@ -58,12 +58,53 @@ def test_a_quoted_field_may_span_several_splits(spark, tmp_path, split_above):
     assert values_of(dump.ingest_dump_files(files).rows, "remarks") == [remark, "next"]
 
 
-def test_an_unclosed_quote_in_a_split_file_is_reported(spark, tmp_path, split_above, monkeypatch):
-    split_above(0)
-    monkeypatch.setattr("labledger.sources.split_files.MAX_RECORD_LINES", 5)
-    (tmp_path / "dump.csv").write_text(f'{HEADER}\n001\n"002' + "\n003" * 10)
-    with pytest.raises(ValueError, match="record 2 of .*dump.csv has an unclosed quote"):
-        CsvFiles.from_paths(spark, str(tmp_path))
+@pytest.fixture
+def loaded_whole_and_split(spark, tmp_path, split_above):
+    """The remarks and the quarantine of some files, which both ways of reading must agree on."""
+
+    def load(*bodies):
+        for n, body in enumerate(bodies):
+            (tmp_path / f"{n:03d}.csv").write_bytes(f"Remarks,{HEADER}\n{body}".encode())
+        results = []
+        for size in (WHOLE_FILE_BYTES, 0):
+            split_above(size)
+            with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+                intake = dump.ingest_dump_files(CsvFiles.from_paths(spark, str(tmp_path)))
+            faults = rows_of(intake.quarantine, "file_id", "record_no", "reason", "record")
+            results.append((rows_of(intake.rows, "file_id", "remarks", "order_number"), faults))
+        assert results[0] == results[1]
+        return results[0]
+
+    return load
+
+
+def test_stray_quotes_are_text_and_open_fields_are_set_aside(loaded_whole_and_split, monkeypatch):
+    monkeypatch.setattr("labledger.sources.csv_files.MAX_RECORD_BYTES", 500)
+    plain, stray = "x\n" * 400, '5" tube\n'
+    rows, faults = loaded_whole_and_split(
+        plain,
+        stray + plain,
+        stray + plain + stray,
+        'x\n"open\nx\n',
+        'x\n"open\nx\n"next",1\nx',
+        f'x\n"open\r\n{plain}',
+    )
+    assert rows == {
+        **{(n, "x", None): count for n, count in enumerate([400, 400, 400, 1, 2, 1], start=1)},
+        (2, '5" tube', None): 1,
+        (3, '5" tube', None): 2,
+    }
+    assert set(faults) == {
+        (4, 2, "broken_quoting", '"open\nx'),
+        (5, 2, "broken_quoting", '"open\nx\n"next",1'),
+        (6, 2, "broken_quoting", '"open'),
+    }
+
+
+def test_random_bytes_read_the_same_whole_or_split(loaded_whole_and_split):
+    rng, parts = random.Random(1), ['"', '""', ",", ',"', "\n", "\r\n", "\r", "a", "é"]
+    rows, faults = loaded_whole_and_split(*("".join(rng.choices(parts, k=600)) for _ in range(12)))
+    assert len(rows) > 100 and len(faults) > 100
 
 
 def test_compressed_exports(spark, tmp_path):
@@ -85,13 +126,14 @@ def test_bad_files_and_records_are_set_aside_with_their_reason(spark):
     }
 
 
-def test_extra_headers_become_columns_and_none_is_lost(spark):
-    first = f"{HEADER},Ref. No,amount,z\n{FIFTEEN_FIELDS},1,2,3"
-    files = exports(spark, first, f"{HEADER}\n{FIFTEEN_FIELDS}")
-    rows = dump.ingest_dump_files(files, max_extra_columns=2).rows
-    assert set(rows_of(rows, "amount", "`Ref. No`", "extra_amount", "other_columns")) == {
-        (5, "1", "2", '{"z":"3"}'),
-        (5, None, None, None),
+@pytest.mark.parametrize("n_more", [1, 150])
+def test_every_extra_header_becomes_a_column(spark, n_more):
+    more = [f"z{n}" for n in range(n_more)]
+    first = f"{HEADER},Ref. No,amount,{','.join(more)}\n{FIFTEEN_FIELDS},1,2,{','.join(more)}"
+    rows = dump.ingest_dump_files(exports(spark, first, f"{HEADER}\n{FIFTEEN_FIELDS}")).rows
+    assert set(rows_of(rows, "amount", "`Ref. No`", "extra_amount", *more)) == {
+        (5, "1", "2", *more),
+        (5, None, None, *[None] * n_more),
     }
 
 
@@ -139,38 +181,10 @@ def test_unusable_sheets_are_reported_with_what_they_lack(spark):
         (2, "team", "b.csv", "Doctor Name\nD1"),
         (3, "physician", "c.csv", "Doctor Name\nD1,surplus\nD2"),
     ]
-    files = CsvFiles.from_table(table(spark, sheets, SHEET_SCHEMA))
+    files = lookups.parse_sheets(CsvFiles.from_table(table(spark, sheets, SHEET_SCHEMA)))
     assert rows_of(lookups.load_lookup_sheets(files)) == {(3, 1, "physician", "D2", None, None): 1}
     assert set(rows_of(lookups.rejected_sheets(files), "file_id", "reason", "missing_columns")) == {
         (1, "missing_columns", "Email - Id|Region"),
         (2, "unknown_kind", ""),
         (3, "overlong_record", ""),
     }
-
-
-def test_workbooks_are_read_by_their_first_worksheet(spark, tmp_path):
-    parts = {
-        "workbook.xml": """<workbook xmlns="urn:main" xmlns:r="urn:links">
-            <sheets><sheet r:id="r2"/><sheet r:id="r1"/></sheets></workbook>""",
-        "_rels/workbook.xml.rels": """<Relationships>
-            <Relationship Id="r1" Target="worksheets/sheet1.xml"/>
-            <Relationship Id="r2" Target="/xl/worksheets/sheet2.xml"/></Relationships>""",
-        "sharedStrings.xml": """<sst xmlns="urn:main"><si><t>Doctor Name </t></si>
-            <si><t>Region</t></si><si><r><t>Dr. "A", </t></r><r><t>Jr</t></r></si></sst>""",
-        "worksheets/sheet2.xml": """<worksheet xmlns="urn:main"><sheetData>
-            <row><c r="B1" t="s"><v>0</v></c><c r="AA1" t="s"><v>1</v></c></row>
-            <row><c r="A2"/></row>
-            <row><c r="B3" t="s"><v>2</v></c><c r="AA3"><v>7</v></c><c><v>8</v></c></row>
-            <row><c r="AA4" t="inlineStr"><is><t>North</t></is></c></row>
-            </sheetData></worksheet>""",
-    }
-    with zipfile.ZipFile(tmp_path / "a.xlsx", "w") as workbook:
-        for name, xml in parts.items():
-            workbook.writestr(f"xl/{name}", xml)
-    (tmp_path / "b.csv").write_text("Doctor Name\nD2")
-    (tmp_path / "c.xlsx").write_text("not a workbook")
-
-    sheets = lookups.read_sheets(spark, str(tmp_path), "physician")
-    rows = rows_of(lookups.sheet_records(sheets), "file_id", "record_no", "lookup_key", "region")
-    assert set(rows) == {(1, 1, 'Dr. "A", Jr', "7"), (1, 2, None, "North"), (2, 1, "D2", None)}
-    assert values_of(lookups.rejected_sheets(sheets), "file_id") == [3]
