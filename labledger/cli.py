@@ -9,15 +9,19 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from labledger.catalog import named_queries
 from labledger.config import DEFAULT_RULES, DEFAULTS, Options, Period, Rules
 from labledger.operators.audits import AUDIT_NAMES, audit_findings
 from labledger.operators.revenue import revenue_statement
 from labledger.plans.publish import REJECTED_EXPORTS, REJECTED_SHEETS, SUMMARY, reconcile_dump_files
+from labledger.plans.sheets import SHEET_NAMES, publish_sheets
+from labledger.quality.date_checks import ORDER_DATE_CHECKS, print_date_findings
 from labledger.session import build_session
-from labledger.sources.csv_files import is_data_record
+from labledger.sources.csv_files import BROKEN_QUOTING, is_data_record
 from labledger.sources.lookups import read_cancellations
-from labledger.storage.store import Store
+from labledger.storage.store import CURRENT, Store
 
 _FORMATS = ("parquet", "csv", "json", "orc")
 
@@ -44,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     reconcile.add_argument("--creators", nargs="+", required=True, help="territories by account")
     reconcile.add_argument("--physicians", nargs="+", required=True, help="fallback territories")
     reconcile.add_argument("--cancelled", help="text file with one patient name per line")
+    reconcile.add_argument("--sheets", help="folder for a copy of the reports as CSV sheets")
     reconcile.set_defaults(command=_reconcile)
 
     query = commands.add_parser("query", parents=[run], help="run a named query")
@@ -64,15 +69,22 @@ def _reconcile(args: argparse.Namespace) -> None:
     store = reconcile_dump_files(
         spark, *inputs, args.output, _period(args), args.rules, cancelled, args.format
     )
+    if args.sheets:
+        reports = {name: store.read(name) for name in SHEET_NAMES if name in store}
+        publish_sheets(spark, reports, args.sheets)
     for line in revenue_statement(store.read(SUMMARY)).collect():
         print(f"{line.measure:<24}{line.total_text:>24}")
     lists = (*AUDIT_NAMES, REJECTED_EXPORTS, REJECTED_SHEETS)
     for finding in audit_findings({name: store.read(name) for name in lists}).collect():
         print(f"{finding.audit_name:<24}{finding.n_rows:>19,} rows")
-    print(f"published in {store.paths(SUMMARY)[0].rpartition('/')[0]}")
+    n_undated_files = print_date_findings(store.read(ORDER_DATE_CHECKS))
+    print(f"published in {store.root.path_of(CURRENT)}")
+    is_grave = ~is_data_record() | (F.col("reason") == BROKEN_QUOTING)
     for name in (REJECTED_EXPORTS, REJECTED_SHEETS):
-        if not store.read(name).where(~is_data_record()).isEmpty():
-            raise SystemExit(f"whole files were left out of these figures; see {name}")
+        if not store.read(name).where(is_grave).isEmpty():
+            raise SystemExit(f"files or parts of them were left out of these figures; see {name}")
+    if n_undated_files:
+        raise SystemExit(f"whole files count for nothing in these figures; see {ORDER_DATE_CHECKS}")
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -82,7 +94,7 @@ def _query(args: argparse.Namespace) -> None:
     takes_options = "options" in inspect.signature(query).parameters
     result = query(spark, args.data, options) if takes_options else query(spark, args.data)
     store = Store(spark, f"{args.output}/result")
-    with store.draft() as draft:
+    with store.release() as draft:
         draft.replace(args.name, result, args.format)
     print(store.paths(args.name)[0])
 

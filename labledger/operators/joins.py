@@ -7,7 +7,7 @@ them all to one task.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,6 +23,12 @@ _SALT = "_salt"
 _PARTS_PER_TASK = 4
 # A key that fills one part shows up in about this much of the sampled input.
 _SAMPLE_BYTES_PER_PART = 32 * 1024
+# A stream cannot be sampled, so each of its keys is cut into this many parts.
+_SALTS_IN_A_STREAM = 16
+
+# The hot keys of the plans sampled last. An outdated entry can only upset the balance.
+_PLANS_REMEMBERED = 64
+_known_shares: deque[tuple[tuple, dict[int, float]]] = deque(maxlen=_PLANS_REMEMBERED)
 
 
 @dataclass(frozen=True)
@@ -54,6 +60,8 @@ class SkewedRows:
     def _n_salts(self) -> Column | None:
         """Into how many parts each key's rows are cut; ``None`` if no key needs cutting."""
         keys = self.rows.select(*self.on) if self.key_sample is None else self.key_sample
+        if keys.isStreaming:
+            return F.lit(_SALTS_IN_A_STREAM)
         key_hash = F.xxhash64(*keys.columns)
         n_parts = _PARTS_PER_TASK * shuffle_partitions(self.rows.sparkSession)
         hashes_by_salts = defaultdict(list)
@@ -93,8 +101,13 @@ def join_null_safe(
 def _shares_above(values: DataFrame, n_parts: int) -> dict[int, float]:
     """The values that hold over ``1 / n_parts`` of the rows, judging by a sample."""
     wanted, size = n_parts * _SAMPLE_BYTES_PER_PART, input_bytes(values)
+    plan = values.semanticHash(), size, n_parts
+    if (shares := dict(_known_shares.copy()).get(plan)) is not None:
+        return shares
     sample = values.sample(wanted / size, seed=0) if wanted < size < math.inf else values
     counts = sample.rollup("value").count()
     top = dict(counts.orderBy(F.desc("count")).take(n_parts + 1))
     total = top.pop(None, 0)
-    return {value: count / total for value, count in top.items() if count * n_parts > total}
+    shares = {value: count / total for value, count in top.items() if count * n_parts > total}
+    _known_shares.append((plan, shares))
+    return shares

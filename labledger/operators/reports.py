@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labledger.functions.dates import format_date
 from labledger.operators.cohorts import ACCESSIONED
 from labledger.operators.columns import format_dates
-from labledger.schema import TIME_SOURCES
+from labledger.schema import SOURCE_HEADERS, TIME_SOURCES
 
 # What every cohort report shows after its date. The status keeps its original spelling.
 REPORT_COLUMNS = (
@@ -23,6 +25,28 @@ REPORT_COLUMNS = (
     "payment_type",
 )
 
+# The headers under which the reports' readers know the columns.
+READER_HEADERS = {
+    **SOURCE_HEADERS,
+    "accession_date": "Accession Date",
+    "order_date": "Order Date V2",
+    "order_ts": "Order Date V2",
+    "accession_ts": "Accession Timestamp V2",
+    "collection_ts": "Sample Collection Timestamp V2",
+    "business": "Business",
+    "payment_type": "Payment Type",
+    "asm": "ASM",
+    "region": "Region",
+    "status_clean": "Accession Status Clean",
+    "business_clean": "Business Clean",
+}
+
+
+def reader_headers(columns: Sequence[str]) -> dict[str, str]:
+    """The readers' headers for a report, but for those that an extra column already has."""
+    taken = {name.lower() for name in columns if name not in READER_HEADERS}
+    return {name: header for name, header in READER_HEADERS.items() if header.lower() not in taken}
+
 
 def report_date(cohort: str) -> Column:
     """The date that leads a cohort's report: that of registration, or else of the order."""

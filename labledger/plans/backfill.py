@@ -25,15 +25,19 @@ _MONTH = "order_month"
 
 
 def backfill(run: Reconciliation, store: Store, n_commits: int = 2) -> list[date]:
-    """Summarise the months that ``store`` lacks, and return them.
+    """Summarise the months that ``store`` lacks or has for another as-of date, and return them.
 
     Each month is reconciled up to its last day; of the run's period only the as-of date counts.
     The dump is read once for all months. Their summaries are then committed in a few portions,
-    so a run that was stopped goes on where it ended.
+    so a run that was stopped goes on where it ended. A month that had ended by both its stored
+    as-of date and the run's is closed, and only ``rerun_month`` changes it.
     """
     if MONTHLY_SUMMARIES in store:
         dated = run.dump.withColumn("_month", month_of(enrich.order_time(run.rules)))
-        done = store.read(MONTHLY_SUMMARIES).select(F.col(_MONTH).alias("_month"))
+        as_of = F.lit(run.period.as_of)
+        is_closed = F.least("as_of", as_of) > F.last_day(_MONTH)
+        done = store.read(MONTHLY_SUMMARIES).where(is_closed | (F.col("as_of") == as_of))
+        done = done.select(F.col(_MONTH).alias("_month"))
         run = run.on(join_lookup(dated, done, ["_month"], "left_anti").drop("_month"))
     history = run.billable_in(ALL_TIME, columns=[*audits.AUDIT_LINE, "status_clean", "order_ts"])
     lines = _monthly_lines(history, run.period.as_of)
@@ -68,5 +72,6 @@ def _store_months(
     lines: DataFrame, run: Reconciliation, store: Store, retract: DataFrame | None = None
 ) -> None:
     summaries = revenue_summary(lines, run.cancellations, [_MONTH])
+    summaries = summaries.withColumn("as_of", F.lit(run.period.as_of))
     with store.draft() as draft:
         draft.upsert(MONTHLY_SUMMARIES, summaries, [_MONTH], retract)

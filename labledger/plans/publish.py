@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import chain
 
@@ -14,12 +14,13 @@ from labledger.config import DEFAULT_RULES, Period, Rules
 from labledger.functions.money import rows_and_total
 from labledger.operators.cohorts import ON_HOLD, PROBLEM_CASE
 from labledger.operators.columns import stack
+from labledger.operators.reports import reader_headers
 from labledger.plans.reconciliation import REPORT_DATASETS, Reconciliation
+from labledger.quality.date_checks import ORDER_DATE_CHECKS, unreadable_order_dates
 from labledger.schema import AMOUNT_TYPE
 from labledger.sources import lookups
 from labledger.sources.csv_files import CsvFiles
 from labledger.sources.dump import ingest_dump_files
-from labledger.storage.scratch import materialize
 from labledger.storage.store import Draft, Store
 
 # These reports are left out of a release when they have no rows.
@@ -46,7 +47,7 @@ def reconcile_month(
 ) -> Store:
     """Reconcile a month and publish its reports, audit lists and revenue summary.
 
-    The new release takes the place of whatever ``output`` held. If the run stops halfway,
+    The new release takes the place of that in ``<output>/current``. If the run stops halfway,
     readers keep seeing the earlier release, and the run can simply be started again.
     """
     run = Reconciliation(dump, creators, physicians, period, rules, cancelled)
@@ -67,24 +68,24 @@ def reconcile_dump_files(
     """``reconcile_month`` on raw order exports and territory sheets.
 
     Bad files and records do not stop the run. They are published with their reasons as
-    ``rejected_exports`` and ``rejected_sheets``.
+    ``rejected_exports`` and ``rejected_sheets``, beside ``unreadable_order_dates``.
     """
     intake = ingest_dump_files(CsvFiles.from_paths(spark, dump_paths))
     sheets = {
-        "creator": lookups.read_sheets(spark, creator_paths, "creator"),
-        "physician": lookups.read_sheets(spark, physician_paths, "physician"),
+        kind: lookups.parse_sheets(lookups.read_sheets(spark, paths, kind))
+        for kind, paths in (("creator", creator_paths), ("physician", physician_paths))
     }
     creators, physicians = (
-        materialize(lookups.as_lookup(lookups.sheet_records(csv), kind), f"{kind}-lookup")
-        for kind, csv in sheets.items()
+        lookups.as_lookup(lookups.sheet_records(parsed), kind) for kind, parsed in sheets.items()
     )
     dump = intake.rows.drop("file_id")
     run = Reconciliation(dump, creators, physicians, period, rules, cancelled)
-    rejected = {
+    findings = {
         REJECTED_EXPORTS: intake.quarantine,
         REJECTED_SHEETS: stack(map(lookups.rejected_sheets, sheets.values())),
+        ORDER_DATE_CHECKS: unreadable_order_dates(intake, rules),
     }
-    return publish(run, Store.at(spark, output), fmt, rejected.items())
+    return publish(run, Store.at(spark, output), fmt, findings.items())
 
 
 def publish(
@@ -94,7 +95,7 @@ def publish(
     more_tables: Iterable[NamedTable] = (),
 ) -> Store:
     """Make the results of ``run`` the whole content of ``store``."""
-    with store.draft() as draft:
+    with store.release() as draft:
         write_report(draft, chain(more_tables, _release(run.shared())), fmt, OPTIONAL_DATASETS)
         draft.note("cutoff", run.period.cutoff.isoformat())
         draft.note("as_of", run.period.as_of.isoformat())
@@ -104,23 +105,34 @@ def publish(
 def write_report(
     draft: Draft, tables: Iterable[NamedTable], fmt: str = "parquet", optional: Collection[str] = ()
 ) -> list[str]:
-    """Put ``tables`` in the place of all earlier ones, and return the names written.
+    """Write ``tables`` to a release, as CSV under their readers' headers; see ``write_all``."""
 
-    Tables named in ``optional`` are skipped if they are empty. Each write starts as soon as its
-    table is at hand.
+    def write(name: str, rows: DataFrame) -> None:
+        draft.replace(name, rows, fmt, csv_headers=reader_headers(rows.columns))
+
+    return write_all(draft.store.spark, write, tables, optional)
+
+
+def write_all(
+    spark: SparkSession,
+    write: Callable[[str, DataFrame], None],
+    tables: Iterable[NamedTable],
+    optional: Collection[str] = (),
+) -> list[str]:
+    """Write tables side by side, each as soon as it is at hand, and return the names written.
+
+    Tables named in ``optional`` are skipped if they are empty.
     """
 
-    def write(name: str, rows: DataFrame) -> bool:
+    def write_unless_empty(name: str, rows: DataFrame) -> bool:
         if name in optional and rows.isEmpty():
             return False
-        draft.replace(name, rows, fmt)
+        write(name, rows)
         return True
 
-    for name in draft.store.tables():
-        draft.drop(name)
     with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
         writes = {
-            name: pool.submit(inheritable_thread_target(draft.store.spark)(write), name, rows)
+            name: pool.submit(inheritable_thread_target(spark)(write_unless_empty), name, rows)
             for name, rows in tables
         }
     return [name for name, was_written in writes.items() if was_written.result()]

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from labledger.config import DEFAULTS, Options
 from labledger.operators import audits, revenue
 from labledger.operators.cohorts import ACCESSIONED, COHORTS, ON_HOLD, ORDERED, PROBLEM_CASE
-from labledger.plans import backfill, publish, regional
-from labledger.plans.reconciliation import Reconciliation
+from labledger.plans import backfill, publish, regional, sheets
+from labledger.plans.reconciliation import REPORT_DATASETS, Reconciliation
 from labledger.sources.tables import Tables
+from labledger.storage.scratch import scratch_path
 from labledger.storage.store import Store
 
 _run = Reconciliation.from_folder
@@ -182,7 +183,7 @@ def write_report(spark: SparkSession, data_dir: str, options: Options = DEFAULTS
     run = _run(spark, data_dir, options).shared()
     tables = [(name, run.report(name)) for name in COHORTS]
     store = Store.at(spark, options.output)
-    with store.draft() as draft:
+    with store.release() as draft:
         publish.write_report(draft, tables, "csv", publish.OPTIONAL_DATASETS)
     return publish.describe_reports(store, COHORTS)
 
@@ -217,19 +218,30 @@ def republish_reports(
     """A recovery drill: replace a release by one whose first attempt stops halfway.
 
     The month is published, then run again as it stood on ``rerun_day``, without cancellations.
-    That run is abandoned after two datasets and started afresh. The result describes the
-    folder at the end, and equals that of an undisturbed run.
+    That run is abandoned after two datasets and started afresh. Each attempt knows only the path,
+    as a new process would. The result describes the current release at the end, and equals that
+    of an undisturbed run; the first release and the stopped attempt are in the archive.
     """
     run = _run(spark, data_dir, options)
-    store = publish.publish(run, Store.at(spark, options.output))
+    output = publish.publish(run, Store.at(spark, options.output)).root.path
 
     as_of = date(run.period.year, run.period.month, rerun_day)
     period = replace(run.period, cutoff_day=rerun_day, as_of=as_of)
     rerun = replace(run, period=period, cancelled=None).shared()
-    never_committed = store.draft()
+    never_committed = Store(spark, output).draft()
     publish.write_report(never_committed, [(name, rerun.report(name)) for name in COHORTS[:2]])
 
-    return publish.describe_reports(publish.publish(rerun, store))
+    return publish.describe_reports(publish.publish(rerun, Store(spark, output)))
+
+
+def publish_reader_reports(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """Deliver the reports as CSV sheets at fixed paths, and describe every stored column."""
+    run = _run(spark, data_dir, options).shared()
+    output = options.output or scratch_path(spark, "sheets")
+    sheets.publish_sheets(spark, {name: run.report(name) for name in REPORT_DATASETS}, output)
+    return sheets.describe_sheets(spark, output)
 
 
 def regional_report_folders(
@@ -247,4 +259,4 @@ def backfill_monthly_summaries(
     """Reconcile every month of the history in one restartable run."""
     store = Store.at(spark, options.output)
     backfill.backfill(_run(spark, data_dir, options), store)
-    return store.read(backfill.MONTHLY_SUMMARIES)
+    return store.read(backfill.MONTHLY_SUMMARIES).drop("as_of")

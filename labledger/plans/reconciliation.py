@@ -95,7 +95,7 @@ class Reconciliation:
 
     @cached_property
     def current_month(self) -> DataFrame:
-        return self.billable_in(self.period.month_to_cutoff)
+        return self._share(self.billable_in(self.period.month_to_cutoff), "month")
 
     @cached_property
     def prior_months(self) -> DataFrame:
@@ -103,7 +103,9 @@ class Reconciliation:
 
     @cached_property
     def cohorts(self) -> DataFrame:
-        return self._share(self._scan_cohorts(*COHORTS), "cohorts")
+        if self.shares_work:
+            return status_cohorts(self.current_month, self.period.as_of)
+        return self._scan_cohorts(*COHORTS)
 
     def in_cohorts(self, *names: str) -> DataFrame:
         """The rows of some of the cohorts."""
@@ -147,6 +149,8 @@ class Reconciliation:
             enrich.billable_rows(self.dump, span, self.rules)
             for span in (self.period.month_to_cutoff, self.period.earlier_months)
         )
+        if self.shares_work:
+            current = self.current_month
         repeats = audits.repeat_patients(current, prior, self.dump.select(*audits.PATIENT))
         return self._share(repeats, "repeat-patients")
 

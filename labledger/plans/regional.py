@@ -40,7 +40,7 @@ def publish_by_region(cohorts: DataFrame, store: Store) -> None:
         region_folder(F.col("region")).alias("region_folder"),
         "cohort",
     )
-    with store.draft() as draft:
+    with store.release() as draft:
         draft.replace(REGIONAL_REPORTS, rows.hint("rebalance", *_FOLDERS), partition_by=_FOLDERS)
 
 

@@ -8,7 +8,9 @@ from labledger.config import DEFAULTS, Options
 from labledger.operators import enrich
 from labledger.operators.cohorts import ORDERED
 from labledger.plans.reconciliation import Reconciliation
-from labledger.quality import billing_checks, dump_checks, lookup_checks
+from labledger.quality import billing_checks, date_checks, dump_checks, lookup_checks
+from labledger.sources.csv_files import CsvFiles
+from labledger.sources.dump import ingest_dump_files
 from labledger.sources.tables import Tables
 from labledger.storage.store import Store
 
@@ -27,6 +29,18 @@ def quarantine_suspect_orders(
     return store.read(dump_checks.SUSPECT_ORDERS)
 
 
+def unreadable_order_dates(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """Store and announce which exports lose orders through their dates, and the amount at stake."""
+    intake = ingest_dump_files(CsvFiles.from_table(Tables(spark, data_dir).dump_files))
+    store, name = Store.at(spark, options.output), date_checks.ORDER_DATE_CHECKS
+    with store.draft() as draft:
+        draft.replace(name, date_checks.unreadable_order_dates(intake, options.rules))
+    date_checks.print_date_findings(store.read(name))
+    return store.read(name)
+
+
 def order_number_conflicts(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:

@@ -53,6 +53,13 @@ class Folder:
             self._fs.delete(pending, False)
             raise FileExistsError(self.path_of(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which must be free."""
+        target = self._entry(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self.has(new_name) or not self._fs.rename(self._entry(name), target):
+            raise OSError(f"cannot move {self.path_of(name)} to {self.path_of(new_name)}")
+
     def _entry(self, name: str):
         return self._location.suffix(f"/{name}")
 

@@ -9,6 +9,9 @@ the files of every table::
 
 Readers follow the newest commit, so they never see a half-written or mixed state. One writer at
 a time is assumed: the slower of two fails at its commit.
+
+A job that rewrites all its tables publishes them as a release, whose folder then takes the name
+``root/current``, so that tools which know nothing of commits find it.
 """
 
 from __future__ import annotations
@@ -16,20 +19,24 @@ from __future__ import annotations
 import json
 import re
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labledger.operators.columns import rename_columns
 from labledger.storage.folders import Folder, OwnFolder
 from labledger.storage.formats import write_options
 from labledger.storage.parts import RETRACTED, PartedTable
+from labledger.storage.places import EARLIER, make_way
 from labledger.storage.scratch import scratch_path
 
 # A table that has grown to more parts than this gets its newest parts folded into one.
 MAX_PARTS = 12
+CURRENT = "current"
 
 _DRAFT_FOLDER = re.compile(r"\d{8}-[0-9a-f]{32}")
 
@@ -96,13 +103,8 @@ class Store:
         A store removes only folders that it made itself; these are left to the retention
         policy of whoever owns the output folder.
         """
-        newest = self._newest()
-        used = _folders_of(newest)
-        return [
-            self.root.path_of(name)
-            for name in self.root.names()
-            if _DRAFT_FOLDER.fullmatch(name) and int(name[:8]) <= newest.number and name not in used
-        ]
+        archive = Folder(self.spark, self.root.path_of(EARLIER))
+        return [*map(archive.path_of, archive.names()), *map(self.root.path_of, self._unused())]
 
     def draft(self) -> Draft:
         """Begin a change. As a context manager it commits unless the block fails."""
@@ -111,11 +113,35 @@ class Store:
         self._own_folders.append(folder)
         return Draft(self, base, folder)
 
+    @contextmanager
+    def release(self) -> Iterator[Draft]:
+        """A draft that starts empty, and whose tables end up in ``root/current/<table>``.
+
+        The release before it and any stopped attempts move to the archive ``root/_earlier``.
+        """
+        with self.draft() as draft:
+            for name in self.tables():
+                draft.drop(name)
+            draft.note(CURRENT, draft.folder_name)
+            yield draft
+        make_way(self.root, [CURRENT, *self._unused()])
+        self.root.move(draft.folder_name, CURRENT)
+
     def _table(self, name: str) -> PartedTable:
-        tables = self._newest().tables
-        if name not in tables:
+        newest = self._newest()
+        if name not in newest.tables:
             raise KeyError(f"{self.root.path} has no table {name!r}")
-        return tables[name]
+        table, release = newest.tables[name], newest.notes.get(CURRENT)
+        # A run that stopped just after its commit has left the release under its first name.
+        if release is None or self.root.has(release):
+            return table
+        moved = {part.replace(release, CURRENT): size for part, size in table.parts.items()}
+        return replace(table, parts=moved)
+
+    def _unused(self) -> list[str]:
+        newest = self._newest()
+        drafts = set(filter(_DRAFT_FOLDER.fullmatch, self.root.names())) - _folders_of(newest)
+        return sorted(name for name in drafts if int(name[:8]) <= newest.number)
 
     def _newest(self) -> _Commit:
         while self._commits.has(_commit_file(self._seen.number + 1)):
@@ -142,6 +168,7 @@ class Draft:
 
     def __init__(self, store: Store, base: _Commit, folder: OwnFolder) -> None:
         self.store = store
+        self.folder_name = folder.name
         self._folder = folder
         self._next = _Commit(base.number + 1, dict(base.tables), dict(base.notes))
 
@@ -153,10 +180,16 @@ class Draft:
             self.commit()
 
     def replace(
-        self, name: str, rows: DataFrame, fmt: str = "parquet", partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        fmt: str = "parquet",
+        partition_by: Sequence[str] = (),
+        csv_headers: Mapping[str, str] | None = None,
     ) -> None:
-        """Make ``rows`` the whole content of a table."""
-        parts = self._write(name, rows, fmt, partition_by)
+        """Make ``rows`` the whole content of a table. CSV files may head its columns otherwise."""
+        headed = rename_columns(rows, csv_headers) if csv_headers and fmt == "csv" else rows
+        parts = self._write(name, headed, fmt, partition_by)
         self._next.tables[name] = PartedTable(rows.schema.jsonValue(), fmt, parts=parts)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -178,12 +211,8 @@ class Draft:
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one part, so that reading it needs no merging."""
-        self._next.tables[name] = self._fold(name, self._next.tables[name], spared=0)
-
-    def attach(self, name: str, save: Callable[[str], None]) -> None:
-        """Keep something that is no table, such as a model, that ``save`` writes to a path."""
-        save(self._folder.path_of(name))
-        self._next.tables[name] = PartedTable({}, fmt="files", parts=self._written(name))
+        if len(self._next.tables[name].parts) > 1:
+            self._next.tables[name] = self._fold(name, self._next.tables[name], spared=0)
 
     def drop(self, name: str) -> None:
         self._next.tables.pop(name, None)

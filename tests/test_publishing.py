@@ -5,11 +5,15 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from labledger import SchemaError, Store, reconcile_month
 from labledger.cli import main
 from labledger.operators.audits import AUDIT_NAMES
-from labledger.plans import backfill, publish, regional
+from labledger.plans import backfill, publish, regional, sheets
+from labledger.sources.csv_files import CsvFiles
+from labledger.sources.dump import ingest_dump_files
+from labledger.storage.folders import Folder
 from labledger.storage.store import Draft
 from tests.helpers import rows_of, stop_at_call, values_of
 
@@ -36,6 +40,9 @@ def test_a_release_has_reports_audits_and_totals(example, tmp_path, fmt):
     assert described(store) == PUBLISHED
     assert set(store.tables()) == {*publish.REPORT_DATASETS, *AUDIT_NAMES, publish.SUMMARY}
     assert store.read(publish.SUMMARY).first().adjusted_total == -990
+    if fmt == "csv":
+        again = ingest_dump_files(CsvFiles.from_paths(store.spark, f"{output}/current/raw_dump"))
+        assert rows_of(again.rows, *example.dump.columns) == rows_of(example.dump)
 
 
 def test_a_stopped_rerun_leaves_the_old_release_and_can_be_repeated(spark, example, store):
@@ -54,6 +61,46 @@ def test_a_stopped_rerun_leaves_the_old_release_and_can_be_repeated(spark, examp
         *PUBLISHED[4:6],
         ("cancelled", 7, False, 0, 0),
     ]
+    root = Path(store.root.path)
+    assert {path.name for path in root.iterdir()} == {"current", "_commits", "_earlier"}
+    assert spark.read.parquet(str(root / "current/ordered")).count() == 4
+    assert not (root / "current/cancelled").exists()
+    assert len(list(root.glob("_earlier/*/*"))) == 2 and len(store.superseded()) == 1
+
+
+@pytest.mark.parametrize("n_moves", [1, 2])
+def test_a_release_can_be_read_although_its_run_stopped_while_moving_it(spark, store, n_moves):
+    def release(n_rows):
+        with Store(spark, store.root.path).release() as draft:
+            draft.replace("rows", spark.range(n_rows))
+
+    release(1)
+    with stop_at_call(Folder, "move", n_moves):
+        release(2)
+    assert store.read("rows").count() == 2
+    release(3)
+    assert spark.read.parquet(store.root.path_of("current/rows")).count() == 3
+
+
+def test_sheets_have_fixed_paths_and_known_headers_and_load_again(spark, example, tmp_path):
+    def published(run):
+        reports = {name: run.report(name) for name in sheets.SHEET_NAMES}
+        sheets.publish_sheets(spark, reports, str(tmp_path))
+        return {path.name for path in tmp_path.glob("[!_.]*")}
+
+    (tmp_path / "notes.txt").write_text("kept by a user")
+    names = {*sheets.SHEET_NAMES.values(), "notes.txt"}
+    assert published(example.shared()) == names
+    dump = example.dump.withColumns({"remarks": F.lit(' "a",\r\nb '), "Ref. No": F.lit("7")})
+    assert published(replace(example, dump=dump, cancelled=None).shared()) == names - {"Cancelled"}
+
+    columns = {row[:2]: row[2:] for row in sheets.describe_sheets(spark, str(tmp_path)).collect()}
+    assert len(columns) == 4 * 10 + 17 + 26
+    assert columns["Ordered", 1] == ("Order Date V2", 7, 7, 77)
+    assert columns["Ordered", 9] == ("Total Payable Amount", 7, 6, 35)
+    assert columns["Cleaned Sheet", 17] == ("Ref. No", 28, 28, 28)
+    loaded = ingest_dump_files(CsvFiles.from_paths(spark, str(tmp_path / "Raw Dump")))
+    assert rows_of(loaded.rows.drop("file_id")) == rows_of(dump)
 
 
 def test_bad_input_fails_before_anything_is_written(example, tmp_path):
@@ -72,6 +119,19 @@ def test_a_run_without_an_acceptable_export_gives_zeros_and_says_so(example_file
     assert values_of(store.read(publish.REJECTED_EXPORTS), "reason") == ["missing_columns"]
 
 
+def test_dates_in_another_layout_fail_loudly(example_files, store, tmp_path, capsys):
+    export = tmp_path / "export.csv"
+    export.write_text(Path(example_files["dump"]).read_text().replace("-202", ".202"))
+    paths = example_files | {"dump": str(export), "sheets": str(tmp_path / "sheets")}
+    files = [word for name, path in paths.items() for word in (f"--{name}", path)]
+    with pytest.raises(SystemExit, match="unreadable_order_dates"):
+        main(["reconcile", *files, "--month", "2025-12", "--output", store.root.path])
+    assert "26 rows have no readable order date" in capsys.readouterr().out
+    (check,) = store.read("unreadable_order_dates").collect()
+    assert check == (1, 26, 0, 26, 6671, "99-99.9999 99:99:99", "undated")
+    assert (tmp_path / "sheets" / "Raw Dump").is_dir()
+
+
 def test_each_region_gets_its_own_folder_and_a_rerun_drops_the_others(spark, example, store):
     def folders():
         found = Path(store.root.path).glob("*/*/region_folder=*")
@@ -82,7 +142,8 @@ def test_each_region_gets_its_own_folder_and_a_rerun_drops_the_others(spark, exa
     east = spark.read.parquet(str(folders()["East"] / "cohort=ordered"))
     assert values_of(east, "order_number") == ["O03", "O06"]
 
-    regional.publish_by_region(example.cohorts.where("region = 'West'"), store)
+    west = example.cohorts.where("region = 'West'")
+    regional.publish_by_region(west, Store(spark, store.root.path))
     assert set(folders()) == {"West"}
 
 
@@ -103,6 +164,13 @@ def test_a_backfill_goes_on_after_a_stop_and_reruns_single_months(example, store
     assert totals() == list(zip(months, [0, 0, 0]))
 
 
+def test_a_backfill_redoes_the_month_that_was_still_open(example, store):
+    early = replace(example, period=replace(example.period, as_of=date(2025, 12, 3)))
+    backfill.backfill(early, store, n_commits=1)
+    assert backfill.backfill(example, store) == [date(2025, 12, 1)]
+    assert values_of(store.read(backfill.MONTHLY_SUMMARIES), "adjusted_total") == [-390, 0, 0, 0]
+
+
 def test_the_command_line_reconciles_files_and_prints_no_names(example_files, store, capsys):
     files = [word for name, path in example_files.items() for word in (f"--{name}", path)]
     period = ["--month", "2025-12", "--cutoff-day", "9", "--as-of", "2026-01-22"]
