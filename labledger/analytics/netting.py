@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from labledger.functions.money import total
 from labledger.operators import audits
+from labledger.operators.classify import first_match
 from labledger.operators.cohorts import ACCESSIONED, ORDERED
+from labledger.operators.joins import join_lookup
+from labledger.storage.scratch import materialize
 
 
 def netted_open_revenue(lines: DataFrame, cancelled: DataFrame) -> DataFrame:
@@ -44,3 +47,27 @@ def netted_open_revenue(lines: DataFrame, cancelled: DataFrame) -> DataFrame:
         .groupBy(outcome.alias("outcome"))
         .agg(F.sum(n_open).alias("n_rows"), total().alias("amount_total"))
     )
+
+
+def doubted_rows(cohorts: DataFrame, cancelled: DataFrame) -> DataFrame:
+    """A stored table of open rows, counted in ``n_rows`` per order, audit line and ``reason``.
+
+    The reasons are the outcomes of ``netted_open_revenue``, with ``none`` for an expected row. Of
+    rows that share an audit line, one with the smallest order number is the expected one.
+    """
+    line, n_open = audits.AUDIT_LINE, audits.rows_in(ORDERED)
+    orders = materialize(audits.audit_lines(cohorts, ["order_number"]), "order-lines")
+    lines = orders.groupBy(*line).agg(
+        (F.sum(audits.rows_in(ACCESSIONED)) > 0).alias("is_accessioned"),
+        F.min("order_number").alias("first_order"),
+    )
+    listed = audits.cancelled_names(cancelled).withColumn("is_listed", F.lit(True))
+    known = join_lookup(orders.where(n_open > 0), lines, line)
+    known = join_lookup(known, listed, audits.PATIENT, key_sample=orders.select(*audits.PATIENT))
+    doubts = [(F.col("is_listed"), "cancelled"), (F.col("is_accessioned"), "already_accessioned")]
+    reason = first_match([(F.isnull("patient_name"), "none"), *doubts], default="surplus_copy")
+    is_first = F.col("order_number").eqNullSafe(F.col("first_order"))
+    n_expected = ((reason == "surplus_copy") & is_first).cast("long")
+    split = F.stack(F.lit(2), reason, n_open - n_expected, F.lit("none"), n_expected)
+    judged = known.select("order_number", *line, split.alias("reason", "n_rows"))
+    return materialize(judged.where("n_rows > 0"), "doubted-rows")

@@ -1,17 +1,4 @@
-WITH judged AS (
-    SELECT cohort, amount,
-           CASE
-               WHEN patient_name IS NULL THEN 'expected'
-               WHEN patient_name IN (SELECT patient_name FROM cancelled_patients) THEN 'cancelled'
-               WHEN bool_or(cohort = 'accessioned') OVER line THEN 'already_accessioned'
-               WHEN row_number() OVER line > 1 THEN 'surplus_copy'
-               ELSE 'expected'
-           END AS outcome
-    FROM $status_cohorts
-    WHERE cohort IN ('accessioned', 'ordered')
-    WINDOW line AS (PARTITION BY patient_name, test_ordered, amount)
-)
-SELECT outcome, count(*) AS n_rows, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS amount_total
-FROM judged
-WHERE cohort = 'ordered'
-GROUP BY outcome
+SELECT if(reason = 'none', 'expected', reason) AS outcome, count(*) AS n_rows,
+       coalesce(sum(amount), 0)::DECIMAL(28, 2) AS amount_total
+FROM $doubted_rows
+GROUP BY reason

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labledger.config import Period
+from labledger.config import Period, Span
 from labledger.functions.dates import moment, month_of
 from labledger.functions.money import rows_and_total, total
 from labledger.operators.audits import PATIENT
+from labledger.plans.reconciliation import Reconciliation
 from labledger.storage.scratch import materialize
 from labledger.storage.store import Store
 
@@ -16,13 +19,34 @@ LEDGER = "patient_ledger"
 PATIENT_MONTHS = "patient_months"
 
 _PATIENT_MONTH = [*PATIENT, "order_month"]
+_OPEN_MONTH = "open_month"
+
+
+def advance_ledger(run: Reconciliation, store: Store) -> None:
+    """Bring the ledger to the run's cutoff, from wherever the run before it stopped.
+
+    That run's month may have been merged only in part, so it is merged again, together with all
+    months since. After a step back in time, the months beyond the cutoff leave the ledger.
+    """
+    period = run.period
+    if LEDGER not in store:
+        merge_months(run.patient_history(period.earlier_months), store, period.month_start)
+    open_month = datetime.fromisoformat(store.note(_OPEN_MONTH, datetime.min.isoformat()))
+    since = min(open_month, period.month_start)
+    merge_months(run.patient_history(Span(since, period.cutoff)), store, period.month_start, since)
 
 
-def merge_months(billable: DataFrame, store: Store) -> None:
+def merge_months(
+    billable: DataFrame,
+    store: Store,
+    open_month: datetime | None = None,
+    since: datetime | None = None,
+) -> None:
     """Merge the billable orders of one or more whole months into the ledger.
 
     What each month gave each patient is stored too. A month that comes again therefore replaces
-    its earlier version instead of adding to it, and only its patients are rewritten.
+    its earlier version instead of adding to it, and only its patients are rewritten. So do all
+    months from ``since`` on, even without orders. ``open_month`` is the first that may be partial.
     """
     months = (
         billable.where(F.isnotnull("patient_name"))
@@ -34,7 +58,11 @@ def merge_months(billable: DataFrame, store: Store) -> None:
         )
     )
     months = materialize(months, "patient-months")
-    replaced = store.read_matching(PATIENT_MONTHS, months, ["order_month"])
+    if since and PATIENT_MONTHS in store:
+        replaced = store.read(PATIENT_MONTHS).where(F.col("order_month") >= moment(since))
+        replaced = materialize(replaced, "replaced-months")
+    else:
+        replaced = store.read_matching(PATIENT_MONTHS, months, ["order_month"])
     stored = store.read_matching(PATIENT_MONTHS, months.union(replaced), PATIENT)
     other_months = stored.join(replaced, _PATIENT_MONTH, "left_anti")
     entries = (
@@ -51,6 +79,8 @@ def merge_months(billable: DataFrame, store: Store) -> None:
     with store.draft() as draft:
         draft.upsert(PATIENT_MONTHS, months, _PATIENT_MONTH, retract=replaced)
         draft.upsert(LEDGER, entries, PATIENT, retract=replaced)
+        if open_month:
+            draft.note(_OPEN_MONTH, open_month.isoformat())
 
 
 def read_ledger(store: Store, period: Period) -> DataFrame:

@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labledger.config import DEFAULTS, Options
-from labledger.incremental import patient_ledger, realignment, restatement, status_history, updates
+from labledger.incremental import (
+    open_revenue,
+    patient_ledger,
+    realignment,
+    restatement,
+    status_history,
+    updates,
+)
 from labledger.operators.territory import creator_territories
 from labledger.plans.reconciliation import Reconciliation
 from labledger.sources.csv_files import CsvFiles
-from labledger.sources.lookups import sheet_records
+from labledger.sources.lookups import parse_sheets, sheet_records
 from labledger.sources.tables import Tables
 from labledger.storage.store import Store
 
@@ -25,6 +32,8 @@ def upsert_order_updates(
     updates.store_dump(tables.dump, store)
     for batch in updates.export_batches(tables.updates, N_BATCHES):
         updates.merge_updates(batch, store)
+    with store.draft() as draft:
+        draft.compact(updates.ORDERS)
     return store.read(updates.ORDERS).drop("changed_at")
 
 
@@ -46,6 +55,22 @@ def cohort_report_changes(
     return restatement.cohort_changes(run.cohorts, restated.cohorts)
 
 
+def deduction_outcomes(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """Whether the doubted open orders later reached the laboratory less often than the others."""
+    run = Reconciliation.from_folder(spark, data_dir, options)
+    return open_revenue.deduction_outcomes(run, Tables(spark, data_dir).updates)
+
+
+def open_revenue_rollforward(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """The open orders' value day by day, moved by new, repriced, realised and withdrawn ones."""
+    tables = Tables(spark, data_dir)
+    return open_revenue.roll_forward(tables.dump, tables.updates, options.rules)
+
+
 def order_status_history(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
@@ -67,9 +92,7 @@ def upsert_patient_ledger(
     """Store the ledger of patients billed in earlier months, then merge the reporting month."""
     run = Reconciliation.from_folder(spark, data_dir, options)
     store = Store.at(spark, options.output)
-    if patient_ledger.LEDGER not in store:
-        patient_ledger.merge_months(run.patient_history(run.period.earlier_months), store)
-    patient_ledger.merge_months(run.patient_history(run.period.month_to_cutoff), store)
+    patient_ledger.advance_ledger(run, store)
     return patient_ledger.read_ledger(store, options.period)
 
 
@@ -79,7 +102,7 @@ def realign_territories(
     """Store the creator lookup with revised sheets merged in, and show the business that moves."""
     tables, store = Tables(spark, data_dir), Store.at(spark, options.output)
     old = creator_territories(tables.creators)
-    sheets = sheet_records(CsvFiles.from_table(tables.lookup_files))
+    sheets = sheet_records(parse_sheets(CsvFiles.from_table(tables.lookup_files)))
     with store.draft() as draft:
         draft.replace("creator_territories", realignment.revise_territories(old, sheets))
     return realignment.business_moved(tables.dump, old, store.read("creator_territories"))

@@ -5,8 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from labledger import Period
 from labledger.definitions import sql_definition
-from labledger.incremental import patient_ledger, status_history, updates
+from labledger.incremental import open_revenue, patient_ledger, status_history, updates
 from labledger.sources.tables import Tables
 from labledger.storage.store import Draft
 from tests.helpers import (
@@ -76,3 +77,45 @@ def test_a_month_merged_again_replaces_itself_in_the_ledger(example, store):
         ("P02", 1, 40, False): 1,
         ("P05", 1, 70, False): 1,
     }
+
+
+def test_the_ledger_catches_up_with_orders_after_the_last_cutoff_and_can_step_back(example, store):
+    def ledger_at(month, cutoff_day):
+        period = Period(2025, month, cutoff_day, example.period.as_of)
+        patient_ledger.advance_ledger(replace(example, period=period), store)
+        ledger = store.read(patient_ledger.LEDGER)
+        return dict(ledger.select("patient_name", "amount_total").collect())
+
+    assert ledger_at(11, 9) == {"P02": 40}
+    # P05's order of 30 November came after the first cutoff.
+    totals = {"P01": 1500, "P02": 840, "P03": 1000, "P05": 770, "P06": 800, "P07": 900}
+    assert ledger_at(12, 9) == totals
+    assert ledger_at(11, 30) == {"P02": 40, "P05": 70}
+
+
+def test_open_revenue_rolls_forward_day_by_day(spark):
+    dump = dump_of(spark, order(), order(), order(amount=50), order(order_number="002", amount=7))
+    changes = updates_of(
+        spark,
+        update(1, "2026-02-01", amount=120),
+        update(2, "2026-02-01", order_number="003", amount=1000),
+        update(3, "2026-02-03", accession_status="reported", amount=1),
+        update(4, "2026-02-03", order_number="002", payment_status="FOC"),
+    )
+    days = sorted(open_revenue.roll_forward(dump, changes.union(changes)).collect())
+    assert [row[1:] for row in days] == [(157, 1000, -30, 0, 0, 1127), (1127, 0, 0, 120, 7, 1000)]
+
+
+def test_doubted_rows_are_followed_to_their_latest_update(spark, example):
+    changes = updates_of(
+        spark,
+        update(2, "2026-02-02", order_number="O06", accession_status="Accessioned"),
+        update(1, "2026-02-01", order_number="O06"),
+        update(3, "2026-02-01", order_number="O08", accession_status=None),
+    )
+    assert set(rows_of(open_revenue.deduction_outcomes(example, changes))) == {
+        ("cancelled", "other", 1, 700, 1.0),
+        ("surplus_copy", "realised", 1, 500, 1.0),
+        ("none", "realised", 1, 500, 0.2),
+        ("none", "no_update", 4, 510, 0.8),
+    }

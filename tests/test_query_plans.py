@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from labledger.incremental.queries import upsert_order_updates
 from labledger.plans.reconciliation import REPORT_DATASETS, Reconciliation
 from labledger.session import temporary_settings
 
@@ -42,6 +43,10 @@ def test_the_history_scan_reads_only_what_it_needs(run, plan_of):
     assert not re.search("remarks|accession_raw|_lookup", plan_of(run.repeat_patients))
 
 
+def test_reading_the_merged_orders_is_a_plain_scan(spark, at_scale, awkward_dir, plan_of):
+    assert not re.search("Exchange|Join", plan_of(upsert_order_updates(spark, str(awkward_dir))))
+
+
 def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, run, plan_of):
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         for result in [run.summary, run.billable, run.cohorts, run.report("enriched")]:
