@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from labledger.incremental.updates import export_batches
-from labledger.operators.sizing import input_bytes, split_bytes
+from labledger.operators.sizing import split_bytes
 from labledger.session import temporary_settings
-from labledger.sources.csv_files import scanned_file
+from labledger.sources.csv_files import file_number, scanned_file
 from labledger.storage.folders import OwnFolder
 from labledger.storage.store import Store
 
 # A replay has at least this many batches, and gives each state partition about this much input.
 _FEWEST_BATCHES = 3
-_BYTES_PER_STATE_PARTITION = 4 * 1024 * 1024
-# The file that names a store's folder of replayed rows, once they are all written.
-_REPLAY_FOLDER = "_replay"
+_BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
+# The file that says which table a store replays, and from where.
+_REPLAY = "_replay"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -42,58 +43,56 @@ def watch_table(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 def watch_csv_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The files that arrive in ``folder``, unread: ``file_id``, ``file_name`` and ``size``.
 
-    A file's id is the last number in its name or, if it has none, a hash of its path. Spark
-    passes over files of zero bytes.
+    A file of zero bytes starts a batch but gives no row.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    number = F.regexp_extract(F.url_decode("_metadata.file_name"), r"(\d+)\D*\z", 1)
-    return reader.load(folder, maxFilesPerTrigger=files_per_batch).select(
-        F.coalesce(number.try_cast("long"), F.xxhash64("_metadata.file_path")).alias("file_id"),
-        scanned_file(),
-        F.col("length").alias("size"),
-    )
+    arrived = reader.load(folder, maxFilesPerTrigger=files_per_batch)
+    return arrived.select(scanned_file(), F.col("length").alias("size")).select(file_number(), "*")
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """The first row of a stream for each value of ``key``, where equal keys mean equal rows.
 
-    Unlike a batch job, a stream drops repeats only after the shuffle, so a flood of copies would
-    all go to one task. They are thinned out first where they are read, an Arrow batch at a time.
+    A stream drops repeats only after the shuffle, so a flood of copies would all go to one task,
+    and an aggregation in its place would keep whole rows in the state. Copies are therefore
+    thinned out where they are read. Only the keys leave the JVM for that.
     """
 
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(key)
-            yield batch.take(pc.index_in(keys.unique(), keys))
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, keys), np.arange(len(keys)))
 
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+    return stream.where(is_first.asNondeterministic()(key)).dropDuplicates([key])
 
 
-def replay(
-    table: DataFrame, store: Store, start_job: Callable[[DataFrame], StreamingQuery]
-) -> None:
-    """Feed all rows of a stored table through a streaming job, and wait for it to finish.
+def replay(path: str, store: Store, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Feed all rows of a Parquet table through a streaming job, and wait for it to finish.
 
-    This is how a job's tables are built from history. Updates arrive in the order of their
-    export, other rows in any order, and all of them unchanged. They are laid out as arriving
-    files once, inside the job's ``store``, so a replay that was stopped can be taken up again.
+    This is how a job's tables are built from history. The table's own files are streamed, unless
+    they are too few for several batches; then it is first cut into more, inside ``store``. A replay
+    that was stopped can be taken up again, but a table that has changed since is refused.
     """
-    spark = table.sparkSession
-    size, cores = input_bytes(table), spark.sparkContext.defaultParallelism
+    spark, table = store.spark, store.spark.read.parquet(path)
+    files = spark.read.format("binaryFile").load(path)
+    signature = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    n_files, size, version = files.agg(F.count("*"), F.sum("length"), signature).first()
     n_batches = max(_FEWEST_BATCHES, math.ceil(size / batch_bytes(spark)))
-    width = min(cores, 1 + size // _BYTES_PER_STATE_PARTITION)
-
-    if not store.root.has(_REPLAY_FOLDER):
-        arrivals = OwnFolder(store.root, "replay")
-        if "exported_at" in table.columns:
-            for batch in export_batches(table, n_batches):
-                batch.repartition(width).write.mode("append").parquet(arrivals.path)
-        else:
-            table.repartition(n_batches * width).write.mode("append").parquet(arrivals.path)
-        store.root.add_text(_REPLAY_FOLDER, arrivals.name)
-
-    folder = store.root.path_of(store.root.read_text(_REPLAY_FOLDER))
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", width)
+    width = min(spark.sparkContext.defaultParallelism, 1 + size // _BYTES_PER_STATE_PARTITION)
+
+    if not store.root.has(_REPLAY):
+        plan = {"version": version, "copy": None, "files_per_batch": n_files // n_batches}
+        if n_files < n_batches:
+            copy = OwnFolder(store.root, "replay")
+            rows_per_file = math.ceil(table.count() / (n_batches * width))
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(copy.path, "append")
+            plan |= {"copy": copy.name, "files_per_batch": width}
+        store.root.add_text(_REPLAY, json.dumps(plan))
+
+    plan = json.loads(store.root.read_text(_REPLAY))
+    if plan["version"] != version:
+        raise ValueError(f"{store.root.path} was built from other files than {path}; use a new one")
+    reader = spark.readStream.option("maxFilesPerTrigger", plan["files_per_batch"])
+    source = store.root.path_of(plan["copy"]) if plan["copy"] else path
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(width)}):
-        query = start_job(reader.parquet(folder))
+        query = start_job(reader.schema(table.schema).parquet(source))
     query.awaitTermination()

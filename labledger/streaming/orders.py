@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +14,10 @@ from labledger.operators.dedup import row_digest
 from labledger.plans.reconciliation import Reconciliation
 from labledger.schema import DUMP_COLUMNS
 from labledger.sources import dump
-from labledger.sources.csv_files import CsvFiles
+from labledger.sources.csv_files import CsvFiles, file_number, is_data_record, list_files
 from labledger.storage.scratch import materialize
 from labledger.storage.store import Draft, Store
-from labledger.streaming.inputs import first_deliveries
+from labledger.streaming.inputs import first_deliveries, watch_csv_files
 from labledger.streaming.sink import start_stream
 
 BILLABLE_ORDERS = "billable_orders"
@@ -29,11 +31,12 @@ def collect_billable_orders(
 ) -> StreamingQuery:
     """Append each billable order to a table once. The run's dump is a stream."""
     arrivals = _first_arrivals(enrich.billable_rows(run.dump, run.period.up_to_cutoff, run.rules))
+    billable = _enriched(arrivals, run)
 
     def append(batch: DataFrame, draft: Draft) -> None:
-        draft.append(BILLABLE_ORDERS, _enriched(batch, run))
+        draft.append(BILLABLE_ORDERS, batch)
 
-    return start_stream(arrivals, store, append, interval=interval)
+    return start_stream(billable, store, append, interval=interval, reads_once=True)
 
 
 def flag_patients(run: Reconciliation, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -41,21 +44,18 @@ def flag_patients(run: Reconciliation, store: Store, interval: str | None = None
     named = run.dump.where(F.isnotnull("patient_name"))
     month, statuses = run.period.month_to_cutoff, statuses_of(*audits.AUDITED_COHORTS)
     arrivals = _first_arrivals(enrich.billable_rows(named, month, run.rules, statuses))
+    cohorts = status_cohorts(_enriched(arrivals, run), run.period.as_of)
+    counts = cohorts.groupBy(*audits.PATIENT).agg(*audits.count_cohort_rows())
+    flags = {
+        "is_matched": audits.is_matched(),
+        "is_duplicate": audits.is_duplicate(ACCESSIONED) | audits.is_duplicate(ORDERED),
+    }
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        cohorts = status_cohorts(_enriched(batch, run), run.period.as_of)
-        added = cohorts.groupBy(*audits.PATIENT).agg(*audits.count_cohort_rows())
-        added = materialize(added, "patient-counts")
-        counts = added.union(store.read_matching(PATIENT_FLAGS, added, audits.PATIENT))
-        flags = {
-            "is_matched": audits.is_matched(),
-            "is_duplicate": audits.is_duplicate(ACCESSIONED) | audits.is_duplicate(ORDERED),
-        }
-        patients = counts.groupBy(*audits.PATIENT).agg(*audits.add_up_counts())
-        patients = audits.with_cancellations(patients.withColumns(flags), run.cancellations)
+        patients = audits.with_cancellations(batch.withColumns(flags), run.cancellations)
         draft.upsert(PATIENT_FLAGS, patients, audits.PATIENT)
 
-    return start_stream(arrivals, store, update, interval=interval)
+    return start_stream(counts, store, update, "update", interval, reads_once=True)
 
 
 def patient_alerts(store: Store) -> DataFrame:
@@ -63,46 +63,52 @@ def patient_alerts(store: Store) -> DataFrame:
     return store.read(PATIENT_FLAGS).where("is_matched OR is_duplicate OR is_cancelled")
 
 
+def watch_exports(folder: str, store: Store, interval: str | None = None) -> StreamingQuery:
+    """``collect_exported_rows`` for the CSV files that arrive in a folder."""
+
+    def open_files(batch: DataFrame) -> CsvFiles:
+        # Spark passes over files of zero bytes, so they are taken from the folder's listing.
+        empty = list_files(store.spark, [folder]).where("size = 0").select(file_number(), "*")
+        if QUARANTINE in store:
+            known = store.read(QUARANTINE).where(~is_data_record())
+            empty = empty.join(known, "file_name", "left_anti")
+        return CsvFiles.from_listing(materialize(batch.unionByName(empty), "listing"))
+
+    return _collect(watch_csv_files(store.spark, folder), open_files, store, interval)
+
+
 def collect_exported_rows(
     files: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the distinct order rows of a stream of CSV exports, and set bad input aside.
+    """Keep the order rows of a stream of CSV texts, and set bad input aside.
 
-    ``files`` comes from ``watch_csv_files``, or is a table of file texts. Each stored row says
-    which file had it first and how many files have it, so a file that is sent again adds no
-    row. Stored rows are looked up by a digest, without reading their values.
+    A batch stores each of its different rows once, with the files that have it, and never looks
+    at what is stored already. ``exported_rows`` adds the batches up.
     """
-    open_files = CsvFiles.from_table if "content" in files.columns else CsvFiles.from_listing
+    return _collect(files, CsvFiles.from_table, store, interval)
 
-    def merge(batch: DataFrame, draft: Draft) -> None:
-        parsed = materialize(dump.parse_records(open_files(batch)), "parsed-exports")
-        digest = row_digest(DUMP_COLUMNS).alias("digest")
-        arrived = (
-            dump.sound_records(parsed)
-            .groupBy(*DUMP_COLUMNS)
-            .agg(
-                F.min("file_id").alias("first_file_id"),
-                F.count_distinct("file_id", "file_name").alias("n_files"),
-            )
-        )
-        arrived = materialize(arrived.select(digest, "*"), "arrived-rows")
-        known = store.read_matching(EXPORTED_ROWS, arrived.drop(*DUMP_COLUMNS), ["digest"])
-        known = known.toDF("digest", "known_first", "known_files")
-        rows = arrived.join(known, "digest", "left").select(
-            "digest",
-            *DUMP_COLUMNS,
-            F.least("first_file_id", "known_first").alias("first_file_id"),
-            (F.col("n_files") + F.zeroifnull("known_files")).alias("n_files"),
-        )
-        draft.upsert(EXPORTED_ROWS, rows, ["digest"])
-        draft.append(QUARANTINE, dump.set_aside(parsed))
 
-    return start_stream(files, store, merge, interval=interval)
+def exported_rows(store: Store) -> DataFrame:
+    """Each different row once, with the first file that has it and how many files do."""
+    merged = F.min("first_file_id").alias("first_file_id"), F.sum("n_files").alias("n_files")
+    return store.read(EXPORTED_ROWS).groupBy(*DUMP_COLUMNS).agg(*merged)
 
 
-def exported_rows(store: Store) -> DataFrame:
-    """The rows that ``collect_exported_rows`` has stored."""
-    return store.read(EXPORTED_ROWS).drop("digest")
+def _collect(
+    files: DataFrame,
+    open_files: Callable[[DataFrame], CsvFiles],
+    store: Store,
+    interval: str | None,
+) -> StreamingQuery:
+    def add(batch: DataFrame, draft: Draft) -> None:
+        parsed = materialize(dump.parse_records(open_files(batch)), "parsed-exports")
+        first_file = F.min("file_id").alias("first_file_id")
+        n_files = F.count_distinct("file_id", "file_name").alias("n_files")
+        arrived = dump.sound_records(parsed).groupBy(*DUMP_COLUMNS).agg(first_file, n_files)
+        draft.append(EXPORTED_ROWS, arrived)
+        draft.append(QUARANTINE, dump.set_aside(parsed))
+
+    return start_stream(files, store, add, interval=interval)
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
@@ -111,5 +117,5 @@ def _first_arrivals(rows: DataFrame) -> DataFrame:
     return first_deliveries(digests, "_digest").drop("_digest")
 
 
-def _enriched(batch: DataFrame, run: Reconciliation) -> DataFrame:
-    return enrich.enrich_distinct(batch, run.creators, run.physicians, run.rules)
+def _enriched(arrivals: DataFrame, run: Reconciliation) -> DataFrame:
+    return enrich.enrich_distinct(arrivals, run.creators, run.physicians, run.rules)

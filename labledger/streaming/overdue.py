@@ -10,20 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labledger.functions.dates import moment
 from labledger.incremental.updates import has_line
+from labledger.operators.cohorts import REGISTERED
 from labledger.operators.enrich import status_clean
-from labledger.operators.joins import join_lookup
 from labledger.schema import ORDER_LINE
 from labledger.storage.scratch import materialize
 from labledger.storage.store import Draft, Store
 from labledger.streaming.sink import start_stream
 
-SAMPLE_EVENTS = "sample_events"
 WAITING_SAMPLES = "waiting_samples"
 OVERDUE_SAMPLES = "overdue_samples"
 
 COLLECTED = "Collected"
-# A reported sample has been registered too, even if that update never came.
-REGISTERED = ("Accessioned", "Reported")
 
 
 def watch_samples(
@@ -37,17 +34,13 @@ def watch_samples(
     The clock is the latest change time seen, never the machine's. A batch judges the samples
     that it has news of, which may withdraw an alert, and those that were still waiting.
     """
-    events = updates.select(*ORDER_LINE, "changed_at", status_clean().alias("status_clean"))
 
     def update(batch: DataFrame, draft: Draft) -> None:
         before = datetime.fromisoformat(store.note("clock", datetime.min.isoformat()))
-        clock = max(before, batch.agg(F.max("changed_at")).first()[0] or before)
-        news = batch.where(has_line() & F.col("status_clean").isin(COLLECTED, *REGISTERED))
-        touched = news.union(store.read_matching(SAMPLE_EVENTS, news, ORDER_LINE))
-        samples = sample_deadlines(touched, allowed)
+        clock = max(before, batch.agg(F.max("last_changed_at")).first()[0] or before)
+        samples = batch.dropna(subset="collected_at").drop("last_changed_at")
         if WAITING_SAMPLES in store:
-            heard_of = news.select(*ORDER_LINE).distinct()
-            silent = store.read(WAITING_SAMPLES).join(heard_of, list(ORDER_LINE), "left_anti")
+            silent = store.read(WAITING_SAMPLES).join(samples, list(ORDER_LINE), "left_anti")
             samples = samples.unionByName(silent)
         samples = materialize(samples, "samples")
 
@@ -55,20 +48,32 @@ def watch_samples(
         in_time = samples.where(~is_overdue)
         draft.upsert(OVERDUE_SAMPLES, samples.where(is_overdue), ORDER_LINE, retract=in_time)
         draft.replace(WAITING_SAMPLES, in_time.where(F.isnull("accessioned_at")))
-        draft.append(SAMPLE_EVENTS, news.distinct())
         draft.note("clock", clock.isoformat())
 
-    return start_stream(events, store, update, interval=interval)
+    return start_stream(sample_deadlines(updates, allowed), store, update, "update", interval)
 
 
-def sample_deadlines(events: DataFrame, allowed: timedelta) -> DataFrame:
-    """Per collected line: its first collection, the deadline, and the first registration since."""
-    status, changed_at = F.col("status_clean"), F.col("changed_at")
-    collections = events.where(status == COLLECTED).groupBy(*ORDER_LINE)
-    collections = collections.agg(F.min(changed_at).alias("collected_at"))
-    registers = status.isin(*REGISTERED) & (changed_at >= F.col("collected_at"))
-    return (
-        join_lookup(events, collections, ORDER_LINE, "inner")
-        .groupBy(*ORDER_LINE, "collected_at", (F.col("collected_at") + allowed).alias("due_at"))
-        .agg(F.min(F.when(registers, changed_at)).alias("accessioned_at"))
+def sample_deadlines(updates: DataFrame, allowed: timedelta) -> DataFrame:
+    """Per line: its first collection, the deadline, and the first registration since.
+
+    A late update may move the collection back, so the state keeps a line's different registration
+    times. Updates that concern no sample only move the clock, in one row without a line.
+    """
+    status, changed_at = F.col("status"), F.col("changed_at")
+    is_news = has_line() & status_clean().isin(COLLECTED, *REGISTERED)
+    events = updates.withColumn("status", F.when(is_news, status_clean()))
+    line = [F.when(status.isNotNull(), F.col(name)).alias(name) for name in ORDER_LINE]
+    lines = events.select(*line, status, changed_at).groupBy(*ORDER_LINE)
+    lines = lines.agg(
+        F.min(F.when(status == COLLECTED, changed_at)).alias("collected_at"),
+        F.collect_set(F.when(status != COLLECTED, changed_at)).alias("registrations"),
+        F.max(changed_at).alias("last_changed_at"),
+    )
+    since = F.filter("registrations", lambda time: time >= F.col("collected_at"))
+    return lines.select(
+        *ORDER_LINE,
+        "collected_at",
+        (F.col("collected_at") + allowed).alias("due_at"),
+        F.array_min(since).alias("accessioned_at"),
+        "last_changed_at",
     )

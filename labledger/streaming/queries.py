@@ -17,7 +17,7 @@ def stream_dump_folder(
 ) -> DataFrame:
     """Take in CSV exports as they arrive and keep one table of their distinct order rows."""
     store = Store.at(spark, options.output)
-    files = Tables(spark, data_dir).dump_files
+    files = Tables(spark, data_dir).path("dump_files")
     replay(files, store, lambda stream: orders.collect_exported_rows(stream, store))
     return orders.exported_rows(store)
 
@@ -28,7 +28,8 @@ def stream_billable_orders(
     """Classify, enrich and deduplicate orders as they arrive, appending the billable ones."""
     store = Store.at(spark, options.output)
     run = Reconciliation.from_folder(spark, data_dir, options)
-    replay(run.dump, store, lambda stream: orders.collect_billable_orders(run.on(stream), store))
+    dump = Tables(spark, data_dir).path("order_dump")
+    replay(dump, store, lambda stream: orders.collect_billable_orders(run.on(stream), store))
     return store.read(orders.BILLABLE_ORDERS)
 
 
@@ -38,7 +39,8 @@ def stream_patient_alerts(
     """Flag overlapping, duplicate and cancelled patients while the month's orders come in."""
     store = Store.at(spark, options.output)
     run = Reconciliation.from_folder(spark, data_dir, options)
-    replay(run.dump, store, lambda stream: orders.flag_patients(run.on(stream), store))
+    dump = Tables(spark, data_dir).path("order_dump")
+    replay(dump, store, lambda stream: orders.flag_patients(run.on(stream), store))
     return orders.patient_alerts(store)
 
 
@@ -48,7 +50,7 @@ def stream_revenue_summary(
     """Keep the month's adjusted revenue current while orders change status and amount."""
     store = Store.at(spark, options.output)
     run = Reconciliation.from_folder(spark, data_dir, options)
-    changes = Tables(spark, data_dir).updates
+    changes = Tables(spark, data_dir).path("order_updates")
     replay(changes, store, lambda stream: revenue.track_revenue(run, stream, store))
     return store.read(revenue.REVENUE_SUMMARY)
 
@@ -58,7 +60,7 @@ def stream_latest_status(
 ) -> DataFrame:
     """Track every order line's status from updates that come late, twice or out of order."""
     store = Store.at(spark, options.output)
-    changes = Tables(spark, data_dir).updates
+    changes = Tables(spark, data_dir).path("order_updates")
     replay(changes, store, lambda stream: updates.track_latest_status(stream, store))
     return store.read(updates.LATEST_STATUS)
 
@@ -68,7 +70,7 @@ def stream_hourly_activity(
 ) -> DataFrame:
     """Count status changes and their value per hour, setting late updates aside."""
     store = Store.at(spark, options.output)
-    changes = Tables(spark, data_dir).updates
+    changes = Tables(spark, data_dir).path("order_updates")
     replay(changes, store, lambda stream: updates.count_hourly_activity(stream, store))
     return store.read(updates.HOURLY_ACTIVITY)
 
@@ -78,7 +80,7 @@ def stream_overdue_samples(
 ) -> DataFrame:
     """Raise an alert for every collected sample that is not accessioned within 72 hours."""
     store = Store.at(spark, options.output)
-    changes = Tables(spark, data_dir).updates
+    changes = Tables(spark, data_dir).path("order_updates")
     replay(changes, store, lambda stream: overdue.watch_samples(stream, store))
     return store.read(overdue.OVERDUE_SAMPLES)
 
@@ -91,7 +93,7 @@ def stream_returning_patients(
     run = Reconciliation.from_folder(spark, data_dir, options)
     history = run.patient_history(Span.before(run.period.next_month_start))
     replay(
-        Tables(spark, data_dir).updates,
+        Tables(spark, data_dir).path("order_updates"),
         store,
         lambda stream: updates.match_returning_patients(stream, run.dump, history, store),
     )

@@ -27,6 +27,7 @@ def start_stream(
     apply_batch: Callable[[DataFrame, Draft], None],
     output_mode: str = "append",
     interval: str | None = None,
+    reads_once: bool = False,
 ) -> StreamingQuery:
     """Start handing each batch of ``stream`` to ``apply_batch`` with a draft to write it to.
 
@@ -35,18 +36,19 @@ def start_stream(
     repeats is either written afresh or recognised as committed.
 
     With an ``interval`` such as ``"1 minute"`` the stream keeps running. Without one it ends
-    once it has processed all that had arrived.
+    once it has processed all that had arrived. A batch is stored first, unless ``apply_batch``
+    ``reads_once``.
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        with short_lived_tables(store.spark):
+        if number <= store.note(_LAST_BATCH, -1):
             # Computing the batch advances the stream's state, so even a committed one is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with short_lived_tables(store.spark), store.draft() as draft:
             # It is read back outside the stream's session, which has adaptive planning turned off.
-            rows = materialize(batch, "batch", store.spark)
-            if number > store.note(_LAST_BATCH, -1):
-                with store.draft() as draft:
-                    apply_batch(rows, draft)
-                    draft.note(_LAST_BATCH, number)
+            apply_batch(batch if reads_once else materialize(batch, "batch", store.spark), draft)
+            draft.note(_LAST_BATCH, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with temporary_settings(stream.sparkSession, _STATE_ON_DISK):

@@ -48,7 +48,7 @@ def track_latest_status(
     def update(batch: DataFrame, draft: Draft) -> None:
         draft.upsert(LATEST_STATUS, batch, ORDER_LINE)
 
-    return start_stream(lines, store, update, "update", interval)
+    return start_stream(lines, store, update, "update", interval, reads_once=True)
 
 
 def count_hourly_activity(

@@ -1,6 +1,8 @@
 """Streams lose and double nothing when they are stopped, and take late news into account."""
 
 from datetime import datetime
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -104,12 +106,42 @@ def test_watching_a_folder_of_csv_files(spark, store, tmp_path):
         {"export 12.csv": f"{header}\n001\n001\n002", "broken export.csv": "Order Number\n003"},
         {"export 3 [résent+].csv": f"{header}\r\n001\r\n"},
         {"export 4.csv": ""},
+        {"export 5.csv": header},
     ]
     for files in deliveries:
         for name, content in files.items():
             (folder / name).write_bytes(content.encode())
-        stream = inputs.watch_csv_files(spark, str(folder))
-        orders.collect_exported_rows(stream, store).awaitTermination()
+        orders.watch_exports(str(folder), store).awaitTermination()
     rows = rows_of(orders.exported_rows(store), "order_number", "first_file_id", "n_files")
     assert rows == {("001", 3, 2): 1, ("002", 12, 1): 1}
-    assert values_of(store.read(orders.QUARANTINE), "reason") == ["missing_columns"]
+    assert values_of(store.read(orders.QUARANTINE), "reason") == ["empty", "missing_columns"]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["billable_orders", "dump_folder", "patient_alerts", "latest_status", "overdue_samples"],
+)
+def test_a_batch_reads_no_stored_table_that_grows_with_history(spark, awkward_dir, name):
+    reads, read = [], Store._table
+
+    def watched(store, table):
+        reads.append(table)
+        return read(store, table)
+
+    with patch.object(Store, "_table", watched):
+        STREAMS[f"stream_{name}"](spark, str(awkward_dir))
+    assert set(reads[:-1]) <= {overdue.WAITING_SAMPLES}
+
+
+def test_several_files_are_replayed_in_place_and_refused_once_changed(spark, store, tmp_path):
+    def add_and_replay(*numbers):
+        for n in numbers:
+            updates_of(spark, update(n, "2026-02-01")).coalesce(1).write.parquet(path, "append")
+        inputs.replay(path, store, lambda stream: updates.track_latest_status(stream, store))
+
+    path = str(tmp_path / "updates")
+    add_and_replay(1, 2, 3)
+    assert store.note("last_batch") == 2 and not list(Path(store.root.path).glob("replay-*"))
+    assert values_of(store.read(updates.LATEST_STATUS), "n_updates") == [3]
+    with pytest.raises(ValueError, match="built from other files"):
+        add_and_replay(4)
