@@ -1,35 +1,32 @@
 """Linear models in which every value of a few categories has an effect of its own.
 
-Orders are first reduced to one weighted row per combination of categories, so that training
-passes over far fewer rows than the dump has. Values are hashed, which bounds the model's size
-and needs no vocabulary. Effects are shrunk towards zero, where an unseen or null value stays.
+Orders are first reduced to one weighted row per combination of categories. The effects are tables
+that grow with the categories and are joined to those rows. They are fitted one category at a
+time, each taking up what the others leave unexplained (backfitting), and are shrunk towards zero,
+where an unseen or null value stays.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labledger.operators.columns import column, stack
+from labledger.operators.joins import join_lookup
 from labledger.storage.scratch import materialize
 from labledger.storage.store import Store
 
-# The hash space has this many slots per distinct value, within these powers of two.
-_SLOTS_PER_VALUE = 8
-_FEWEST_BITS, _MOST_BITS = 16, 20
+_SWEEPS = 4
+_BASELINE = "baseline"
 
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """A model that is kept in a store under ``name``.
+    """A model that is kept in a store as the table ``name``: ``feature``, ``value``, ``effect``.
 
     ``shrinkage`` is the strength of the ridge penalty, in orders: roughly how many a value
     needs before half of its apparent effect is believed. A model that ``predicts_chance``
@@ -43,40 +40,52 @@ class EffectsModel:
 
     def train(self, orders: DataFrame, label: Column, store: Store) -> None:
         """Learn ``label`` from ``orders`` and store the model."""
-        cells = materialize(self._cells(orders, label), "training-cells")
-        weight, *n_values = cells.agg(
-            F.sum("weight"), *map(F.approx_count_distinct, self.features)
-        ).first()
-        bits = min(max((_SLOTS_PER_VALUE * sum(n_values)).bit_length(), _FEWEST_BITS), _MOST_BITS)
-        hasher = FeatureHasher(
-            inputCols=list(self.features), outputCol="features", numFeatures=2**bits
-        )
-        regression = (LogisticRegression if self.predicts_chance else LinearRegression)(
-            weightCol="weight", regParam=self.shrinkage / weight, standardization=False, maxIter=40
-        )
-        model = Pipeline(stages=[hasher, regression]).fit(cells)
+        cells = orders.withColumns(self._texts()).groupBy(*self.features)
+        cells = cells.agg(F.sum(label.cast("double")).alias("observed"), F.count("*").alias("n"))
+        cells = materialize(cells, "training-cells")
+        baseline = self._baseline(*cells.agg(F.sum("observed"), F.sum("n")).fillna(0).first())
+        effects: dict[str, DataFrame] = {}
+        for feature in list(self.features) * _SWEEPS:
+            improved = self._improved(self._scored(cells, baseline, effects), feature)
+            effects[feature] = materialize(improved, "effects")
+
+        effects[_BASELINE] = store.spark.range(1).select(F.lit(baseline).alias("effect"))
+        named = [table.withColumn("feature", F.lit(name)) for name, table in effects.items()]
         with store.draft() as draft:
-            draft.attach(self.name, model.save)
+            draft.replace(self.name, stack(named).select("feature", "value", "effect"))
 
     def score(self, orders: DataFrame, store: Store) -> DataFrame:
         """Add the stored model's ``score`` to ``orders``."""
-        (path,) = store.paths(self.name)
-        scored = PipelineModel.load(path).transform(orders.withColumns(self._texts()))
-        score = vector_to_array("probability")[1] if self.predicts_chance else F.col("prediction")
-        return scored.select(*map(column, orders.columns), score.alias("score"))
+        model = store.read(self.name)
+        baseline = model.where(F.col("feature") == _BASELINE).first().effect
+        effects = {name: model.where(F.col("feature") == name) for name in self.features}
+        scored = self._scored(orders.withColumns(self._texts()), baseline, effects)
+        return scored.select(*map(column, orders.columns), "score")
 
     def _texts(self) -> dict[str, Column]:
         return {name: value.cast("string") for name, value in self.features.items()}
 
-    def _cells(self, orders: DataFrame, label: Column) -> DataFrame:
-        """Weighted training rows. Two all but weightless ones make a model even of no orders."""
-        labelled = orders.withColumns({**self._texts(), "label": label.cast("double")})
-        weight = F.count("*").cast("double").alias("weight")
+    def _baseline(self, observed: float, n_orders: int) -> float:
         if self.predicts_chance:
-            cells = labelled.groupBy(*self.features, "label").agg(weight)
-        else:
-            cells = labelled.groupBy(*self.features).agg(F.avg("label").alias("label"), weight)
-        anchors = orders.sparkSession.range(0, 2, numPartitions=1).select(
-            F.col("id").cast("double").alias("label"), F.lit(1e-3).alias("weight")
-        )
-        return stack([cells, anchors])
+            return math.log((observed + 0.5) / (n_orders - observed + 0.5))
+        return observed / max(n_orders, 1)
+
+    def _scored(self, rows: DataFrame, baseline: float, effects: dict[str, DataFrame]) -> DataFrame:
+        """Add each feature's effect, zero while it has no table, and the ``score`` they make."""
+        joined = rows.withColumns({f"{name}_effect": F.lit(0.0) for name in self.features})
+        for name, table in effects.items():
+            lookup = table.select("value", "effect").toDF(name, "effect")
+            joined = join_lookup(joined, lookup, [name], key_sample=rows.select(name))
+            joined = joined.withColumn(f"{name}_effect", F.zeroifnull("effect")).drop("effect")
+        level = sum((F.col(f"{name}_effect") for name in self.features), F.lit(baseline))
+        score = 1 / (1 + F.exp(-level)) if self.predicts_chance else level
+        return joined.withColumn("score", score)
+
+    def _improved(self, cells: DataFrame, feature: str) -> DataFrame:
+        """A Newton step for all of a feature's effects, held within 1 on the scale of log odds."""
+        score, n, effect = F.col("score"), F.col("n"), F.first(f"{feature}_effect")
+        slope = F.sum(F.col("observed") - n * score) - self.shrinkage * effect
+        curvature = F.sum(n * score * (1 - score) if self.predicts_chance else n) + self.shrinkage
+        step = slope / (F.greatest(curvature, F.abs(slope)) if self.predicts_chance else curvature)
+        values = cells.dropna(subset=feature).groupBy(F.col(feature).alias("value"))
+        return values.agg((effect + step).alias("effect"))

@@ -17,9 +17,8 @@ from labledger.operators.dedup import select_per_distinct_row
 from labledger.operators.enrich import order_time
 from labledger.storage.scratch import materialize
 
-# The trend is learned from this many weeks; an order's weight in its test's share halves in
-# this many days.
-TREND_WEEKS = 16
+# A day's weight halves in so many days, in the trend and in its tests' shares.
+TREND_HALF_LIFE_DAYS = 56
 SHARE_HALF_LIFE_DAYS = 28
 
 
@@ -33,8 +32,8 @@ def forecast_test_volume(
     counts = materialize(dated.groupBy("test_ordered", day).count(), "daily-volume").dropna()
     past = counts.where(day < 0)
 
-    recent = past.where(day >= -7 * TREND_WEEKS).groupBy(day).agg(F.sum(count))
-    totals = F.lit(_project_totals(dict(recent.collect()), n_days))
+    # The calendar bounds the number of days.
+    totals = F.lit(_project_totals(dict(past.groupBy(day).agg(F.sum(count)).collect()), n_days))
     weight = F.sum(count * F.pow(2.0, day / SHARE_HALF_LIFE_DAYS))
     share = weight / (past.agg(weight).first()[0] or 1.0)
     return (
@@ -54,12 +53,22 @@ def forecast_test_volume(
 def _project_totals(totals: dict[int, int], n_days: int) -> list[float]:
     """Carry the totals of the days before day 0 forward, by weekly growth and weekday.
 
-    Both are medians, so a campaign or a holiday of a week or two moves neither.
+    Every week with orders counts, the recent ones most. The fit has the least absolute errors, so
+    a campaign or a holiday of a week or two hardly moves it.
     """
-    n_weeks = max(1, -min(totals, default=0) // 7)
-    weeks = np.arange(-n_weeks, 0)
-    logs = np.log1p([[totals.get(7 * week + i, 0) for i in range(7)] for week in weeks])
-    slopes = [(logs[lag:] - logs[:-lag]).ravel() / lag for lag in range(1, n_weeks)]
-    growth = np.median(np.concatenate(slopes)) if slopes else 0.0
-    level = np.median(logs - growth * weeks[:, None], axis=0)
-    return [max(0.0, float(np.expm1(level[i % 7] + growth * (i // 7)))) for i in range(n_days)]
+    if not totals:
+        return [0.0] * n_days
+    days = np.array([7 * week + i for week in sorted({d // 7 for d in totals}) for i in range(7)])
+
+    def terms(days: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.eye(7)[days % 7], days // 7 - max(totals) // 7])
+
+    known, logs = terms(days), np.log1p([totals.get(day, 0) for day in days])
+    recency, errors = 2.0 ** ((days - days.max()) / TREND_HALF_LIFE_DAYS), 1.0
+    for _ in range(30):
+        scale = np.sqrt(recency / np.maximum(errors, 0.01))
+        fit = np.linalg.lstsq(known * scale[:, None], logs * scale)[0]
+        errors = np.abs(known @ fit - logs)
+    # After a long silence, a trend must not carry the forecast far beyond anything seen.
+    ahead = np.clip(terms(np.arange(n_days)) @ fit, 0, logs.max() + 1)
+    return np.expm1(ahead).tolist()

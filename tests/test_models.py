@@ -64,6 +64,8 @@ def test_delays_are_closer_than_the_median_delay(spark, folder, history):
     hours = (history.accession_ts - history.order_ts).dt.total_seconds() / 3600
     usual = hours[hours.between(0, 2160) & (history.accession_ts < "2025-12-10")].median()
     scored = queries.predict_accession_delay(spark, folder).toPandas()
+    actual = hours.where(hours.between(0, 2160), -1)[history.order_ts >= "2025-12-10"]
+    assert sorted(scored.actual_hours.fillna(-1)) == pytest.approx(sorted(actual))
     error = (scored.predicted_hours - scored.actual_hours).abs().median()
     assert error <= 0.7 * (usual - scored.actual_hours).abs().median()
 
@@ -80,9 +82,16 @@ def test_the_forecast_is_closer_than_repeating_last_week(spark, folder, history)
     assert error <= 0.95 * simple_error
 
 
-def test_segments_are_tighter_than_fifths_by_revenue(spark, folder):
+def test_segments_are_tighter_than_fifths_by_revenue(spark, folder, history):
     found = queries.physician_segments(spark, folder).toPandas()
-    logs = np.log1p(found[["n_rows", "amount_total", "idle_days"]].astype(float))
+    priced = history[(history.amount > 0) & (history.order_ts < "2026-01-22")]
+    priced = priced.assign(age=(pd.Timestamp("2026-01-22") - priced.order_ts.dt.floor("D")).dt.days)
+    measures = priced.groupby("physician_name").agg(
+        n_rows=("amount", "size"), amount_total=("amount", "sum"), idle_days=("age", "min")
+    )
+    reported = found.set_index("physician_name").sort_index()[measures.columns].astype(float)
+    pd.testing.assert_frame_equal(reported, measures.astype(float))
+    logs = np.log1p(found[measures.columns].astype(float))
     points = (logs - logs.mean()) / logs.std(ddof=0)
 
     def scatter(groups):
@@ -100,6 +109,7 @@ def test_segments_are_tighter_than_fifths_by_revenue(spark, folder):
     [
         (orders.problem_case_risk, "accession_status"),
         (orders.estimate_missing_amounts, "amount"),
+        (orders.predict_accession_delay, "accession_raw"),
     ],
 )
 def test_predictions_ignore_the_outcomes_of_later_orders(spark, awkward_dir, store, job, outcome):
