@@ -6,16 +6,23 @@ equal when each loses at most k characters, so only texts that share such a rema
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labledger.operators.columns import stack
+from labledger.operators.joins import join_lookup
 from labledger.operators.sizing import spread
+from labledger.storage.scratch import materialize
 
 # A text has about length² / 2 remainders after two deletions. Longer texts than this are
 # matched by their thirds instead, of which two edits leave at least one intact.
 _LONGEST_BY_DELETION = 64
+# A third with more texts than this on both sides is taken out of them, and what is left is cut
+# again, until it is this short.
+_CROWDED = 16
+_LONGEST_REST_BY_DELETION = 12
 
 
 def one_edit_links(texts: DataFrame, block: Sequence[str] = ()) -> DataFrame:
@@ -44,40 +51,77 @@ def one_edit_links(texts: DataFrame, block: Sequence[str] = ()) -> DataFrame:
 
 def pairs_within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs of a left and a right ``form`` at most two edits apart, with their ``distance``."""
-    left, right = (spread(side.select("form").distinct(), growth=200) for side in (left, right))
-    length, limit = F.length("form"), _LONGEST_BY_DELETION
-    probes = _remainder_keys(left.where(length <= limit + 2)).union(
-        _third_keys(left.where(length > limit - 2), slack=2)
-    )
-    index = _remainder_keys(right.where(length <= limit)).union(
-        _third_keys(right.where(length > limit), slack=0)
-    )
-    # Spark would judge the keys by the size of the texts they come from, and broadcast them.
-    index = index.toDF("right_form", "key").hint("merge")
-    candidates = probes.toDF("left_form", "key").join(index, "key")
     distance = F.levenshtein("left_form", "right_form", 2).alias("distance")
-    return candidates.select("left_form", "right_form", distance).where("distance >= 0").distinct()
+    return candidate_pairs(left, right).select("*", distance).where("distance >= 0").distinct()
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """A ``left_form`` and ``right_form`` for each time that two texts meet under a key.
+
+    Each text is filed under the ``size`` of the right one: a left text under all that it may have.
+    """
+    start = {"rest": F.col("form"), "key": F.lit(0).cast("long")}
+    length = F.length("form")
+    sides = [
+        side.select("form")
+        .distinct()
+        .withColumns(start | {"is_left": F.lit(slack > 0)})
+        .withColumn("size", _each(length - slack, length + slack))
+        for side, slack in ((left, 2), (right, 0))
+    ]
+    keys = stack(part.select("is_left", "form", "key") for part in _keys(stack(sides)))
+    probes = keys.where("is_left").select(F.col("form").alias("left_form"), "key")
+    index = keys.where("NOT is_left").select(F.col("form").alias("right_form"), "key")
+    # Spark would judge the keys by the size of the texts they come from, and broadcast them.
+    return probes.join(index.hint("merge"), "key").drop("key")
+
+
+def _keys(texts: DataFrame) -> Iterator[DataFrame]:
+    """Keys that every close pair shares, none of them crowded by a part common to many texts."""
+    texts, limit = materialize(texts, "forms"), _LONGEST_BY_DELETION
+    while True:
+        yield _remainder_keys(texts.where(F.col("size") <= limit))
+        long = texts.where(F.col("size") > limit)
+        if long.isEmpty():
+            return
+        thirds = materialize(_without_thirds(long), "thirds")
+        n_each = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left"))).alias("n_each")
+        crowded = thirds.groupBy("key").agg(n_each).where(F.col("n_each") > _CROWDED)
+        crowded = materialize(crowded.select("key"), "crowded")
+        yield join_lookup(thirds, crowded, ["key"], "left_anti")
+        texts = materialize(join_lookup(thirds, crowded, ["key"], "left_semi"), "rests")
+        limit = _LONGEST_REST_BY_DELETION
 
 
 def _remainder_keys(texts: DataFrame) -> DataFrame:
     """A key for each way to delete up to two characters; cutting past the end deletes none."""
-    end = F.length("form") + 1
-    once = texts.withColumn("first", _each(1, end))
-    once = once.withColumn("rest", _without("form", F.col("first")))
+    end = F.length("rest") + 1
+    once = spread(texts.drop("size").distinct(), growth=100).withColumn("first", _each(1, end))
+    once = once.withColumn("shorter", _without("rest", F.col("first")))
     twice = once.withColumn("second", _each(F.col("first"), end))
-    return twice.select("form", F.xxhash64(_without("rest", F.col("second"))))
+    return twice.withColumn("key", F.xxhash64("key", _without("shorter", F.col("second"))))
 
 
-def _third_keys(texts: DataFrame, slack: int) -> DataFrame:
-    """Keys for the thirds that a text of up to ``slack`` other length and offset would have."""
-    size, third = F.col("size"), F.col("third")
+def _without_thirds(texts: DataFrame) -> DataFrame:
+    """Move each third of ``rest`` into the key; in a left text it may lie two places off.
+
+    Taking an intact third out of both texts of a pair leaves them no more edits apart.
+    """
+    size, third, slack = F.col("size"), F.col("third"), F.when(F.col("is_left"), 2).otherwise(0)
     start, end = (size * third / 3).cast("int"), (size * (third + 1) / 3).cast("int")
-    piece = F.substring("form", start + F.col("offset") + 1, end - start)
+    place, width = start + F.col("offset") + 1, end - start
+    moved = {
+        "key": F.xxhash64("key", size, third, F.substring("rest", place, width)),
+        "rest": F.overlay("rest", F.lit(""), place, width),
+        "size": size - width,
+    }
     return (
-        texts.withColumn("size", _each(F.length("form") - slack, F.length("form") + slack))
-        .withColumn("third", _each(0, 2))
+        texts.withColumn("third", _each(0, 2))
         .withColumn("offset", _each(-slack, slack))
-        .select("form", F.xxhash64(size, third, piece))
+        .where(place.between(1, F.length("rest") - width + 1))
+        .withColumns(moved)
+        .select(texts.columns)
+        .distinct()
     )
 
 
