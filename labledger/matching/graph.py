@@ -36,22 +36,22 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     Each task finds the components of its share of the links. Every node then merges into the
     lowest-ranked node that any task connected it with, under a fresh pseudo-random ranking, and
     the smaller graph is treated in the same way (randomised contraction; Bögeholz, Brand and
-    Todor, 2020). The steps grow at most with the logarithm of the nodes, even for long chains.
+    Todor, 2020). The steps grow at most with the logarithm of the nodes, even for long chains,
+    and end when the links that remain are no more than one task's share.
     """
     ship_library(links.sparkSession)
     remaining = WorkingTable(_simplified(links), "links")
     merges: list[WorkingTable] = []
-    while n_links := remaining.rows.count():
+    while (n_links := remaining.rows.count()) > links_per_task:
         shares = remaining.rows.repartitionByRange(-(-n_links // links_per_task), "left", "right")
-        merge = WorkingTable(_lowest_connected(shares, seed=len(merges)), "merges")
+        lowest = F.min_by("component", _rank("component", len(merges))).alias("component")
+        merge = WorkingTable(_offers(shares, len(merges)).groupBy("node").agg(lowest), "merges")
         relabelled = _relabelled(remaining.rows, "left", merge.rows)
         relabelled = _relabelled(relabelled, "right", merge.rows, remaining.rows)
         remaining = remaining.replaced_by(_simplified(relabelled), "links")
         merges.append(merge)
-    if not merges:
-        return remaining.rows.toDF("node", "component")
 
-    components = merges.pop()
+    components = remaining.replaced_by(_offers(remaining.rows.coalesce(1), seed=0), "components")
     for earlier in reversed(merges):
         relabelled = _relabelled(earlier.rows, "component", components.rows)
         components = components.replaced_by(relabelled, "components")
@@ -94,13 +94,14 @@ def _simplified(links: DataFrame) -> DataFrame:
     return links.where("left != right").select(*ends).distinct()
 
 
-def _lowest_connected(links: DataFrame, seed: int) -> DataFrame:
-    def rank(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name).alias(f"{name}_rank")
+def _rank(name: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), name)
 
-    ranked = links.select("left", "right", rank("left"), rank("right"))
-    offers = ranked.mapInArrow(_lowest_in_task, "node long, lowest long")
-    return offers.groupBy("node").agg(F.min_by("lowest", rank("lowest")).alias("component"))
+
+def _offers(links: DataFrame, seed: int) -> DataFrame:
+    """For each task and ``node``, the lowest-ranked node of its ``component`` in that task."""
+    ranked = links.withColumns({f"{end}_rank": _rank(end, seed) for end in ("left", "right")})
+    return ranked.mapInArrow(_lowest_in_task, "node long, component long")
 
 
 def _lowest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +110,7 @@ def _lowest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         _, first, by_rank = np.unique(np.concatenate(ranks), return_index=True, return_inverse=True)
         nodes = np.concatenate([left, right])[first]
         lowest = smallest_connected(len(nodes), *by_rank.reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "lowest": nodes[lowest]})
+        yield pa.record_batch({"node": nodes, "component": nodes[lowest]})
 
 
 def _relabelled(
