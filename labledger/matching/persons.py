@@ -2,8 +2,8 @@
 
 Two visits are weighed in the manner of Fellegi and Sunter (1969). The odds that they belong to
 one person start from how common the name is, and rise or fall with their physicians, facilities
-and dates. No labels are needed. Visits under one rare name show what a person's visits look
-like, and visits paired at random show what chance looks like.
+and dates. No labels are needed. Visits paired at random show what chance looks like, and what
+visits under one name have in common beyond that shows what a person's visits look like.
 
 Each visit is compared only with the one before it in each of a few blocks, and accepted links
 are joined up afterwards, so the work grows in step with the visits and no block is cut short.
@@ -11,11 +11,12 @@ are joined up afterwards, so the work grows in step with the visits and no block
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from labledger.config import DEFAULT_RULES, PLACEHOLDER_PATIENT, PLACEHOLDER_PHYSICIAN, Rules
@@ -37,15 +38,16 @@ KNOWN_PLACEHOLDERS = (PLACEHOLDER_PATIENT, "Unknown", "Test")
 
 # A name seen at more facilities than this for each of its likely bearers is a placeholder too.
 _MOST_FACILITIES_PER_PERSON = 20
-# A name with fewer expected namesakes than this is taken to be one person's when learning.
-_RARE = 0.05
-# With fewer than this, the name alone outweighs any difference in place or time.
+# A person comes back to no more facilities than this, so each further one shows a namesake.
+_HOMES_PER_PERSON = 2
+# With fewer expected namesakes than this, the name alone outweighs any difference in place or time.
 _UNIQUE = 0.001
 # How many other people are assumed to have a part of a name that no other name has.
 _UNSEEN_BEARERS = 0.1
 # About this many different slips are likely in a name: a letter dropped, doubled or mistaken.
 _LIKELY_SLIPS = 100
 
+_ASPECTS = ("place", "gap")
 _COMPARED = ("id", "form", "namesakes", "physician", "facility", "order_date")
 _SHARED_PLACES = (("physician",), ("facility",), ("physician", "facility"))
 
@@ -60,15 +62,11 @@ class Evidence:
     @classmethod
     def learn(cls, comparisons: DataFrame) -> Evidence:
         """Learn from the counts of the few hundred possible kinds of comparison."""
-        is_rare = (F.col("namesakes") < _RARE).alias("is_rare")
-        kinds = comparisons.groupBy("origin", is_rare, "place", "gap").count().collect()
-        ratios = {}
-        for aspect in ("place", "gap"):
-            personal, chance = Counter(), Counter()
-            for kind in kinds:
-                personal[kind[aspect]] += kind["count"] * (kind.origin == "name" and kind.is_rare)
-                chance[kind[aspect]] += kind["count"] * (kind.origin == "chance")
-            ratios[aspect] = {x: _share(personal, x) / _share(chance, x) for x in chance}
+        commonness = F.floor(F.log10("namesakes")).alias("commonness")
+        kinds = comparisons.groupBy("origin", commonness, *_ASPECTS).count().collect()
+        chance = _shares(kinds, [kind["count"] * (kind.origin == "chance") for kind in kinds])
+        personal = _personal_shares(kinds, chance)
+        ratios = {a: {x: personal[a][x] / chance[a][x] for x in chance[a]} for a in _ASPECTS}
         origins = Counter()
         for kind in kinds:
             origins[kind.origin] += kind["count"]
@@ -150,16 +148,19 @@ def _visits(dump: DataFrame, rules: Rules, placeholders: Sequence[str]) -> DataF
     is_listed = F.col("form").isin("", *(bare_form(F.lit(name)) for name in placeholders))
     names = _expected_namesakes(visits.where(~is_listed))
     real = names.where(F.col("own") <= _MOST_FACILITIES_PER_PERSON * (1 + F.col("namesakes")))
-    visits = join_lookup(visits, real.select("form", "namesakes"), ["form"])
+    namesakes = F.greatest("namesakes", F.col("homes") - _HOMES_PER_PERSON).alias("namesakes")
+    visits = join_lookup(visits, real.select("form", namesakes), ["form"])
     return materialize(visits.withColumn("is_placeholder", F.isnull("namesakes")), "visits")
 
 
 def _expected_namesakes(visits: DataFrame) -> DataFrame:
     """How many other people would have each name if first and last names met by chance.
 
-    People are counted as the facilities at which a name occurs; ``own`` is the name's own count.
+    People are counted as the facilities at which a name occurs; ``own`` is the name's own count,
+    and ``homes`` that of the facilities where it occurs repeatedly.
     """
-    names = visits.groupBy("form").agg(F.count_distinct(F.struct("facility")).alias("own"))
+    counts = F.count("*").alias("own"), F.count_if(F.col("count") > 1).alias("homes")
+    names = visits.groupBy("form", "facility").count().groupBy("form").agg(*counts)
     parts = {"first": F.substring_index("form", " ", 1), "last": F.substring_index("form", " ", -1)}
     names = counted = materialize(names.withColumns(parts), "names")
     namesakes = F.lit(1 / (names.agg(F.sum("own")).first()[0] or 1))
@@ -167,7 +168,7 @@ def _expected_namesakes(visits: DataFrame) -> DataFrame:
         bearers = names.groupBy(part).agg(F.sum("own").alias(f"{part}_bearers"))
         counted = join_lookup(counted, bearers, [part], "inner", names.select(part))
         namesakes *= F.col(f"{part}_bearers") - F.col("own") + _UNSEEN_BEARERS
-    return counted.select("form", "own", namesakes.alias("namesakes"))
+    return counted.select("form", "own", "homes", namesakes.alias("namesakes"))
 
 
 def _neighbours_in_blocks(visits: DataFrame) -> DataFrame:
@@ -239,6 +240,34 @@ def _compare(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _share(counts: Counter, seen: str) -> float:
-    """The share of one observation, smoothed so that none is impossible."""
-    return (counts[seen] + 0.5) / (counts.total() + 0.5 * len(counts))
+def _personal_shares(
+    kinds: list[Row], chance: dict[str, dict[str, float]]
+) -> dict[str, dict[str, float]]:
+    """Take the pairs under one name as a mixture of persons and chance, and tell them apart.
+
+    This is expectation maximisation. How many of the pairs are of one person is learned for each
+    order of magnitude of namesakes, so it needs no rare name to start from.
+    """
+    counts = [kind["count"] * (kind.origin == "name") for kind in kinds]
+    same = [n / (1 + 10.0**kind.commonness) for kind, n in zip(kinds, counts)]
+    for _ in range(50):
+        personal, n_same, n_other = _shares(kinds, same), Counter(), Counter()
+        for kind, n, own in zip(kinds, counts, same):
+            n_same[kind.commonness] += own
+            n_other[kind.commonness] += n - own
+        for i, kind in enumerate(kinds):
+            odds = (n_same[kind.commonness] + 0.5) / (n_other[kind.commonness] + 0.5)
+            odds *= math.prod(personal[a][kind[a]] / chance[a][kind[a]] for a in _ASPECTS)
+            same[i] = counts[i] * odds / (1 + odds)
+    return _shares(kinds, same)
+
+
+def _shares(kinds: list[Row], weights: list[float]) -> dict[str, dict[str, float]]:
+    """Per aspect, the share of each observation, smoothed so that none is impossible."""
+    shares = {}
+    for aspect in _ASPECTS:
+        counts = Counter({kind[aspect]: 0.5 for kind in kinds})
+        for kind, weight in zip(kinds, weights):
+            counts[kind[aspect]] += weight
+        shares[aspect] = {seen: count / counts.total() for seen, count in counts.items()}
+    return shares

@@ -3,30 +3,24 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from math import isqrt
 
 import numpy as np
 import pytest
 
 from labledger.definitions import expand_sql
 from labledger.matching import graph, persons, physicians, queries, spellings
+from labledger.matching.edits import candidate_pairs
 from labledger.matching.page_rank import page_rank
+from labledger.sources.tables import Tables
 from tests.awkward_tables import write_tables
-from tests.helpers import PHYSICIAN_SCHEMA, dump_of, order, rows_of, run_sql, table
+from tests.helpers import PHYSICIAN_SCHEMA, dump_of, edits, order, rows_of, run_sql, table
 
 
 def loose(name):
     return " ".join(name.lower().split())
 
 
-def edits(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, start=1):
-        above, row = row, [i]
-        for j, y in enumerate(b):
-            row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
-    return row[-1]
-
-
 def mistyped(rng, name, n_slips, letters="abé😀"):
     for _ in range(n_slips):
         at = rng.randrange(len(name) + 1)
@@ -42,10 +36,11 @@ def groups_of(pairs):
     return {frozenset(group) for group in groups.values()}
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark, at_scale):
+@pytest.mark.parametrize("links_per_task", [8, 1000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, at_scale, links_per_task):
     chain = random.Random(1).sample(range(60), 60)
     links = [*pairwise(chain), *((100, n) for n in range(101, 160)), (200, 201), (201, 200), (7, 7)]
-    found = graph.connected_components(table(spark, links, "left long, right long"))
+    found = graph.connected_components(table(spark, links, "left long, right long"), links_per_task)
     expected = [range(60), range(100, 160), [200, 201]]
     assert groups_of(found.collect()) == set(map(frozenset, expected))
 
@@ -67,7 +62,9 @@ def test_name_clusters_equal_those_of_all_pairs(spark):
     assert rows_of(spellings.patient_name_clusters(dump)) == Counter(expected)
 
 
-def test_similar_names_equal_those_of_all_pairs_at_every_length(spark, at_scale):
+@pytest.mark.parametrize("crowd", [16, 1])
+def test_similar_names_equal_those_of_all_pairs_at_any_length(spark, at_scale, monkeypatch, crowd):
+    monkeypatch.setattr("labledger.matching.edits._CROWDED", crowd)
     rng = random.Random(3)
     stems = ["".join(rng.choices("abcDE", k=n)) for n in (1, 4, 18, 62, 64, 65, 67, 130)]
     ordering, listed = (
@@ -86,6 +83,20 @@ def test_similar_names_equal_those_of_all_pairs_at_every_length(spark, at_scale)
     assert found == Counter((*pair, n) for pair, n in distances.items() if n <= 2)
 
 
+def test_long_names_with_a_common_part_neither_lose_pairs_nor_all_meet(spark):
+    rng = random.Random(5)
+    department = "department of clinical pathology and laboratory medicine, central hospital, dr "
+    names = [department + "".join(rng.choices("abcdefghij", k=12)) for _ in range(2000)]
+    sides = (
+        table(spark, [(form,) for form in forms], "form string")
+        for forms in ([mistyped(rng, name, 2) for name in names], names)
+    )
+    candidates = candidate_pairs(*sides).selectExpr("*", "levenshtein(left_form, right_form, 2)")
+    found = candidates.collect()
+    assert {right for _, right, distance in found if distance >= 0} == set(names)
+    assert len(found) < 200 * len(names)
+
+
 def test_regions_spread_over_any_number_of_hops(spark):
     chain = [(f"D{n}", f"H{n + side}") for n in range(9) for side in (0, 1)]
     others = [("Self Referral", "H0"), ("Self Referral", "H4"), ("D0", None), ("alone", None)]
@@ -129,18 +140,22 @@ def test_referral_rank_solves_the_linear_system(spark, data_root):
     assert {name: n for name, n, _ in ranked if n} == Counter(target for _, target in moves)
 
 
-@pytest.fixture(scope="module")
-def linked(spark):
-    """Linked visits of a population whose true person is the first part of each order number."""
-    rng = random.Random(4)
+@pytest.fixture(scope="module", params=[(4, 6), (5, 2), (6, 1)], ids=["few", "half", "all"])
+def linked(spark, request):
+    """Linked visits of a population in which few, half or all people have common names.
+
+    The true person is the first part of each order number.
+    """
+    seed, one_in = request.param
+    rng = random.Random(seed)
 
     def word():
         return "".join(rng.choice("bdgklmnprstv") + rng.choice("aeiou") for _ in range(4)).title()
 
-    common_first, common_last = [word() for _ in range(6)], [word() for _ in range(6)]
+    common_first, common_last = ([word() for _ in range(isqrt(216 // one_in))] for _ in range(2))
     orders = []
     for person in range(900):
-        has_namesakes = person % 6 == 0
+        has_namesakes = person % one_in == 0
         parts = map(rng.choice, [common_first, common_last]) if has_namesakes else [word(), word()]
         name, home = " ".join(parts), rng.randrange(600)
         for visit in range(rng.randint(1, 5)):
@@ -161,7 +176,7 @@ def linked(spark):
     return persons.link_patient_records(dump_of(spark, *orders, *orders[:50])).collect()
 
 
-def test_linking_beats_exact_names_on_precision_and_recall(linked):
+def test_linking_beats_exact_names(request, linked):
     def pairs(label):
         named = (row for row in linked if not row.order_number.startswith("x"))
         groups = groups_of((row.order_number, label(row)) for row in named)
@@ -170,7 +185,11 @@ def test_linking_beats_exact_names_on_precision_and_recall(linked):
     truth = pairs(lambda row: row.order_number.split("-")[0])
     found, by_name = pairs(lambda row: row.person_id), pairs(lambda row: row.patient_name)
     assert len(found & truth) / len(found) > 0.95 > len(by_name & truth) / len(by_name)
-    assert len(found & truth) / len(truth) > 0.88 > len(by_name & truth) / len(truth)
+    assert len(found ^ truth) < len(by_name ^ truth)
+    # A visit to another physician under a common name cannot be placed.
+    least_recall = {"few": 0.88, "half": 0.8, "all": 0.5}[request.node.callspec.id]
+    assert len(found & truth) / len(truth) > least_recall
+    assert len(by_name & truth) / len(truth) < 0.88
 
 
 def test_listed_and_learned_placeholders_join_nobody(linked):
@@ -180,6 +199,23 @@ def test_listed_and_learned_placeholders_join_nobody(linked):
         assert row.n_visits == 1 or not row.is_placeholder
 
 
+def test_health_cards_confirm_the_persons_better_than_exact_names(spark, data_root):
+    tables = Tables(spark, str(data_root / "sf0.1"))
+    cards = tables.read("card_scans").select("order_number", "card_number").dropna().distinct()
+    linked = persons.link_patient_records(tables.read("clinic_orders")).where("NOT is_placeholder")
+    visits = linked.join(cards, "order_number").toPandas()
+
+    def n_pairs(*columns):
+        sizes = visits.groupby(list(columns)).size()
+        return (sizes * (sizes - 1)).sum()
+
+    def precision_and_recall(label):
+        return n_pairs(label, "card_number") / np.array([n_pairs(label), n_pairs("card_number")])
+
+    assert (precision_and_recall("person_id") > 0.85).all()
+    assert (precision_and_recall("patient_name") < 0.85).all()
+
+
 def test_audits_by_person_join_spellings_and_spare_placeholders(spark, tmp_path):
     others = [
         order(patient_name=f"F{n}{n} L{n}{n}", physician_name=f"D{n}", facility_name=f"H{n}")
