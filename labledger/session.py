@@ -6,7 +6,7 @@ No result depends on them: the library gives the same answers in any session.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +49,8 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def small_python_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send Python workers 8 MB at a time, for jobs that need their memory for other things."""
+    return temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)})
