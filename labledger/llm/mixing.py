@@ -82,20 +82,18 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: str | None = None) -> D
     Columns with the added names are replaced, and an empty table stays empty.
     """
     carried = Carried(docs, *_INPUTS)
-    copies = _selected(carried.rows, recipe, carried.column(tokens) if tokens else None)
-    return carried.restored(copies, "domain", "epoch", "n_tokens")
+    return carried.restored(_selected(carried, recipe, tokens), "domain", "epoch", "n_tokens")
 
 
 def mixed_rows(docs: DataFrame, recipe: Recipe, tokens: str | None = None) -> DataFrame:
     """The rows of ``mix_sources``, with their columns unchanged."""
     carried = Carried(docs, *_INPUTS)
-    size = carried.column(tokens) if tokens else None
-    return carried.restored(_selected(carried.rows, recipe, size))
+    return carried.restored(_selected(carried, recipe, tokens))
 
 
-def _selected(rows: DataFrame, recipe: Recipe, size: Column | None) -> DataFrame:
-    size = F.regexp_count(whole_text(), F.lit(r"\S+")) + 1 if size is None else size
-    rows = rows.withColumn("n_tokens", F.greatest(size.cast("long"), F.lit(1)))
+def _selected(docs: Carried, recipe: Recipe, tokens: str | None) -> DataFrame:
+    size = docs.column(tokens) if tokens else F.regexp_count(whole_text(), F.lit(r"\S+")) + 1
+    rows = docs.rows.withColumn("n_tokens", F.greatest(size.cast("long"), F.lit(1)))
     routes = _routes(rows.sparkSession, recipe)
     rows = _with_leaves(rows, recipe, routes.select("lang_key", "origin", "leaf"))
     rows = rows.withColumn("identity", F.xxhash64("doc_id", "text"))
