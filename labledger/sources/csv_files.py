@@ -90,7 +90,7 @@ class CsvFiles:
         lines = spark.read.text(paths, lineSep="\n").where(is_large)
         records = assemble_records(lines, scanned_file(), MAX_RECORD_BYTES)
         headers = records.where(~is_data_record())
-        headers = headers.select("file_name", split_fields(F.col("record")).alias("header"))
+        headers = headers.select("file_name", _header(F.col("record")).alias("header"))
         large = materialize(large.join(headers, "file_name", "left"), "headers")
         return cls(stack([files, large]), records.where(is_data_record()))
 
@@ -111,13 +111,15 @@ class CsvFiles:
         if self.large_records is not None:
             large = materialize(files.where("content IS NULL AND _usable").drop("content"), "files")
             parts.append(join_lookup(self.large_records, large, ["file_name"], "inner"))
-        record, faults = F.col("record"), [(~is_data_record(), F.lit(None))]
-        faults.append((has_broken_quoting(record), BROKEN_QUOTING))
-        faults.append((F.size("fields") > F.col("_width"), OVERLONG_RECORD))
+        record = F.col("record")
+        faults = [
+            (has_broken_quoting(record), BROKEN_QUOTING),
+            (F.size("fields") > F.col("_width"), OVERLONG_RECORD),
+        ]
         return (
             stack(parts)
             .withColumn("fields", field_values(record))
-            .withColumn("fault", first_match(faults))
+            .withColumn("fault", F.when(is_data_record(), first_match(faults)))
             .withColumn("record", F.rtrim(record, F.lit("\r\n")))
             .drop("_width", "_usable")
         )
@@ -160,7 +162,12 @@ def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _with_header(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("header", split_fields(first_record(F.col("content"))))
+    return texts.withColumn("header", _header(first_record(F.col("content"))))
+
+
+def _header(record: Column) -> Column:
+    """A header with broken quoting may have swallowed records, so it names no column at all."""
+    return F.when(has_broken_quoting(record), F.array()).otherwise(split_fields(record))
 
 
 def _cut(files: DataFrame) -> DataFrame:

@@ -116,13 +116,15 @@ def test_compressed_exports(spark, tmp_path):
 def test_bad_files_and_records_are_set_aside_with_their_reason(spark):
     good = f"{HEADER}\n{FIFTEEN_FIELDS},surplus\n008\n"
     padded = HEADER.replace("Country", " Country")
-    intake = dump.ingest_dump_files(exports(spark, "", padded, f"{HEADER},Region", good))
+    unclosed = f'{HEADER},"Remarks\n{FIFTEEN_FIELDS}'
+    intake = dump.ingest_dump_files(exports(spark, "", padded, f"{HEADER},Region", good, unclosed))
     assert rows_of(intake.rows, "file_id", "order_number", "amount") == {(4, "008", None): 1}
     assert set(rows_of(intake.quarantine, "file_id", "reason", "missing_columns", "record")) == {
         (1, "empty", "|".join(dump.REQUIRED_HEADERS), None),
         (2, "missing_columns", "Country", None),
         (3, "reserved_column", "", None),
         (4, "overlong_record", "", f"{FIFTEEN_FIELDS},surplus"),
+        (5, "missing_columns", "|".join(dump.REQUIRED_HEADERS), None),
     }
 
 
