@@ -2,7 +2,8 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet and read again, so
 a lost executor costs part of one stage at most. All stages but the last return the columns they
-were given. Nulls, repeated rows and empty tables are treated as each stage's operator describes.
+were given, whatever their names. Every stage reads texts of any length whole, accepts null and
+repeated ids, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -19,27 +20,43 @@ from labledger.storage.scratch import WorkingTable
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled rows, relabel all rows, and drop the undetermined."""
+    """Learn the languages from the labelled rows, relabel all rows, and drop the undetermined.
+
+    Null, empty and letterless texts go, as do ties between languages. Repeated rows fare alike.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
+    """Keep one of the documents that differ only in white space.
+
+    The longest stays, then the smallest id, and one of repeated rows. Null texts count as empty.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of linked SimHash fingerprints."""
+    """Keep one document of each group of linked SimHash fingerprints.
+
+    The smallest id stays, and one of repeated rows. Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents until the sources have the recipe's weights."""
+    """Thin out or repeat documents until the sources have the recipe's weights.
+
+    A null language or source counts among the unnamed ones, and a null or empty text as one token.
+    Repeated rows are taken or left together.
+    """
     return mixed_rows(docs, RECIPE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a training sequence."""
+    """Place every token of every document in a training sequence.
+
+    A null or empty text is its end marker alone, and each repeat of a row is packed anew.
+    """
     return packing_manifest(docs)
 
 
