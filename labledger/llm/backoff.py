@@ -77,7 +77,10 @@ def count_ngrams(docs: DataFrame, order: int = 3, layout: Layout = Layout()) ->
     Words are lower-cased and split at ASCII white space, and no n-gram reaches across documents.
     """
     with temporary_settings(docs.sparkSession, _FRUGAL):
-        return _counted(_blocks(docs, layout), order, 1, layout)
+        blocks = _blocks(docs, layout)
+        n_words, shard_bits = _size(blocks, layout)
+        tables = (_count_table(_exploded(blocks, n, shard_bits), 1) for n in _orders(order))
+        return NgramCounts(tuple(materialize(t, "counts") for t in tables), n_words, shard_bits)
 
 
 def score_documents(
@@ -93,7 +96,13 @@ def score_documents(
     repeated id each get their own score. Other columns are ignored; an empty table gives no rows.
     """
     with temporary_settings(docs.sparkSession, _FRUGAL):
-        return _scored(_blocks(docs, layout), counts, backoff, without_own=False)
+        blocks = _blocks(docs, layout)
+        matches = [
+            _matches(_exploded(blocks, order, counts.shard_bits), table, order)
+            for order, table in enumerate(counts.tables, start=1)
+        ]
+    scorer = _Scorer(len(matches), counts.shard_bits, counts.n_words, backoff, without_own=False)
+    return _scored(blocks, matches, scorer)
 
 
 def score_against_rest(
@@ -102,11 +111,17 @@ def score_against_rest(
     """``score_documents`` for each row under the counts of all the other rows.
 
     Leaving a document out keeps it from predicting itself, though its copies still do. An n-gram
-    that occurs once can then help no one, so it is not stored.
+    that occurs once can then help no one, so the count tables omit it.
     """
     with temporary_settings(docs.sparkSession, _FRUGAL):
         blocks = _blocks(docs, layout)
-        return _scored(blocks, _counted(blocks, order, 2, layout), backoff, without_own=True)
+        n_words, shard_bits = _size(blocks, layout)
+        matches = []
+        for n in reversed(_orders(order)):
+            # The count table and the join read the same shuffle.
+            exploded = _exploded(blocks, n, shard_bits)
+            matches.append(_matches(exploded, _count_table(exploded, min_count=2), n))
+    return _scored(blocks, matches, _Scorer(order, shard_bits, n_words, backoff, without_own=True))
 
 
 def _blocks(docs: DataFrame, layout: Layout) -> DataFrame:
@@ -122,39 +137,41 @@ def _exploded(blocks: DataFrame, order: int, shard_bits: int) -> DataFrame:
     return map_batches(blocks, explode, "block long, shard long, grams binary, counts binary")
 
 
-def _counted(blocks: DataFrame, order: int, min_count: int, layout: Layout) -> NgramCounts:
+def _orders(order: int) -> range:
     if order < 1:
         raise ValueError("order must be at least 1")
+    return range(1, order + 1)
+
+
+def _size(blocks: DataFrame, layout: Layout) -> tuple[int, int]:
+    """The number of words, and the bits that number their shards."""
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    shard_bits = (n_words // layout.words_per_shard).bit_length()
+    return n_words, (n_words // layout.words_per_shard).bit_length()
+
 
+def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
     def total(shard: pa.Table) -> pa.Table:
-        grams, gram_of = np.unique(unpack_keys(shard["grams"]), return_inverse=True)
-        counts = np.bincount(gram_of, unpack_numbers(shard["counts"])).astype(np.int64)
+        ranks, grams = _sorted(unpack_keys(shard["grams"]))
+        starts = run_starts(grams)
+        grams, counts = grams[starts], unpack_numbers(shard["counts"])[ranks]
+        counts = np.add.reduceat(counts, starts)
         packed = pack_keys(grams[counts >= min_count]), pack_numbers(counts[counts >= min_count])
         return pa.table([shard["shard"][:1], *packed], ["shard", "grams", "counts"])
 
-    def table(n: int) -> DataFrame:
-        shards = _exploded(blocks, n, shard_bits).drop("block").groupBy("shard")
-        totals = shards.applyInArrow(total, "shard long, grams binary, counts binary")
-        return materialize(totals, f"counts{n}")
+    return exploded.groupBy("shard").applyInArrow(total, "shard long, grams binary, counts binary")
 
-    return NgramCounts(tuple(map(table, range(1, order + 1))), n_words, shard_bits)
 
+def _matches(exploded: DataFrame, table: DataFrame, order: int) -> DataFrame:
+    shards = exploded.groupBy("shard").cogroup(table.groupBy("shard"))
+    joined = shards.applyInArrow(_join_shard, "block long, shard long, counts binary")
+    return materialize(joined, "matches").withColumn("order", F.lit(order))
 
-def _scored(blocks: DataFrame, counts: NgramCounts, backoff: float, without_own: bool) -> DataFrame:
-    matches = []
-    for order, table in reversed(list(enumerate(counts.tables, 1))):
-        wanted = _exploded(blocks, order, counts.shard_bits).drop("counts")
-        shards = wanted.groupBy("shard").cogroup(table.groupBy("shard"))
-        joined = shards.applyInArrow(_join_shard, "block long, shard long, counts binary")
-        matches.append(materialize(joined, f"matches{order}").withColumn("order", F.lit(order)))
 
-    score = _Scorer(len(matches), counts.shard_bits, counts.n_words, backoff, without_own).score
+def _scored(blocks: DataFrame, matches: list[DataFrame], scorer: _Scorer) -> DataFrame:
     doc_id = id_field(blocks.select(F.inline("docs")))
     fields = f"{doc_id}, n_words long, n_unknown long, log10_score double"
     by_block = blocks.groupBy("block").cogroup(stack(matches).groupBy("block"))
-    scores = by_block.applyInArrow(lambda block, found: score(block, found), fields)
+    scores = by_block.applyInArrow(lambda block, found: scorer.score(block, found), fields)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
@@ -188,11 +205,29 @@ class _Block:
 
     def ngrams(self, order: int, shard_bits: int) -> tuple[np.ndarray, np.ndarray]:
         """The words at which an n-gram ends, and its hash, whose leading bits are its shard."""
+        hashes = self.words * _MULTIPLIER
+        for back in range(1, order):
+            hashes ^= hashes >> 32
+            hashes[back:] += self.words[:-back]
+            hashes *= _MULTIPLIER
+        hashes >>= 64 - shard_bits - _bits_in_shard(shard_bits)
         ends = np.flatnonzero(self.place >= order - 1)
-        hashes = np.zeros(len(ends), np.uint64)
-        for back in range(order):
-            hashes = ((hashes ^ hashes >> 32) + self.words[ends - back]) * _MULTIPLIER
-        return ends, hashes >> 64 - shard_bits - _bits_in_shard(shard_bits)
+        return ends, hashes[ends]
+
+
+def _sorted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable ``argsort``, and the sorted hashes.
+
+    Sorting numbers is several times faster than sorting indexes. So the leading bits are sorted
+    with the index attached, and only the few ties among them are left to mend.
+    """
+    index_bits = len(hashes).bit_length()
+    surplus = max(0, int(hashes.max(initial=0)).bit_length() + index_bits - 64)
+    tagged = np.sort(hashes >> surplus << index_bits | np.arange(len(hashes), dtype=np.uint64))
+    ranks = (tagged & (1 << index_bits) - 1).view(np.int64)
+    nearly = hashes[ranks]
+    mended = np.argsort(nearly, kind="stable")
+    return ranks[mended], nearly[mended]
 
 
 def _bits_in_shard(shard_bits: int) -> int:
@@ -261,12 +296,12 @@ class _Scorer:
     def _counts(self, block: _Block, matches: pa.Table, order: int) -> np.ndarray:
         """For each word, the count of the n-gram that ends in it."""
         ends, hashes = block.ngrams(order, self.shard_bits)
-        grams, gram_of = np.unique(hashes, return_inverse=True)
-        found = unpack_numbers(matches.filter(pc.equal(matches["order"], order))["counts"])[gram_of]
+        ranks, hashes = _sorted(hashes)
+        ends, counts = ends[ranks], matches.filter(pc.equal(matches["order"], order))["counts"]
+        found = np.repeat(unpack_numbers(counts), np.diff(run_starts(hashes), append=len(ends)))
         if self.without_own:
-            uses = block.doc[ends] * len(grams) + gram_of
-            _, use_of, n_own = np.unique(uses, return_inverse=True, return_counts=True)
-            found = np.maximum(found - n_own[use_of], 0)
-        counts = np.zeros(len(block.words), np.int64)
-        counts[ends] = found
-        return counts
+            n_own = np.diff(run_starts(hashes, block.doc[ends]), append=len(ends))
+            found = np.maximum(found - np.repeat(n_own, n_own), 0)
+        by_word = np.zeros(len(block.words), np.int64)
+        by_word[ends] = found
+        return by_word

@@ -64,10 +64,10 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*starts, len(sizes)]))
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins."""
-    is_new = np.ones(len(values), bool)
-    is_new[1:] = values[1:] != values[:-1]
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of rows with equal values in all ``columns`` begins."""
+    is_new = np.ones(len(columns[0]), bool)
+    is_new[1:] = np.any([values[1:] != values[:-1] for values in columns], axis=0)
     return np.flatnonzero(is_new)
 
 
