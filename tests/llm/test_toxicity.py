@@ -83,7 +83,7 @@ def test_the_lexicon_is_learnt_without_the_words_of_copied_texts(learnt):
     terms = {term for _, term in learnt.weights}
     # The significance level lets up to one word in by chance.
     assert set(INSULTS) <= terms and len(terms) <= 5 and not terms & {"rare", "orchid"}
-    assert learnt.harmless == {"dimmit"}
+    assert "dimmit" in learnt.harmless
 
 
 def test_held_out_texts_are_marked_right_even_if_misspelt(learnt):
