@@ -30,6 +30,7 @@ from labledger.llm.batches import (
 from labledger.llm.columns import Carried
 from labledger.llm.tokens import load_encoder, share_tokenizer
 from labledger.operators.sizing import spread
+from labledger.session import small_python_batches
 from labledger.storage.scratch import materialize
 from labledger.storage.shipping import ship_library
 
@@ -79,7 +80,8 @@ def pack_pieces(
     """
     ship_library(pieces.sparkSession)
     carried = Carried(pieces, "ticket", "start", "length")
-    stored = materialize(carried.rows, "pieces")
+    with small_python_batches(pieces.sparkSession):
+        stored = materialize(carried.rows, "pieces")
     n_groups = stored.count() // group_size + 1
     group = F.pmod(F.xxhash64(F.lit(seed), "ticket"), F.lit(n_groups))
     grouped = stored.withColumn("group", group)
@@ -155,6 +157,7 @@ def _pieces(
                 "copy": np.array(copies)[doc],
             }
         )
+    pa.default_memory_pool().release_unused()
 
 
 def _joined(parts: Column) -> Column:

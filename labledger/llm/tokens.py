@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from array import array
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -27,9 +26,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # How a byte-level pre-tokenizer splits a text.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Short words of characters that all Unicode versions class alike: Latin, Greek and Cyrillic.
-_ORDINARY_WORD = re.compile("[\t\n\r -~\xa0-\u04ff]{1,256}")
-_WORDS_REMEMBERED = 400_000
+# A space, then characters that all Unicode versions class alike: Latin, Greek and Cyrillic.
+_ORDINARY_WORD = r"^ [\t\n\r -~\x{a0}-\x{4ff}]*[!-~\x{a1}-\x{4ff}]$"
+_LONGEST_ORDINARY_WORD = 256
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
@@ -77,8 +76,8 @@ class ByteLevelEncoder(Encoder):
     """The same results many times faster, for byte-level BPE without normalisation.
 
     No token of such a tokenizer reaches from a visible character into the space after it. Texts
-    are cut there into words, each different word is encoded once, and ordinary words go through
-    ``tiktoken`` with the same vocabulary.
+    are cut there into words, and each different word of a batch is encoded once. Ordinary words
+    go through ``tiktoken`` with the same vocabulary, all in one call.
     """
 
     def __init__(self, definition: str) -> None:
@@ -94,7 +93,6 @@ class ByteLevelEncoder(Encoder):
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))
         self._ends_word = np.ones(256, bool)
         self._ends_word[[c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()]] = False
-        self._known: dict[bytes, bytes] = {}
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
@@ -103,9 +101,7 @@ class ByteLevelEncoder(Encoder):
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        known = self._known.get
-        encoded = [known(word) or self._learn(word) for word in words.dictionary.to_pylist()]
-        ids, word_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, word_bounds = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
         return ids.view("<u4"), word_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
     def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,14 +112,17 @@ class ByteLevelEncoder(Encoder):
         first, last = byte_bounds[:-1], byte_bounds[1:] - 1
         return characters_through[first] - 1, characters_through[last], bounds
 
-    def _learn(self, word: bytes) -> bytes:
-        text = word.decode()
-        is_ordinary = _ORDINARY_WORD.fullmatch(text)
-        ids = self._merger.encode_ordinary(text) if is_ordinary else self._encode(text).ids
-        encoded = array("I", ids).tobytes()
-        if len(self._known) < _WORDS_REMEMBERED and len(word) <= 32:
-            self._known[word] = encoded
-        return encoded
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as a binary value."""
+        words = words.cast(pa.string())
+        is_ordinary = np.array(pc.match_substring_regex(words, _ORDINARY_WORD))
+        is_ordinary &= pc.binary_length(words).to_numpy() <= _LONGEST_ORDINARY_WORD
+        data, bounds = flat_bytes(words.filter(is_ordinary))
+        ids = self._merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        ordinary = binary_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+        others = binary_array(*super().ids(words.filter(~is_ordinary)))
+        ranks = np.where(is_ordinary, is_ordinary.cumsum(), len(ordinary) + (~is_ordinary).cumsum())
+        return pa.concat_arrays([ordinary, others]).take(ranks - 1)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
