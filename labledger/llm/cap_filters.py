@@ -12,26 +12,30 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# Each code is tuned to catch this share of the pairs that are just similar enough.
-_CATCH_PER_CODE = 0.25
-_TRIAL_PAIRS = 512
-_MOST_BLOCKS = 4
+# Each code is tuned to catch this share of the pairs that are just similar enough. A smaller
+# share takes more codes, but gives a vector fewer filters in all; so do fewer blocks.
+_CATCH_PER_CODE = 0.15
+_TRIAL_PAIRS = 256
+_LONGEST_LIST = 512
 _LEAST_BLOCK_WIDTH = 8
 
 
 class CapFilters:
     """Independent codes that together miss a pair at ``min_cosine`` with at most ``miss_rate``.
 
-    They follow from the arguments alone, so every task builds the same ones. The caps' height,
-    ``threshold``, is set on random pairs, not on the data.
+    Each has about ``n_directions`` filters, if the dimensions allow. They follow from the arguments
+    alone, so every task builds the same ones. The caps' height, ``threshold``, is set on random
+    pairs, not on the data.
     """
 
     def __init__(
-        self, dimensions: int, list_size: int, min_cosine: float, miss_rate: float, seed: int
+        self, dimensions: int, n_directions: int, min_cosine: float, miss_rate: float, seed: int
     ) -> None:
         random = np.random.default_rng([seed, dimensions])
         n_codes = math.ceil(math.log(miss_rate) / math.log(1 - _CATCH_PER_CODE))
-        n_blocks = min(max(dimensions // _LEAST_BLOCK_WIDTH, 1), _MOST_BLOCKS)
+        n_blocks = math.ceil(math.log(n_directions, _LONGEST_LIST))
+        n_blocks = max(min(n_blocks, dimensions // _LEAST_BLOCK_WIDTH), 1)
+        list_size = min(math.ceil(n_directions ** (1 / n_blocks)), _LONGEST_LIST)
         width = max(2, math.ceil(dimensions / n_blocks))
         padded = n_blocks * width
         self.rotation = np.linalg.qr(random.normal(size=(padded, padded)))[0][:dimensions]

@@ -23,12 +23,14 @@ from labledger.llm.columns import Carried
 from labledger.llm.groups import linked_nodes, pair_tiles
 from labledger.matching.graph import smallest_connected, with_ids
 from labledger.operators.joins import join_lookup
+from labledger.session import small_python_batches
 from labledger.storage.scratch import materialize
 from labledger.storage.shipping import ship_library
 
 _KEY = ("key0", "key1")
-_FILTERS_PER_VECTOR = 1024
-_COMPONENTS_AT_ONCE = 1 << 16
+# A code has this many directions for each vector, so that unrelated ones seldom meet.
+_DIRECTIONS_PER_VECTOR = 256
+_COMPONENTS_AT_ONCE = 1 << 14
 
 _filters = lru_cache(maxsize=4)(CapFilters)
 
@@ -57,14 +59,15 @@ def embedding_components(
         raise ValueError("min_cosine and miss_rate must lie between 0 and 1")
     ship_library(vectors.sparkSession)
     rows = _keyed_rows(vectors, within)
-    list_size = max(32, math.ceil((_FILTERS_PER_VECTOR * rows.count()) ** 0.25))
+    n_directions = _DIRECTIONS_PER_VECTOR * max(rows.count(), 1)
 
     @F.arrow_udf("array<long>")
     def filters_of(embeddings: pa.Array) -> pa.Array:
-        return _decoded((list_size, min_cosine, miss_rate, seed), embeddings)
+        return _decoded((n_directions, min_cosine, miss_rate, seed), embeddings)
 
-    nodes = _distinct_vectors(rows, filters_of("embedding"))
-    found = materialize(_verified(nodes, min_cosine, block_size), "verified")
+    with small_python_batches(vectors.sparkSession):
+        nodes = _distinct_vectors(rows, filters_of("embedding"))
+        found = materialize(_verified(nodes, min_cosine, block_size), "verified")
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_other"))
     links = found.select("root", "node").toDF("left", "right")
     linked = counts.join(linked_nodes(nodes.select("node", "first_id"), links), "node")

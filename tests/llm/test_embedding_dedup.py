@@ -64,8 +64,9 @@ def test_an_empty_table(spark):
     assert embedding_components(table(spark, [], SCHEMA)).collect() == []
 
 
-def test_list_decoding_finds_exactly_the_filters_above_the_threshold():
-    filters = CapFilters(30, list_size=6, min_cosine=0.9, miss_rate=0.1, seed=0)
+def test_list_decoding_finds_exactly_the_filters_above_the_threshold(monkeypatch):
+    monkeypatch.setattr("labledger.llm.cap_filters._LONGEST_LIST", 8)
+    filters = CapFilters(30, n_directions=300, min_cosine=0.9, miss_rate=0.1, seed=0)
     units = unit_rows(np.random.default_rng(2).normal(size=(200, 30)))
     products = [
         [reduce(np.add.outer, code[:, row]).ravel() for row in range(len(units))]
@@ -77,7 +78,7 @@ def test_list_decoding_finds_exactly_the_filters_above_the_threshold():
 
 @pytest.mark.parametrize("dimensions", [64, 385])
 def test_pairs_at_the_limit_share_a_filter_and_unrelated_ones_hardly_ever(dimensions):
-    rng, filters = np.random.default_rng(3), CapFilters(dimensions, 64, 0.98, 1e-4, seed=0)
+    rng, filters = np.random.default_rng(3), CapFilters(dimensions, 10**7, 0.98, 1e-4, seed=0)
     units = unit_rows(rng.normal(size=(2000, dimensions)))
 
     def share_meeting(others):
