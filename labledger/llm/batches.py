@@ -6,8 +6,10 @@ Many short sequences are held as one flat array with ``bounds``: sequence ``i``
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ from labledger.storage.shipping import ship_library
 
 PORTION_BYTES = 1 << 20
 
+_BLANKS = {str: re.compile(r"[ \t-\r]"), bytes: re.compile(rb"[ \t-\r]")}
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -64,6 +68,15 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*starts, len(sizes)]))
 
 
+def passages(text: AnyStr, size: int) -> Iterator[AnyStr]:
+    """All of ``text`` in order, each part ending at the first ASCII white space after ``size``."""
+    start = 0
+    while blank := _BLANKS[type(text)].search(text, start + size):
+        yield text[start : blank.start()]
+        start = blank.start()
+    yield text[start:]
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Where each run of rows with equal values in all ``columns`` begins."""
     is_new = np.ones(len(columns[0]), bool)

@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labledger.llm.batches import PORTION_BYTES, bounds_of, map_batches, of_text, text_portions
+from labledger.llm.batches import (
+    PORTION_BYTES,
+    bounds_of,
+    enumerate_runs,
+    map_batches,
+    of_text,
+    passages,
+    text_portions,
+)
 from labledger.llm.columns import Carried
 from labledger.operators.sizing import spread
 
 UNDETERMINED = "und"
 
 _BLANK = ord(" ")
+_CHARACTERS_AT_ONCE = 1 << 18
 # The odd 32-bit number nearest the golden ratio's fraction, for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -44,12 +54,31 @@ class CharacterGrams:
     def n_buckets(self) -> int:
         return 1 << self.bits
 
-    def buckets(self, characters: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """For each length, the bucket of the n-gram that starts at each character.
+    def counts(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Sparse matrices that add up to the count matrix of ``texts``: rows, bounds and buckets.
 
-        With ``bounds``, each is a sparse count matrix in compressed rows. An n-gram that would
-        pass the end of its text gets the spare bucket ``n_buckets``.
+        Texts are read a slice at a time, each after the tail of the one before. N-grams that lie
+        within that tail, or pass the end of the slice, get the spare bucket ``n_buckets``.
         """
+        padded = list(map(_lowered_between_blanks, texts))
+        tails, end = dict.fromkeys(range(len(texts)), ""), 0
+        while tails:
+            start, end = end, end + _CHARACTERS_AT_ONCE
+            slices = [tail + padded[row][start:end] for row, tail in tails.items()]
+            characters, bounds = _characters(slices)
+            rows, n_counted = np.array([(row, len(tail)) for row, tail in tails.items()]).T
+            for shift, buckets in enumerate(self._buckets(characters, bounds)):
+                owner, place = enumerate_runs(np.maximum(n_counted - shift, 0))
+                buckets[bounds[owner] + place] = self.n_buckets
+                yield rows, bounds, buckets
+            tails = {
+                row: "".join(map(chr, characters[first:last][-self.longest :]))
+                for row, (first, last) in zip(tails, pairwise(bounds.tolist()))
+                if end < len(padded[row])
+            }
+
+    def _buckets(self, characters: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """For each length, the bucket of the n-gram that starts at each character."""
         hashes = np.zeros(len(characters), np.uint32)
         for shift in range(min(self.longest, len(characters))):
             hashes ^= hashes >> 15
@@ -71,16 +100,16 @@ class LanguageModel:
     grams: CharacterGrams
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        characters, bounds = _characters(texts)
+        strings = texts.to_pylist()
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             evidence = np.zeros((len(self.languages), len(texts)))
-            for buckets in self.grams.buckets(characters, bounds):
-                for total, row in zip(evidence, self.log_likelihoods):
-                    total += np.add.reduceat(row.take(buckets), bounds[:-1], dtype=np.float64)
+            for rows, bounds, buckets in self.grams.counts(strings):
+                for total, own in zip(evidence, self.log_likelihoods):
+                    total[rows] += np.add.reduceat(own.take(buckets), bounds[:-1], dtype=np.float64)
             # Each length reads the same characters again, which must not add to the certainty.
             evidence = evidence / self.grams.longest + self.log_priors[:, None]
-            has_letter = np.logical_or.reduceat(_is_letter().take(characters), bounds[:-1])
+            has_letter = np.array([any(map(str.isalpha, text)) for text in strings], bool)
             best = np.where(has_letter, evidence.argmax(0), best)
             scores = has_letter / np.exp(evidence - evidence.max(0)).sum(0)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
@@ -159,7 +188,7 @@ def _bucket_counts(
     for portion in text_portions(batches, PORTION_BYTES):
         for lang in portion["lang"].unique().to_pylist():
             texts = portion["text"].filter(pc.equal(portion["lang"], lang))
-            for buckets in grams.buckets(*_characters(texts)):
+            for *_, buckets in grams.counts(texts.to_pylist()):
                 np.add.at(counts[lang], buckets, 1)
     for lang, row in counts.items():
         used = np.flatnonzero(row[:-1])
@@ -167,11 +196,14 @@ def _bucket_counts(
         yield pa.record_batch({"language": language, "bucket": used, "n": row[used]})
 
 
-def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of the normalised texts, each between two blanks, and their bounds."""
-    padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    starts = bounds_of([len(text) for text in padded])[:-1]
-    characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+def _lowered_between_blanks(text: str) -> str:
+    return "".join([" ", *map(str.lower, passages(text, _CHARACTERS_AT_ONCE)), " "])
+
+
+def _characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of non-empty texts, one blank per run of ASCII non-letters; their bounds."""
+    starts = bounds_of([len(text) for text in texts])[:-1]
+    characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     is_kept = (characters > 127) | _is_letter().take(characters)
     characters = np.where(is_kept, characters, _BLANK)
     is_kept[1:] |= is_kept[:-1].copy()

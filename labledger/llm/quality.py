@@ -28,6 +28,7 @@ _PADDING = 256
 _N_POSITIONS = CHUNK_BYTES - FILTER_WIDTH + 1
 # The responses of so many chunks stay in the processor's cache.
 _CHUNKS_AT_ONCE = 48
+_VOTES_AT_ONCE = 128 * _CHUNKS_AT_ONCE
 
 
 @dataclass(frozen=True)
@@ -76,11 +77,10 @@ class ByteNetwork:
         n_chunks = -(-last_start // CHUNK_STRIDE) + 1
         text, number = enumerate_runs(n_chunks)
         starts = bounds[text] + np.minimum(number * CHUNK_STRIDE, last_start[text])
-        ends, pooled = bounds[text + 1], np.empty((len(text), len(self.hidden)))
-        for first in range(0, len(text), _CHUNKS_AT_ONCE):
-            part = slice(first, first + _CHUNKS_AT_ONCE)
-            pooled[part] = self._responses(_chunks(data, starts[part], ends[part])).max(0)
-        votes = np.tanh(pooled @ self.hidden + self.hidden_bias) @ self.output
+        ends, votes = bounds[text + 1], np.empty(len(text))
+        for first in range(0, len(text), _VOTES_AT_ONCE):
+            part = slice(first, first + _VOTES_AT_ONCE)
+            votes[part] = self._votes(data, starts[part], ends[part])
         return sigmoid(np.bincount(text, votes) / n_chunks + self.output_bias)
 
     def loss_and_gradients(
@@ -107,6 +107,14 @@ class ByteNetwork:
         by_output = [by_vote @ described, by_vote.sum(keepdims=True)]
         return loss, [by_filters, pooled.T @ by_hidden, by_hidden.sum(0), *by_output]
 
+    def _votes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """What each chunk adds to the logit of its text."""
+        pooled = np.empty((len(starts), len(self.hidden)))
+        for first in range(0, len(starts), _CHUNKS_AT_ONCE):
+            part = slice(first, first + _CHUNKS_AT_ONCE)
+            pooled[part] = self._responses(_chunks(data, starts[part], ends[part])).max(0)
+        return np.tanh(pooled @ self.hidden + self.hidden_bias) @ self.output
+
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
         """The convolution of one-hot bytes, by position, chunk and filter."""
         responses = self.filters[0].take(chunks[:_N_POSITIONS], 0)

@@ -12,7 +12,7 @@ but ``max_distance`` families, and so shares a cell named by the profiles of the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, islice, repeat
@@ -28,6 +28,7 @@ from labledger.llm.batches import (
     enumerate_runs,
     map_batches,
     of_text,
+    passages,
     portions,
     whole_text,
 )
@@ -42,7 +43,8 @@ HASH_SEED = 42
 
 _PIVOTS_PER_FAMILY = 12
 _FINGERPRINTS_PER_CELL = 16
-_SHINGLES_AT_ONCE = 1 << 15
+# The votes of the shingles in so many bytes fit into 16 bits.
+_BYTES_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 19
 
 
@@ -91,13 +93,11 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     Words are split at ASCII white space and A-Z is lower-cased. A text with fewer words than a
     shingle is one shingle.
     """
-    words = text.lower().split()
-    shifted = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
-    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED))
     votes, n_shingles = np.zeros(64, np.int64), 0
-    while len(part := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
-        votes += np.unpackbits(part.view(np.uint8)).reshape(-1, 64).sum(0, np.uint16)
-        n_shingles += len(part)
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, np.uint16)
+        n_shingles += len(hashes)
     return int.from_bytes(np.packbits(2 * votes > n_shingles), "little", signed=True)
 
 
@@ -147,6 +147,17 @@ class Pivots:
         return left, right
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """The shingles that end in each passage, so that a long text is never split all at once."""
+    words: list[bytes] = []
+    for passage in passages(text, _BYTES_AT_ONCE):
+        if new_words := passage.lower().split():
+            words = words[max(0, len(words) - shingle_words + 1) :] + new_words
+            yield map(b" ".join, zip(*(islice(words, n, None) for n in range(shingle_words))))
+    if 0 < len(words) < shingle_words:
+        yield [b" ".join(words)]
+
+
 def _row_key() -> Column:
     return F.xxhash64("doc_id", whole_text())
 

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labledger.llm.batches import of_text
+from labledger.llm.batches import of_text, passages
 from labledger.llm.columns import Carried
 from labledger.llm.examples import labelled_examples, sigmoid
 from labledger.llm.lexicon import Lexicon, allowed_edits
@@ -48,6 +48,7 @@ _ADDRESS = re.compile(
 _PRIOR_COEFFICIENTS = (-3.0, 5.0, 0.5, 0.0)
 _WEIGHT_PER_EDIT = 0.9
 _WORDS_REMEMBERED = 300_000
+_CHARACTERS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -76,9 +77,12 @@ class ToxicityModel:
         return sigmoid(np.array(list(map(self.features, texts.to_pylist()))) @ self.coefficients)
 
     def features(self, text: str) -> list[float]:
-        text = "\n" + text.lower()
-        words = _WORD.findall(text)
-        hits = {word: w for word in set(words) - self._passed if (w := self._weight(word))}
+        lowered = list(map(str.lower, passages(text, _CHARACTERS_AT_ONCE)))
+        hits, n_words = {}, 0
+        for words in map(_WORD.findall, lowered):
+            hits |= {word: w for word in set(words) - self._passed if (w := self._weight(word))}
+            n_words += len(words)
+        text = "".join(["\n", *lowered])
         abuse = mentions = 0.0
         for found in _WORD.finditer(text) if hits else ():
             if weight := hits.get(found[0]):
@@ -89,7 +93,7 @@ class ToxicityModel:
                     mentions += weight
                 else:
                     abuse += 2 * weight if _ADDRESS.search(*before) else weight
-        return [1.0, math.log1p(abuse), math.log1p(mentions), math.log1p(len(words) / 1000)]
+        return [1.0, math.log1p(abuse), math.log1p(mentions), math.log1p(n_words / 1000)]
 
     @cached_property
     def _passed(self) -> set[str]:

@@ -4,9 +4,12 @@ import math
 import random
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from labledger.llm.language import (
     CharacterGrams,
@@ -40,6 +43,25 @@ def test_the_whole_text_decides(model):
     assert model.predict(pa.array([text]))[0]["lang_pred"].as_py() == "de"
 
 
+@given(st.lists(st.text("aBΣİ中 1.\n"), max_size=4), st.integers(1, 9), st.integers(1, 5))
+@settings(deadline=None, max_examples=300)
+def test_texts_read_in_slices_give_the_same_counts(texts, size, longest):
+    grams = CharacterGrams(longest)
+
+    def counted():
+        return Counter(
+            (row, bucket)
+            for rows, bounds, buckets in grams.counts(texts)
+            for row, first, last in zip(rows, bounds, bounds[1:])
+            for bucket in buckets[first:last]
+            if bucket != grams.n_buckets
+        )
+
+    whole = counted()
+    with patch("labledger.llm.language._CHARACTERS_AT_ONCE", size):
+        assert counted() == whole
+
+
 def test_posteriors_equal_those_of_unhashed_counts(spark):
     def grams(text):
         text = re.sub("[^a-zé]+", " ", f" {text.lower()} ")

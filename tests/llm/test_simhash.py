@@ -4,10 +4,13 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from labledger.llm.groups import pair_tiles
@@ -96,3 +99,10 @@ def test_tiles_cover_each_pair_of_a_crowded_cell_once(spark):
         inside = [(a, b) for a in left for b in right] if right else combinations(left, 2)
         pairs.update(tuple(sorted(pair)) for pair in inside)
     assert pairs == Counter(combinations(range(100), 2))
+
+
+@given(st.text("aBÉ \t\n\v\x1f\xa0", max_size=60), st.integers(1, 12))
+@settings(deadline=None, max_examples=500)
+def test_a_text_read_in_passages_keeps_its_fingerprint(text, size):
+    with patch("labledger.llm.simhash._BYTES_AT_ONCE", size):
+        assert fingerprint(text.encode(), 4) % 2**64 == plain_fingerprint(text)
