@@ -11,7 +11,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -53,11 +53,16 @@ _CHARACTERS_AT_ONCE = 1 << 18
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` are by edits and term; ``harmless`` words only look like a term."""
+    """``weights`` are by edits and term; ``harmless`` words only look like a term.
+
+    ``trust`` scales a weight down where unfamiliar spellings have proved mostly innocent. It does
+    not apply to spellings that are masked by digits or symbols.
+    """
 
     weights: Mapping[tuple[int, str], float]
     harmless: frozenset[str] = frozenset()
     coefficients: tuple[float, ...] = _PRIOR_COEFFICIENTS
+    trust: Mapping[tuple[int, str], float] = field(default_factory=dict)
 
     @classmethod
     def of_terms(cls, terms: Mapping[str, float], harmless: Iterable[str] = ()) -> ToxicityModel:
@@ -101,7 +106,10 @@ class ToxicityModel:
         return set(self.harmless)
 
     def _weight(self, word: str) -> float:
-        weight = self.weights.get(self.lexicon.nearest(word), 0.0)
+        match = self.lexicon.nearest(word)
+        weight = self.weights.get(match, 0.0)
+        if match in self.trust and not _is_masked(word):
+            weight *= self.trust[match]
         if not weight and len(self._passed) < _WORDS_REMEMBERED and len(word) <= 32:
             self._passed.add(word)
         return weight
@@ -183,7 +191,11 @@ def _marking_words(vocabulary: DataFrame, max_terms: int) -> dict[str, float]:
 def _with_tested_variants(
     model: ToxicityModel, vocabulary: DataFrame, max_variants: int
 ) -> ToxicityModel:
-    """Exempt look-alikes that recur in clean texts; weigh the others by where they were found."""
+    """Exempt the look-alikes found mostly in clean texts, and see how far new ones can be trusted.
+
+    Those that recur in clean texts are known words, and say nothing about spellings not yet seen.
+    A masked spelling is exempt only if it recurs, as one clean text may merely have quoted it.
+    """
     terms = {term for _, term in model.weights}
     shared = vocabulary.sparkSession.sparkContext.broadcast(replace(model))
     is_match = of_text(vocabulary.sparkSession, partial(_are_matches, shared), "boolean")
@@ -194,12 +206,27 @@ def _with_tested_variants(
             continue
         if clean > max(toxic, 1):
             harmless.add(word)
-        else:
+        elif not _is_masked(word):
+            if clean > toxic:
+                harmless.add(word)
             in_toxic[model.lexicon.nearest(word)] += toxic
             in_clean[model.lexicon.nearest(word)] += clean
-    trust = {key: (in_toxic[key] + 1) / (in_toxic[key] + n + 1) for key, n in in_clean.items()}
-    weights = {key: w * max(0, 2 * trust.get(key, 1) - 1) for key, w in model.weights.items()}
-    return ToxicityModel(weights, frozenset(harmless))
+    trust = {
+        match: (in_toxic[match] + 1) / (in_toxic[match] + clean + 1)
+        for match, clean in in_clean.items()
+        if _is_mostly_clean(in_toxic[match], clean)
+    }
+    return replace(model, harmless=frozenset(harmless), trust=trust)
+
+
+def _is_mostly_clean(toxic: int, clean: int) -> bool:
+    """Whether clean uses lead by over two standard deviations of an even split: five at least."""
+    return clean - toxic > 2 * math.sqrt(clean + toxic)
+
+
+def _is_masked(word: str) -> bool:
+    """Whether digits or symbols are mixed into a word; a plain number hides nothing."""
+    return not (word.isalpha() or word.isnumeric())
 
 
 def _are_matches(model: Broadcast[ToxicityModel], words: pa.Array) -> pa.Array:

@@ -92,6 +92,27 @@ def test_held_out_texts_are_marked_right_even_if_misspelt(learnt):
     assert np.mean((scores(learnt, *texts, *misspelt) >= 0.7) == labels + labels) >= 0.99
 
 
+def fitted_beside(spark, clean_words):
+    """A model of the listed insults, fitted with one more clean text for each of the words."""
+    rows = marked(3, 100) + [(100 + n, f"see {word} here", 0) for n, word in enumerate(clean_words)]
+    labels = labels_of(spark, [(n, label) for n, _, label in rows])
+    return fit_toxicity_model(documents(spark, [row[:2] for row in rows]), labels, INSULTS)
+
+
+def test_a_look_alike_seen_once_exempts_only_itself(spark):
+    model = fitted_beside(spark, ["dimwik", "bonkhead", "numb5kull"])
+    abuse = scores(model, "you dimwitt", "you blokhed", "you bl0ckh3ad", "you numb5kull")
+    assert abuse.min() >= 0.7
+    assert scores(model, "you dimwik", "you bonkhead").max() < 0.2
+
+
+def test_many_look_alikes_discount_plain_spellings_but_no_masked_ones(spark):
+    model = fitted_beside(spark, [f"{letter}imwit" for letter in "bcfghjklmnpq"])
+    innocent, plain, masked = scores(model, "you bimwit", "you zimwit", "you d1mwit")
+    assert innocent < plain < 0.7 <= masked
+    assert scores(model, "you d*mwit", "you dimwit", "you blokhead").min() >= 0.7
+
+
 def test_odd_rows_and_clashing_columns(spark, learnt):
     rows = [*ODD_ROWS, (1, ODD_ROWS[-1][1] + " you dimwit" * 30)]
     found = score_toxicity(with_clashes(documents(spark, rows)), learnt).collect()
