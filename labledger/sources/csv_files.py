@@ -28,7 +28,8 @@ from labledger.storage.scratch import materialize
 
 # A file up to this size is parsed by one task; a larger one is shared among many, to equal effect.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
-# A record that has not ended after this many bytes is set aside as having an unclosed quote.
+# A record that has not ended after this many bytes is set aside as having an unclosed quote. It is
+# kept line by line, so that no row has to hold the rest of a file.
 MAX_RECORD_BYTES = 16 * 1024 * 1024
 
 BROKEN_QUOTING = "broken_quoting"
@@ -89,7 +90,7 @@ class CsvFiles:
 
         lines = spark.read.text(paths, lineSep="\n").where(is_large)
         records = assemble_records(lines, scanned_file(), MAX_RECORD_BYTES)
-        headers = records.where(~is_data_record())
+        headers = records.where(~is_data_record() & ~is_continuation())
         headers = headers.select("file_name", _header(F.col("record")).alias("header"))
         large = materialize(large.join(headers, "file_name", "left"), "headers")
         return cls(stack([files, large]), records.where(is_data_record()))
@@ -100,6 +101,7 @@ class CsvFiles:
         Every file gives a row with ``record_no`` 0, and a ``usable`` one also a row for each
         data record. Beside its file's columns, a row has the ``record`` as written, its
         ``fields``, and a ``fault`` if its quoting is broken or it has more fields than the header.
+        A record above ``MAX_RECORD_BYTES`` gives a row per line, counted from 0 in ``line_offset``.
         """
         files = files.withColumns({"_width": F.size("header"), "_usable": usable}).drop("header")
         if self.content_may_be_large:
@@ -113,7 +115,7 @@ class CsvFiles:
             parts.append(join_lookup(self.large_records, large, ["file_name"], "inner"))
         record = F.col("record")
         faults = [
-            (has_broken_quoting(record), BROKEN_QUOTING),
+            (is_continuation() | has_broken_quoting(record), BROKEN_QUOTING),
             (F.size("fields") > F.col("_width"), OVERLONG_RECORD),
         ]
         return (
@@ -130,6 +132,11 @@ def is_data_record() -> Column:
     return F.col("record_no") > 0
 
 
+def is_continuation() -> Column:
+    """Whether a row is a later line of a record that is too long to be kept in one row."""
+    return F.col("line_offset") > 0
+
+
 def position_of(header: Column, names: Sequence[str]) -> Column:
     """The index, from 0, of the leftmost of ``names`` in a header; null if it has none."""
     found = [F.nullif(F.array_position(header, name), F.lit(0)) for name in names]
@@ -172,11 +179,13 @@ def _header(record: Column) -> Column:
 
 def _cut(files: DataFrame) -> DataFrame:
     records = F.when(F.col("_usable"), split_records(F.col("content")))
-    numbered = files.select("*", F.posexplode_outer(records).alias("record_no", "record"))
-    is_endless = F.octet_length("record") > MAX_RECORD_BYTES
-    record = F.when(is_endless, F.substring_index("record", "\n", 1)).otherwise(F.col("record"))
-    record_no = F.zeroifnull("record_no").cast("long")
-    return numbered.withColumns({"record_no": record_no, "record": record}).drop("content")
+    numbered = files.select("*", F.posexplode_outer(records).alias("record_no", "_text"))
+    is_endless = is_data_record() & (F.octet_length("_text") > MAX_RECORD_BYTES)
+    lines = F.split(F.regexp_replace("_text", r"\n\z", ""), "\n")
+    pieces = F.when(is_endless, lines).otherwise(F.array("_text"))
+    rows = numbered.select("*", F.posexplode_outer(pieces).alias("line_offset", "record"))
+    numbers = {name: F.zeroifnull(name).cast("long") for name in ("record_no", "line_offset")}
+    return rows.withColumns(numbers).drop("content", "_text")
 
 
 def _plain_uri(uri: Column) -> Column:

@@ -20,7 +20,7 @@ from labledger.schema import (
     check_dump,
     require_columns,
 )
-from labledger.sources.csv_files import OVERLONG_RECORD, CsvFiles, is_data_record
+from labledger.sources.csv_files import OVERLONG_RECORD, CsvFiles, is_continuation, is_data_record
 from labledger.storage.formats import read_options
 from labledger.storage.scratch import materialize
 
@@ -82,6 +82,7 @@ def validate_dump_files(csv: CsvFiles) -> DataFrame:
     is_accepted = F.col("verdict") == _ACCEPTED
     return (
         csv.records_of(check_headers(csv), is_accepted)
+        .where(~is_continuation())
         .groupBy("file_id", "verdict", "missing_columns")
         .agg(
             F.when(is_accepted, F.count_if(is_data_record())).alias("n_records"),
@@ -118,6 +119,7 @@ def parse_records(csv: CsvFiles) -> DataFrame:
         "file_id",
         "file_name",
         "record_no",
+        "line_offset",
         reason.alias("reason"),
         "missing_columns",
         F.when(~is_data_record(), F.col("extra_headers")).alias("extra_headers"),
@@ -134,9 +136,12 @@ def sound_records(parsed: DataFrame) -> DataFrame:
 
 
 def set_aside(parsed: DataFrame) -> DataFrame:
-    """The rejected files, as record 0, and the faulty records, each with its ``reason``."""
+    """The rejected files, as record 0, and the faulty records, each with its ``reason``.
+
+    A record too long for one row has a row for each of its lines, in the order of ``line_offset``.
+    """
     described = ["file_id", "file_name", "record_no", "reason", "missing_columns", "record"]
-    return parsed.where(F.isnotnull("reason")).select(*described)
+    return parsed.where(F.isnotnull("reason")).select(*described, "line_offset")
 
 
 def ingest_dump_files(csv: CsvFiles) -> Intake:

@@ -51,6 +51,7 @@ def parse_sheets(csv: CsvFiles) -> DataFrame:
         "file_name",
         "kind",
         "record_no",
+        "line_offset",
         F.coalesce("fault", "reason").alias("reason"),
         "missing_columns",
         F.when(F.coalesce("fault", "reason").isNotNull(), F.col("record")).alias("record"),

@@ -22,7 +22,8 @@ _RECORD = ["file_name", "record_no"]
 def assemble_records(scan: DataFrame, file_name: Column, max_record_bytes: int) -> DataFrame:
     """From a scan of lines to ``file_name``, ``record_no`` and ``record``; a header is number 0.
 
-    A record of more than ``max_record_bytes`` is cut to its first line.
+    A record of more than ``max_record_bytes`` gives a row for each of its lines, counted from 0 in
+    ``line_offset``. That is 0 for all other records.
     """
     lines = materialize(_followed_both_ways(scan, file_name), "lines")
     placed = lines.join(materialize(_split_starts(lines), "splits"), _SPLIT)
@@ -38,7 +39,8 @@ def assemble_records(scan: DataFrame, file_name: Column, max_record_bytes: int)
         closes.alias("closes"),
     )
     rejoined = _rejoin(numbered.where("NOT (opens AND closes)"), max_record_bytes)
-    return numbered.where("opens AND closes").select(*rejoined.columns).union(rejoined)
+    single = numbered.where("opens AND closes").withColumn("line_offset", F.lit(0))
+    return single.select(*rejoined.columns).union(rejoined)
 
 
 def _followed_both_ways(scan: DataFrame, file_name: Column) -> DataFrame:
@@ -98,9 +100,24 @@ def _is_filled(line: Column) -> Column:
 
 def _rejoin(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     """Put the lines of each record together, unless an unclosed quote has made it endless."""
-    is_endless = F.sum(F.octet_length("record") + 1) - 1 > max_record_bytes
-    endless = lines.groupBy(*_RECORD).agg(is_endless.alias("is_endless")).where("is_endless")
-    kept = join_lookup(lines, materialize(endless, "endless"), _RECORD)
+    endless = materialize(_endless_stretches(lines, max_record_bytes), "endless")
+    marked = join_lookup(lines, endless, [*_RECORD, "split"])
     pieces = F.sort_array(F.collect_list(F.struct("split", "line", "record")))
-    records = kept.where("opens OR is_endless IS NULL").groupBy(*_RECORD)
-    return records.agg(F.array_join(pieces["record"], "\n").alias("record"))
+    records = marked.where("shift IS NULL").groupBy(*_RECORD)
+    whole = records.agg(F.array_join(pieces["record"], "\n").alias("record"))
+    apart = marked.where("shift IS NOT NULL").selectExpr(*_RECORD, "record", "line + shift")
+    return whole.withColumn("line_offset", F.lit(0)).union(apart)
+
+
+def _endless_stretches(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Per endless record and split: the ``shift`` from a ``line`` to its offset in the record."""
+    stretches = lines.groupBy(*_RECORD, "split").agg(
+        F.sum(F.octet_length("record") + 1).alias("n_bytes"),
+        F.count("*").alias("n_lines"),
+        F.min("line").alias("first_line"),
+    )
+    in_record = Window.partitionBy(*_RECORD)
+    is_endless = F.sum("n_bytes").over(in_record) - 1 > max_record_bytes
+    n_earlier = F.sum("n_lines").over(in_record.orderBy("split")) - F.col("n_lines")
+    found = {"is_endless": is_endless, "shift": n_earlier - F.col("first_line")}
+    return stretches.withColumns(found).where("is_endless").select(*_RECORD, "split", "shift")

@@ -108,9 +108,17 @@ def _collect(
         draft.append(EXPORTED_ROWS, arrived)
         draft.append(QUARANTINE, dump.set_aside(parsed))
 
+    _add_line_offsets(store)
     return start_stream(files, store, add, interval=interval)
 
 
+def _add_line_offsets(store: Store) -> None:
+    """A quarantine stored without ``line_offset`` is rewritten once, so that its stream goes on."""
+    if QUARANTINE in store and "line_offset" not in (stored := store.read(QUARANTINE)).columns:
+        with store.draft() as draft:
+            draft.replace(QUARANTINE, stored.withColumn("line_offset", F.lit(0).cast("long")))
+
+
 def _first_arrivals(rows: DataFrame) -> DataFrame:
     """Each different row of a stream once. The state holds a digest per row, not the row."""
     digests = rows.withColumn("_digest", row_digest(rows.columns))

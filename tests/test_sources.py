@@ -94,13 +94,37 @@ def test_stray_quotes_are_text_and_open_fields_are_set_aside(loaded_whole_and_sp
         (2, '5" tube', None): 1,
         (3, '5" tube', None): 2,
     }
-    assert set(faults) == {
-        (4, 2, "broken_quoting", '"open\nx'),
-        (5, 2, "broken_quoting", '"open\nx\n"next",1'),
-        (6, 2, "broken_quoting", '"open'),
+    assert faults == {
+        (4, 2, "broken_quoting", '"open\nx'): 1,
+        (5, 2, "broken_quoting", '"open\nx\n"next",1'): 1,
+        (6, 2, "broken_quoting", '"open'): 1,
+        (6, 2, "broken_quoting", "x"): 400,
     }
 
 
+@pytest.mark.parametrize("size", [WHOLE_FILE_BYTES, 0])
+def test_every_line_of_an_endless_record_is_kept(spark, tmp_path, split_above, monkeypatch, size):
+    monkeypatch.setattr("labledger.sources.csv_files.MAX_RECORD_BYTES", 500)
+    split_above(size)
+    # Made-up damage: one quote runs to a later one, and another to the end of the file.
+    unclosed = ['"open', *(f"é{n},1" if n % 7 else "" for n in range(200))]
+    closed_late = [*unclosed, '"next",1']
+    lines = [HEADER, "007", *closed_late, "008", *unclosed, ""]
+    (tmp_path / "dump.csv").write_bytes("\r\n".join(lines).encode())
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        files = CsvFiles.from_paths(spark, str(tmp_path))
+    intake = dump.ingest_dump_files(files)
+
+    assert intake.quarantine.count() == len(closed_late) + len(unclosed)
+    assert rows_of(intake.quarantine, "record_no", "line_offset", "reason", "record") == {
+        (record_no, offset, "broken_quoting", line): 1
+        for record_no, record in [(2, closed_late), (4, unclosed)]
+        for offset, line in enumerate(record)
+    }
+    assert rows_of(intake.rows, "order_number") == {("007",): 1, ("008",): 1}
+    assert rows_of(dump.validate_dump_files(files), "n_records", "n_overlong") == {(4, 0): 1}
+
+
 def test_random_bytes_read_the_same_whole_or_split(loaded_whole_and_split):
     rng, parts = random.Random(1), ['"', '""', ",", ',"', "\n", "\r\n", "\r", "a", "é"]
     rows, faults = loaded_whole_and_split(*("".join(rng.choices(parts, k=600)) for _ in range(12)))

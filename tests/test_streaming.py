@@ -117,6 +117,20 @@ def test_watching_a_folder_of_csv_files(spark, store, tmp_path):
     assert values_of(store.read(orders.QUARANTINE), "reason") == ["empty", "missing_columns"]
 
 
+def test_a_quarantine_without_line_offsets_is_carried_on(spark, store, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    # Made-up exports, which lack most columns on purpose.
+    (folder / "export 1.csv").write_text("Order Number\n001")
+    orders.watch_exports(str(folder), store).awaitTermination()
+    with store.draft() as draft:
+        draft.replace(orders.QUARANTINE, store.read(orders.QUARANTINE).drop("line_offset"))
+    (folder / "export 2.csv").write_text("Order Number\n002")
+    orders.watch_exports(str(folder), store).awaitTermination()
+    quarantine = store.read(orders.QUARANTINE)
+    assert rows_of(quarantine, "file_id", "line_offset") == {(1, 0): 1, (2, 0): 1}
+
+
 @pytest.mark.parametrize(
     "name",
     ["billable_orders", "dump_folder", "patient_alerts", "latest_status", "overdue_samples"],
