@@ -32,11 +32,8 @@ def one_edit_links(texts: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     that are all one edit from each other are linked to one of them rather than pairwise. The
     alphabet bounds how many texts share a remainder, so no group grows with the size of a block.
     """
-    # Position 0 stands for the whole text.
     position = F.col("position")
-    cuts = spread(texts, growth=20).withColumn("position", _each(0, F.length("form")))
-    remainder = F.when(position == 0, F.col("form")).otherwise(_without("form", position))
-    cuts = cuts.withColumn("remainder", remainder)
+    cuts = with_remainders(spread(texts, growth=20))
     # Two 64-bit hashes are short to shuffle, and together will not collide.
     cell = [F.xxhash64(F.lit(n), *block, "remainder").alias(f"cell{n}") for n in (1, 2)]
 
@@ -49,6 +46,29 @@ def one_edit_links(texts: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     return links.where("left != right")
 
 
+def with_remainders(texts: DataFrame) -> DataFrame:
+    """Each row with the ``remainder`` of its ``form`` without each ``position``; 0 deletes none."""
+    position = F.col("position")
+    remainder = F.when(position == 0, F.col("form")).otherwise(_without("form", position))
+    cuts = texts.withColumn("position", _each(0, F.length("form")))
+    return cuts.withColumn("remainder", remainder)
+
+
+def with_two_thirds(texts: DataFrame) -> DataFrame:
+    """Each row about four times, with a ``key`` that any ``form`` one edit away also has once.
+
+    One edit leaves two thirds of a text intact, counted from its ends. The shorter text of a
+    pair decides how long a third is.
+    """
+    length, third, n_leading = F.length("form"), F.col("_third"), F.col("_n_leading")
+    ends = F.left("form", third * n_leading), F.right("form", third * (2 - n_leading))
+    return (
+        texts.withColumn("_third", _each(((length - 1) / 3).cast("int"), (length / 3).cast("int")))
+        .withColumn("_n_leading", _each(0, 2))
+        .select(*texts.columns, F.xxhash64(n_leading, *ends).alias("key"))
+    )
+
+
 def pairs_within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs of a left and a right ``form`` at most two edits apart, with their ``distance``."""
     distance = F.levenshtein("left_form", "right_form", 2).alias("distance")

@@ -7,6 +7,9 @@ visits under one name have in common beyond that shows what a person's visits lo
 
 Each visit is compared only with the one before it in each of a few blocks, and accepted links
 are joined up afterwards, so the work grows in step with the visits and no block is cut short.
+
+The visits of a name, a place or a person meet in one task, which does all that concerns them
+after a single shuffle. Those that are too many for a task take a longer way to the same result.
 """
 
 from __future__ import annotations
@@ -16,21 +19,21 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from labledger.config import DEFAULT_RULES, PLACEHOLDER_PATIENT, PLACEHOLDER_PHYSICIAN, Rules
 from labledger.functions.text import bare_form, loose_form
-from labledger.matching.edits import one_edit_links
-from labledger.matching.graph import with_components, with_ids
+from labledger.matching.edits import one_edit_links, with_remainders, with_two_thirds
+from labledger.matching.graph import connected_components, with_ids
 from labledger.operators.audits import cancelled_names
 from labledger.operators.classify import first_match
 from labledger.operators.columns import stack
-from labledger.operators.dedup import row_digest
+from labledger.operators.dedup import first_row_per_key, row_digest
 from labledger.operators.enrich import order_time
-from labledger.operators.joins import having_keys_of, join_lookup
+from labledger.operators.joins import having_keys_of, is_crowded, join_lookup, split_crowded
 from labledger.operators.ordered import SortedSlices
-from labledger.operators.sizing import spread
+from labledger.operators.sizing import n_portions
 from labledger.storage.scratch import materialize
 
 VISIT = ("order_number", "patient_name", "physician_name", "facility_name", "order_date")
@@ -46,9 +49,13 @@ _UNIQUE = 0.001
 _UNSEEN_BEARERS = 0.1
 # About this many different slips are likely in a name: a letter dropped, doubled or mistaken.
 _LIKELY_SLIPS = 100
+# Visits take about this many times their stored size while they are sorted and paired.
+_UNPACKED = 16
 
 _ASPECTS = ("place", "gap")
-_COMPARED = ("id", "form", "namesakes", "physician", "facility", "order_date")
+_TRAITS = ("form", "physician", "facility", "order_date")
+_COMPARED = ("id", "namesakes", *_TRAITS)
+_IN_TIME = ("order_date", "physician", "facility", "id")
 _SHARED_PLACES = (("physician",), ("facility",), ("physician", "facility"))
 
 
@@ -95,26 +102,19 @@ def link_patient_records(
     the person's most used spelling, and ``person_id`` a digest of their first visit, which stays
     the same as later orders come in. A visit under a placeholder is a person of its own.
     """
-    visits = _visits(dump, rules, placeholders)
-    named = visits.where("NOT is_placeholder").select(*_COMPARED)
-    pairs = stack([_neighbours_in_blocks(named), _slips_at_one_place(named)])
-    comparisons = materialize(_compare(pairs), "comparisons")
+    visits = _visits(dump, rules)
+    is_listed = F.col("form").isin("", *(bare_form(F.lit(name)) for name in placeholders))
+    names = materialize(_judge_names(visits.where(~is_listed)), "judged-names")
+    learned = materialize(names.where("is_placeholder").drop("namesakes"), "placeholders")
+    visits = join_lookup(visits, learned, ["form"])
+    named = visits.where(~is_listed & F.isnull("is_placeholder")).select("id", *_TRAITS)
+    is_placeholder = F.coalesce("is_placeholder", is_listed, F.lit(True)).alias("is_placeholder")
+    visits = visits.select("id", *VISIT, is_placeholder)
+
+    comparisons = materialize(_comparisons(named, names.drop("is_placeholder")), "comparisons")
     links = comparisons.where(F.col("origin") != "chance")
     links = links.where(Evidence.learn(comparisons).odds() >= least_odds)
-    linked = materialize(with_components(visits, links), "linked-visits")
-
-    first_visit = F.struct(F.isnull("order_date"), "order_date", row_digest(VISIT).alias("digest"))
-    persons = (
-        linked.groupBy("component", "patient_name")
-        .agg(F.count("*").alias("uses"), F.min(first_visit).alias("first_visit"))
-        .groupBy("component")
-        .agg(
-            F.lower(F.hex(F.substring(F.min("first_visit")["digest"], 1, 16))).alias("person_id"),
-            F.min_by("patient_name", F.struct(-F.col("uses"), "patient_name")).alias("person_name"),
-            F.sum("uses").alias("n_visits"),
-        )
-    )
-    described = join_lookup(linked, persons, ["component"], "inner")
+    described = _with_persons(visits, connected_components(links))
     return described.select(*VISIT, "person_id", "person_name", "n_visits", "is_placeholder")
 
 
@@ -131,26 +131,38 @@ def cancelled_persons(cancelled: DataFrame, linked: DataFrame) -> DataFrame:
     return listed.select(F.col("person_id").alias("patient_name"))
 
 
-def _visits(dump: DataFrame, rules: Rules, placeholders: Sequence[str]) -> DataFrame:
-    """The visits with an ``id``, comparable forms, and what is known about their names."""
+def _visits(dump: DataFrame, rules: Rules) -> DataFrame:
+    """The visits with an ``id`` and comparable forms.
+
+    Those of a name are stored side by side, where they compress well and get adjacent ids.
+    """
 
     def short_key(name: Column) -> Column:
         return F.when(name.isNotNull(), F.xxhash64(name))
 
-    visits = dump.withColumn("order_date", order_time(rules).cast("date")).select(*VISIT).distinct()
+    orders = dump.withColumn("order_date", order_time(rules).cast("date"))
+    crowded = is_crowded(dump.select("patient_name"))
+    salt = F.lit(0) if crowded is None else F.when(crowded, F.hash(*VISIT))
+    orders = orders.select(*VISIT, salt.alias("salt"))
+    orders = orders.repartition(n_portions(dump, _UNPACKED), "patient_name", "salt")
+    visits = orders.distinct().drop("salt").sortWithinPartitions("patient_name", *VISIT)
     physician = F.nullif("physician_name", F.lit(PLACEHOLDER_PHYSICIAN))
     forms = {
         "form": bare_form(F.col("patient_name")),
         "physician": short_key(loose_form(physician)),
         "facility": short_key(F.col("facility_name")),
     }
-    visits = with_ids(spread(visits).withColumns(forms), "visits")
-    is_listed = F.col("form").isin("", *(bare_form(F.lit(name)) for name in placeholders))
-    names = _expected_namesakes(visits.where(~is_listed))
-    real = names.where(F.col("own") <= _MOST_FACILITIES_PER_PERSON * (1 + F.col("namesakes")))
-    namesakes = F.greatest("namesakes", F.col("homes") - _HOMES_PER_PERSON).alias("namesakes")
-    visits = join_lookup(visits, real.select("form", namesakes), ["form"])
-    return materialize(visits.withColumn("is_placeholder", F.isnull("namesakes")), "visits")
+    return with_ids(visits.withColumns(forms), "visits")
+
+
+def _judge_names(visits: DataFrame) -> DataFrame:
+    """Each ``form`` with its ``namesakes``, and whether it ``is_placeholder`` by its use."""
+    most_facilities = _MOST_FACILITIES_PER_PERSON * (1 + F.col("namesakes"))
+    return _expected_namesakes(visits).select(
+        "form",
+        (F.col("own") > most_facilities).alias("is_placeholder"),
+        F.greatest("namesakes", F.col("homes") - _HOMES_PER_PERSON).alias("namesakes"),
+    )
 
 
 def _expected_namesakes(visits: DataFrame) -> DataFrame:
@@ -162,55 +174,105 @@ def _expected_namesakes(visits: DataFrame) -> DataFrame:
     counts = F.count("*").alias("own"), F.count_if(F.col("count") > 1).alias("homes")
     names = visits.groupBy("form", "facility").count().groupBy("form").agg(*counts)
     parts = {"first": F.substring_index("form", " ", 1), "last": F.substring_index("form", " ", -1)}
-    names = counted = materialize(names.withColumns(parts), "names")
+    names = counted = materialize(names, "names")
     namesakes = F.lit(1 / (names.agg(F.sum("own")).first()[0] or 1))
-    for part in parts:
-        bearers = names.groupBy(part).agg(F.sum("own").alias(f"{part}_bearers"))
-        counted = join_lookup(counted, bearers, [part], "inner", names.select(part))
+    for part, text in parts.items():
+        borne = names.select(text.alias(part), "own")
+        bearers = materialize(borne.groupBy(part).agg(F.sum("own").alias(f"{part}_bearers")), part)
+        counted = counted.withColumn(part, text)
+        counted = join_lookup(counted, bearers, [part], "inner", borne.select(part))
         namesakes *= F.col(f"{part}_bearers") - F.col("own") + _UNSEEN_BEARERS
     return counted.select("form", "own", "homes", namesakes.alias("namesakes"))
 
 
-def _neighbours_in_blocks(visits: DataFrame) -> DataFrame:
-    """Each visit with the one before it under its name, and with one at random.
+def _comparisons(visits: DataFrame, names: DataFrame) -> DataFrame:
+    """Compare visits under one name, under names that are a slip apart, and at random."""
+    ordinary, crowded = split_crowded(visits, visits.select("form"))
+    pairs = [_neighbours_under_names(ordinary, names), _slips_at_one_place(visits, names)]
+    traits = ordinary.select(*_TRAITS)
+    if crowded is not None:
+        pairs.append(_neighbours_in_blocks(join_lookup(crowded, names, ["form"], "inner")))
+        traits = traits.union(crowded.select(*_TRAITS).distinct())
+    return stack(map(_compare, [*pairs, _chance_neighbours(traits)]))
+
+
+def _neighbours_under_names(visits: DataFrame, names: DataFrame) -> DataFrame:
+    """Each visit with the one before it under its name.
 
     Where namesakes may come between a person's visits, also with the one before at each place.
     """
+    visit = F.struct(*_COMPARED)
+
+    def before(place: Sequence[str]) -> Column:
+        previous = F.lag(visit).over(Window.partitionBy("form", *place).orderBy(*_IN_TIME))
+        for name in place:
+            previous = F.when((F.col("namesakes") > _UNIQUE) & F.isnotnull(name), previous)
+        return F.struct(F.lit("place" if place else "name").alias("origin"), previous.alias("a"))
+
+    # One division by name serves the join and all four windows.
+    n_tasks = n_portions(visits, _UNPACKED)
+    visits, names = (side.repartition(n_tasks, "form") for side in (visits, names))
+    visits = visits.join(names.hint("merge"), "form")
+    neighbours = F.array(*map(before, [(), *_SHARED_PLACES])).alias("neighbours")
+    pairs = visits.select(neighbours, visit.alias("b")).select(F.inline("neighbours"), "b")
+    return pairs.where(F.isnotnull("a"))
 
-    def block(rows: DataFrame, origin: str, columns: Sequence[str], position: Column) -> DataFrame:
-        return rows.dropna(subset=["id", *columns]).select(
+
+def _neighbours_in_blocks(visits: DataFrame) -> DataFrame:
+    """The pairs of ``_neighbours_under_names``, for names with too many visits for one task."""
+
+    def block(rows: DataFrame, origin: str, columns: Sequence[str]) -> DataFrame:
+        return rows.dropna(subset=columns).select(
             F.lit(origin).alias("origin"),
             F.xxhash64(F.lit(",".join(columns)), *columns).alias("block"),
-            position.cast("long").alias("position"),
             *_COMPARED,
         )
 
-    day = F.unix_date("order_date")
     shared_names = visits.where(F.col("namesakes") > _UNIQUE)
     blocks = [
-        block(visits, "name", ["form"], day),
-        *(block(shared_names, "place", ["form", *place], day) for place in _SHARED_PLACES),
-        block(visits, "chance", [], F.xxhash64("form", "physician", "facility", "order_date")),
+        block(visits, "name", ["form"]),
+        *(block(shared_names, "place", ["form", *place]) for place in _SHARED_PLACES),
     ]
-    order = ["position", "form", "physician", "facility", "id"]
-    pairs = SortedSlices.of(stack(blocks), ["block"], order).with_previous("a", _COMPARED).rows
-    same_name = (F.col("a.form") == F.col("form")) != (F.col("origin") == "chance")
-    return pairs.where(same_name).select("origin", "a", F.struct(*_COMPARED).alias("b"))
+    pairs = SortedSlices.of(stack(blocks), ["block"], _IN_TIME).with_previous("a", _COMPARED).rows
+    return pairs.where("a.form = form").select("origin", "a", F.struct(*_COMPARED).alias("b"))
+
+
+def _chance_neighbours(traits: DataFrame) -> DataFrame:
+    """Each visit with the one before it in the order of their hashes, if the names differ.
+
+    The leading bits cut that order into even stretches, and the ends of these are paired too.
+    Such pairs are only counted, so they need neither ids nor true numbers of namesakes.
+    """
+    position = F.xxhash64(*_TRAITS)
+    n_tasks = n_portions(traits, _UNPACKED)
+    traits = traits.withColumn("stretch", F.shiftright(position, 64 - (16 * n_tasks).bit_length()))
+    unknown = F.lit(None).cast("long").alias("id"), F.lit(1.0).alias("namesakes")
+    visit = F.struct(position.alias("position"), *_TRAITS, *unknown)
 
+    previous = F.lag("b").over(Window.partitionBy("stretch").orderBy("b.position"))
+    visits = traits.repartition(n_tasks, "stretch").withColumn("b", visit)
+    within = visits.select(previous.alias("a"), "b")
+    ends = visits.groupBy("stretch").agg(F.min("b").alias("b"), F.max("b").alias("last"))
+    across = ends.select(F.lag("last").over(Window.orderBy("stretch")).alias("a"), "b")
+    return stack([within, across]).where("a.form != b.form").withColumn("origin", F.lit("chance"))
 
-def _slips_at_one_place(visits: DataFrame) -> DataFrame:
+
+def _slips_at_one_place(visits: DataFrame, names: DataFrame) -> DataFrame:
     """The first visits under names that are one edit apart and share a physician or facility."""
-    names = visits.groupBy("form").agg(F.min("id").alias("id"))
-    close = one_edit_links(names).select(F.explode(F.array("left", "right")).alias("id"))
-    close = visits.join(close.distinct(), "id", "left_semi")
-    suspects = materialize(having_keys_of(visits, close, ["form"]), "suspect-spellings")
+    suspects = stack(
+        _suspect_visits(visits, place).withColumn("kind", F.lit(place))
+        for place in ("physician", "facility")
+    )
+    suspects = suspects.groupBy("id", *_TRAITS).agg(F.collect_set("kind").alias("kinds"))
+    suspects = join_lookup(suspects, names, ["form"], "inner", visits.select("form"))
+    suspects = materialize(suspects, "suspect-spellings")
 
     visit = F.struct(*_COMPARED)
-    earliest = F.min_by("id", F.struct("order_date", "physician", "facility", "id")).alias("id")
     spellings = stack(
-        suspects.dropna(subset=list(place))
+        suspects.where(F.array_contains("kinds", place[0]))
+        .dropna(subset=list(place))
         .groupBy(F.xxhash64(F.lit(",".join(place)), *place).alias("place"), "form")
-        .agg(earliest)
+        .agg(F.min_by("id", F.struct(*_IN_TIME)).alias("id"))
         for place in _SHARED_PLACES
     )
     return (
@@ -221,6 +283,64 @@ def _slips_at_one_place(visits: DataFrame) -> DataFrame:
     )
 
 
+def _suspect_visits(visits: DataFrame, place: str) -> DataFrame:
+    """Visits that include the first of every name with another one edit away at its ``place``."""
+
+    def sharing(rows: DataFrame, *keys: str) -> DataFrame:
+        alike = Window.partitionBy(*keys, place)
+        is_shared = F.min("form").over(alike) != F.max("form").over(alike)
+        return rows.withColumn("is_shared", is_shared).where("is_shared")
+
+    def in_company(keyed: DataFrame) -> DataFrame:
+        return sharing(with_remainders(sharing(keyed, "key")), "key", "remainder")
+
+    visits = visits.dropna(subset=[place])
+    ordinary, crowded = split_crowded(visits, visits.select(place))
+    ordinary = ordinary.repartition(n_portions(visits, _UNPACKED), place)
+    found = [in_company(with_two_thirds(ordinary))]
+    if crowded is not None:
+        firsts = first_row_per_key(crowded, ["form", "physician", "facility"], *_IN_TIME)
+        keyed = with_two_thirds(materialize(firsts, "first-visits"))
+        rare, common = split_crowded(keyed, keyed.select("key", place))
+        found += [in_company(rare)] if common is None else [in_company(rare), common]
+    return stack(part.select(visits.columns) for part in found)
+
+
+def _with_persons(visits: DataFrame, components: DataFrame) -> DataFrame:
+    """Describe the person of each visit; one that is in no component is a person of its own."""
+    # There are nearly as many nodes as visits, so they are not worth broadcasting.
+    linked = visits.join(components.toDF("id", "component").hint("merge"), "id", "left")
+    linked = linked.withColumn("component", F.coalesce("component", "id")).drop("id")
+    ordinary, crowded = split_crowded(linked, components.select("component"))
+
+    first_visit = F.struct(F.isnull("order_date"), "order_date", row_digest(VISIT).alias("digest"))
+    person = {
+        "first_visit": F.min("first_use"),
+        "person_name": F.min_by("patient_name", F.struct(-F.col("uses"), "patient_name")),
+    }
+    whole, spelling = Window.partitionBy("component"), ["component", "patient_name"]
+    uses = F.count("*").over(Window.partitionBy(*spelling))
+    described = (
+        ordinary.repartition(n_portions(visits, _UNPACKED), "component")
+        .withColumn("uses", uses)
+        .withColumn("first_use", first_visit)
+        .withColumn("n_visits", F.count("*").over(whole))
+        .withColumns({name: value.over(whole) for name, value in person.items()})
+    )
+    if crowded is not None:
+        crowded = materialize(crowded, "linked-visits")
+        persons = (
+            crowded.groupBy(*spelling)
+            .agg(F.count("*").alias("uses"), F.min(first_visit).alias("first_use"))
+            .groupBy("component")
+            .agg(F.sum("uses").alias("n_visits"), *(v.alias(name) for name, v in person.items()))
+        )
+        persons = materialize(persons, "crowded-persons")
+        described = stack([described, join_lookup(crowded, persons, ["component"], "inner")])
+    person_id = F.lower(F.hex(F.substring("first_visit.digest", 1, 16)))
+    return described.withColumn("person_id", person_id)
+
+
 def _compare(pairs: DataFrame) -> DataFrame:
     """Reduce each pair of visits to what they have in common."""
 

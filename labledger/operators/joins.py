@@ -25,6 +25,8 @@ _PARTS_PER_TASK = 4
 _SAMPLE_BYTES_PER_PART = 32 * 1024
 # A stream cannot be sampled, so each of its keys is cut into this many parts.
 _SALTS_IN_A_STREAM = 16
+# One task sorts this many rows of a key in passing, whatever their share of the table.
+_HARMLESS_ROWS = 50_000
 
 # The hot keys of the plans sampled last. An outdated entry can only upset the balance.
 _PLANS_REMEMBERED = 64
@@ -98,6 +100,26 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def is_crowded(keys: DataFrame) -> Column | None:
+    """A test for those values of ``keys`` that would overfill a task; ``None`` if none would.
+
+    It rests on a sample, so it may choose between two ways to a result but never decide one.
+    """
+    if (n_rows := keys.count()) <= _HARMLESS_ROWS:
+        return None
+    key_hash = F.xxhash64(*keys.columns)
+    n_parts = _PARTS_PER_TASK * shuffle_partitions(keys.sparkSession)
+    shares = _shares_above(keys.select(key_hash.alias("value")), n_parts)
+    hashes = [value for value, share in shares.items() if share * n_rows > _HARMLESS_ROWS]
+    return key_hash.isin(hashes) if hashes else None
+
+
+def split_crowded(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys and, if there are any, those that ``is_crowded(keys)`` finds."""
+    test = is_crowded(keys)
+    return (rows, None) if test is None else (rows.where(~test), rows.where(test))
+
+
 def _shares_above(values: DataFrame, n_parts: int) -> dict[int, float]:
     """The values that hold over ``1 / n_parts`` of the rows, judging by a sample."""
     wanted, size = n_parts * _SAMPLE_BYTES_PER_PART, input_bytes(values)

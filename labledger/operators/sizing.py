@@ -45,6 +45,15 @@ def spread(df: DataFrame, growth: int = 1) -> DataFrame:
     return df.repartition(math.ceil(wanted)) if is_worth_it else df
 
 
+def n_portions(df: DataFrame, growth: int) -> int:
+    """How many tasks hold a file split each, if the work makes ``growth`` times the input."""
+    spark, size = df.sparkSession, input_bytes(df)
+    if size == math.inf:
+        return shuffle_partitions(spark)
+    busy = min(spark.sparkContext.defaultParallelism, size / _NEGLIGIBLE_BYTES)
+    return math.ceil(max(1, busy, size * growth / split_bytes(spark)))
+
+
 def _sql_settings(spark: SparkSession):
     """The session's settings with sizes such as ``10MB`` already turned into numbers."""
     return spark._jsparkSession.sessionState().conf()

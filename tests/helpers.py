@@ -7,6 +7,7 @@ from decimal import Decimal
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -113,6 +114,23 @@ def stop_at_call(owner, method, number, after=False):
         yield
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """A list that, after the block, holds how many rows each of its stages has shuffled."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        if tracker.getStageInfo(stage):
+            counts.append(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 def run_sql(sql, data_dir):
     """Run DuckDB SQL on the tables of a data folder."""
     with duckdb.connect() as connection:

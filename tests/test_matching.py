@@ -10,11 +10,20 @@ import pytest
 
 from labledger.definitions import expand_sql
 from labledger.matching import graph, persons, physicians, queries, spellings
-from labledger.matching.edits import candidate_pairs
+from labledger.matching.edits import candidate_pairs, with_two_thirds
 from labledger.matching.page_rank import page_rank
 from labledger.sources.tables import Tables
 from tests.awkward_tables import write_tables
-from tests.helpers import PHYSICIAN_SCHEMA, dump_of, edits, order, rows_of, run_sql, table
+from tests.helpers import (
+    PHYSICIAN_SCHEMA,
+    dump_of,
+    edits,
+    order,
+    rows_of,
+    run_sql,
+    shuffled_rows,
+    table,
+)
 
 
 def loose(name):
@@ -199,6 +208,57 @@ def test_listed_and_learned_placeholders_join_nobody(linked):
         assert row.n_visits == 1 or not row.is_placeholder
 
 
+def returning_patients(n_people, n_slips):
+    """Orders on different days, in which some names are shared, misspelt or missing."""
+    rng, orders = random.Random(7), []
+    for person in range(n_people):
+        name = " ".join("".join(rng.choices("abcdefghijklm", k=n)) for n in (9, 12))
+        name = "Mira Sen" if person % 20 == 0 else name
+        for visit in range(2):
+            variants = [mistyped(rng, name, n_slips, "xy"), None]
+            orders.append(
+                order(
+                    order_number=f"{person}-{visit}",
+                    patient_name=rng.choice([name] * 30 + variants),
+                    physician_name=rng.choice([f"D{person % 70}"] * 9 + [None]),
+                    facility_name=f"H{max(person % 70, 30)}",
+                    order_created_raw=f"{1 + visit + person // 12 * 2 % 26}-{1 + person % 12}-2025",
+                )
+            )
+    return orders
+
+
+def test_names_without_a_slip_are_not_shuffled_once_per_letter(spark, at_scale):
+    orders = returning_patients(500, n_slips=0)
+    with shuffled_rows(spark) as counts:
+        assert len(persons.link_patient_records(dump_of(spark, *orders)).collect()) == len(orders)
+    assert sum(counts) < 20 * len(orders)
+    assert max(counts) < 6 * len(orders)
+
+
+def test_crowded_names_places_and_persons_are_linked_like_others(spark, monkeypatch):
+    dump = dump_of(spark, *returning_patients(150, n_slips=1))
+    expected = rows_of(persons.link_patient_records(dump))
+    monkeypatch.setattr("labledger.operators.joins._HARMLESS_ROWS", 2)
+    monkeypatch.setattr("labledger.operators.joins._PARTS_PER_TASK", 1000)
+    assert rows_of(persons.link_patient_records(dump)) == expected
+
+
+def test_texts_one_edit_apart_share_two_thirds(spark):
+    stems = ["abcdefghijk😀"[-n:] for n in range(1, 13)]
+    pairs = [
+        (stem, stem[:at] + new + stem[at + 1 :])
+        for stem in stems
+        for at in range(len(stem))
+        for new in ("", "x")
+    ]
+    keys = defaultdict(set)
+    texts = table(spark, [(form,) for pair in pairs for form in pair], "form string")
+    for form, key in with_two_thirds(texts).collect():
+        keys[form].add(key)
+    assert all(keys[a] & keys[b] for a, b in pairs)
+
+
 def test_health_cards_confirm_the_persons_better_than_exact_names(spark, data_root):
     tables = Tables(spark, str(data_root / "sf0.1"))
     cards = tables.read("card_scans").select("order_number", "card_number").dropna().distinct()
