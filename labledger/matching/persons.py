@@ -121,7 +121,9 @@ def link_patient_records(
 def with_person_as_patient(orders: DataFrame, linked: DataFrame) -> DataFrame:
     """Put each order's ``person_id`` in the place of its patient name, for the audits to use."""
     dated = orders.withColumn("order_date", F.col("order_ts").cast("date"))
-    known = join_lookup(dated, linked.select(*VISIT, "person_id"), VISIT)
+    days = materialize(dated.select("order_date").distinct(), "order-days")
+    on_those_days = join_lookup(linked, days, ["order_date"], "left_semi")
+    known = join_lookup(dated, on_those_days.select(*VISIT, "person_id"), VISIT)
     return known.withColumn("patient_name", F.col("person_id")).drop("order_date", "person_id")
 
 

@@ -12,7 +12,9 @@ from labledger.definitions import expand_sql
 from labledger.matching import graph, persons, physicians, queries, spellings
 from labledger.matching.edits import candidate_pairs, with_two_thirds
 from labledger.matching.page_rank import page_rank
+from labledger.session import temporary_settings
 from labledger.sources.tables import Tables
+from labledger.storage.scratch import materialize
 from tests.awkward_tables import write_tables
 from tests.helpers import (
     PHYSICIAN_SCHEMA,
@@ -290,3 +292,19 @@ def test_audits_by_person_join_spellings_and_spare_placeholders(spark, tmp_path)
     write_tables(tmp_path, tables)
     summary = queries.person_revenue_summary(spark, str(tmp_path)).first()
     assert tuple(summary) == (1, 5032, 3, 2, 0, 5, 5027)
+
+
+def test_only_visits_on_the_days_of_the_orders_are_shuffled(spark):
+    visits = spark.range(20_000).selectExpr(
+        *(f"md5(string(id)) AS {name}" for name in persons.VISIT[:-1]),
+        "date_add(DATE '2025-01-01', nullif(int(id % 200), 1)) AS order_date",
+        "string(id) AS person_id",
+    )
+    linked = materialize(visits, "linked")
+    orders = linked.where("int(person_id) % 200 < 2").withColumnRenamed("person_id", "expected")
+    orders = orders.withColumnRenamed("order_date", "order_ts")
+    only_days_fit = {"spark.sql.autoBroadcastJoinThreshold": "4000"}
+    with temporary_settings(spark, only_days_fit), shuffled_rows(spark) as counts:
+        found = persons.with_person_as_patient(orders, linked).collect()
+    assert len(found) == 200 and all(row.patient_name == row.expected for row in found)
+    assert sum(counts) < 2000
