@@ -18,8 +18,10 @@ from labledger.operators.cohorts import COHORTS, statuses_of
 from labledger.operators.columns import column, compute_once, stack
 from labledger.operators.dedup import select_per_distinct_row
 from labledger.operators.enrich import order_time, status_clean, with_times
+from labledger.operators.joins import join_lookup
 from labledger.operators.sizing import spread
 from labledger.schema import TIME_SOURCES, check_dump
+from labledger.storage.scratch import materialize
 from labledger.storage.store import Store
 
 KNOWN_STATUSES = (*statuses_of(*COHORTS), "Reported", "Cancelled")
@@ -86,20 +88,27 @@ def quarantine_suspect_orders(dump: DataFrame, store: Store, rules: Rules = DEFA
 
 
 def order_number_conflicts(dump: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The order numbers that are used for more than one patient or order time."""
-    return (
-        dump.where(F.col("order_number").isNotNull())
-        .withColumn("order_ts", order_time(rules))
-        .groupBy("order_number")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("patient_name").alias("n_patients"),
-            F.count_distinct("order_ts").alias("n_order_times"),
-            F.min("order_ts").alias("first_order_ts"),
-            F.max("order_ts").alias("last_order_ts"),
-        )
-        .where((F.col("n_patients") > 1) | (F.col("n_order_times") > 1))
+    """The order numbers that are used for more than one patient or order time.
+
+    A number has several values exactly if its least and greatest differ, which takes one row
+    per number to find out. Distinct values are then counted for those numbers alone.
+    """
+    orders = dump.where(F.isnotnull("order_number")).withColumn("order_ts", order_time(rules))
+    ranges = orders.groupBy("order_number").agg(
+        F.count("*").alias("n_rows"),
+        (F.min("patient_name") != F.max("patient_name")).alias("names_differ"),
+        F.min("order_ts").alias("first_order_ts"),
+        F.max("order_ts").alias("last_order_ts"),
     )
+    conflicts = ranges.where("names_differ OR first_order_ts != last_order_ts")
+    conflicts = materialize(conflicts, "conflicts")
+    affected = join_lookup(orders, conflicts.select("order_number"), ["order_number"], "left_semi")
+    counted = {"n_patients": "patient_name", "n_order_times": "order_ts"}
+    for name, value in counted.items():
+        values = affected.select("order_number", value).distinct()
+        counts = values.groupBy("order_number").agg(F.count(value).alias(name))
+        conflicts = conflicts.join(counts, "order_number")
+    return conflicts.select("order_number", "n_rows", *counted, "first_order_ts", "last_order_ts")
 
 
 def rule_change_impact(dump: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from labledger.catalog import named_queries
 from tests.awkward_tables import write_tables
-from tests.helpers import order, rows_of
+from tests.helpers import order, rows_of, shuffled_rows
 
 QUERIES = named_queries()
 OCTOBER, NOVEMBER, DECEMBER = (date(2025, month, 1) for month in (10, 11, 12))
@@ -152,3 +152,18 @@ def test_one_number_for_two_spellings_of_a_cancelled_patient(spark, tmp_path):
     (conflict,) = QUERIES["order_number_conflicts"](spark, str(tmp_path)).collect()
     (missed,) = QUERIES["missed_cancellations"](spark, str(tmp_path)).collect()
     assert conflict[:4] == ("001", 2, 2, 1) and missed == ("ana  roy", "Ana Roy", 1, 7)
+
+
+def test_an_order_number_without_conflict_is_held_once(spark, tmp_path):
+    orders = [order(order_number=str(n), patient_name=f"P{n}") for n in range(1000)]
+    orders += [
+        order(order_number="1", patient_name=None, order_created_raw="junk"),
+        order(order_number="2", patient_name="P2", order_created_raw="2/12/2025 10:00"),
+        order(order_number="03", patient_name=None),
+        order(order_number="03", patient_name=None, order_created_raw="03-12-2025"),
+    ]
+    write_tables(tmp_path, {"order_dump": orders})
+    with shuffled_rows(spark) as counts:
+        (conflict,) = QUERIES["order_number_conflicts"](spark, str(tmp_path)).collect()
+    assert conflict[:4] == ("03", 2, 0, 2)
+    assert sum(counts) < 1.1 * len(orders)
