@@ -10,10 +10,12 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Readers cannot split a CSV file whose fields may hold line breaks, so no file gets very long.
+_ROWS_PER_CSV_FILE = 100_000
 
 
 def write_options(fmt: str) -> dict[str, str]:
-    return dict(_CSV) if fmt == "csv" else {}
+    return {**_CSV, "maxRecordsPerFile": str(_ROWS_PER_CSV_FILE)} if fmt == "csv" else {}
 
 
 def read_options(fmt: str) -> dict[str, str]:

@@ -103,6 +103,15 @@ def test_sheets_have_fixed_paths_and_known_headers_and_load_again(spark, example
     assert rows_of(loaded.rows.drop("file_id")) == rows_of(dump)
 
 
+def test_a_long_sheet_is_cut_into_files_that_tasks_can_share(spark, tmp_path):
+    report = spark.range(250_000, numPartitions=1).select(F.lit("a\nb").alias("remarks"))
+    sheets.publish_sheets(spark, {"raw_dump": report}, str(tmp_path))
+    rows_per_file = [file.read_text().count('"a\nb"') for file in tmp_path.glob("Raw Dump/*.csv")]
+    assert sum(rows_per_file) == 250_000 and max(rows_per_file) <= 100_000
+    (described,) = sheets.describe_sheets(spark, str(tmp_path)).collect()
+    assert described[3:] == (250_000, 250_000, 750_000)
+
+
 def test_bad_input_fails_before_anything_is_written(example, tmp_path):
     inputs = example.dump, example.creators.drop("region"), example.physicians
     with pytest.raises(SchemaError, match="creator lookup lacks required columns: region"):
