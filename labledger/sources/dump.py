@@ -21,7 +21,7 @@ from labledger.schema import (
     require_columns,
 )
 from labledger.sources.csv_files import OVERLONG_RECORD, CsvFiles, is_continuation, is_data_record
-from labledger.storage.formats import read_options
+from labledger.sources.uniform_csv import read_uniform_csv
 from labledger.storage.scratch import materialize
 
 REQUIRED_HEADERS = tuple(SOURCE_HEADERS[name] for name in REQUIRED_COLUMNS)
@@ -43,13 +43,12 @@ class Intake:
 def scan_order_dump(
     spark: SparkSession, paths: str | Sequence[str], multiline: bool = True
 ) -> DataFrame:
-    """Read exports that all have the same header with Spark's own CSV reader.
+    """Read exports that all have the same header with Spark's own CSV parser.
 
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file. For
-    mixed layouts, or very large files with such line breaks, use ``ingest_dump_files``.
+    ``multiline`` allows line breaks inside quotes; a file larger than one split is then cut into
+    records first, so that many tasks share it. For mixed layouts, use ``ingest_dump_files``.
     """
-    options = read_options("csv") | {"multiLine": str(multiline), "enforceSchema": "false"}
-    texts = spark.read.options(**options).csv(paths if isinstance(paths, str) else list(paths))
+    texts = read_uniform_csv(spark, [paths] if isinstance(paths, str) else list(paths), multiline)
     require_columns(texts, REQUIRED_HEADERS, "the order export")
     texts = rename_columns(texts, {header: name for name, header in SOURCE_HEADERS.items()})
     check_dump(texts)

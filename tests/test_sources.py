@@ -184,6 +184,37 @@ def test_scanning_a_uniform_export(spark, tmp_path, multiline):
     }
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_export_is_scanned_by_many_tasks_to_the_same_rows(spark, tmp_path, line_end):
+    notes = ['"a\nb"', '"a\r\n\r\nb"', '"a\rb"', '"""\n"","', '5" tube', " é ", '""', "x,y", "\\"]
+    records = [f"{n}{FIFTEEN_FIELDS},{notes[n % len(notes)]}" for n in range(400)]
+    large = [f"{HEADER},Ref. No", *records, "", "#short,row"]
+    (tmp_path / "a large.csv").write_bytes(line_end.join(large).encode("utf-8-sig"))
+    (tmp_path / "small.csv").write_bytes(line_end.join(large[:4]).encode())
+    expected = rows_of(dump.scan_order_dump(spark, str(tmp_path)))
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "2000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with temporary_settings(spark, small_tasks):
+        scanned = dump.scan_order_dump(spark, str(tmp_path))
+        assert rows_of(scanned) == expected
+        assert max(rows_of(scanned.selectExpr("spark_partition_id()")).values()) < 300
+
+
+def test_large_exports_with_broken_quoting_or_another_header_fare_like_small_ones(spark, tmp_path):
+    records = [FIFTEEN_FIELDS] * 200
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *records, '008,"open', *records]))
+    expected = rows_of(dump.scan_order_dump(spark, str(tmp_path)))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert rows_of(dump.scan_order_dump(spark, str(tmp_path))) == expected
+        reordered = ",".join(reversed(dump.REQUIRED_HEADERS))
+        (tmp_path / "b.csv").write_text("\n".join([reordered, *records]))
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            dump.scan_order_dump(spark, str(tmp_path)).collect()
+
+
 def test_scanning_names_the_missing_header(spark, tmp_path):
     (tmp_path / "dump.csv").write_text(HEADER.replace("TimeStamp", "Timestamp"))
     with pytest.raises(SchemaError, match="Sample Collection TimeStamp"):
