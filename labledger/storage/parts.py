@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from labledger.operators.columns import stack
 from labledger.operators.joins import having_keys_of, join_lookup
+from labledger.operators.sieve import sift
+from labledger.operators.sizing import fits_broadcast
 from labledger.storage.folders import Folder
 from labledger.storage.formats import read_options
 from labledger.storage.scratch import materialize
@@ -34,7 +36,7 @@ class PartedTable:
     parts: dict[str, int] = field(default_factory=dict)
 
     def rows(self, root: Folder) -> DataFrame:
-        return self._without_retractions(self.latest_versions(root))
+        return self._without_retractions(self._without_hidden(self._all_versions(root)))
 
     def rows_matching(self, root: Folder, batch: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows that agree with a row of ``batch`` on some of the keys, in its columns.
@@ -47,8 +49,17 @@ class PartedTable:
         return self._without_retractions(self._without_hidden(matching))
 
     def latest_versions(self, root: Folder) -> DataFrame:
-        """The rows and retractions that no later part hides."""
-        return self._without_hidden(self._all_versions(root))
+        """The rows and retractions that no later part hides, for rewriting them as one part.
+
+        Rows of the oldest part whose key no later part has are passed on without a shuffle.
+        """
+        versions = self._all_versions(root)
+        if not self.keys or fits_broadcast(versions):
+            return self._without_hidden(versions)
+        oldest, later = versions.where(F.col(_PART) == 0), versions.where(F.col(_PART) > 0)
+        key = F.xxhash64(*self.keys)
+        touched, untouched = sift(oldest, key, later.select(key.alias("key")))
+        return stack([untouched.drop(_PART), self._without_hidden(stack([touched, later]))])
 
     def _all_versions(self, root: Folder) -> DataFrame:
         reader = root.spark.read.format(self.fmt).options(**read_options(self.fmt))

@@ -10,7 +10,7 @@ import pytest
 from labledger import Store
 from labledger.storage import scratch
 from labledger.storage import store as store_module
-from tests.helpers import rows_of, table
+from tests.helpers import rows_of, shuffled_rows, table
 
 
 @pytest.fixture
@@ -89,6 +89,18 @@ def test_upserts_and_appends_survive_folding(store, pairs, monkeypatch):
     assert len(store.paths("current")) == 1
 
 
+def test_compacting_does_not_shuffle_the_untouched_rows(spark, at_scale, store, pairs):
+    untouched = [(f"k{n}", n) for n in range(5000)] * 2
+    changed = [("old", 2), (None, 2), ("new", 2)]
+    for rows in ([*untouched, ("old", 1), ("old", 1), (None, 1)], changed):
+        with store.draft() as draft:
+            draft.upsert("a", pairs(*rows), ["key"])
+    with shuffled_rows(spark) as counts, store.draft() as draft:
+        draft.compact("a")
+    assert rows_of(store.read("a")) == Counter(untouched + changed)
+    assert sum(counts) < len(untouched) / 10
+
+
 def test_a_part_must_fit_its_table(store, pairs):
     with store.draft() as draft:
         draft.upsert("a", pairs(), ["key"])
