@@ -106,7 +106,10 @@ def link_patient_records(
     is_listed = F.col("form").isin("", *(bare_form(F.lit(name)) for name in placeholders))
     names = materialize(_judge_names(visits.where(~is_listed)), "judged-names")
     learned = materialize(names.where("is_placeholder").drop("namesakes"), "placeholders")
-    visits = join_lookup(visits, learned, ["form"])
+    if learned.isEmpty():
+        visits = visits.withColumn("is_placeholder", F.lit(None).cast("boolean"))
+    else:
+        visits = join_lookup(visits, learned, ["form"])
     named = visits.where(~is_listed & F.isnull("is_placeholder")).select("id", *_TRAITS)
     is_placeholder = F.coalesce("is_placeholder", is_listed, F.lit(True)).alias("is_placeholder")
     visits = visits.select("id", *VISIT, is_placeholder)
